@@ -1,7 +1,6 @@
 """Small DataFrame helpers shared by all layers."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -60,13 +59,3 @@ def counting_rows(frame: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     observation = Observation()
     observed = frame.observe(observation, F.count("*").alias("rows"))
     return observed, lambda: observation.get["rows"]
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in memory or on disk while several actions read it."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

@@ -45,7 +45,8 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\
 
 def is_well_quoted(record: Column) -> Column:
     """Whether every quoted field closes right before a comma and holds all the line breaks."""
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    return is_plain | record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
 def _raw_fields(record: Column) -> Column:
@@ -56,14 +57,11 @@ def split_fields(record: Column) -> Column:
     """The fields of a well-quoted record as an array of texts, without their quoting."""
 
     def unquote(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
-
-    return F.when(record.contains('"'), F.transform(_raw_fields(record), unquote)).otherwise(
-        F.split(record, ",")
-    )
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    unquoted = F.transform(_raw_fields(record), unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def is_malformed(record: Column, header_width: Column | int) -> Column:

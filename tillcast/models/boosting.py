@@ -1,5 +1,6 @@
 """Gradient-boosted trees that predict spend and purchases from the four RFM features."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from tillcast.errors import MissingInputError, NoHistoryError
 from tillcast.frames import require_columns
 from tillcast.operators.rfm import FEATURES, Labels
-from tillcast.session import materialize, run_concurrently
+from tillcast.session import materialize, run_concurrently, shuffle_partitions
 from tillcast.sources import files
 
 BUY_THRESHOLD = 0.5
+# With fewer than this, a task spends longer being scheduled than on its share of a tree level.
+CUSTOMERS_PER_TASK = 30_000
 
 _VECTOR = "_feature_vector"
 
@@ -57,11 +60,19 @@ DEFAULT_TREES = TreeSettings()
 
 
 def training_set(features: DataFrame) -> DataFrame:
-    """Compute labelled features once for the many passes of fitting, and insist on having some."""
+    """Compute labelled features once for the many passes of fitting, and insist on having some.
+
+    The order of the rows decides which of them are sampled for split points, and how near ties
+    between splits fall. Laying them out by customer gives the same trees for the same features,
+    however the lines were stored and whichever job computed them.
+    """
     features = materialize(features)
-    if features.isEmpty():
+    customers = features.count()
+    if not customers:
         raise NoHistoryError("No customer has a dated purchase on or before the cutoff")
-    return features
+    most_tasks = shuffle_partitions(features.sparkSession)
+    tasks = min(math.ceil(customers / CUSTOMERS_PER_TASK), most_tasks)
+    return materialize(features.repartition(tasks, "customer_id").sortWithinPartitions("customer_id"))
 
 
 def with_feature_vector(frame: DataFrame) -> DataFrame:

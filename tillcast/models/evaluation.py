@@ -10,7 +10,7 @@ from tillcast.frames import union_all
 from tillcast.functions.money import money_sum
 from tillcast.models.boosting import BUY_THRESHOLD
 from tillcast.operators.ranking import with_decile
-from tillcast.operators.rfm import Labels, labelled_features
+from tillcast.operators.rfm import Labels, labelled_features, recent_activity
 from tillcast.operators.segments import with_cumulative_share
 from tillcast.operators.timeline import Split
 
@@ -72,22 +72,23 @@ def model_scores(scored: DataFrame, *groups: str) -> DataFrame:
 def baseline_scores(purchases: DataFrame, split: Split) -> DataFrame:
     """How well 'the holdout repeats the period before it' does: the bar that models must beat."""
     spend, flag = Labels.for_horizon(split.horizon_days)
-    is_recent = split.in_recent_history
-    guesses = [
-        money_sum("price", where=is_recent).alias("guessed_spend"),
-        (F.count_if(is_recent) > 0).cast("int").alias("guessed_flag"),
-    ]
-    r2_spend, r2_flag = r_squared("guessed_spend", spend), r_squared("guessed_flag", flag)
-    return labelled_features(purchases, split, guesses).agg(
+    r2_spend, r2_flag = r_squared("recent_spend", spend), r_squared("recent_flag", flag)
+    return labelled_features(purchases, split, recent_activity(split)).agg(
         F.count("*").alias("customers"),
         r2_spend.alias("r2_spend"),
         r2_flag.alias("r2_flag"),
         ((r2_spend + r2_flag) / 2).alias("r2_mean"),
-        F.avg(F.abs(F.col("guessed_spend") - F.col(spend))).alias("spend_mae"),
-        accuracy("guessed_flag", flag).alias("accuracy"),
+        F.avg(F.abs(F.col("recent_spend") - F.col(spend))).alias("spend_mae"),
+        accuracy("recent_flag", flag).alias("accuracy"),
     )
 
 
+def unexpected_absences(scored: DataFrame) -> DataFrame:
+    """The customers who were more likely than not to buy in the holdout, and did not."""
+    labels = Labels.of(scored)
+    return scored.where((predicts_purchase() == 1) & (F.col(labels.flag) == 0)).drop(*labels)
+
+
 def calibration(scored: DataFrame) -> DataFrame:
     """Per tenth of ``pred_prob``, empty ones included: the chance promised and the share seen."""
     flag = Labels.of(scored).flag

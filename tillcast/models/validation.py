@@ -22,7 +22,7 @@ from tillcast.models.boosting import (
     training_set,
     with_feature_vector,
 )
-from tillcast.operators.rfm import Labels, labelled_features
+from tillcast.operators.rfm import Labels, feature_snapshots
 from tillcast.operators.timeline import HORIZON_DAYS, rolling_splits
 from tillcast.session import run_concurrently
 
@@ -55,9 +55,8 @@ def log_scores(title: str, scored: DataFrame, *groups: str) -> None:
 
 def consecutive_periods(purchases: DataFrame, horizon_days: int = HORIZON_DAYS) -> Periods:
     """The features at the latest cutoff, and those of one horizon before it."""
-    later, earlier = rolling_splits(purchases, 2, horizon_days)
-    builds = [partial(training_set, labelled_features(purchases, s)) for s in (earlier, later)]
-    return Periods(*run_concurrently(purchases.sparkSession, builds))
+    later, earlier = feature_snapshots(purchases, rolling_splits(purchases, 2, horizon_days))
+    return Periods(training_set(earlier), later)
 
 
 def backtest(periods: Periods, settings: TreeSettings = DEFAULT_TREES) -> DataFrame:

@@ -91,11 +91,9 @@ def record_faults(fields: DataFrame, schema: StructType, max_text: int | None) -
     return [Fault("malformed", None, F.isnotnull(MALFORMED_RECORD)), *ill_typed, *too_long]
 
 
-def with_types(fields: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema``, from fields that have no fault."""
-    return fields.select(
-        [csv_fields.to_type(column(f.name), f.dataType).alias(f.name) for f in schema]
-    )
+def typed_columns(schema: StructType) -> list[Column]:
+    """The columns of ``schema`` from fields. They mean nothing for a record that has a fault."""
+    return [csv_fields.to_type(column(f.name), f.dataType).alias(f.name) for f in schema]
 
 
 def _possible_types(field: Column) -> Column:

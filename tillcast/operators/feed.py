@@ -3,7 +3,7 @@
 A redelivery repeats all of ``LINE_COLUMNS``. A correction repeats only the ``product_id``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast import schemas
@@ -62,3 +62,40 @@ def apply_line_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     untouched = lookup_join(stored.where(~was_delivered), changed_keys, "product_id", "left_anti")
     delivered = _latest_per_key(stored.where(was_delivered).unionByName(changes))
     return union_all([delivered, untouched])
+
+
+def audit_deliveries(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per arrival day: how many deliveries were new lines, corrections, keyless or repeats.
+
+    A delivery whose ``LINE_COLUMNS`` have all come before is a redelivery. Of the others, one is a
+    correction if its key has come before or is among the ``stored`` lines. Only first arrivals
+    are needed to count these, so no key's deliveries have to be sorted together.
+    """
+    day, has_key = F.col("arrival_day"), F.col("product_id").isNotNull()
+    deliveries = without_nan(feed).withColumn("arrival_day", F.col("arrived_at").cast("date"))
+    lines = deliveries.groupBy(*LINE_COLUMNS).agg(F.min(day).alias("arrival_day"))
+    new_keys = (
+        union_all([deliveries.select("product_id", day), stored.select("product_id")])
+        .where(has_key)
+        .groupBy("product_id")
+        .agg(F.min(day).alias("arrival_day"), F.bool_or(day.isNull()).alias("is_stored"))
+        .where(~F.col("is_stored"))
+    )
+    events = union_all(
+        [
+            deliveries.select(day, F.lit("delivery").alias("event")),
+            lines.select(day, F.when(has_key, "keyed").otherwise("keyless").alias("event")),
+            new_keys.select(day, F.lit("new").alias("event")),
+        ]
+    )
+
+    def count(event: str) -> Column:
+        return F.count_if(F.col("event") == event)
+
+    return events.groupBy(day).agg(
+        count("delivery").alias("deliveries"),
+        count("new").alias("new_lines"),
+        (count("keyed") - count("new")).alias("corrections"),
+        count("keyless").alias("keyless_lines"),
+        (count("delivery") - count("keyed") - count("keyless")).alias("redeliveries"),
+    )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillcast.frames import small_frame
 from tillcast.functions.money import money_sum
-from tillcast.operators.timeline import HORIZON_DAYS, latest_date
+from tillcast.operators.retention import customer_periods
+from tillcast.operators.timeline import HORIZON_DAYS
 
 LAST_STATE = 5
 DISCOUNT_PER_PERIOD = 0.98
@@ -24,14 +25,10 @@ def state_transitions(purchases: DataFrame, period_days: int, last_state: int) -
     Idle periods have no lines and get no rows either: the stretch from one buying period to the
     next says how often each state was passed through.
     """
-    periods_ago = F.floor(F.datediff(latest_date(purchases), "date") / period_days)
     oldest_first = Window.partitionBy("customer_id").orderBy(F.desc("periods_ago"))
     next_period = F.lead("periods_ago", default=0).over(oldest_first)
     stretches = (
-        purchases.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
-        .withColumn("periods_ago", periods_ago)
-        .groupBy("customer_id", "periods_ago")
-        .agg(money_sum("price").alias("spend"))
+        customer_periods(purchases, period_days)
         .select(
             (F.col("periods_ago") - next_period).alias("length"),
             F.lead("spend").over(oldest_first).alias("next_spend"),

@@ -1,6 +1,8 @@
 """Looking at raw columns before they are loaded."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField
 
@@ -55,3 +57,23 @@ def profile_columns(frame: DataFrame) -> DataFrame:
             rows_where(is_oversize).alias("oversize_values"),
         )
     )
+
+
+def spelling_variants(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The labels that differ from a more common one only in case, outer spaces or Unicode form.
+
+    Reports compare texts exactly, so each such label splits a group. ``usual_spelling`` is the one
+    on most rows, or of those the first by code point.
+    """
+    meaning = F.collate(F.btrim("spelling", F.lit(" \t\r\n")), "UNICODE_CI")
+    commonest_first = Window.partitionBy("column_name", meaning).orderBy(
+        F.desc("line_count"), "spelling"
+    )
+    return (
+        frame.unpivot([], [column(name) for name in columns], "column_name", "spelling")
+        .dropna()
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("line_count"))
+        .withColumn("usual_spelling", F.first("spelling").over(commonest_first))
+        .where(F.col("spelling") != F.col("usual_spelling"))
+    )

@@ -4,12 +4,12 @@ Lines are first reduced to one row per customer and day or month. A window over
 bounded by the calendar, even for an account with a third of all lines.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.money import money_mean, money_sum
 from tillcast.operators.rfm import Labels
-from tillcast.operators.timeline import latest_date
+from tillcast.operators.timeline import HORIZON_DAYS, latest_date
 
 RECENCY_BAND_DAYS = 30
 
@@ -24,10 +24,66 @@ def customer_months(purchases: DataFrame) -> DataFrame:
     )
 
 
+def customer_periods(purchases: DataFrame, period_days: int) -> DataFrame:
+    """Each known customer's ``spend`` by ``periods_ago``; period 0 ends on the latest date."""
+    periods_ago = F.floor(F.datediff(latest_date(purchases), "date") / period_days)
+    return (
+        purchases.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
+        .withColumn("periods_ago", periods_ago)
+        .groupBy("customer_id", "periods_ago")
+        .agg(money_sum("price").alias("spend"))
+    )
+
+
+def revenue_bridge(purchases: DataFrame, period_days: int = HORIZON_DAYS) -> DataFrame:
+    """Why each period's revenue from known customers differs from that of the period before.
+
+    A customer's ``movement`` is 'new' in their first period, 'lapsed' in the one after they stop,
+    'returned' after a pause, and else 'grown', 'shrunk' or 'steady' by their spend. A period's
+    rows add up to its ``revenue`` and to the ``previous_revenue``.
+    """
+    oldest_first = Window.partitionBy("customer_id").orderBy(F.desc("periods_ago"))
+    period, spend = F.col("periods_ago"), F.col("spend")
+    bought_before, spent_before = F.lag(period).over(oldest_first), F.lag(spend).over(oldest_first)
+    stayed = bought_before == period + 1
+    stays = F.lead(period, default=-1).over(oldest_first) == period - 1
+    movement = (
+        F.when(bought_before.isNull(), "new")
+        .when(~stayed, "returned")
+        .when(spend > spent_before, "grown")
+        .when(spend < spent_before, "shrunk")
+        .otherwise("steady")
+    )
+
+    def entry(*values: Column) -> Column:
+        names = ("periods_ago", "movement", "previous_revenue", "revenue")
+        return F.struct(*[value.alias(name) for name, value in zip(names, values, strict=True)])
+
+    entries = F.array(
+        entry(period, movement, F.when(stayed, spent_before), spend),
+        F.when(~stays, entry(period - 1, F.lit("lapsed"), spend, F.lit(0.0))),
+    )
+    period_end = F.date_sub(latest_date(purchases), (period * period_days).cast("int"))
+    return (
+        customer_periods(purchases, period_days)
+        .select(entries.alias("entries"))
+        .select(F.inline("entries"))
+        .where(period.isNotNull())
+        .groupBy(period, "movement")
+        .agg(
+            F.count("*").alias("customers"),
+            money_sum("previous_revenue").alias("previous_revenue"),
+            money_sum("revenue").alias("revenue"),
+        )
+        .select(period_end.alias("period_end"), "*")
+        .drop("periods_ago")
+    )
+
+
 def cohort_value(purchases: DataFrame) -> DataFrame:
     """Per first-purchase month and month since: who is still buying, and the value so far."""
 
-    def month_number(name: str):
+    def month_number(name: str) -> Column:
         return F.year(name) * 12 + F.month(name)
 
     month_index = (month_number("month") - month_number("cohort_month")).alias("month_index")
@@ -72,6 +128,42 @@ def purchase_gaps(purchases: DataFrame) -> DataFrame:
     )
 
 
+def second_purchase_curve(purchases: DataFrame) -> DataFrame:
+    """The share of customers who buy again within so many ``days`` of their first purchase.
+
+    Recent customers have not had long to return, and counting them as lost would flatten the
+    curve. This is the estimate of Kaplan and Meier (1958), in which they count only for as long
+    as they have been watched. ``waiting`` customers had not returned before that many days.
+    """
+    own_days = Window.partitionBy("customer_id").orderBy("date")
+    watched_until = F.coalesce("second_day", latest_date(purchases))
+    per_wait = (
+        purchases.select("customer_id", "date")
+        .dropna()
+        .distinct()
+        .select(
+            "date",
+            F.lag("date").over(own_days).isNull().alias("is_first"),
+            F.lead("date").over(own_days).alias("second_day"),
+        )
+        .where("is_first")
+        .withColumn("days", F.datediff(watched_until, "date"))
+        .groupBy("days")
+        .agg(F.count("*").alias("customers"), F.count("second_day").alias("returned"))
+    )
+    # These windows see one row per length of wait, which the calendar bounds.
+    waiting = F.sum("customers").over(Window.orderBy(F.desc("days")))
+    log_still_away = F.sum(F.log1p(-F.col("returned") / F.col("waiting")))
+    share = 1 - F.exp(log_still_away.over(Window.orderBy("days")))
+    return (
+        per_wait.select("days", waiting.alias("waiting"), "returned")
+        .where(F.col("returned") > 0)
+        .withColumn(
+            "share_returned", F.when(F.col("returned") < F.col("waiting"), share).otherwise(1.0)
+        )
+    )
+
+
 def repurchase_rates(features: DataFrame) -> DataFrame:
     """Who bought in the holdout, by 30-day band of recency and power-of-two band of frequency."""
     labels = Labels.of(features)

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from tillcast.errors import MissingColumnError
 from tillcast.functions.dates import days_between
 from tillcast.functions.money import money_mean, money_sum
-from tillcast.operators.timeline import Split, latest_date, latest_split
+from tillcast.operators.timeline import (
+    HORIZON_DAYS,
+    Split,
+    latest_date,
+    latest_split,
+    present_split,
+)
+from tillcast.session import materialize
 
 FEATURES = ("recency", "frequency", "price_sum", "price_mean")
 
@@ -45,26 +52,40 @@ class Labels(NamedTuple):
         raise MissingColumnError("The feature table has no label column like spend_60_day")
 
 
+class Tally(NamedTuple):
+    """For rows that total several lines each: how many those are, and how many have a price."""
+
+    lines: Column
+    priced_lines: Column
+
+
 def _known_customers(purchases: DataFrame) -> DataFrame:
     return purchases.where(F.col("customer_id").isNotNull())
 
 
-def _labelled_aggregates(split: Split, labels: Labels) -> list[Column]:
+def _labelled_aggregates(split: Split, labels: Labels, tally: Tally | None = None) -> list[Column]:
     in_history, in_holdout = split.in_history, split.in_holdout
+    if tally is None:
+        lines, priced_lines = F.count_if(in_history), F.count(F.when(in_history, F.col("price")))
+    else:
+        lines, priced_lines = (F.sum(F.when(in_history, count)) for count in tally)
     last_tick = F.max(F.when(in_history, split.tick))
     spent = money_sum("price", where=in_history)
     return [
         ((last_tick - F.lit(split.anchor)) / split.ticks_per_day).alias("recency"),
-        F.count_if(in_history).alias("frequency"),
+        lines.alias("frequency"),
         spent.alias("price_sum"),
-        money_mean(spent, F.count(F.when(in_history, F.col("price")))).alias("price_mean"),
+        money_mean(spent, priced_lines).alias("price_mean"),
         money_sum("price", where=in_holdout).alias(labels.spend),
         (F.count_if(in_holdout) > 0).cast("int").alias(labels.flag),
     ]
 
 
 def labelled_features(
-    purchases: DataFrame, split: Split | None = None, extra: Sequence[Column] = ()
+    purchases: DataFrame,
+    split: Split | None = None,
+    extra: Sequence[Column] = (),
+    tally: Tally | None = None,
 ) -> DataFrame:
     """Features from the history and labels from the holdout, for each customer with a history.
 
@@ -75,7 +96,7 @@ def labelled_features(
     return (
         _known_customers(purchases)
         .groupBy("customer_id")
-        .agg(*_labelled_aggregates(split, Labels.for_horizon(split.horizon_days)), *extra)
+        .agg(*_labelled_aggregates(split, Labels.for_horizon(split.horizon_days), tally), *extra)
         .where(F.col("frequency") > 0)
     )
 
@@ -103,6 +124,42 @@ def features_per_split(purchases: DataFrame, splits: Sequence[Split], labels: La
     )
 
 
+def feature_snapshots(
+    purchases: DataFrame, splits: Sequence[Split], extra: Sequence[Column] = ()
+) -> list[DataFrame]:
+    """One ``labelled_features`` table per split, all from one checkpointed pass over the lines."""
+    snapshots = {
+        f"_{index}": F.struct(*_labelled_aggregates(split, Labels.for_horizon(split.horizon_days)))
+        for index, split in enumerate(splits)
+    }
+    aggregates = [snapshot.alias(name) for name, snapshot in snapshots.items()]
+    table = materialize(_known_customers(purchases).groupBy("customer_id").agg(*aggregates, *extra))
+    extra_names = table.columns[1 + len(splits) :]
+    return [
+        table.select("customer_id", f"{name}.*", *extra_names).where(F.col("frequency") > 0)
+        for name in snapshots
+    ]
+
+
+def recent_activity(split: Split) -> list[Column]:
+    """Aggregates: ``recent_spend`` and ``recent_flag``, the labels of the period before a split."""
+    is_recent = split.in_recent_history
+    return [
+        money_sum("price", where=is_recent).alias("recent_spend"),
+        (F.count_if(is_recent) > 0).cast("int").alias("recent_flag"),
+    ]
+
+
+def features_then_and_now(
+    purchases: DataFrame, horizon_days: int = HORIZON_DAYS
+) -> tuple[DataFrame, DataFrame]:
+    """``labelled_features``, and ``current_features`` with ``recent_activity``, from one pass."""
+    latest = latest_split(purchases, horizon_days)
+    present, labels = present_split(latest), Labels.for_horizon(horizon_days)
+    then, now = feature_snapshots(purchases, [latest, present], recent_activity(present))
+    return then.select("customer_id", *FEATURES, *labels), now.drop(*labels)
+
+
 def holdout_buyers(purchases: DataFrame, split: Split) -> DataFrame:
     """Everyone who bought in the holdout. Those without ``has_history`` get no features."""
     labels = Labels.for_horizon(split.horizon_days)

@@ -1,14 +1,13 @@
 """Separating the rows that a destination can hold from those it would refuse."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import CharType, NumericType, StringType, StructType, VarcharType
 
-from tillcast.frames import cached, column
+from tillcast.frames import column
 from tillcast.schemas import MAX_TEXT_LENGTH
 
 _FAULT = "_fault"
@@ -45,28 +44,22 @@ def first_fault(faults: Sequence[Fault]) -> Column:
     return F.coalesce(*verdicts, no_fault)
 
 
-def _separate(judged: DataFrame) -> Screened:
-    is_sound = F.col(_FAULT).isNull()
-    rejected = judged.where(~is_sound).select("*", f"{_FAULT}.*")
-    return Screened(judged.where(is_sound).drop(_FAULT), rejected.drop(_FAULT))
-
-
 def screen(frame: DataFrame, faults: Sequence[Fault]) -> Screened:
     """Split a batch or a stream by ``faults``, of which the first that applies is reported."""
-    return _separate(frame.withColumn(_FAULT, first_fault(faults)))
+    judged, is_sound = frame.withColumn(_FAULT, first_fault(faults)), F.isnull(_FAULT)
+    rejected = judged.where(~is_sound).select("*", f"{_FAULT}.*")
+    return Screened(judged.where(is_sound).drop(_FAULT), rejected.drop(_FAULT))
 
 
-@contextmanager
-def screen_once(frame: DataFrame, faults: Sequence[Fault]) -> Iterator[Screened]:
-    """Like ``screen``, but writing both halves inside the block reads the input only once."""
-    with cached(frame.withColumn(_FAULT, first_fault(faults))) as judged:
-        yield _separate(judged)
+def _longer_than(text: Column, limit: int) -> Column:
+    # Counting code points takes a pass over the text, which few texts have enough bytes to need.
+    return (F.octet_length(text) > limit) & (F.length(text) > limit)
 
 
 def long_text_faults(schema: StructType, limit: int = MAX_TEXT_LENGTH) -> list[Fault]:
     """'too_long' for each text column of ``schema``, above ``limit`` code points."""
     return [
-        Fault("too_long", field.name, F.length(column(field.name)) > limit)
+        Fault("too_long", field.name, _longer_than(column(field.name), limit))
         for field in schema
         if isinstance(field.dataType, StringType)
     ]
@@ -78,7 +71,7 @@ def narrowing_faults(source: StructType, target: StructType) -> list[Fault]:
     for field in target:
         value, source_type = column(field.name), source[field.name].dataType
         if isinstance(field.dataType, (CharType, VarcharType)):
-            cut.append(Fault("too_long", field.name, F.length(value) > field.dataType.length))
+            cut.append(Fault("too_long", field.name, _longer_than(value, field.dataType.length)))
         elif source_type != field.dataType:
             reason = "out_of_range" if isinstance(source_type, NumericType) else "wrong_type"
             vanishes = value.isNotNull() & value.try_cast(field.dataType).isNull()

@@ -1,7 +1,7 @@
 """Cutting the purchase timeline into a history to learn from and a holdout to predict."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,6 +116,14 @@ def rolling_splits(
     return find_splits(purchases, [(step * horizon_days, horizon_days) for step in steps])
 
 
+def present_split(latest: Split) -> Split:
+    """The split that follows the ``latest_split``: all lines are history, the holdout is to come."""
+    if latest.cutoff is None:
+        return latest
+    end = latest.cutoff + latest.horizon_days * latest.ticks_per_day
+    return replace(latest, cutoff=end, anchor=end)
+
+
 def latest_date(purchases: DataFrame) -> Column:
     """The latest date of all lines, those of unknown customers included, as a scalar subquery."""
     return purchases.agg(F.max("date")).scalar()

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillcast.errors import MissingNameError, UnknownHostError, UnknownTaskError
-from tillcast.frames import cached, collect_settings, require_columns, small_frame
+from tillcast.frames import collect_settings, require_columns, small_frame
 from tillcast.operators.extract import build_extract, sort_extract
 from tillcast.session import run_concurrently
 from tillcast.sources import files
-from tillcast.sources.catalog import Namespace, catalog_name
+from tillcast.sources.catalog import Namespace, Table, catalog_name
 from tillcast.sources.csv import check_destination, read_csv, write_csv
-from tillcast.sources.reports import Report, publish_report, read_report
+from tillcast.sources.reports import publish_report, read_report
+from tillcast.sources.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ REPORT_HOST = "gsheet"
 
 def refined_extract(spark: SparkSession, refined: Namespace) -> DataFrame:
     """The extract of the ``sales`` and ``products`` tables in a namespace."""
-    sales, products = (spark.table(refined.table(name)) for name in ("sales", "products"))
+    sales, products = (refined.table(name).read(spark) for name in ("sales", "products"))
     return build_extract(sales, products)
 
 
@@ -86,46 +87,53 @@ class Exporter:
     object_store: str = "s3a://"
     workbook_namespace: Callable[[str], Namespace] = _warehouse_namespace
 
-    def destination(self, task: str) -> str | Report:
+    def destination(self, task: str) -> str | Table:
         """The URI or the report of a task; raises if the task or its target is unusable."""
         if task not in self.targets:
             known = sorted(self.targets)
             raise UnknownTaskError(f"There is no export task {task!r}; the tasks are {known}")
         outer, inner = self.targets[task].names()
         if self.targets[task].host == REPORT_HOST:
-            return Report(self.workbook_namespace(outer), inner)
+            return self.workbook_namespace(outer).table(inner)
         return files.inside(self.object_store, f"{outer}/{inner}")
 
     def export(self, task: str, result: DataFrame) -> int:
         """Replace what is at the task's destination with ``result``, and return its rows."""
         destination = self.destination(task)
-        if isinstance(destination, Report):
+        if isinstance(destination, Table):
             return publish_report(result, destination).rows
         return write_csv(result, destination)
 
     def read_back(self, spark: SparkSession, task: str, schema: StructType) -> DataFrame:
         """What is at the task's destination now. ``schema`` is that of the exported result."""
         destination = self.destination(task)
-        if isinstance(destination, Report):
+        if isinstance(destination, Table):
             return read_report(spark, destination)
         return read_csv(spark, destination, schema)
 
     def export_all(self, result: DataFrame) -> DataFrame:
         """Run every task and report what arrived. A refused task does not stop the others."""
-        spark = result.sparkSession
-
-        def run(task: str, target: ExportTarget) -> tuple:
+        spark, outcomes, destinations = result.sparkSession, [], {}
+        for task, target in self.targets.items():
             try:
-                self.export(task, result)
+                destinations[task] = self.destination(task)
             except (UnknownHostError, MissingNameError) as error:
                 log.warning("%s", error)
                 status = "unknown_host" if isinstance(error, UnknownHostError) else "missing_name"
-                return task, target.host, status, None, None
-            arrived = self.read_back(spark, task, result.schema).count()
-            return task, target.host, "written", "/".join(target.names()), arrived
-
-        with cached(result):
-            outcomes = run_concurrently(spark, [partial(run, *t) for t in self.targets.items()])
+                outcomes.append((task, target.host, status, None, None))
+
+        def deliver(task: str, rows: DataFrame) -> int:
+            self.export(task, rows)
+            return self.read_back(spark, task, rows.schema).count()
+
+        # Tasks that share a destination must not write to it at the same time; one does for all.
+        writers = {destination: task for task, destination in destinations.items()}
+        with staged(result) as rows:
+            deliveries = [partial(deliver, task, rows) for task in writers.values()]
+            arrived = dict(zip(writers, run_concurrently(spark, deliveries), strict=True))
+        for task, destination in destinations.items():
+            host, names = self.targets[task].host, self.targets[task].names()
+            outcomes.append((task, host, "written", "/".join(names), arrived[destination]))
         return small_frame(
             spark,
             outcomes,

@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.frames import cached, union_all
+from tillcast.frames import union_all
 from tillcast.operators.cleaning import as_purchases, undated_lines
 from tillcast.operators.feed import latest_deliveries
 from tillcast.operators.rfm import labelled_features
 from tillcast.operators.timeline import HORIZON_DAYS, account_for_sides, latest_split
 from tillcast.session import run_concurrently
-from tillcast.sources.catalog import Namespace, replace_table
+from tillcast.sources.catalog import Namespace, Table
+from tillcast.sources.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +35,8 @@ def store_holdout_split(
     }
 
     def store(side: str, rows: DataFrame) -> DataFrame:
-        replace_table(rows, namespace.table(side))
-        stored = as_purchases(spark.table(namespace.table(side)))
+        namespace.table(side).replace(rows)
+        stored = as_purchases(namespace.table(side).read(spark))
         return stored.select(F.lit(side).alias("side"), "customer_id", "date", "price")
 
     namespace.create(spark)
@@ -44,7 +45,7 @@ def store_holdout_split(
 
 
 def rebuild_features(
-    feed: DataFrame, run_day: datetime.date, table: str, horizon_days: int = HORIZON_DAYS
+    feed: DataFrame, run_day: datetime.date, table: Table, horizon_days: int = HORIZON_DAYS
 ) -> int:
     """Replace ``table`` with the labelled features of all that arrived by the end of ``run_day``.
 
@@ -54,8 +55,8 @@ def rebuild_features(
     day_end = F.date_add(F.lit(run_day.isoformat()).cast("date"), 1).cast("timestamp_ntz")
     received = latest_deliveries(feed.where(F.col("arrived_at") < day_end))
     lines = as_purchases(received, date="purchased_at").select("customer_id", "date", "price")
-    with cached(lines) as purchases:
+    with staged(lines) as purchases:
         features = labelled_features(purchases, latest_split(purchases, horizon_days))
-        customers = replace_table(features, table)
+        customers = table.replace(features)
     log.info("Rebuilt %s as of %s with %d customer(s)", table, run_day, customers)
     return customers

@@ -1,14 +1,21 @@
-"""Forecasting the coming period. Training and scoring are separate jobs that share a folder."""
+"""Forecasting the coming period, and the reports that are made from a forecast."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.money import money_sum
-from tillcast.models.boosting import DEFAULT_TREES, TreeSettings, ValueModels, training_set
+from tillcast.models.boosting import (
+    DEFAULT_TREES,
+    SPEND,
+    TreeSettings,
+    ValueModels,
+    training_set,
+)
+from tillcast.models.ranges import with_spend_range
 from tillcast.operators.enrichment import with_home_country
-from tillcast.operators.rfm import Labels, current_features, holdout_buyers, labelled_features
+from tillcast.operators.rfm import current_features, features_then_and_now, labelled_features
 from tillcast.operators.timeline import HORIZON_DAYS, latest_split
-from tillcast.sources.catalog import replace_table
+from tillcast.sources.catalog import Table
 
 
 def train_models(
@@ -24,18 +31,33 @@ def train_models(
     return models
 
 
-def forecast_customers(purchases: DataFrame, model_folder: str) -> DataFrame:
-    """Score every customer's current features with the saved models, newcomers included."""
+def store_forecast(
+    purchases: DataFrame, countries: DataFrame, model_folder: str, table: Table
+) -> int:
+    """Replace ``table`` with the saved models' forecast for every customer; return its rows."""
     models = ValueModels.load(purchases.sparkSession, model_folder)
-    return models.score(current_features(purchases))
+    return table.replace(with_home_country(models.score(current_features(purchases)), countries))
 
 
-def store_forecast(
-    purchases: DataFrame, countries: DataFrame, model_folder: str, table: str
-) -> int:
-    """Replace ``table`` with each customer's forecast and home country; return its rows."""
-    forecast = forecast_customers(purchases, model_folder)
-    return replace_table(with_home_country(forecast, countries), table)
+def fit_and_forecast(
+    purchases: DataFrame, horizon_days: int = HORIZON_DAYS, settings: TreeSettings = DEFAULT_TREES
+) -> DataFrame:
+    """The same forecast as training and scoring apart would give, from half as many passes."""
+    then, now = features_then_and_now(purchases, horizon_days)
+    return ValueModels.fit(training_set(then), settings=settings).score(now)
+
+
+def forecast_with_ranges(
+    purchases: DataFrame, horizon_days: int = HORIZON_DAYS, settings: TreeSettings = DEFAULT_TREES
+) -> DataFrame:
+    """Each customer's forecast spend, with the range in which their real spend is likely to lie.
+
+    The model learns from half of the customers. The ranges come from how the other half did.
+    """
+    then, now = features_then_and_now(purchases, horizon_days)
+    is_held_out = F.xxhash64("customer_id") < 0
+    models = ValueModels.fit(training_set(then.where(~is_held_out)), [SPEND], settings)
+    return with_spend_range(models.score(now), models.score(then.where(is_held_out)))
 
 
 def most_promising(forecast: DataFrame, count: int = 100) -> DataFrame:
@@ -46,20 +68,16 @@ def most_promising(forecast: DataFrame, count: int = 100) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def country_outlook(
-    forecast: DataFrame, purchases: DataFrame, horizon_days: int = HORIZON_DAYS
-) -> DataFrame:
-    """Per country of the forecast: expected revenue and buyers beside those of the last period."""
-    spend, flag = Labels.for_horizon(horizon_days)
-    recent = holdout_buyers(purchases, latest_split(purchases, horizon_days))
+def country_outlook(forecast: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per home country: what ``fit_and_forecast`` expects, beside what the last period brought."""
     return (
-        forecast.join(recent, "customer_id", "left")
+        with_home_country(forecast, countries)
         .groupBy("country")
         .agg(
             F.count("*").alias("customers"),
             money_sum("price_sum").alias("lifetime_revenue"),
-            F.count(flag).alias("recent_buyers"),
-            money_sum(spend).alias("recent_revenue"),
+            F.sum("recent_flag").alias("recent_buyers"),
+            money_sum("recent_spend").alias("recent_revenue"),
             F.sum("pred_spend").alias("expected_revenue"),
             F.sum("pred_prob").alias("expected_buyers"),
         )

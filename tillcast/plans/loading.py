@@ -15,7 +15,7 @@ from tillcast.operators.csv_checks import sql_columns
 from tillcast.schemas import FILE_SCHEMAS, MAX_TEXT_LENGTH
 from tillcast.session import run_concurrently
 from tillcast.sources import files
-from tillcast.sources.catalog import Namespace, replace_table
+from tillcast.sources.catalog import Namespace, Table
 from tillcast.sources.csv import screen_csv
 
 log = logging.getLogger(__name__)
@@ -65,29 +65,26 @@ class Manifest:
 class TableLoad(NamedTuple):
     """The outcome of loading one file. Stored and rejected rows add up to its records."""
 
-    table: str
+    table: Table
     schema: StructType
     stored_rows: int
     rejected_rows: int
 
 
-def rejects_table(namespace: Namespace, name: str) -> str:
-    """The table that keeps the records which the load of table ``name`` refused."""
-    return namespace.table(f"{name}__rejected")
-
-
 def load_file(
-    spark: SparkSession, uri: str, namespace: Namespace, name: str, schema: StructType | None = None
+    spark: SparkSession, uri: str, table: Table, schema: StructType | None = None
 ) -> TableLoad:
-    """Replace table ``name`` with a CSV file's records, typed by ``schema`` or by inference.
+    """Replace ``table`` with a CSV file's records, typed by ``schema`` or by inference.
 
     Missing fields are stored as zero. Records that are malformed, ill-typed or hold too long a
-    text go to ``rejects_table`` with their reason.
+    text go to the table's ``rejects`` with their reason.
     """
-    table = namespace.table(name)
     with screen_csv(spark, uri, schema, MAX_TEXT_LENGTH) as records:
-        stored = replace_table(zero_fill(records.accepted), table)
-        rejected = replace_table(records.rejected, rejects_table(namespace, name))
+        writes = [
+            partial(table.replace, zero_fill(records.accepted)),
+            partial(table.rejects.replace, records.rejected),
+        ]
+        stored, rejected = run_concurrently(spark, writes)
     log.info("Loaded %s into %s: %d row(s) stored, %d rejected", uri, table, stored, rejected)
     return TableLoad(table, records.accepted.schema, stored, rejected)
 
@@ -101,7 +98,7 @@ def _load_entries(
 ) -> Iterator[TableLoad]:
     for entry in manifest.entries_of(task):
         uri, name = files.join(manifest.root, entry.path), entry.prefix_filename
-        yield load_file(spark, uri, namespace, name, schemas.get(name))
+        yield load_file(spark, uri, namespace.table(name), schemas.get(name))
 
 
 def load_task(

@@ -20,9 +20,8 @@ from tillcast.plans.loading import Manifest, ManifestEntry, load_file, load_task
 from tillcast.plans.normalizing import split_purchase_file
 from tillcast.plans.scoring import ScoringOutputs, score_extract
 from tillcast.sources import files
-from tillcast.sources.catalog import Namespace
+from tillcast.sources.catalog import Namespace, Table
 from tillcast.sources.csv import read_csv
-from tillcast.sources.reports import Report
 
 log = logging.getLogger(__name__)
 
@@ -77,16 +76,19 @@ class Refresh:
             "extract": self._extract,
             "model": self._model,
         }
-        return run_steps(self.spark, steps, files.inside(self.path("journal"), run_name))
+        journal = files.inside(self.path("journal"), run_name)
+        for layer in (self.raw, self.refined):
+            layer.reopen(self.spark)
+        return run_steps(self.spark, steps, journal)
 
     def path(self, *parts: str) -> str:
         """The URI of one of the refresh's files."""
         return files.join(self.folder, *parts)
 
     @property
-    def report(self) -> Report:
+    def report(self) -> Table:
         """Where the predictions are published."""
-        return Report(self.reports, "predictions")
+        return self.reports.table("predictions")
 
     @property
     def refined_manifest(self) -> Manifest:
@@ -109,18 +111,18 @@ class Refresh:
         """Rows, customers and money in each output, read back, to compare one run with another."""
         spend = F.col("price_sum") + F.col(Labels.for_horizon(self.horizon_days).spend)
         outputs = {
-            "raw.original_data": self.spark.table(self.raw.table("original_data")),
+            "raw.original_data": self.raw.table("original_data").read(self.spark),
             "sales.csv": read_csv(self.spark, self.path("sales.csv"), schemas.SALES),
             "products.csv": read_csv(self.spark, self.path("products.csv"), schemas.PRODUCTS),
-            "refined.sales": self.spark.table(self.refined.table("sales")),
-            "refined.products": self.spark.table(self.refined.table("products")),
+            "refined.sales": self.refined.table("sales").read(self.spark),
+            "refined.products": self.refined.table("products").read(self.spark),
             "clv_data": read_csv(self.spark, self.path("clv_data.csv"), schemas.EXTRACT),
             "predictions": self.predictions().withColumn("price", spend),
         }
         return union_all(_totals(name, output) for name, output in outputs.items())
 
     def _load_raw(self) -> None:
-        load_file(self.spark, self.source, self.raw, "original_data", schemas.PURCHASE_LINES)
+        load_file(self.spark, self.source, self.raw.table("original_data"), schemas.PURCHASE_LINES)
 
     def _split(self) -> None:
         sales, products = self.path("sales.csv"), self.path("products.csv")
@@ -134,7 +136,7 @@ class Refresh:
         export_extract(self.spark, self.refined, self.path("clv_data.csv"))
 
     def _model(self) -> None:
-        countries = latest_sale_countries(self.spark.table(self.refined.table("sales")))
+        countries = latest_sale_countries(self.refined.table("sales").read(self.spark))
         score_extract(
             self.spark,
             self.path("clv_data.csv"),

@@ -15,8 +15,9 @@ from tillcast.operators.rfm import FEATURES, Labels, labelled_features
 from tillcast.operators.timeline import HORIZON_DAYS, latest_split
 from tillcast.session import run_concurrently
 from tillcast.sources import files
+from tillcast.sources.catalog import Table
 from tillcast.sources.csv import check_destination, screen_csv, write_csv
-from tillcast.sources.reports import Report, publish_report
+from tillcast.sources.reports import publish_report
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ class ScoringOutputs(NamedTuple):
     """Where the job writes: the predictions as CSV and as a report, and what it sets aside."""
 
     predictions_uri: str
-    report: Report
+    report: Table
     set_aside_folder: str
 
 

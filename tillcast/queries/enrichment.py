@@ -7,7 +7,6 @@ from tillcast.operators import enrichment
 from tillcast.operators.cleaning import without_nan
 from tillcast.operators.first_purchase import first_purchases
 from tillcast.operators.ranking import rank_by_count
-from tillcast.sources.catalog import replace_table
 from tillcast.sources.dataset import Dataset
 from tillcast.sources.workspace import Workspace
 
@@ -30,11 +29,9 @@ def surrogate_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key each line, store the lines and their prices as two tables, and join those back."""
     extract = Dataset(spark, data_dir).table("purchase_lines").select(schemas.EXTRACT.names)
     workspace = Workspace(spark, "line_keys")
-    lines_table, products_table = workspace.table("lines"), workspace.table("products")
     lines, products = enrichment.split_off_prices(enrichment.with_line_keys(extract))
-    replace_table(lines, lines_table)
-    replace_table(products, products_table)
-    return spark.table(lines_table).join(spark.table(products_table), "product_id", "left")
+    lines, products = workspace.stored("lines", lines), workspace.stored("products", products)
+    return lines.join(products, "product_id", "left")
 
 
 def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:

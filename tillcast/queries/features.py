@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import rfm, sketches, statistics
-from tillcast.operators.cleaning import as_purchases
 from tillcast.operators.feed import purchases_by_day
-from tillcast.operators.joins import lookup_join
+from tillcast.operators.orders import OrderColumns, order_features
 from tillcast.operators.rfm import FEATURES, Labels
 from tillcast.operators.timeline import HORIZON_DAYS, find_splits, latest_split, rolling_splits
 from tillcast.plans.feature_tables import rebuild_features, store_holdout_split
@@ -19,6 +18,13 @@ from tillcast.streaming.replay import in_arrival_order
 
 HORIZONS = (30, 60, 90)
 BACKFILLED_CUTOFFS = 6
+WAREHOUSE_COLUMNS = OrderColumns(
+    order_key="o_orderkey",
+    customer="o_custkey",
+    date="o_orderdate",
+    line_order_key="l_orderkey",
+    line_price="l_extendedprice",
+)
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +35,7 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled features of a warehouse that keeps orders and order lines apart."""
     data = Dataset(spark, data_dir)
-    orders = data.table("orders").select(
-        F.col("o_orderkey").alias("l_orderkey"),
-        "o_custkey",
-        F.col("o_orderdate").cast("date").alias("order_day"),
-    )
-    order_lines = data.table("lineitem").select("l_orderkey", "l_extendedprice")
-    lines = lookup_join(order_lines, orders, "l_orderkey", "inner")
-    return rfm.labelled_features(as_purchases(lines, "o_custkey", "order_day", "l_extendedprice"))
+    return order_features(data.table("orders"), data.table("lineitem"), WAREHOUSE_COLUMNS)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +78,7 @@ def daily_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     last_day = feed.select(F.max("arrived_at").cast("date")).first()[0] or datetime.date.today()
     for run_day in (last_day - datetime.timedelta(days=1), last_day):
         rebuild_features(feed, run_day, table)
-    return spark.table(table)
+    return table.read(spark)
 
 
 def incremental_rfm_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +98,7 @@ def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the features to be scored have moved from those that the models learn from."""
-    purchases = Dataset(spark, data_dir).purchases()
-    train, current = rfm.labelled_features(purchases), rfm.current_features(purchases)
+    train, current = rfm.features_then_and_now(Dataset(spark, data_dir).purchases())
     return statistics.feature_drift(train, current)
 
 

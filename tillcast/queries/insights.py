@@ -6,7 +6,6 @@ from tillcast.models.clustering import cluster_customers
 from tillcast.operators import first_purchase, lifetime, retention, revenue, segments, sketches
 from tillcast.operators.enrichment import with_home_country
 from tillcast.queries.features import current_rfm, customer_features
-from tillcast.sources.catalog import replace_table
 from tillcast.sources.dataset import Dataset
 from tillcast.sources.workspace import Workspace
 
@@ -56,6 +55,16 @@ def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.purchase_gaps(Dataset(spark, data_dir).purchases())
 
 
+def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon new customers come back, allowing for those who have not had long to."""
+    return retention.second_purchase_curve(Dataset(spark, data_dir).purchases())
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 60-day period's change in revenue, by new, returned, staying and lapsed customers."""
+    return retention.revenue_bridge(Dataset(spark, data_dir).purchases())
+
+
 def repurchase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed chance of buying again, and the mean spend, by recency and frequency band."""
     return retention.repurchase_rates(customer_features(spark, data_dir))
@@ -68,9 +77,8 @@ def discounted_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the dashboard's table of revenue by month, country and category, and return it."""
-    table = Workspace(spark, "dashboard").table("revenue")
-    replace_table(revenue.revenue_cube(Dataset(spark, data_dir).purchases()), table)
-    return spark.table(table)
+    cube = revenue.revenue_cube(Dataset(spark, data_dir).purchases())
+    return Workspace(spark, "dashboard").stored("revenue", cube)
 
 
 def trailing_60_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +88,5 @@ def trailing_60_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers per month, quarter, year and overall, from one stored sketch per month."""
-    table = Workspace(spark, "buyers").table("monthly_sketches")
-    replace_table(sketches.monthly_buyer_sketches(Dataset(spark, data_dir).purchases()), table)
-    return sketches.buyers_per_period(spark.table(table))
+    monthly = sketches.monthly_buyer_sketches(Dataset(spark, data_dir).purchases())
+    return sketches.buyers_per_period(Workspace(spark, "buyers").stored("sketches", monthly))

@@ -6,9 +6,9 @@ from tillcast import schemas
 from tillcast.operators import csv_checks
 from tillcast.operators.cleaning import describe_dates
 from tillcast.operators.extract import audit_product_keys, reconcile_extract
-from tillcast.operators.profiling import profile_columns
+from tillcast.operators.feed import audit_deliveries
+from tillcast.operators.profiling import profile_columns, spelling_variants
 from tillcast.operators.sketches import heavy_customers
-from tillcast.sources.catalog import replace_table
 from tillcast.sources.dataset import PRODUCTS_FILE, PURCHASE_FILE, SALES_FILE, Dataset
 from tillcast.sources.workspace import Workspace
 
@@ -29,9 +29,7 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and list each purchase record that a load would refuse, and say why."""
     archive = Dataset(spark, data_dir).csv_archive()
     refused = csv_checks.refused_records(archive.records, archive.headers, CHECKED_FILES)
-    quarantine = Workspace(spark, "rejects").table("quarantine")
-    replace_table(refused, quarantine)
-    return spark.table(quarantine)
+    return Workspace(spark, "rejects").stored("quarantine", refused)
 
 
 def parse_purchase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +43,18 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(lines.select(schemas.PURCHASE_LINES.names))
 
 
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries and categories that are another's misspelling and split its report rows."""
+    lines = Dataset(spark, data_dir).table("purchase_lines")
+    return spelling_variants(lines, ["country", "product_category"])
+
+
+def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the feed: its new lines, corrections, keyless lines and redeliveries."""
+    data = Dataset(spark, data_dir)
+    return audit_deliveries(data.table("purchase_feed"), data.table("purchase_lines"))
+
+
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product keys that would multiply or drop lines in the extract."""
     data = Dataset(spark, data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models import evaluation, validation
 from tillcast.models.boosting import training_set
+from tillcast.operators.enrichment import with_home_country
 from tillcast.operators.timeline import latest_split
 from tillcast.queries.features import customer_features
 from tillcast.sources.dataset import Dataset
@@ -44,6 +45,12 @@ def spend_lift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.spend_lift(validation.backtest(_periods(spark, data_dir)))
 
 
+def missed_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whom the backtest expected in the last 60 days and who stayed away."""
+    absent = evaluation.unexpected_absences(validation.backtest(_periods(spark, data_dir)))
+    return with_home_country(absent, Dataset(spark, data_dir).table("customer_countries"))
+
+
 def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase model's error after each of 20 trees, on its own period and the next."""
     return validation.learning_curve(_periods(spark, data_dir))

@@ -27,14 +27,16 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     defaults = {
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the Python line behind each expression takes most of the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether all of the session's tasks see the same local disk."""
-    return spark.sparkContext.master.startswith("local")
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is a local one, whose tasks all share its memory and its disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -45,7 +47,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, which the cluster names in spark.checkpoint.dir.
 
-    A session on one machine may leave it unset and gets a temporary folder for its lifetime.
+    A local session may leave it unset and gets a temporary folder for its lifetime.
     """
     context = spark.sparkContext
     with _checkpoint_lock:
@@ -56,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(spark: SparkSession) -> str:
-    if not runs_on_one_machine(spark):
+    if not runs_in_one_process(spark):
         raise ConfigurationError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="tillcast-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

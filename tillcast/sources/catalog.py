@@ -1,8 +1,9 @@
-"""Namespaces and Parquet tables in the session's catalog."""
+"""Namespaces and their tables in the session's catalog."""
 
 import hashlib
 import re
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from tillcast.errors import ConfigurationError, IncompleteWriteError
 from tillcast.frames import column, counting_rows, quoted, require_columns
-from tillcast.operators.screening import narrowing_faults, screen_once
+from tillcast.operators.screening import narrowing_faults, screen
+from tillcast.session import run_concurrently
+from tillcast.sources import files
 
 
 class LoadCounts(NamedTuple):
@@ -36,9 +39,9 @@ class Namespace:
     name: str
     location: str | None = None
 
-    def table(self, name: str) -> str:
-        """The full, quoted name of one of its tables."""
-        return f"{quoted(self.name)}.{quoted(catalog_name(name))}"
+    def table(self, name: str) -> "Table":
+        """One of its tables, which need not exist yet."""
+        return Table(self, catalog_name(name))
 
     def create(self, spark: SparkSession, replace: bool = False) -> None:
         """Make sure that it exists. Only with ``replace`` are it and its tables dropped first."""
@@ -52,49 +55,92 @@ class Namespace:
         if not spark.catalog.databaseExists(name):
             raise IncompleteWriteError(f"The catalog does not list the new namespace {self.name}")
 
+    def folder(self, spark: SparkSession) -> str:
+        """Where the catalog keeps its tables."""
+        return spark.catalog.getDatabase(quoted(self.name)).locationUri
 
-def replace_table(frame: DataFrame, table: str) -> int:
-    """Create ``table`` from ``frame``, dropping any older rows and columns; return its rows."""
-    counted, row_count = counting_rows(frame)
-    counted.write.saveAsTable(table, format="parquet", mode="overwrite")
-    return row_count()
+    def reopen(self, spark: SparkSession) -> None:
+        """List its complete Parquet tables again; Spark's default catalog ends with its session."""
+        self.create(spark)
+        folder = self.folder(spark)
+        for name in files.finished_folders(spark, folder):
+            if not self.table(name).exists(spark):
+                self.table(name).register(spark, files.join(folder, name))
 
 
-def create_table(spark: SparkSession, table: str, columns: str) -> None:
-    """Drop ``table`` and create it empty, with ``columns`` such as 'id INT, name VARCHAR(20)'."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet")
+@dataclass(frozen=True)
+class Table:
+    """A table of a namespace. As text it is its full, quoted name."""
+
+    namespace: Namespace
+    name: str
 
+    def __str__(self) -> str:
+        return f"{quoted(self.namespace.name)}.{quoted(self.name)}"
+
+    @property
+    def rejects(self) -> "Table":
+        """The table beside it that keeps the records which its load refused."""
+        return Table(self.namespace, f"{self.name}__rejected")
+
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the catalog lists it."""
+        return spark.catalog.tableExists(str(self))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Its rows."""
+        return spark.table(str(self))
+
+    def replace(self, frame: DataFrame, file_format: str = "parquet", **options: object) -> int:
+        """Create it from ``frame``, dropping any older rows and columns, and return its rows."""
+        # Unless the folder is named, Spark refuses to write over what a killed run left there.
+        folder = files.join(self.namespace.folder(frame.sparkSession), self.name)
+        counted, row_count = counting_rows(frame)
+        counted.write.saveAsTable(str(self), file_format, "overwrite", path=folder, **options)
+        return row_count()
+
+    def append(self, frame: DataFrame) -> int:
+        """Add rows by column name, creating the table if need be, and return their number."""
+        counted, row_count = counting_rows(frame)
+        if self.exists(frame.sparkSession):
+            names = self.read(frame.sparkSession).columns
+            counted.select([column(name) for name in names]).write.insertInto(str(self))
+        else:
+            counted.write.saveAsTable(str(self), "parquet")
+        return row_count()
 
-def register_table(spark: SparkSession, table: str, uri: str) -> None:
-    """Give existing Parquet files a table name. They are not copied, and survive a drop."""
-    spark.catalog.createTable(table, path=uri, source="parquet")
+    def create(self, spark: SparkSession, columns: str) -> None:
+        """Drop it and create it empty, with ``columns`` such as 'id INT, name VARCHAR(20)'."""
+        spark.sql(f"DROP TABLE IF EXISTS {self}")
+        spark.sql(f"CREATE TABLE {self} ({columns}) USING parquet")
 
+    def register(self, spark: SparkSession, uri: str) -> None:
+        """Make it the name of existing Parquet files, without copying them."""
+        spark.catalog.createTable(str(self), path=uri, source="parquet")
 
-def _declared_schema(spark: SparkSession, table: str) -> StructType:
-    """A table's schema with the lengths of its texts, which a DataFrame's schema drops."""
-    types = {name: sql_type for name, sql_type, _ in spark.sql(f"DESCRIBE {table}").collect()}
-    names = spark.table(table).columns
-    return StructType.fromDDL(", ".join(f"{quoted(name)} {types[name]}" for name in names))
+    def declared_schema(self, spark: SparkSession) -> StructType:
+        """Its schema with the lengths of its texts, which a DataFrame's schema drops."""
+        types = {name: sql_type for name, sql_type, _ in spark.sql(f"DESCRIBE {self}").collect()}
+        names = self.read(spark).columns
+        return StructType.fromDDL(", ".join(f"{quoted(name)} {types[name]}" for name in names))
 
 
-def append_rows(rows: DataFrame, table: str, quarantine: str, batch: str) -> LoadCounts:
+def append_rows(rows: DataFrame, table: Table, batch: str) -> LoadCounts:
     """Append the table's columns of ``rows`` by name, without cutting or wrapping any value.
 
-    Rows that the table's types cannot hold are appended to ``quarantine`` instead, with their
+    Rows that the table's types cannot hold are appended to its ``rejects`` instead, with their
     reason and the name of the ``batch``.
     """
     spark = rows.sparkSession
-    if not spark.catalog.tableExists(table):
+    if not table.exists(spark):
         raise ConfigurationError(f"There is no table {table} to append to")
-    declared = _declared_schema(spark, table)
+    declared = table.declared_schema(spark)
     require_columns(rows, declared.names, f"the rows for {table}")
     rows = rows.select([column(name) for name in declared.names])
-    narrowed = [column(field.name).cast(field.dataType) for field in spark.table(table).schema]
-
-    with screen_once(rows, narrowing_faults(rows.schema, declared)) as screened:
-        accepted, stored = counting_rows(screened.accepted.select(narrowed))
-        accepted.write.insertInto(table)
-        refused, rejected = counting_rows(screened.rejected.withColumn("batch", F.lit(batch)))
-        refused.write.saveAsTable(quarantine, format="parquet", mode="append")
-    return LoadCounts(stored(), rejected())
+    accepted, rejected = screen(rows, narrowing_faults(rows.schema, declared))
+    narrowed = [column(field.name).cast(field.dataType) for field in table.read(spark).schema]
+    appends = [
+        partial(table.append, accepted.select(narrowed)),
+        partial(table.rejects.append, rejected.withColumn("batch", F.lit(batch))),
+    ]
+    return LoadCounts(*run_concurrently(spark, appends))

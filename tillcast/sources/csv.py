@@ -4,6 +4,7 @@ A CSV *file* is a single file or a folder of parts with one header each, at any
 reach, such as ``s3a://bucket/key``. ``functions.csv_fields`` states the dialect.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import urlparse
@@ -17,8 +18,11 @@ from tillcast.frames import counting_rows
 from tillcast.functions import csv_fields
 from tillcast.operators import csv_checks
 from tillcast.operators.cleaning import without_nan
-from tillcast.operators.screening import Screened, first_fault, screen_once
+from tillcast.operators.screening import Screened, first_fault
 from tillcast.sources import files
+from tillcast.sources.workspace import staged
+
+log = logging.getLogger(__name__)
 
 # Unless told otherwise, Spark trims texts and escapes quotes with a backslash.
 DIALECT = {
@@ -31,8 +35,10 @@ DIALECT = {
 }
 # Keeps each part small enough to be one task's work for whoever reads it.
 RECORDS_PER_PART = 1_000_000
+# Larger parts than this are worth an extra pass to learn whether several tasks can share them.
+LARGE_PART_BYTES = 512 * 2**20
 
-_IRREGULAR = "_irregular_record"
+_IRREGULAR, _REFUSAL = "_irregular_record", "_refusal"
 
 
 def _read_header(spark: SparkSession, uri: str) -> tuple[list[str], str]:
@@ -46,12 +52,24 @@ def _read_header(spark: SparkSession, uri: str) -> tuple[list[str], str]:
     return csv_checks.header_names(first.value.removesuffix("\r")), line_end
 
 
+def _should_split_parts(spark: SparkSession, uri: str, line_end: str) -> bool:
+    """Whether the parts are large and every line end in them also ends a record."""
+    if files.mean_file_size(spark, uri) <= LARGE_PART_BYTES:
+        return False
+    lines = spark.read.text(uri, lineSep=line_end)
+    if lines.where(~csv_fields.is_well_quoted(F.col("value"))).isEmpty():
+        return True
+    log.warning("%s has line breaks inside fields, so each of its large parts is one task", uri)
+    return False
+
+
 def read_fields(spark: SparkSession, uri: str) -> DataFrame:
     """The file's records as text *fields*, which ``operators.csv_checks`` describes and judges."""
     names, line_end = _read_header(spark, uri)
     all_text = StructType([StructField(name, StringType()) for name in [*names, _IRREGULAR]])
     options = DIALECT | {
         "lineSep": line_end,
+        "multiLine": not _should_split_parts(spark, uri, line_end),
         "columnNameOfCorruptRecord": _IRREGULAR,
         # Fails on a part whose header differs, instead of reading its columns by position.
         "enforceSchema": "false",
@@ -76,8 +94,16 @@ def screen_csv(
     """
     fields = read_fields(spark, uri)
     schema = schema or csv_checks.infer_schema(fields)
-    with screen_once(fields, csv_checks.record_faults(fields, schema, max_text)) as records:
-        yield Screened(csv_checks.with_types(records.accepted, schema), records.rejected)
+    fault = first_fault(csv_checks.record_faults(fields, schema, max_text))
+    # Only a refused record needs to keep its texts.
+    refusal = F.when(fault.isNotNull(), F.struct(F.struct("*").alias("texts"), fault.alias("fault")))
+    judged = fields.select(*csv_checks.typed_columns(schema), refusal.alias(_REFUSAL))
+    with staged(judged) as records:
+        refused = records.where(F.isnotnull(_REFUSAL))
+        yield Screened(
+            records.where(F.isnull(_REFUSAL)).drop(_REFUSAL),
+            refused.select(f"{_REFUSAL}.texts.*", f"{_REFUSAL}.fault.*"),
+        )
 
 
 def read_csv(spark: SparkSession, uri: str, schema: StructType | None = None) -> DataFrame:
@@ -87,7 +113,7 @@ def read_csv(spark: SparkSession, uri: str, schema: StructType | None = None) ->
     fault = first_fault(csv_checks.record_faults(fields, schema, max_text=None))
     complaint = F.concat(F.lit(f"Bad record in {uri}: "), F.to_json(F.struct("*")))
     sound = fields.where(F.assert_true(fault.isNull(), complaint).isNull())
-    return csv_checks.with_types(sound, schema)
+    return sound.select(csv_checks.typed_columns(schema))
 
 
 def check_destination(spark: SparkSession, uri: str | None) -> None:
@@ -102,6 +128,12 @@ def check_destination(spark: SparkSession, uri: str | None) -> None:
         raise DestinationError(f"Refusing to replace {uri}, which holds {foreign[0]}")
 
 
+def write_options(frame: DataFrame) -> dict[str, object]:
+    """The options with which Spark's CSV writer keeps every row and value of ``frame``."""
+    # An empty field on its own would be a blank line, which is no record.
+    return DIALECT | {"maxRecordsPerFile": RECORDS_PER_PART, "quoteAll": len(frame.columns) == 1}
+
+
 def write_csv(frame: DataFrame, uri: str | None) -> int:
     """Replace the CSV file at ``uri`` and return its number of records.
 
@@ -109,7 +141,5 @@ def write_csv(frame: DataFrame, uri: str | None) -> int:
     """
     check_destination(frame.sparkSession, uri)
     counted, row_count = counting_rows(without_nan(frame))
-    writer = counted.write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_PART)
-    # An empty field on its own would be a blank line, which is no record.
-    writer.csv(uri, mode="overwrite", quoteAll=len(frame.columns) == 1)
+    counted.write.options(**write_options(frame)).csv(uri, mode="overwrite")
     return row_count()

@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.errors import ConfigurationError, IncompleteWriteError
-from tillcast.session import runs_on_one_machine
+from tillcast.session import runs_in_one_process
 
 # ``url`` under this prefix names the database; all other keys become connection properties.
 SETTINGS_PREFIX = "spark.tillcast.jdbc."
@@ -31,8 +31,8 @@ class Database:
     def from_session(cls, spark: SparkSession) -> "Database":
         """The database that the session's ``spark.tillcast.jdbc.*`` settings describe.
 
-        Without them, a session on one machine gets a new Derby database in its own memory, which
-        no other process can see.
+        Without them, a local session gets a new Derby database in its own memory, which no other
+        process can see.
         """
         settings = {
             key.removeprefix(SETTINGS_PREFIX): value
@@ -42,7 +42,7 @@ class Database:
         connections = int(settings.pop("numPartitions", MAX_CONNECTIONS))
         if "url" in settings:
             return cls(spark, settings.pop("url"), settings, connections)
-        if not runs_on_one_machine(spark):
+        if not runs_in_one_process(spark):
             raise ConfigurationError(f"Set {SETTINGS_PREFIX}url to a database that executors reach")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)

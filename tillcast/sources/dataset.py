@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.cleaning import as_purchases
 from tillcast.sources import files
-from tillcast.sources.catalog import Namespace, register_table
+from tillcast.sources.catalog import Namespace
 from tillcast.sources.csv_archive import CsvArchive
 
 # The paths of the retailer's regular files within the CSV archive.
@@ -50,4 +50,4 @@ class Dataset:
         """Show the refined tables as ``sales`` and ``products`` in ``namespace``, uncopied."""
         namespace.create(self.spark)
         for name in ("sales", "products"):
-            register_table(self.spark, namespace.table(name), self.uri(f"refined_{name}"))
+            namespace.table(name).register(self.spark, self.uri(f"refined_{name}"))

@@ -54,6 +54,13 @@ def list_folder(spark: SparkSession, uri: str, pattern: str = "*") -> list[str]:
     return sorted("/".join(name.split("/")[-depth:]) for name in found)
 
 
+def mean_file_size(spark: SparkSession, uri: str) -> int:
+    """The size in bytes of a file, or the mean size of the files in a folder."""
+    file_system, path = _locate(spark, uri)
+    content = file_system.getContentSummary(path)
+    return content.getLength() // max(content.getFileCount(), 1)
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is complete, creating it if need be."""
     file_system, marker = _locate(spark, join(folder, SUCCESS_MARKER))
@@ -98,3 +105,7 @@ class OwnFolders:
             file_system, path = _locate(self._spark, join(self._root, name))
             file_system.delete(path, True)
             self._made.remove(name)
+
+    def release_all(self) -> None:
+        """Remove every folder that this object made."""
+        self.release(self._made)

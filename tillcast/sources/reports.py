@@ -1,33 +1,24 @@
-"""Reports: named tables of text cells, stored as CSV files that a spreadsheet can open."""
+"""Reports: named tables of text cells, stored as CSV files that a spreadsheet can open.
+
+A namespace plays the part of a workbook, and each of its tables that of a sheet.
+"""
 
 from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.frames import column, counting_rows
+from tillcast.frames import column
 from tillcast.functions.cells import cell, money_cell
 from tillcast.operators.cleaning import without_nan
-from tillcast.sources.catalog import Namespace
-from tillcast.sources.csv import DIALECT, RECORDS_PER_PART
-
-
-class Report(NamedTuple):
-    """Where a report is published: as one sheet among those of a workbook."""
-
-    workbook: Namespace
-    sheet: str
-
-    @property
-    def table(self) -> str:
-        """The report's name in the catalog."""
-        return self.workbook.table(self.sheet)
+from tillcast.sources.catalog import Table
+from tillcast.sources.csv import write_options
 
 
 class Publication(NamedTuple):
     """The receipt for a report that was published in full."""
 
-    table: str
+    report: Table
     rows: int
 
 
@@ -40,20 +31,17 @@ def as_cells(frame: DataFrame, money: Collection[str] = ()) -> DataFrame:
     return without_nan(frame).withColumns(cells)
 
 
-def publish_report(frame: DataFrame, report: Report, money: Collection[str] = ()) -> Publication:
+def publish_report(frame: DataFrame, report: Table, money: Collection[str] = ()) -> Publication:
     """Create or replace a report, with the column names as its header.
 
     Nothing of an older report under that name remains. Success returns a receipt, and any
     failure raises.
     """
-    report.workbook.create(frame.sparkSession)
-    counted, row_count = counting_rows(as_cells(frame, money))
-    counted.write.saveAsTable(
-        report.table, format="csv", mode="overwrite", maxRecordsPerFile=RECORDS_PER_PART, **DIALECT
-    )
-    return Publication(report.table, row_count())
+    report.namespace.create(frame.sparkSession)
+    rows = report.replace(as_cells(frame, money), "csv", **write_options(frame))
+    return Publication(report, rows)
 
 
-def read_report(spark: SparkSession, report: Report) -> DataFrame:
+def read_report(spark: SparkSession, report: Table) -> DataFrame:
     """The cells of a published report; an empty cell is the empty text."""
-    return spark.table(report.table).fillna("")
+    return report.read(spark).fillna("")

@@ -1,21 +1,23 @@
-"""A private place for everything that one run of a job writes."""
+"""Private places in the cluster's shared folder, for what one run of a job writes."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.session import shared_folder
 from tillcast.sources import files
-from tillcast.sources.catalog import Namespace, catalog_name
+from tillcast.sources.catalog import Namespace, Table, catalog_name
 
 
 class Workspace:
-    """A new folder in the cluster's shared folder, with namespaces that no other run uses."""
+    """A new folder in the shared folder, with namespaces that no other run uses."""
 
     def __init__(self, spark: SparkSession, job: str):
         self._spark = spark
         self._run = uuid.uuid4().hex[:12]
-        self._root = files.join(shared_folder(spark), f"{job}-{self._run}")
+        self._root = files.absolute(spark, files.join(shared_folder(spark), f"{job}-{self._run}"))
 
     def path(self, *parts: str) -> str:
         """The URI of a file or folder in the workspace."""
@@ -26,8 +28,31 @@ class Workspace:
         name = catalog_name(name)
         return Namespace(f"{name}_{self._run}", self.path(f"{name}.db"))
 
-    def table(self, name: str) -> str:
-        """The full name for a table of the workspace, in a namespace that exists."""
+    def table(self, name: str) -> Table:
+        """A table of the workspace, in a namespace that exists."""
         namespace = self.namespace("results")
         namespace.create(self._spark)
         return namespace.table(name)
+
+    def stored(self, name: str, frame: DataFrame) -> DataFrame:
+        """Replace a table of the workspace with ``frame``, and read it back."""
+        table = self.table(name)
+        table.replace(frame)
+        return table.read(self._spark)
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` as Parquet in the shared folder while several actions in the block read it.
+
+    For frames as long as the input. Unlike a cache it needs no room on the executors and survives
+    their loss, and unlike a checkpoint it lets each action read only the columns that it needs.
+    """
+    spark = frame.sparkSession
+    own_folders = files.OwnFolders(spark, shared_folder(spark))
+    try:
+        folder = own_folders.make("staged")
+        frame.write.parquet(folder, mode="append")
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        own_folders.release_all()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillcast.session import default_settings
+from tillcast.session import default_settings, runs_in_one_process
 from tillcast.sources import files
 from tillcast.sources.batch_table import BatchTable
 
@@ -21,6 +21,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -64,8 +66,12 @@ class StreamingJob(ABC):
         Without it they work off what has arrived and stop, which suits a scheduled job.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writers = self.writers()
-        with default_settings(self.spark, self.state_settings):
+        writers, settings = self.writers(), dict(self.state_settings)
+        if runs_in_one_process(self.spark):
+            # Each partition has its own store, and Spark never merges those of a stream.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with default_settings(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoints", name))
                 for name, writer in writers.items()
