@@ -1,14 +1,61 @@
-"""Helpers for building small inputs and for comparing results."""
+"""Helpers for running queries and comparing their results."""
 
 import math
 from collections.abc import Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from tillcast.queries.listing import Query
 
 RELATIVE_TOLERANCE = 1e-9
 ABSOLUTE_TOLERANCE = 1e-8
+CONCURRENT_QUERIES = 5
+
+
+class QueryRunner:
+    """Runs each query once per folder, and several at a time, since small ones mostly wait."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
+        self._results: dict[tuple[Query, str], Future] = {}
+
+    def start(self, queries: Iterable[Query], data_dir: str) -> None:
+        """Begin the queries whose rows will be asked for soon."""
+        for query in queries:
+            if (query, data_dir) not in self._results:
+                self._results[query, data_dir] = self._pool.submit(self._run, query, data_dir)
+
+    def rows(self, query: Query, data_dir: str) -> list[Row]:
+        """A query's whole result."""
+        self.start([query], data_dir)
+        return self._results[query, data_dir].result()
+
+    def table(self, query: Query, data_dir: str) -> pd.DataFrame:
+        """A query's whole result, for arithmetic on its columns."""
+        return pd.DataFrame([row.asDict() for row in self.rows(query, data_dir)])
+
+    def close(self) -> None:
+        """Drop the queries that have not begun."""
+        self._pool.shutdown(cancel_futures=True)
+
+    def _run(self, query: Query, data_dir: str) -> list[Row]:
+        return query(self._spark.newSession(), data_dir).collect()
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def csv_parts(uri: str | Path) -> list[str]:
+    """The content of each part of a written CSV file, in name order."""
+    parts = sorted(Path(str(uri).removeprefix("file:")).glob("part-*"))
+    return [part.read_bytes().decode() for part in parts]
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -42,12 +89,13 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     found = sorted(actual.collect() if isinstance(actual, DataFrame) else actual, key=_sort_key)
     wanted = sorted(expected, key=_sort_key)
     for row, wanted_row in zip(found, wanted):
-        assert len(row) == len(wanted_row), f"{tuple(row)} != {tuple(wanted_row)}"
-        assert all(map(_same, row, wanted_row)), f"{tuple(row)} != {tuple(wanted_row)}"
+        is_same = len(row) == len(wanted_row) and all(map(_same, row, wanted_row))
+        assert is_same, f"{tuple(row)} != {tuple(wanted_row)}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
 def assert_matches_sql(rows: Sequence[Row], sql: str, data_dir: str) -> None:
     """Assert that ``rows`` equal the statement's result in all columns that it has."""
     names, expected = run_sql(sql, data_dir)
-    assert_rows([[row[name] for name in names] for row in rows], expected)
+    records = map(Row.asDict, rows)
+    assert_rows([[record[name] for name in names] for record in records], expected)

@@ -9,6 +9,7 @@ The package is layered, and each layer uses only those above it:
 ``plans``      batch jobs that read, transform and write
 ``streaming``  jobs that follow the live purchase feed
 ``queries``    every job as a function of a session and a folder of Parquet tables
+``cli``        the jobs as commands
 """
 
 __version__ = "0.1.0"

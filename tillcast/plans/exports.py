@@ -65,10 +65,11 @@ class ExportTarget(NamedTuple):
 
 def read_export_targets(table: DataFrame) -> dict[str, ExportTarget]:
     """Each task's target: of its rows in ``table``, the one with the lowest ``entry_no``."""
-    require_columns(table, ExportTarget._fields, "the export targets")
-    rows = collect_settings(table.select(*ExportTarget._fields), "The list of export targets")
+    require_columns(table, ("task", "entry_no", "host"), "the export targets")
+    given = [name for name in table.columns if name in ExportTarget._fields]
+    rows = collect_settings(table.select(given), "The list of export targets")
     last_first = sorted(rows, key=lambda row: row.entry_no, reverse=True)
-    return {row.task: ExportTarget(*row) for row in last_first}
+    return {row.task: ExportTarget(**row.asDict()) for row in last_first}
 
 
 def _warehouse_namespace(workbook: str) -> Namespace:

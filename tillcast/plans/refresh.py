@@ -140,7 +140,7 @@ class Refresh:
         score_extract(
             self.spark,
             self.path("clv_data.csv"),
-            ScoringOutputs(self.path("predictions.csv"), self.report, self.path("set_aside")),
+            ScoringOutputs.under(self.folder, self.report),
             partial(with_home_country, countries=countries),
             self.horizon_days,
         )

@@ -31,6 +31,11 @@ class ScoringOutputs(NamedTuple):
     report: Table
     set_aside_folder: str
 
+    @classmethod
+    def under(cls, folder: str, report: Table) -> "ScoringOutputs":
+        """The usual layout: ``predictions.csv`` and ``set_aside`` in one folder."""
+        return cls(files.join(folder, "predictions.csv"), report, files.join(folder, "set_aside"))
+
 
 class Scoring(NamedTuple):
     """The predictions, how well the models fit these very rows, and the first few of them."""
@@ -61,10 +66,15 @@ def score_extract(
     check_destination(spark, outputs.predictions_uri)
     with screen_csv(spark, extract_uri, schemas.EXTRACT) as records:
         set_aside = partial(files.join, outputs.set_aside_folder)
-        write_csv(records.rejected, set_aside("extract_records.csv"))
-        write_csv(undated_lines(records.accepted), set_aside("undated_lines.csv"))
         purchases = as_purchases(records.accepted)
-        split = latest_split(purchases, horizon_days)
+        split, *_ = run_concurrently(
+            spark,
+            [
+                partial(latest_split, purchases, horizon_days),
+                partial(write_csv, records.rejected, set_aside("extract_records.csv")),
+                partial(write_csv, undated_lines(records.accepted), set_aside("undated_lines.csv")),
+            ],
+        )
         features = training_set(add_country(labelled_features(purchases, split)))
 
     labels = Labels.of(features)

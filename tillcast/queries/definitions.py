@@ -1,16 +1,18 @@
 """The queries' results stated in plain SQL, as a second opinion that tests run on DuckDB.
 
-Each ``sql/<name>.sql`` is one SELECT over the dataset's tables. It may read the
-results of other files as if they were tables, and lists those in a line ``-- uses: a, b``. For a
-query with fitted or freely chosen columns, the file states the other columns.
+Each ``sql/<name>.sql`` is one SELECT over the dataset's tables. It may read the results of other
+files as if they were tables, and lists those in a line ``-- uses: a, b``. For a query with fitted
+or freely chosen columns, the file states the other columns.
 """
 
 import re
 from importlib import resources
 
+_FOLDER = resources.files(__package__) / "sql"
+
 
 def _read(name: str) -> str:
-    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def _used_by(select: str) -> list[str]:
@@ -26,6 +28,11 @@ def self_contained(select: str) -> str:
     return f"WITH {steps}\nSELECT * FROM (\n{select})" if steps else select
 
 
+def has_sql_definition(name: str) -> bool:
+    """Whether there is a file ``sql/<name>.sql``."""
+    return (_FOLDER / f"{name}.sql").is_file()
+
+
 def sql_definition(name: str) -> str:
     """The complete DuckDB statement for ``sql/<name>.sql``."""
     return self_contained(_read(name))

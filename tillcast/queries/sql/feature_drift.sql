@@ -18,5 +18,6 @@ SELECT feature, count(*) FILTER (is_train) AS train_customers,
        count(*) FILTER (NOT is_train) AS current_customers,
        avg(value) FILTER (is_train) AS train_mean, avg(value) FILTER (NOT is_train) AS current_mean,
        nullif(max(abs(gap)), 'NaN') AS distance
-FROM gaps
+FROM unnest(['recency', 'frequency', 'price_sum', 'price_mean']) AS features(feature)
+LEFT JOIN gaps USING (feature)
 GROUP BY feature

@@ -7,11 +7,15 @@ WITH ranked AS (
     UNPIVOT (value FOR name IN (
         recency, frequency, price_sum, price_mean, spend_60_day, spend_60_flag
     ))
+),
+pairs AS (
+    SELECT feature, unnest(['spend_60_day', 'spend_60_flag']) AS target
+    FROM unnest(['recency', 'frequency', 'price_sum', 'price_mean']) AS features(feature)
 )
-SELECT feature.name AS feature, target.name AS target, count(*) AS customers,
-       nullif(corr(feature.value, target.value), 'NaN') AS pearson,
-       nullif(corr(feature.rank, target.rank), 'NaN') AS spearman
-FROM ranked AS feature
-JOIN ranked AS target USING (customer_id)
-WHERE feature.name NOT LIKE 'spend%' AND target.name LIKE 'spend%'
-GROUP BY feature.name, target.name
+SELECT feature, target, count(x.value) AS customers,
+       nullif(corr(x.value, y.value), 'NaN') AS pearson,
+       nullif(corr(x.rank, y.rank), 'NaN') AS spearman
+FROM pairs
+LEFT JOIN ranked AS x ON x.name = feature
+LEFT JOIN ranked AS y ON y.name = target AND y.customer_id = x.customer_id
+GROUP BY feature, target

@@ -22,7 +22,7 @@ WITH lines AS (
     JOIN readable_days USING (date)
 ),
 sided AS (
-    SELECT source, customer_id, moment, TRY_CAST(price AS DECIMAL(18, 4)) AS price,
+    SELECT source, customer_id, moment, TRY_CAST(price AS DECIMAL(38, 4)) AS price,
            moment <= max(moment) OVER (PARTITION BY source) - INTERVAL 60 DAYS AS in_history
     FROM lines
     WHERE moment IS NOT NULL

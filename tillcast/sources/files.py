@@ -61,6 +61,12 @@ def mean_file_size(spark: SparkSession, uri: str) -> int:
     return content.getLength() // max(content.getFileCount(), 1)
 
 
+def make_folder(spark: SparkSession, uri: str) -> None:
+    """Make sure that there is a folder at ``uri``."""
+    file_system, path = _locate(spark, uri)
+    file_system.mkdirs(path)
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is complete, creating it if need be."""
     file_system, marker = _locate(spark, join(folder, SUCCESS_MARKER))
@@ -94,8 +100,7 @@ class OwnFolders:
     def make(self, prefix: str) -> str:
         """Create a folder whose name starts with ``prefix`` and that did not exist before."""
         name = f"{prefix}-{uuid.uuid4().hex[:12]}"
-        file_system, path = _locate(self._spark, join(self._root, name))
-        file_system.mkdirs(path)
+        make_folder(self._spark, join(self._root, name))
         self._made.add(name)
         return join(self._root, name)
 

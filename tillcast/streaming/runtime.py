@@ -28,7 +28,7 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet files of a declared schema arrive."""
+    """A folder in which Parquet files of a declared schema arrive; a job may start before them."""
 
     spark: SparkSession
     folder: str
@@ -36,6 +36,7 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """The arriving rows. A backlog is worked off in batches of bounded size."""
+        files.make_folder(self.spark, self.folder)
         reader = self.spark.readStream.schema(self.schema)
         return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(self.folder)
 
