@@ -23,7 +23,7 @@ from tillcast.sources import csv as csv_source
 from tillcast.sources.csv import read_csv, read_fields, screen_csv, write_csv
 from tillcast.sources.csv_archive import CsvArchive
 
-ALPHABET = ['"', '"', '""', ",", ",", "a", "7", " ", "\t", "\\", "#", "\n", "\r", "\u00e9", "\u2028"]
+ALPHABET = ['""', *'"",,a7 \t\\#\n\r\u00e9\u2028']
 
 
 @pytest.fixture

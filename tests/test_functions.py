@@ -28,7 +28,7 @@ def check(frame):
 
     def run(function, data_type: str, cases: dict) -> None:
         inputs = frame([(value,) for value in cases], f"x {data_type}")
-        assert [row[0] for row in inputs.select(function(F.col("x"))).collect()] == [*cases.values()]
+        assert dict(inputs.select("x", function(F.col("x"))).collect()) == cases
 
     return run
 

@@ -39,8 +39,9 @@ def test_a_replayed_batch_changes_nothing(frame, table):
 def test_a_stop_in_mid_write_leaves_the_last_state(frame, table, write):
     table.upsert(0, frame([(1, "old")], ENTRY))
     batch = frame([(1, "new")], ENTRY)
+    doomed = batch.repartition(2).withColumn("key", F.raise_error("stopped").cast("int"))
     with pytest.raises(PySparkException, match="stopped"):
-        write(table, 1, batch.repartition(2).withColumn("key", F.raise_error("stopped").cast("int")))
+        write(table, 1, doomed)
     assert_rows(table.read(), [(1, "old")])
     write(table, 1, batch)
     assert_rows(table.read(), [(1, "new")])

@@ -16,7 +16,8 @@ LONG = "x" * 256
 @pytest.fixture
 def manifest(tmp_path) -> Manifest:
     (tmp_path / "sales.csv").write_text(
-        f"product_id,date,country,customer_id\n1,19980101,FR,7.0\n2,,NA\n3,x,{LONG},7\nfour,x,FR,7\n"
+        "product_id,date,country,customer_id\n"
+        f"1,19980101,FR,7.0\n2,,NA\n3,x,{LONG},7\nfour,x,FR,7\n"
     )
     (tmp_path / "cards.csv").write_text("card,amount\n")
     stems = {"daily": ["sales"], "archive": ["cards", "lost", "sales"]}
@@ -40,7 +41,7 @@ def test_loading_twice_leaves_the_same_rows_and_rejects(spark, manifest, workspa
     )
 
 
-def test_a_missing_file_stops_its_task_and_an_unknown_task_drops_nothing(spark, manifest, workspace):
+def test_a_missing_file_stops_a_task_and_an_unknown_one_drops_nothing(spark, manifest, workspace):
     namespace = workspace.namespace("archive")
     with pytest.raises(MissingInputError, match="lost.csv"):
         load_task(spark, manifest, "archive", namespace)
@@ -78,7 +79,8 @@ def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark):
 
 
 def test_a_database_is_reloaded_whole_and_read_in_ranges(spark, frame, workspace):
-    sold = [(2**40, "", "a", key) for key in (-5, 1, 1, 9)] + [(7, LONG, "a", 1), (7, None, "", None)]
+    sold = [(2**40, "", "a", key) for key in (-5, 1, 1, 9)]
+    sold += [(7, LONG, "a", 1), (7, None, "", None)]
     sales = frame(sold, schemas.SALES.toDDL())
     products = frame([(key, 1, float("nan"), None) for key in (-5, 1, 9)], schemas.PRODUCTS.toDDL())
     database, quarantine = Database.from_session(spark), workspace.namespace("quarantine")

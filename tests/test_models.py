@@ -14,7 +14,9 @@ from tillcast.sources import files
 from tillcast.sources.dataset import Dataset
 
 SMALL_TREES = TreeSettings(trees=3, max_depth=2)
-SCORED = "customer_id long, spend_60_day double, spend_60_flag int, pred_spend double, pred_prob double"
+SCORED = (
+    "customer_id long, spend_60_day double, spend_60_flag int, pred_spend double, pred_prob double"
+)
 
 
 def planted_customers(spark, start: int, stop: int):
@@ -97,7 +99,7 @@ def test_one_customer_is_enough_to_fit(spark):
     fitted = ValueModels.fit(lone, settings=SMALL_TREES)
     scores = evaluation.model_scores(fitted.score(lone)).first()
     assert (scores.spend_mse, scores.r2_mean, scores.accuracy) == (0, None, 1)
-    assert {row.importance for row in explanation.feature_importances(spark, fitted).collect()} == {0}
+    assert explanation.feature_importances(spark, fitted).where("importance <> 0").isEmpty()
     with pytest.raises(NoHistoryError):
         validation.predict_out_of_fold(lone)
 
@@ -138,7 +140,8 @@ def test_the_last_60_days_never_reach_a_backtest_prediction(spark, awkward_dir):
 
 
 def test_scores_of_given_predictions(frame):
-    rows = [(1, 0.0, 0, 2.0, 0.5), (2, 0.0, 0, 0.0, 1.0), (3, 8.0, 1, 6.0, 1.0), (4, 8.0, 1, 8.0, 0.5)]
+    rows = [(1, 0.0, 0, 2.0, 0.5), (2, 0.0, 0, 0.0, 1.0)]
+    rows += [(3, 8.0, 1, 6.0, 1.0), (4, 8.0, 1, 8.0, 0.5)]
     expected = (4, 2, 16.0, 0.25, 2.0, 0.375, 0.875, -0.5, 0.1875, 0.5)
     assert_rows(evaluation.model_scores(frame(rows, SCORED)), [expected])
 

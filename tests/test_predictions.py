@@ -10,7 +10,11 @@ from tillcast.queries import insights, predictions, streams, validation
 from tillcast.queries.definitions import sql_definition
 from tillcast.queries.listing import all_queries
 
-LABEL_OF = {"pred_spend": "spend_60_day", "pred_flag": "spend_60_flag", "pred_prob": "spend_60_flag"}
+LABEL_OF = {
+    "pred_spend": "spend_60_day",
+    "pred_flag": "spend_60_flag",
+    "pred_prob": "spend_60_flag",
+}
 FITTED_ON_OWN_ROWS = [
     predictions.spend_model,
     predictions.purchase_probability_model,
@@ -68,7 +72,8 @@ def test_fitted_predictions_beat_the_mean_and_keep_it(result, query):
 
 def test_training_scores_are_those_of_the_published_predictions(result):
     (scores,) = result(predictions.training_scores).itertuples()
-    spend, purchase = result(predictions.spend_model), result(predictions.purchase_probability_model)
+    spend = result(predictions.spend_model)
+    purchase = result(predictions.purchase_probability_model)
     assert scores.spend_mse == pytest.approx(squared_error(spend, "pred_spend"))
     assert scores.flag_mse == pytest.approx(squared_error(spend, "pred_flag"))
     assert (purchase.pred_buys == (purchase.pred_prob > 0.5)).all()
@@ -76,7 +81,9 @@ def test_training_scores_are_those_of_the_published_predictions(result):
 
 
 def test_importances_add_up_and_are_ranked(result):
-    for _, ranked in result(predictions.feature_importance).sort_values("position").groupby("target"):
+    importances = result(predictions.feature_importance).sort_values("position")
+    assert len(importances) == 8
+    for _, ranked in importances.groupby("target"):
         assert sorted(ranked.feature) == sorted(FEATURES)
         assert ranked.importance.sum() == pytest.approx(1)
         assert ranked.importance.is_monotonic_decreasing

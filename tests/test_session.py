@@ -29,9 +29,10 @@ def test_a_cluster_must_name_its_shared_folder_and_its_database():
 def test_default_settings_yield_to_the_users_and_are_taken_back(spark):
     session = spark.newSession()
     session.conf.set("shop.chosen", "user")
-    with default_settings(session, {"shop.chosen": "default", "shop.open": "default"}):
-        assert (session.conf.get("shop.chosen"), session.conf.get("shop.open")) == ("user", "default")
-    assert (session.conf.get("shop.chosen"), session.conf.get("shop.open", None)) == ("user", None)
+    defaults = {"shop.chosen": "default", "shop.open": "default"}
+    with default_settings(session, defaults):
+        assert [session.conf.get(key) for key in defaults] == ["user", "default"]
+    assert [session.conf.get(key, None) for key in defaults] == ["user", None]
 
 
 def test_concurrent_actions_all_end_before_an_error_is_raised(spark):

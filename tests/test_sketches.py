@@ -38,7 +38,8 @@ class TestOnWholeDatasets:
         return request.getfixturevalue(dataset)
 
     def test_buyers_per_period(self, runner, data_dir):
-        exact = {row[:2]: row[2:] for row in run_sql(sql_definition("active_customers"), data_dir)[1]}
+        _, exact_rows = run_sql(sql_definition("active_customers"), data_dir)
+        exact = {row[:2]: row[2:] for row in exact_rows}
         estimates = runner.rows(insights.approx_active_customers, data_dir)
         assert sorted(row[:2] for row in estimates) == sorted(exact)
         for row in estimates:
@@ -51,7 +52,7 @@ class TestOnWholeDatasets:
         assert_quantiles_are_close(estimates, runner.table(features.current_rfm, data_dir))
 
     def test_heavy_customers(self, runner, data_dir):
-        sql = "SELECT customer_id, count(*) FROM purchase_lines WHERE customer_id NOTNULL GROUP BY 1"
+        sql = f"SELECT customer_id, line_count FROM ({sql_definition('lifetime_spend')})"
         reported = runner.rows(quality.approx_heavy_customers, data_dir)
         assert_heavy_customers_are_found(reported, dict(run_sql(sql, data_dir)[1]))
 

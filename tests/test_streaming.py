@@ -77,7 +77,8 @@ def test_a_running_ingest_takes_files_as_they_come_and_loses_no_row(spark, data,
         query.stop()
     kept = job.accepted()[["feed_id"]].union(job.rejected()[["feed_id"]])
     assert_rows(kept, feed[["feed_id"]].collect())
-    assert_rows(job.rejected()[["reject_reason"]].distinct(), [("no_purchase_time",), ("too_long",)])
+    reasons = {row.reject_reason for row in job.rejected().collect()}
+    assert reasons == {"no_purchase_time", "too_long"}
 
 
 def test_waiting_rows_of_a_hot_key_find_their_partners_after_a_restart(spark, tmp_path, folder):
@@ -119,6 +120,6 @@ def test_scoring_resumes_without_refitting_or_double_counting(data, inbox, folde
     restarted = LiveScoring(inbox, folder)
     restarted.open_with(data.purchases())
     restarted.run()
-    predictions = restarted.predictions()
-    assert_matches_sql(predictions.collect(), sql_definition("stream_customer_scoring"), data.folder)
-    assert_rows(predictions, job.models.score(predictions.drop("pred_spend", "pred_prob")).collect())
+    scored = restarted.predictions()
+    assert_matches_sql(scored.collect(), sql_definition("stream_customer_scoring"), data.folder)
+    assert_rows(scored, job.models.score(scored.drop("pred_spend", "pred_prob")).collect())

@@ -72,7 +72,8 @@ def training_set(features: DataFrame) -> DataFrame:
         raise NoHistoryError("No customer has a dated purchase on or before the cutoff")
     most_tasks = shuffle_partitions(features.sparkSession)
     tasks = min(math.ceil(customers / CUSTOMERS_PER_TASK), most_tasks)
-    return materialize(features.repartition(tasks, "customer_id").sortWithinPartitions("customer_id"))
+    by_customer = features.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    return materialize(by_customer)
 
 
 def with_feature_vector(frame: DataFrame) -> DataFrame:

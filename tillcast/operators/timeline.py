@@ -117,7 +117,7 @@ def rolling_splits(
 
 
 def present_split(latest: Split) -> Split:
-    """The split that follows the ``latest_split``: all lines are history, the holdout is to come."""
+    """The split after the ``latest_split``: all lines are history, and the holdout is to come."""
     if latest.cutoff is None:
         return latest
     end = latest.cutoff + latest.horizon_days * latest.ticks_per_day

@@ -96,7 +96,8 @@ def screen_csv(
     schema = schema or csv_checks.infer_schema(fields)
     fault = first_fault(csv_checks.record_faults(fields, schema, max_text))
     # Only a refused record needs to keep its texts.
-    refusal = F.when(fault.isNotNull(), F.struct(F.struct("*").alias("texts"), fault.alias("fault")))
+    texts = F.struct("*").alias("texts")
+    refusal = F.when(fault.isNotNull(), F.struct(texts, fault.alias("fault")))
     judged = fields.select(*csv_checks.typed_columns(schema), refusal.alias(_REFUSAL))
     with staged(judged) as records:
         refused = records.where(F.isnotnull(_REFUSAL))
