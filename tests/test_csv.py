@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_rows, csv_parts
+from tests.support import assert_rows, csv_parts, plan_of
 from tillcast.errors import (
     ConfigurationError,
     DestinationError,
@@ -147,15 +147,40 @@ def test_windows_line_ends_a_byte_order_mark_and_odd_column_names(spark, csv_fil
     assert_rows(table, [(1, "x\r\ny"), (2, "z")])
 
 
-@pytest.mark.parametrize(("note", "is_shared"), [("one, line", True), ("two\nlines", False)])
-def test_tasks_share_a_large_file_where_that_is_safe(spark, csv_file, monkeypatch, note, is_shared):
+@pytest.fixture
+def small_blocks(cluster_like, monkeypatch):
+    """A session to which a kilobyte is a large file, to be read in blocks of 300 bytes."""
     monkeypatch.setattr(csv_source, "LARGE_PART_BYTES", 1000)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    uri = csv_file("id,note\n" + "".join(f'{number},"{note}"\n' for number in range(500)))
-    rows = read_csv(session, uri).withColumn("task", F.spark_partition_id()).collect()
-    assert_rows([row[:2] for row in rows], [(number, note) for number in range(500)])
-    assert (len({row.task for row in rows}) > 1) == is_shared
+    cluster_like.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    yield cluster_like
+    cluster_like.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("oddity", [None, "only spaces", "line breaks"])
+def test_many_tasks_share_one_large_file(small_blocks, csv_file, line_end, oddity):
+    texts = [text for text in random_texts(3000) if text and fields_by_hand(text, 3)]
+    if oddity == "line breaks":
+        # These fields span several blocks, and hold lines that look like whole records.
+        texts.insert(500, 'a"b,"' + f'1,"",3{line_end}' * 200 + '","' + line_end * 400 + '"')
+    else:
+        texts = [text for text in texts if line_end not in text and (oddity or text.strip())]
+    uri = csv_file(line_end.join(["a,b,c", *texts, "", "1,2,3,4"]))
+    fields = read_fields(small_blocks, uri)
+    assert ("Exchange" in plan_of(fields)) == bool(oddity)
+    rows = fields.withColumn("task", F.spark_partition_id()).collect()
+    sound = [row[:3] for row in rows if row.malformed_record is None]
+    assert_rows(sound, [fields_by_hand(text, 3) for text in texts])
+    assert [row.malformed_record for row in rows if row.malformed_record] == ["1,2,3,4"]
+    assert len({row.task for row in rows}) >= 8
+
+
+@pytest.mark.parametrize("records", [1, 300])
+def test_parts_must_have_the_same_header(small_blocks, csv_file, tmp_path, records):
+    for name, header in {"part-0": "a,b", "part-1": "b,a"}.items():
+        csv_file(header + '\n1,"two\nlines"' * records, name)
+    with pytest.raises(Exception, match="CSV header"):
+        read_fields(small_blocks, str(tmp_path)).collect()
 
 
 def test_unusable_inputs_raise_clear_errors(spark, csv_file, tmp_path):

@@ -53,3 +53,19 @@ def test_a_large_country_sends_only_its_best_customers_to_be_ranked(cluster_like
 def test_nothing_goes_through_one_task_a_cross_join_or_python(cluster_like, awkward_dir, query):
     plan = plan_of(query(cluster_like, awkward_dir))
     assert not re.search("SinglePartition|Cartesian|Broadcast|Python|Pandas", plan)
+
+
+def test_spark_splits_a_hot_key_in_the_revenue_sql_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    sales = session.range(0, 40_000, 1, 8).selectExpr(
+        "id AS customer_id", "'FR' AS country", "if(id < 100, id, 0) AS product_id"
+    )
+    products = session.range(100).selectExpr("id AS product_id", "1D AS price", "'tea' AS category")
+    sales.write.parquet(str(tmp_path / "refined_sales.parquet"))
+    products.write.parquet(str(tmp_path / "refined_products.parquet"))
+    revenue = exporting.sql_file_query(session, str(tmp_path))
+    assert revenue.collect() == [("FR", "tea", 40_000, 40_000, 40_000.0)]
+    assert "SortMergeJoin(skew=true)" in plan_of(revenue)

@@ -49,6 +49,12 @@ def is_well_quoted(record: Column) -> Column:
     return is_plain | record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the start of a record breaks off within a quoted field."""
+    ended_field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,'
+    return text.rlike(rf'\A(?:{ended_field})*+"{_QUOTED_TEXT}\z')
+
+
 def _raw_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 

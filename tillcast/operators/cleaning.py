@@ -78,6 +78,11 @@ def as_purchases(
     )
 
 
+def known_customers(lines: DataFrame) -> DataFrame:
+    """The rows that name their customer."""
+    return lines.where(F.col("customer_id").isNotNull())
+
+
 def undated_lines(lines: DataFrame, date: str = "date") -> DataFrame:
     """The lines, unchanged, that time-based analyses leave out for want of a readable date."""
     return lines.where(purchase_time(lines, date).isNull())

@@ -64,9 +64,15 @@ def weighted_label(key: str, probabilities: Mapping[str, float], seed: int = LAB
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(key), column(key)), 11) / 2.0**53
     labels = sorted(probabilities)
-    upper_bounds = accumulate(probabilities[label] for label in labels[:-1])
-    earlier_labels = [F.when(draw < bound, label) for label, bound in zip(labels, upper_bounds)]
-    return F.coalesce(*earlier_labels, F.lit(labels[-1] if labels else None).cast("string"))
+    starts = list(accumulate((probabilities[label] for label in labels), initial=0.0))
+
+    def search(low: int, high: int) -> Column:
+        if high - low == 1:
+            return F.lit(labels[low])
+        middle = (low + high) // 2
+        return F.when(draw < starts[middle], search(low, middle)).otherwise(search(middle, high))
+
+    return search(0, len(labels)) if labels else F.lit(None).cast("string")
 
 
 def distinct_customers(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.money import money_mean, money_sum
+from tillcast.operators.cleaning import known_customers
 from tillcast.operators.ranking import median, running_totals
 
 # A customer's lines are ordered by these columns, each ascending with nulls last.
@@ -25,14 +26,13 @@ def first_known(name: str) -> Column:
 def first_purchases(purchases: DataFrame) -> DataFrame:
     """Each customer's first known value of every column; a row can blend several lines."""
     columns = ("date", "quantity", "product_id", "price", "product_category", "country")
-    known = purchases.where(F.col("customer_id").isNotNull())
-    return known.groupBy("customer_id").agg(*map(first_known, columns))
+    return known_customers(purchases).groupBy("customer_id").agg(*map(first_known, columns))
 
 
 def value_by_first_category(purchases: DataFrame) -> DataFrame:
     """Per category of first purchase: customers, those who came back, mean and median spend."""
     per_spend = (
-        purchases.where(F.col("customer_id").isNotNull())
+        known_customers(purchases)
         .groupBy("customer_id")
         .agg(
             first_known("product_category"),

@@ -10,6 +10,7 @@ of the plain join. All other keys are joined as they are, without copies.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any, Literal, NamedTuple
 
@@ -70,14 +71,19 @@ def find_hot_keys(
     most_tasks = 4 * shuffle_partitions(left.sparkSession)
     hot_keys = []
     for key, left_rows, right_rows, pairs in heaviest:
-        tasks = min(math.ceil(pairs / rows_per_task), most_tasks)
+        tasks = _power_of_two(min(pairs / rows_per_task, most_tasks))
         # Stripes of equal size on both sides need the fewest copies.
-        left_stripes = min(max(round(math.sqrt(tasks * left_rows / right_rows)), 1), tasks)
-        right_stripes = math.ceil(tasks / left_stripes) if right_rows > 1 else 1
+        left_stripes = min(_power_of_two(math.sqrt(tasks * left_rows / right_rows)), tasks)
+        right_stripes = tasks // left_stripes if right_rows > 1 else 1
         hot_keys.append(HotKey(key, left_stripes, right_stripes, min(left_rows, right_rows) > 1))
     return hot_keys
 
 
+def _power_of_two(at_least: float) -> int:
+    """Rounding up leaves few different stripe counts, so a row finds its own in few lookups."""
+    return 1 << (math.ceil(at_least) - 1).bit_length()
+
+
 def skew_safe_join(
     left: DataFrame,
     right: DataFrame,
@@ -144,6 +150,9 @@ def _deal(
 
 
 def _stripe_count(on: str, stripes_by_key: Mapping[Any, int]) -> Column:
-    key = F.col(on)
-    counts = [F.when(key.eqNullSafe(value), n) for value, n in stripes_by_key.items() if n > 1]
-    return F.coalesce(*counts, F.lit(1))
+    key, keys_by_count = F.col(on), defaultdict(list)
+    for value, count in stripes_by_key.items():
+        if value is not None and count > 1:
+            keys_by_count[count].append(value)
+    counts = [F.when(key.isin(values), count) for count, values in keys_by_count.items()]
+    return F.coalesce(*counts, F.when(key.isNull(), stripes_by_key.get(None, 1)).otherwise(1))

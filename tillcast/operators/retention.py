@@ -8,31 +8,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.money import money_mean, money_sum
+from tillcast.operators.cleaning import known_customers
 from tillcast.operators.rfm import Labels
-from tillcast.operators.timeline import HORIZON_DAYS, latest_date
+from tillcast.operators.timeline import HORIZON_DAYS, dated_totals, latest_date
 
 RECENCY_BAND_DAYS = 30
 
 
+def customer_days(purchases: DataFrame) -> DataFrame:
+    """Each known customer's ``lines`` and ``spend`` per ``date`` on which they bought."""
+    return dated_totals(known_customers(purchases), "customer_id", "date")
+
+
 def customer_months(purchases: DataFrame) -> DataFrame:
-    """Each known customer's ``spend`` per ``month`` with lines, and their first such month."""
-    return (
-        purchases.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
-        .groupBy("customer_id", F.trunc("date", "month").alias("month"))
-        .agg(money_sum("price").alias("spend"))
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
-    )
+    """The same per ``month``, with each customer's first one as their ``cohort_month``."""
+    month = F.trunc("date", "month").alias("month")
+    months = dated_totals(known_customers(purchases), "customer_id", month)
+    return months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
 
 
 def customer_periods(purchases: DataFrame, period_days: int) -> DataFrame:
-    """Each known customer's ``spend`` by ``periods_ago``; period 0 ends on the latest date."""
+    """The same per ``periods_ago``, where period 0 ends on the latest date."""
     periods_ago = F.floor(F.datediff(latest_date(purchases), "date") / period_days)
-    return (
-        purchases.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
-        .withColumn("periods_ago", periods_ago)
-        .groupBy("customer_id", "periods_ago")
-        .agg(money_sum("price").alias("spend"))
-    )
+    by_period = known_customers(purchases).withColumn("periods_ago", periods_ago)
+    return dated_totals(by_period, "customer_id", "periods_ago")
 
 
 def revenue_bridge(purchases: DataFrame, period_days: int = HORIZON_DAYS) -> DataFrame:
@@ -109,9 +108,7 @@ def purchase_gaps(purchases: DataFrame) -> DataFrame:
     """Each repeat customer's days between purchase days, and whether their silence is longer."""
     previous_day = F.lag("date").over(Window.partitionBy("customer_id").orderBy("date"))
     return (
-        purchases.select("customer_id", "date")
-        .dropna()
-        .distinct()
+        customer_days(purchases)
         .withColumn("gap", F.datediff("date", previous_day))
         .groupBy("customer_id")
         .agg(
@@ -138,9 +135,7 @@ def second_purchase_curve(purchases: DataFrame) -> DataFrame:
     own_days = Window.partitionBy("customer_id").orderBy("date")
     watched_until = F.coalesce("second_day", latest_date(purchases))
     per_wait = (
-        purchases.select("customer_id", "date")
-        .dropna()
-        .distinct()
+        customer_days(purchases)
         .select(
             "date",
             F.lag("date").over(own_days).isNull().alias("is_first"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.money import money_sum
-from tillcast.operators.timeline import HORIZON_DAYS
+from tillcast.operators.timeline import HORIZON_DAYS, dated_totals
 
 LATE_AFTER_DAYS = 7
 
@@ -17,11 +17,9 @@ def revenue_cube(purchases: DataFrame) -> DataFrame:
     first, so only those rows are copied into the eight groupings.
     """
     dimensions = ("month_start", "country", "product_category")
+    by_month = purchases.withColumn("month_start", F.trunc("date", "month"))
     return (
-        purchases.where(F.col("date").isNotNull())
-        .withColumn("month_start", F.trunc("date", "month"))
-        .groupBy(*dimensions, "customer_id")
-        .agg(F.count("*").alias("lines"), money_sum("price").alias("spend"))
+        dated_totals(by_month, *dimensions, "customer_id")
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
@@ -44,9 +42,7 @@ def trailing_activity(purchases: DataFrame, window_days: int = HORIZON_DAYS) ->
     is_known = F.col("customer_id").isNotNull()
     days_to_next = F.datediff(F.lead("date").over(own_days), "date")
     per_day_and_span = (
-        purchases.where(F.col("date").isNotNull())
-        .groupBy("customer_id", "date")
-        .agg(F.count("*").alias("lines"), money_sum("price").alias("spend"))
+        dated_totals(purchases, "customer_id", "date")
         .withColumns(
             {
                 "span": F.least(days_to_next, F.lit(window_days)),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillcast.errors import MissingColumnError
 from tillcast.functions.dates import days_between
 from tillcast.functions.money import money_mean, money_sum
+from tillcast.operators.cleaning import known_customers
 from tillcast.operators.timeline import (
     HORIZON_DAYS,
     Split,
@@ -59,10 +60,6 @@ class Tally(NamedTuple):
     priced_lines: Column
 
 
-def _known_customers(purchases: DataFrame) -> DataFrame:
-    return purchases.where(F.col("customer_id").isNotNull())
-
-
 def _labelled_aggregates(split: Split, labels: Labels, tally: Tally | None = None) -> list[Column]:
     in_history, in_holdout = split.in_history, split.in_holdout
     if tally is None:
@@ -94,7 +91,7 @@ def labelled_features(
     """
     split = split or latest_split(purchases)
     return (
-        _known_customers(purchases)
+        known_customers(purchases)
         .groupBy("customer_id")
         .agg(*_labelled_aggregates(split, Labels.for_horizon(split.horizon_days), tally), *extra)
         .where(F.col("frequency") > 0)
@@ -116,7 +113,7 @@ def features_per_split(purchases: DataFrame, splits: Sequence[Split], labels: La
         for split in splits
     ]
     return (
-        _known_customers(purchases)
+        known_customers(purchases)
         .groupBy("customer_id")
         .agg(F.array(*variants).alias("variants"))
         .select("customer_id", F.inline_outer("variants"))
@@ -133,7 +130,7 @@ def feature_snapshots(
         for index, split in enumerate(splits)
     }
     aggregates = [snapshot.alias(name) for name, snapshot in snapshots.items()]
-    table = materialize(_known_customers(purchases).groupBy("customer_id").agg(*aggregates, *extra))
+    table = materialize(known_customers(purchases).groupBy("customer_id").agg(*aggregates, *extra))
     extra_names = table.columns[1 + len(splits) :]
     return [
         table.select("customer_id", f"{name}.*", *extra_names).where(F.col("frequency") > 0)
@@ -164,7 +161,7 @@ def holdout_buyers(purchases: DataFrame, split: Split) -> DataFrame:
     """Everyone who bought in the holdout. Those without ``has_history`` get no features."""
     labels = Labels.for_horizon(split.horizon_days)
     return (
-        _known_customers(purchases)
+        known_customers(purchases)
         .groupBy("customer_id")
         .agg(*_labelled_aggregates(split, labels))
         .where(F.col(labels.flag) == 1)
@@ -212,7 +209,7 @@ def with_rfm(summary: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Complete a summary's features for the known customers, by default as of its latest date."""
     if as_of is None:
         as_of = summary.agg(F.max("last_date")).scalar()
-    return _known_customers(summary).withColumns(
+    return known_customers(summary).withColumns(
         {
             "recency": days_between(as_of, F.col("last_date")),
             "price_mean": money_mean(F.col("price_sum"), F.col("priced_lines")),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.money import money_sum, round_to_cents
+from tillcast.operators.cleaning import known_customers
 from tillcast.operators.enrichment import with_home_country
 from tillcast.operators.ranking import exact_quantiles, top_per_group, with_decile
 from tillcast.operators.rfm import Labels
@@ -48,7 +49,7 @@ def lapsed_big_spenders(features: DataFrame, share: Fraction = Fraction(4, 5)) -
 def lifetime_spend(lines: DataFrame) -> DataFrame:
     """Each known customer's ``total_spend``, to the cent, and ``line_count``, dated or not."""
     return (
-        lines.where(F.col("customer_id").isNotNull())
+        known_customers(lines)
         .groupBy("customer_id")
         .agg(
             round_to_cents(money_sum("price")).alias("total_spend"),

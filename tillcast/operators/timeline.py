@@ -129,6 +129,19 @@ def latest_date(purchases: DataFrame) -> Column:
     return purchases.agg(F.max("date")).scalar()
 
 
+def dated_totals(purchases: DataFrame, *keys: Column | str) -> DataFrame:
+    """The ``lines`` and ``spend`` of the dated lines per ``keys``, one of which is a period.
+
+    Undated lines fall into groups of their own, which are dropped afterwards. A filter before
+    the grouping would be pushed to the scan and have every date parsed twice.
+    """
+    return (
+        purchases.groupBy(*keys)
+        .agg(F.count("date").alias("lines"), money_sum("price").alias("spend"))
+        .where(F.col("lines") > 0)
+    )
+
+
 def account_for_sides(sided: DataFrame, split: Split) -> DataFrame:
     """Per ``side`` of the purchases: lines, money, dates, customers, and those seen only there."""
     per_customer = sided.groupBy("customer_id", "side").agg(

@@ -126,15 +126,16 @@ def load_all_tasks(
     """Load every task into its own namespace with inferred types, and report on each entry.
 
     A missing file ends its own task only: the tables before it stay, and the entries after it are
-    'skipped'.
+    'skipped'. Stored rows are counted in the tables themselves.
     """
 
     def run(task: str) -> list[tuple]:
         namespace, entries, outcomes = namespace_of(task), manifest.entries_of(task), []
         namespace.create(spark)
         try:
-            for _, schema, stored, rejected in _load_entries(spark, manifest, task, namespace, {}):
-                outcomes.append(("loaded", sql_columns(schema), stored, rejected))
+            for load in _load_entries(spark, manifest, task, namespace, {}):
+                stored = load.table.read(spark).count()
+                outcomes.append(("loaded", sql_columns(load.schema), stored, load.rejected_rows))
         except MissingInputError as error:
             log.warning("Task %s stopped: %s", task, error)
             outcomes.append(("missing", None, None, None))

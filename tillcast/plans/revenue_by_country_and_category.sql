@@ -2,7 +2,8 @@
 USE IDENTIFIER(:namespace);
 
 -- A key on m sales and n products counts m times n lines. Totalling the products first gives
--- those figures without making the pairs.
+-- those figures without making the pairs. A key can then be hot only among the sales, which is
+-- the kind of skew that adaptive execution splits.
 WITH product_totals AS (
     SELECT product_id, category, count(*) AS lines, sum(nanvl(price, 0)) AS revenue
     FROM products

@@ -4,7 +4,6 @@ A CSV *file* is a single file or a folder of parts with one header each, at any
 reach, such as ``s3a://bucket/key``. ``functions.csv_fields`` states the dialect.
 """
 
-import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import urlparse
@@ -18,12 +17,11 @@ from tillcast.frames import counting_rows
 from tillcast.functions import csv_fields
 from tillcast.operators import csv_checks
 from tillcast.operators.cleaning import without_nan
+from tillcast.operators.csv_lines import join_lines
 from tillcast.operators.screening import Screened, first_fault
 from tillcast.sources import files
 from tillcast.sources.workspace import staged
 
-log = logging.getLogger(__name__)
-
 # Unless told otherwise, Spark trims texts and escapes quotes with a backslash.
 DIALECT = {
     "header": "true",
@@ -35,51 +33,66 @@ DIALECT = {
 }
 # Keeps each part small enough to be one task's work for whoever reads it.
 RECORDS_PER_PART = 1_000_000
-# Larger parts than this are worth an extra pass to learn whether several tasks can share them.
-LARGE_PART_BYTES = 512 * 2**20
+# Parts up to this size are one task each. Sharing larger ones is worth the extra pass it takes.
+LARGE_PART_BYTES = 2**30
 
 _IRREGULAR, _REFUSAL = "_irregular_record", "_refusal"
 
 
-def _read_header(spark: SparkSession, uri: str) -> tuple[list[str], str]:
-    """The file's column names and its line end."""
+def _read_header(spark: SparkSession, uri: str) -> tuple[str, str]:
+    """The file's header line and its line end."""
     files.require_existing(spark, uri, "The CSV file")
     lines = spark.read.text(uri, lineSep="\n")
     first = lines.where(F.col("_metadata.file_block_start") == 0).first()
     if first is None:
         raise MissingColumnError(f"The CSV file has no header: {uri}")
-    line_end = "\r\n" if first.value.endswith("\r") else "\n"
-    return csv_checks.header_names(first.value.removesuffix("\r")), line_end
+    return first.value.removesuffix("\r"), "\r\n" if first.value.endswith("\r") else "\n"
+
 
+def read_fields(spark: SparkSession, uri: str) -> DataFrame:
+    """The file's records as text *fields*, which ``operators.csv_checks`` describes and judges.
 
-def _should_split_parts(spark: SparkSession, uri: str, line_end: str) -> bool:
-    """Whether the parts are large and every line end in them also ends a record."""
+    Spark's reader either allows line breaks in fields or shares a part among tasks. A large part
+    that needs both is read as lines, which are then joined into records.
+    """
+    header, line_end = _read_header(spark, uri)
+    names = csv_checks.header_names(header)
     if files.mean_file_size(spark, uri) <= LARGE_PART_BYTES:
-        return False
+        return _parse(spark, uri, names, lineSep=line_end)
     lines = spark.read.text(uri, lineSep=line_end)
-    if lines.where(~csv_fields.is_well_quoted(F.col("value"))).isEmpty():
-        return True
-    log.warning("%s has line breaks inside fields, so each of its large parts is one task", uri)
-    return False
+    # Going line by line, Spark's reader would also skip a record of nothing but spaces.
+    is_awkward = ~csv_fields.is_well_quoted(lines.value) | lines.value.rlike(r"\A[\x00- ]++\z")
+    if lines.where(is_awkward).isEmpty():
+        return _parse(spark, uri, names, lineSep=line_end, multiLine="false")
+    return csv_checks.split_records(_records_after(header, lines, line_end), names)
 
 
-def read_fields(spark: SparkSession, uri: str) -> DataFrame:
-    """The file's records as text *fields*, which ``operators.csv_checks`` describes and judges."""
-    names, line_end = _read_header(spark, uri)
+def _parse(spark: SparkSession, uri: str, names: list[str], **options: str) -> DataFrame:
     all_text = StructType([StructField(name, StringType()) for name in [*names, _IRREGULAR]])
-    options = DIALECT | {
-        "lineSep": line_end,
-        "multiLine": not _should_split_parts(spark, uri, line_end),
-        "columnNameOfCorruptRecord": _IRREGULAR,
-        # Fails on a part whose header differs, instead of reading its columns by position.
-        "enforceSchema": "false",
-    }
+    reader = spark.read.schema(all_text).options(**DIALECT | options)
+    # Without ``enforceSchema``, a part with another header fails instead of being read by position.
+    records = reader.csv(uri, columnNameOfCorruptRecord=_IRREGULAR, enforceSchema=False)
     places = [f"_{index}" for index in range(len(names))]
-    records = spark.read.options(**options).schema(all_text).csv(uri).toDF(*places, _IRREGULAR)
+    values = dict(zip(names, map(F.col, places), strict=True))
     # Spark flags records that are too short as well as too long; only the latter are malformed.
     irregular = F.col(_IRREGULAR)
     malformed = F.when(csv_fields.is_malformed(irregular, len(names)), irregular)
-    return records.select(csv_checks.as_fields(dict(zip(names, map(F.col, places))), malformed))
+    return records.toDF(*places, _IRREGULAR).select(csv_checks.as_fields(values, malformed))
+
+
+def _records_after(header: str, lines: DataFrame, line_end: str) -> DataFrame:
+    placed = lines.select(
+        F.col("value").alias("text"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    is_record = (
+        F.when(F.col("record_no") > 0, True)
+        .when(F.col("record_text") == header, False)
+        .otherwise(F.raise_error(F.concat(F.lit("The CSV header differs in "), "file")))
+    )
+    return join_lines(placed, line_end).where(is_record)
 
 
 @contextmanager

@@ -43,21 +43,35 @@ class RawIngest(StreamingJob):
 
 
 class RedeliveryFilter(StreamingJob):
-    """Appends each distinct line once, however late its first delivery or a repeat comes."""
+    """Appends each distinct line once, however late its first delivery or a repeat comes.
+
+    A stream's ``dropDuplicates`` would send all copies of a line to one task. An aggregation
+    combines them before the shuffle, and a line is new in the batch that it was first seen in.
+    """
 
     def __init__(self, feed: Inbox, folder: str):
         super().__init__(feed.spark, folder)
         self._feed = feed
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        lines = without_nan(self._feed.stream().select(*LINE_COLUMNS))
-        # State compares bytes, and adding zero gives -0.0 those of 0.0.
-        comparable = lines.withColumn("price", F.col("price") + 0.0)
-        return {"lines": self._append_to("lines", comparable.dropDuplicates())}
+        new_lines = (
+            without_nan(self._feed.stream())
+            # In a stream this is the time of the batch, and stays so if the batch is run again.
+            .withColumn("seen_at", F.current_timestamp())
+            .groupBy(*LINE_COLUMNS)
+            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
+        )
+
+        def append(rows: DataFrame, batch_id: int) -> None:
+            rows.write.parquet(self.path("lines", f"batch={batch_id}"), mode="overwrite")
+
+        return {"lines": new_lines.writeStream.outputMode("update").foreachBatch(append)}
 
     def lines(self) -> DataFrame:
         """The distinct lines so far."""
-        return self.spark.read.parquet(self.path("lines"))
+        return self.spark.read.parquet(self.path("lines")).drop("batch")
 
 
 class ExtractJoin(StreamingJob):
@@ -83,8 +97,10 @@ class ExtractJoin(StreamingJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         self._pin([])
         hot_keys = list(map(HotKey._make, collect_settings(self._hot_keys.read(), "The hot keys")))
-        sales = self._sales.stream().select(*SALE_PART)
-        products = without_nan(self._products.stream().select(*PRODUCT_PART))
+        # A row without a key would wait for ever.
+        has_key = F.col("product_id").isNotNull()
+        sales = self._sales.stream().where(has_key).select(*SALE_PART)
+        products = without_nan(self._products.stream().where(has_key).select(*PRODUCT_PART))
         pairs = striped_join(sales, products, "product_id", hot_keys)
         return {"extract": self._append_to("extract", pairs.select(schemas.EXTRACT.names))}
 
