@@ -78,6 +78,16 @@ def test_appends_go_by_name_and_keep_what_does_not_fit(spark, frame, namespace):
     )
 
 
+def test_an_append_cuts_no_fraction_and_guesses_no_number(spark, frame, namespace):
+    table = namespace.table("narrow")
+    table.create(spark, "qty INT, card BIGINT")
+    rows = frame([(2.0, "7"), (2.5, "7"), (2.0, "seven"), (None, None)], "qty double, card string")
+    append_rows(rows, table, "batch")
+    assert_rows(table.read(spark), [(2, 7), (None, None)])
+    faults = table.rejects.read(spark)["reject_reason", "reject_column"]
+    assert_rows(faults, [("out_of_range", "qty"), ("wrong_type", "card")])
+
+
 def test_an_append_needs_the_table_and_all_of_its_columns(spark, namespace):
     table = namespace.table("narrow")
     with pytest.raises(ConfigurationError, match="narrow"):

@@ -68,4 +68,4 @@ def test_a_jobs_error_is_one_line_and_a_failing_exit(spark, tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
         run("refresh", tmp_path / "absent.csv", tmp_path)
     assert stopped.value.code == 1
-    assert "tillcast: The CSV file does not exist" in capsys.readouterr().err
+    assert "tillcast: The purchase file does not exist" in capsys.readouterr().err

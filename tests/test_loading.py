@@ -1,6 +1,9 @@
 """The jobs that load files and databases. All damaged records are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, csv_parts
 from tillcast import schemas
@@ -78,7 +81,7 @@ def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark):
     assert "made-up" not in repr(database)
 
 
-def test_a_database_is_reloaded_whole_and_read_in_ranges(spark, frame, workspace):
+def test_a_database_is_reloaded_whole_and_read_over_any_connections(spark, frame, workspace):
     sold = [(2**40, "", "a", key) for key in (-5, 1, 1, 9)]
     sold += [(7, LONG, "a", 1), (7, None, "", None)]
     sales = frame(sold, schemas.SALES.toDDL())
@@ -88,5 +91,15 @@ def test_a_database_is_reloaded_whole_and_read_in_ranges(spark, frame, workspace
         counts = relational.load_refined_tables(database, sales, products, quarantine)
         assert counts == {"sales": (5, 1), "products": (3, 0)}
     assert_rows(quarantine.table("sales").rejects.read(spark), [(*sold[4], "too_long", "country")])
-    for borders in ([], [1], [9, 1, 1]):
-        assert_rows(relational.query_extract(database, borders), [(2**40, "a", 1, None)] * 4)
+    for connections in (1, 2, 20):
+        extract = relational.query_extract(replace(database, max_connections=connections))
+        assert_rows(extract, [(2**40, "a", 1, None)] * 4)
+
+
+def test_the_connections_share_a_hot_key(spark, frame, workspace):
+    sales = frame([(7, "FR", "a", 0)] * 400, schemas.SALES.toDDL()).coalesce(1)
+    products = frame([(0, 1, 2.5, "tea")] * 2, schemas.PRODUCTS.toDDL())
+    database = replace(Database.from_session(spark), max_connections=4)
+    relational.load_refined_tables(database, sales, products, workspace.namespace("quarantine"))
+    per_task = relational.query_extract(database).groupBy(F.spark_partition_id()).count()
+    assert_rows(per_task, [(task, 200) for task in range(4)])

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import assert_rows, csv_parts
+from tillcast.errors import MissingInputError
 from tillcast.plans import refresh
 from tillcast.plans.refresh import Refresh, run_steps
 from tillcast.sources.reports import read_report
@@ -50,6 +51,16 @@ def test_a_second_failure_stops_the_run_and_a_restart_resumes_there(spark, tmp_p
     assert run_steps(spark, steps.by_name(), str(tmp_path)) == []
 
 
+def test_a_missing_purchase_file_leaves_the_raw_layer_as_it_was(spark, workspace):
+    namespaces = map(workspace.namespace, ("raw", "refined", "reports"))
+    job = Refresh(spark, workspace.path("absent.csv"), workspace.path("lake"), *namespaces)
+    job.raw.create(spark)
+    job.raw.table("original_data").replace(spark.range(3))
+    with pytest.raises(MissingInputError, match="absent.csv"):
+        job.run("monday")
+    assert job.raw.table("original_data").read(spark).count() == 3
+
+
 def test_a_refresh_resumes_even_if_the_catalog_forgot_it(spark, workspace, tmp_path, monkeypatch):
     source = tmp_path / "original_data.csv"
     source.write_text(PURCHASE_FILE)

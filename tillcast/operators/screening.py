@@ -5,12 +5,24 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import CharType, NumericType, StringType, StructType, VarcharType
+from pyspark.sql.types import (
+    ByteType,
+    CharType,
+    DataType,
+    IntegerType,
+    IntegralType,
+    NumericType,
+    ShortType,
+    StringType,
+    StructType,
+    VarcharType,
+)
 
 from tillcast.frames import column
 from tillcast.schemas import MAX_TEXT_LENGTH
 
 _FAULT = "_fault"
+_INTEGER_LIMITS = {ByteType(): 2**7, ShortType(): 2**15, IntegerType(): 2**31}
 
 
 class Fault(NamedTuple):
@@ -65,6 +77,16 @@ def long_text_faults(schema: StructType, limit: int = MAX_TEXT_LENGTH) -> list[F
     ]
 
 
+def _is_lost(value: Column, source_type: DataType, target_type: DataType) -> Column:
+    if isinstance(source_type, IntegralType) and target_type in _INTEGER_LIMITS:
+        # A cast that fails throws and catches an exception, which is slow if many rows do.
+        return ~value.between(-_INTEGER_LIMITS[target_type], _INTEGER_LIMITS[target_type] - 1)
+    stored = value.try_cast(target_type)
+    if isinstance(source_type, NumericType) and isinstance(target_type, IntegralType):
+        return ~stored.eqNullSafe(value)
+    return value.isNotNull() & stored.isNull()
+
+
 def narrowing_faults(source: StructType, target: StructType) -> list[Fault]:
     """The faults of values that would be cut, wrapped or lost in a table of schema ``target``."""
     lost, cut = [], []
@@ -74,6 +96,5 @@ def narrowing_faults(source: StructType, target: StructType) -> list[Fault]:
             cut.append(Fault("too_long", field.name, _longer_than(value, field.dataType.length)))
         elif source_type != field.dataType:
             reason = "out_of_range" if isinstance(source_type, NumericType) else "wrong_type"
-            vanishes = value.isNotNull() & value.try_cast(field.dataType).isNull()
-            lost.append(Fault(reason, field.name, vanishes))
+            lost.append(Fault(reason, field.name, _is_lost(value, source_type, field.dataType)))
     return lost + cut

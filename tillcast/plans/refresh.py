@@ -68,7 +68,7 @@ class Refresh:
     def run(self, run_name: str) -> list[str]:
         """Run the steps that the run of this name, such as a date, has not finished yet."""
         steps = {
-            "create_raw": partial(self.raw.create, self.spark, replace=True),
+            "create_raw": self._create_raw,
             "load_raw": self._load_raw,
             "split": self._split,
             "create_refined": partial(self.refined.create, self.spark, replace=True),
@@ -121,6 +121,11 @@ class Refresh:
         }
         return union_all(_totals(name, output) for name, output in outputs.items())
 
+    def _create_raw(self) -> None:
+        # A file that has not been delivered must not cost the layer that it would replace.
+        files.require_existing(self.spark, self.source, "The purchase file")
+        self.raw.create(self.spark, replace=True)
+
     def _load_raw(self) -> None:
         load_file(self.spark, self.source, self.raw.table("original_data"), schemas.PURCHASE_LINES)
 

@@ -2,9 +2,8 @@
 
 import os
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,20 +84,12 @@ class Database:
         finally:
             connection.close()
 
-    def query(self, sql: str, key: str | None = None, borders: Sequence[int] = ()) -> DataFrame:
+    def query(self, sql: str, shard: str | None = None) -> DataFrame:
         """The whole result of a query that runs in the database.
 
-        With ``borders`` on an integer ``key`` of the result, one task fetches each range.
+        If the result has a ``shard`` column that counts from 0, each connection fetches one shard.
         """
-        ranges = None
-        if borders:
-            key, borders = self.quote(key), sorted(set(borders))
-            ranges = [
-                f"{key} IS NULL",
-                f"{key} < {borders[0]}",
-                *(f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(borders)),
-                f"{key} >= {borders[-1]}",
-            ]
+        shards = () if shard is None else (shard, 0, self.max_connections, self.max_connections)
         return self.spark.read.jdbc(
-            self.url, f"({sql}) query_result", predicates=ranges, properties=dict(self.properties)
+            self.url, f"({sql}) query_result", *shards, properties=dict(self.properties)
         )
