@@ -42,10 +42,12 @@ def test_from_the_purchase_file_to_the_report_step_by_step(spark, awkward_dir, t
     run("load", manifest, tmp_path, "refine", "shop", "--replace")
     run("extract", extract, *shop)
     run("export", targets, "lake", "--store", tmp_path, *shop)
+    run("database", tmp_path / "from_database.csv", *shop)
     run("sql", script, tmp_path / "pairs.csv", *shop)
     run("score", extract, f"{awkward_dir}/label_weights.parquet", tmp_path, "--report", "board.clv")
 
     assert sorted(records(tmp_path / "b" / "o")) == sorted(records(extract))
+    assert len(records(tmp_path / "from_database.csv")) == len(records(extract))
     assert records(tmp_path / "pairs.csv") == [[str(len(records(extract)))]]
     assert spark.table("board.clv").count() == len(records(tmp_path / "predictions.csv")) > 0
 

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.support import plan_of
+from tillcast.operators.revenue import revenue_cube
 from tillcast.queries import enrichment, exporting, features, insights, loading, quality
+from tillcast.sources.dataset import Dataset
 
 
 def shuffles(plan: str) -> int:
@@ -30,6 +32,13 @@ def test_row_by_row_queries_do_not_shuffle(cluster_like, awkward_dir, query):
     assert "Exchange" not in plan_of(query(cluster_like, awkward_dir))
 
 
+def test_the_cube_shuffles_only_totals_once_it_has_copied_its_rows(cluster_like, awkward_dir):
+    plan = plan_of(revenue_cube(Dataset(cluster_like, awkward_dir).purchases()))
+    after_copying = plan[: plan.index("Generate")]
+    (last_shuffle,) = re.findall("Exchange .*", after_copying)
+    assert "customer_id" not in last_shuffle
+
+
 def test_a_large_country_sends_only_its_best_customers_to_be_ranked(cluster_like, awkward_dir):
     plan = plan_of(insights.top_customers_per_country(cluster_like, awkward_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

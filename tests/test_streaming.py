@@ -1,5 +1,6 @@
 """Streams that are stopped at the worst moment and started again by a new job object."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -81,6 +82,20 @@ def test_a_running_ingest_takes_files_as_they_come_and_loses_no_row(spark, data,
     assert reasons == {"no_purchase_time", "too_long"}
 
 
+def test_a_file_that_was_held_up_for_years_is_still_read(data, inbox, folder):
+    job = RedeliveryFilter(inbox, folder)
+    prompt, held_up = scattered(data.table("purchase_feed"), 2)
+    inbox.deliver(prompt)
+    job.run()
+    seen = set(Path(inbox.folder).iterdir())
+    inbox.deliver(held_up)
+    for path in set(Path(inbox.folder).iterdir()) - seen:
+        os.utime(path, (10**9, 10**9))
+    job.run()
+    definition = sql_definition("stream_drop_redeliveries")
+    assert_matches_sql(job.lines().collect(), definition, data.folder)
+
+
 def test_waiting_rows_of_a_hot_key_find_their_partners_after_a_restart(spark, tmp_path, folder):
     sales = spark.range(0, 3000, 1, 4).selectExpr(
         "id AS customer_id", "'FR' AS country", "'20240101' AS date", "id div 2900 AS product_id"

@@ -19,7 +19,7 @@ from tillcast.operators.cleaning import as_purchases
 from tillcast.operators.enrichment import assign_country, with_home_country
 from tillcast.operators.extract import sort_extract
 from tillcast.operators.timeline import HORIZON_DAYS
-from tillcast.plans import exports
+from tillcast.plans import exports, relational
 from tillcast.plans.feature_tables import rebuild_features
 from tillcast.plans.forecast import store_forecast, train_models
 from tillcast.plans.loading import Manifest, load_task
@@ -30,7 +30,8 @@ from tillcast.queries.listing import all_queries
 from tillcast.session import build_session
 from tillcast.sources import files
 from tillcast.sources.catalog import Namespace, Table
-from tillcast.sources.csv import write_csv
+from tillcast.sources.csv import check_destination, write_csv
+from tillcast.sources.database import Database
 from tillcast.sources.sql_file import run_sql_file
 from tillcast.streaming.ingest import RawIngest, RedeliveryFilter
 from tillcast.streaming.live_tables import LiveRevenue, LiveRfm
@@ -98,6 +99,15 @@ def export(
     exporter.export(task, sort_extract(pairs))
 
 
+def database(spark: SparkSession, output: str, namespace: str = "refined") -> None:
+    """Copy the namespace's sales and products to the JDBC database; write its extract as CSV."""
+    check_destination(spark, output)
+    target, refined = Database.from_session(spark), _namespace(spark, namespace)
+    sales, products = (refined.table(name).read(spark) for name in ("sales", "products"))
+    relational.load_refined_tables(target, sales, products, Namespace(f"{namespace}_quarantine"))
+    write_csv(relational.query_extract(target), output)
+
+
 def sql(spark: SparkSession, file: str, output: str, namespace: str = "refined") -> None:
     """Run a SQL file in a namespace, and write the last statement's result as CSV."""
     write_csv(run_sql_file(spark, file, _namespace(spark, namespace).name), output)
@@ -162,6 +172,7 @@ COMMANDS = (
     split,
     extract,
     export,
+    database,
     sql,
     score,
     rebuild,

@@ -8,6 +8,8 @@ from tillcast.operators.rfm import Labels
 
 COVERAGE = 0.8
 BANDS = 10
+# Quantiles are off by at most one rank in this many.
+ACCURACY = 1_000
 
 
 def with_spend_range(
@@ -21,15 +23,15 @@ def with_spend_range(
     gives the middle ``coverage`` of what its customers really spent.
     """
     shares = [band / bands for band in range(1, bands + 1)]
-    tops = held_out.select(F.percentile_approx("pred_spend", shares)).first()[0]
-    if tops is None:
+    tops = held_out.approxQuantile("pred_spend", shares, 1 / ACCURACY)
+    if not tops:
         raise NoHistoryError("Too few customers have a history to hold some of them out")
     # Each top is some held-out customer's prediction, so no band is empty.
     borders = sorted(set(tops))[:-1]
     band = sum(((F.col("pred_spend") > border).cast("int") for border in borders), F.lit(0))
 
     tail = (1 - coverage) / 2
-    spread = F.percentile_approx(Labels.of(held_out).spend, [tail, 1 - tail])
+    spread = F.percentile_approx(Labels.of(held_out).spend, [tail, 1 - tail], ACCURACY)
     ranges = dict(held_out.withColumn("band", band).groupBy("band").agg(spread).collect())
 
     def end_of_range(end: int) -> Column:

@@ -46,7 +46,11 @@ def join_lines(lines: DataFrame, line_end: str) -> DataFrame:
     """
     text = F.col("text")
     in_block, in_file = _up_to_here(["file", "block"], "line"), _up_to_here(["file"], "block")
-    cases = map(ends_inside_quotes, (text, F.concat(F.lit('"'), text)))
+    has_quote = text.contains('"')
+    cases = [
+        has_quote & ends_inside_quotes(text),
+        ~has_quote | ends_inside_quotes(F.concat(F.lit('"'), text)),
+    ]
     lines = _accumulate(lines.withColumns(dict(zip(_CASES, cases, strict=True))), in_block)
 
     blocks = lines.groupBy("file", "block").agg(

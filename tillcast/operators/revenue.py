@@ -7,27 +7,38 @@ from tillcast.functions.money import money_sum
 from tillcast.operators.timeline import HORIZON_DAYS, dated_totals
 
 LATE_AFTER_DAYS = 7
+# What each dimension of the cube adds to ``rolled_up`` in the rows that sum over it.
+CUBE_DIMENSIONS = {"month_start": 4, "country": 2, "product_category": 1}
 
 
 def revenue_cube(purchases: DataFrame) -> DataFrame:
     """Lines, exact customers and revenue by month, country and category, with all subtotals.
 
-    ``rolled_up`` adds 4, 2 and 1 for month, country and category being summed over, which tells a
-    subtotal from a group whose own value is null. Each customer's lines in a cell are combined
-    first, so only those rows are copied into the eight groupings.
+    ``rolled_up`` tells a subtotal from a group whose own value is null.
+
+    Spark's ``cube`` would shuffle each customer's cells once per grouping to count them. Here
+    the cells are shuffled by customer first, which brings together at most one row per cell, and
+    are copied into the eight groupings where they are. Only the groups' totals move again.
     """
-    dimensions = ("month_start", "country", "product_category")
+    rolled_up = F.col("rolled_up")
+    groupings = F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values()))))
+    group = [
+        F.when(rolled_up.bitwiseAND(bit) == 0, F.col(name)).alias(name)
+        for name, bit in CUBE_DIMENSIONS.items()
+    ]
     by_month = purchases.withColumn("month_start", F.trunc("date", "month"))
     return (
-        dated_totals(by_month, *dimensions, "customer_id")
-        .cube(*dimensions)
+        dated_totals(by_month, *CUBE_DIMENSIONS, "customer_id")
+        .repartition("customer_id")
+        .withColumn("rolled_up", groupings)
+        .groupBy("customer_id", rolled_up, *group)
+        .agg(F.sum("lines").alias("lines"), money_sum("spend").alias("spend"))
+        .groupBy(rolled_up, *CUBE_DIMENSIONS)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("lines").alias("line_count"),
-            F.count_distinct("customer_id").alias("customers"),
+            F.count("customer_id").alias("customers"),
             money_sum("spend").alias("revenue"),
         )
-        .select("rolled_up", *dimensions, "line_count", "customers", "revenue")
     )
 
 

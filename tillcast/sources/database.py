@@ -13,7 +13,7 @@ from tillcast.session import runs_in_one_process
 # ``url`` under this prefix names the database; all other keys become connection properties.
 SETTINGS_PREFIX = "spark.tillcast.jdbc."
 MAX_CONNECTIONS = 16
-INSERT_BATCH_ROWS = 10_000
+ROWS_PER_REQUEST = 10_000
 LOAD_ATTEMPTS = 3
 
 
@@ -60,7 +60,7 @@ class Database:
         task run again. The table is therefore counted, and loaded anew if it has the wrong size.
         """
         expected = rows.count()
-        writer = rows.write.options(batchsize=INSERT_BATCH_ROWS, numPartitions=self.max_connections)
+        writer = rows.write.options(batchsize=ROWS_PER_REQUEST, numPartitions=self.max_connections)
         for _ in range(LOAD_ATTEMPTS):
             writer.jdbc(self.url, table, "overwrite", dict(self.properties))
             stored = self.count(table)
@@ -90,6 +90,6 @@ class Database:
         If the result has a ``shard`` column that counts from 0, each connection fetches one shard.
         """
         shards = () if shard is None else (shard, 0, self.max_connections, self.max_connections)
-        return self.spark.read.jdbc(
+        return self.spark.read.option("fetchsize", ROWS_PER_REQUEST).jdbc(
             self.url, f"({sql}) query_result", *shards, properties=dict(self.properties)
         )

@@ -12,7 +12,11 @@ from tillcast.session import default_settings, runs_in_one_process
 from tillcast.sources import files
 from tillcast.sources.batch_table import BatchTable
 
-MAX_BYTES_PER_BATCH = 256 * 2**30
+INBOX_OPTIONS = {
+    "maxBytesPerTrigger": 256 * 2**30,
+    # By default Spark silently skips a file whose time stamp is a week older than the newest.
+    "maxFileAge": "36500d",
+}
 
 # No job here may forget a row, however old, so state has no watermark to bound it. RocksDB keeps
 # it on disk instead of the heap, and with a changelog each batch uploads only what it changed.
@@ -38,7 +42,7 @@ class Inbox:
         """The arriving rows. A backlog is worked off in batches of bounded size."""
         files.make_folder(self.spark, self.folder)
         reader = self.spark.readStream.schema(self.schema)
-        return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(self.folder)
+        return reader.options(**INBOX_OPTIONS).parquet(self.folder)
 
     def deliver(self, rows: DataFrame) -> None:
         """Add rows to the folder as new files."""
