@@ -175,6 +175,18 @@ def test_many_tasks_share_one_large_file(small_blocks, csv_file, line_end, oddit
     assert len({row.task for row in rows}) >= 8
 
 
+@pytest.mark.parametrize(("others", "is_shared"), [(1, True), (300, False)])
+def test_a_large_part_is_shared_only_if_it_stands_out(
+    small_blocks, csv_file, tmp_path, others, is_shared
+):
+    for number, records in enumerate([300] + [others] * 15):
+        csv_file("part,note" + f"\n{number},text" * records, f"part-{number}")
+    rows = read_fields(small_blocks, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    tasks = [row.task for row in rows.collect() if row.part == "0"]
+    assert len(tasks) == 300
+    assert (len(set(tasks)) > 1) == is_shared
+
+
 @pytest.mark.parametrize("records", [1, 300])
 def test_parts_must_have_the_same_header(small_blocks, csv_file, tmp_path, records):
     for name, header in {"part-0": "a,b", "part-1": "b,a"}.items():

@@ -1,7 +1,8 @@
 """Reading and writing CSV files without damage to any value.
 
 A CSV *file* is a single file or a folder of parts with one header each, at any URI that Spark can
-reach, such as ``s3a://bucket/key``. ``functions.csv_fields`` states the dialect.
+reach, such as ``s3a://bucket/key``. ``functions.csv_fields`` states the dialect. Spark's reader is
+more lenient about broken quoting, and notices it only where it changes the number of fields.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from tillcast.operators import csv_checks
 from tillcast.operators.cleaning import without_nan
 from tillcast.operators.csv_lines import join_lines
 from tillcast.operators.screening import Screened, first_fault
+from tillcast.session import shuffle_partitions
 from tillcast.sources import files
 from tillcast.sources.workspace import staged
 
@@ -49,6 +51,12 @@ def _read_header(spark: SparkSession, uri: str) -> tuple[str, str]:
     return first.value.removesuffix("\r"), "\r\n" if first.value.endswith("\r") else "\n"
 
 
+def _has_outsized_part(spark: SparkSession, uri: str) -> bool:
+    """Whether some part is large, and larger than one task's fair share of the file."""
+    sizes = files.file_sizes(spark, uri)
+    return max(sizes) > max(LARGE_PART_BYTES, sum(sizes) / shuffle_partitions(spark))
+
+
 def read_fields(spark: SparkSession, uri: str) -> DataFrame:
     """The file's records as text *fields*, which ``operators.csv_checks`` describes and judges.
 
@@ -57,7 +65,7 @@ def read_fields(spark: SparkSession, uri: str) -> DataFrame:
     """
     header, line_end = _read_header(spark, uri)
     names = csv_checks.header_names(header)
-    if files.mean_file_size(spark, uri) <= LARGE_PART_BYTES:
+    if not _has_outsized_part(spark, uri):
         return _parse(spark, uri, names, lineSep=line_end)
     lines = spark.read.text(uri, lineSep=line_end)
     # Going line by line, Spark's reader would also skip a record of nothing but spaces.

@@ -54,11 +54,10 @@ def list_folder(spark: SparkSession, uri: str, pattern: str = "*") -> list[str]:
     return sorted("/".join(name.split("/")[-depth:]) for name in found)
 
 
-def mean_file_size(spark: SparkSession, uri: str) -> int:
-    """The size in bytes of a file, or the mean size of the files in a folder."""
+def file_sizes(spark: SparkSession, uri: str) -> list[int]:
+    """The size in bytes of a file, or of each file in a folder."""
     file_system, path = _locate(spark, uri)
-    content = file_system.getContentSummary(path)
-    return content.getLength() // max(content.getFileCount(), 1)
+    return [status.getLen() for status in file_system.listStatus(path)]
 
 
 def make_folder(spark: SparkSession, uri: str) -> None:
