@@ -1,4 +1,4 @@
-"""What the fitted queries promise, checked on the sample retailer by recomputing it in pandas."""
+"""What the fitted queries promise, checked by recomputing it in pandas."""
 
 import numpy as np
 import pandas as pd
@@ -23,10 +23,23 @@ FITTED_ON_OWN_ROWS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def result(runner, sample_dir):
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def data_dir(request, runner) -> str:
+    folder = request.getfixturevalue(request.param)
     topics = (predictions.__name__, validation.__name__)
-    runner.start([q for q in all_queries().values() if q.__module__ in topics], sample_dir)
+    runner.start([q for q in all_queries().values() if q.__module__ in topics], folder)
+    return folder
+
+
+@pytest.fixture
+def result(runner, data_dir):
+    """A query's result on each dataset, for what must hold whatever the data."""
+    return lambda query: runner.table(query, data_dir)
+
+
+@pytest.fixture
+def sample_result(runner, sample_dir):
+    """A query's result for the sample retailer, whose customers' past says much of their future."""
     return lambda query: runner.table(query, sample_dir)
 
 
@@ -51,9 +64,9 @@ def by_predicted_spend(table: pd.DataFrame) -> pd.DataFrame:
     ],
 )
 def test_every_customer_is_predicted_from_their_features(
-    runner, result, sample_dir, query, definition
+    runner, result, data_dir, query, definition
 ):
-    assert_matches_sql(runner.rows(query, sample_dir), sql_definition(definition), sample_dir)
+    assert_matches_sql(runner.rows(query, data_dir), sql_definition(definition), data_dir)
     table = result(query)
     for name in LABEL_OF.keys() & set(table):
         assert np.isfinite(table[name]).all()
@@ -92,16 +105,16 @@ def test_importances_add_up_and_are_ranked(result):
 @pytest.mark.parametrize(
     "query", [validation.unseen_customer_validation, validation.out_of_time_backtest]
 )
-def test_held_out_buyers_are_told_from_the_rest_better_than_by_the_simple_rule(result, query):
-    table = result(query)
+def test_held_out_buyers_are_found_better_than_by_the_simple_rule(sample_result, query):
+    table = sample_result(query)
     means = table.groupby("spend_60_flag")[["pred_spend", "pred_prob"]].mean()
     assert (means.loc[1] > 2 * means.loc[0]).all()
     r2_flag = 1 - squared_error(table, "pred_prob") / table.spend_60_flag.var(ddof=0)
-    assert r2_flag > result(validation.baseline_scores).r2_flag[0]
+    assert r2_flag > sample_result(validation.baseline_scores).r2_flag[0]
 
 
-def test_folds_are_about_equal(result):
-    shares = result(validation.unseen_customer_validation).fold.value_counts(normalize=True)
+def test_folds_are_about_equal(sample_result):
+    shares = sample_result(validation.unseen_customer_validation).fold.value_counts(normalize=True)
     assert shares.to_dict() == pytest.approx({0: 1 / 3, 1: 1 / 3, 2: 1 / 3}, abs=0.04)
 
 
@@ -109,12 +122,17 @@ def test_calibration_and_lift_summarise_the_backtest(result):
     backtest = by_predicted_spend(result(validation.out_of_time_backtest))
     bins = backtest.groupby(np.minimum(np.floor(backtest.pred_prob * 10), 9)).spend_60_flag
     calibration = result(validation.probability_calibration).sort_values("bin")
-    assert list(calibration.customers) == list(bins.count())
-    assert list(calibration.buyers) == list(bins.sum())
+    assert list(calibration.bin) == list(range(10))
+    assert list(calibration.customers) == list(bins.count().reindex(range(10), fill_value=0))
+    assert list(calibration.buyers) == list(bins.sum().reindex(range(10), fill_value=0))
 
     deciles = backtest.groupby(10 * np.arange(len(backtest)) // len(backtest)).spend_60_day.sum()
     lift = result(validation.spend_lift_deciles).sort_values("decile")
     assert list(lift.cumulative_share) == pytest.approx(list(deciles.cumsum() / deciles.sum()))
+
+
+def test_the_better_half_of_the_customers_brings_most_of_the_spend(sample_result):
+    lift = sample_result(validation.spend_lift_deciles).sort_values("decile")
     assert lift.cumulative_share.iloc[4] > 0.8
 
 
@@ -126,7 +144,7 @@ def test_missed_opportunities_are_the_expected_buyers_who_stayed_away(result):
 def test_the_top_list_and_the_country_report_come_from_the_forecast(result):
     forecast = result(predictions.next_60_day_forecast)
     top = result(predictions.top_predicted_customers).sort_values("position")
-    assert list(top.position) == list(range(1, 101))
+    assert list(top.position) == list(range(1, min(len(forecast), 100) + 1))
     assert list(top.customer_id) == list(by_predicted_spend(forecast).customer_id[:100])
 
     totals = forecast.groupby("country", dropna=False)[["pred_spend", "pred_prob"]].sum()
@@ -141,8 +159,8 @@ def test_the_effects_add_up_to_the_forecast(result):
     assert np.allclose(total, forecast.pred_spend)
 
 
-def test_larger_forecasts_have_wider_ranges(result):
-    table = by_predicted_spend(result(predictions.spend_forecast_ranges))
+def test_larger_forecasts_have_wider_ranges(sample_result):
+    table = by_predicted_spend(sample_result(predictions.spend_forecast_ranges))
     widths = table.spend_high - table.spend_low
     assert (widths >= 0).all()
     assert widths[:500].mean() > 3 * widths[-500:].mean()
@@ -165,9 +183,9 @@ def test_tuning_chooses_the_depth_with_the_least_held_out_error(result):
     assert trials.cv_mse[4] == pytest.approx(squared_error(out_of_fold, "pred_prob"))
 
 
-def test_scored_customers_get_countries_that_have_weight(result, sample_dir):
+def test_scored_customers_get_countries_that_have_weight(result, data_dir):
     sql = "SELECT label_name FROM label_weights WHERE kind = 'country' AND weight > 0"
-    allowed = {label for (label,) in run_sql(sql, sample_dir)[1]}
+    allowed = {label for (label,) in run_sql(sql, data_dir)[1]}
     assert set(result(predictions.clv_scoring).country) <= allowed
 
 
