@@ -88,6 +88,16 @@ def read_text(spark: SparkSession, uri: str, what: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
+    """Create one small file."""
+    file_system, path = _locate(spark, uri)
+    stream = file_system.create(path)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 class OwnFolders:
     """New folders under a root, and the only means by which the package removes any."""
 
