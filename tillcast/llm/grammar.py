@@ -78,7 +78,8 @@ def _places_to_replace(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where frequent pairs begin, without overlaps, and a number from 0 for each such pair."""
     pairs = dense_ids(sequence[:-1] * (sequence.max() + 1) + sequence[1:])
     counts = np.bincount(pairs)
-    rank = (counts << 32 | np.arange(len(counts)))[pairs]
+    # Ties go by a hash. By first appearance, a repeated passage would lose one pair per round.
+    rank = (counts << 32 | np.arange(len(counts)) * 0x61C88647 & 0xFFFFFFFF)[pairs]
     wins = rank >= MIN_USES << 32
     wins[1:] &= rank[1:] >= rank[:-1]
     wins[:-1] &= rank[:-1] >= rank[1:]

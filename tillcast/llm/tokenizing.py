@@ -22,9 +22,9 @@ CHUNK_BYTES = 3 << 20
 # A worker remembers the ids of so many words, of up to so many bytes: about 60 MB.
 CACHED_WORDS = 400_000
 CACHED_WORD_BYTES = 40
-_ENCODED_AT_ONCE = 2000
+_ENCODED_AT_ONCE = 256
 
-# The steps before the model in a tokenizer that ignores case and encodes each word by itself.
+# The steps before the model in a tokenizer that encodes each word by itself.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -39,7 +39,7 @@ _WORDWISE_PRETOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_FOLD_CASE_AND_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
+_PLAIN_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _IS_PUNCTUATION = bytes(33 <= byte < 127 and not chr(byte).isalnum() for byte in range(256))
 
 
@@ -80,10 +80,12 @@ class Encoder:
         normalizers = (settings["normalizer"] or {}).get("normalizers")
         splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers")
         self._is_wordwise = (
-            normalizers == _WORDWISE_NORMALIZERS and splitters == _WORDWISE_PRETOKENIZERS
+            normalizers == _WORDWISE_NORMALIZERS
+            and splitters == _WORDWISE_PRETOKENIZERS
+            and not any(token["normalized"] for token in settings["added_tokens"])
         )
         self._added_tokens = [
-            token["content"].encode().translate(_FOLD_CASE_AND_SPACE)
+            token["content"].encode().translate(_PLAIN_SPACES)
             for token in settings["added_tokens"]
         ]
         self._cache: dict[bytes, bytes] = {}
@@ -91,10 +93,10 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the n + 1 borders between them."""
         data, borders = byte_view(texts)
-        folded = data.tobytes().translate(_FOLD_CASE_AND_SPACE)
-        # Added tokens are matched before case is folded and words are split.
-        if self._is_wordwise and not any(token in folded for token in self._added_tokens):
-            data = np.frombuffer(folded, np.uint8)
+        spaced = data.tobytes().translate(_PLAIN_SPACES)
+        # Added tokens are matched before words are split.
+        if self._is_wordwise and not any(token in spaced for token in self._added_tokens):
+            data = np.frombuffer(spaced, np.uint8)
             cuts = _word_cuts(data, borders)
             words = binary_array(data, cuts).dictionary_encode()
             ids, id_borders = byte_view(self._word_ids(words.dictionary).take(words.indices))
