@@ -3,20 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.embedding_dedup import Search, near_duplicate_vectors
 from tillcast.llm.minhash_dedup import Forest, near_duplicate_groups
 from tillcast.llm.mixing import Recipe, plan_mix
 from tillcast.llm.packing import pack_documents
 from tillcast.llm.pii import pseudonymize
 from tillcast.llm.quality import judge_quality
+from tillcast.llm.substring_dedup import remove_repeated_passages
 from tillcast.llm.token_files import read_token_files, write_token_files
 from tillcast.llm.tokenizing import tokenizer_file
 from tillcast.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tillcast.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from tillcast.sources.dataset import Dataset
 from tillcast.sources.workspace import Workspace
 
 TOKENIZER = "word_bpe_49k.json"
 TOXICITY_THRESHOLD = 0.3
 MIX = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
+URL_RULES = (
+    UrlRule(ALLOW, "com", "/"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 PSEUDONYM_KEY_SETTING = "spark.tillcast.pseudonym.secret"
 # Anyone can undo pseudonyms made with this key. It serves sessions on sample data only.
@@ -55,12 +65,23 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label whose cosine is at least 0.93, and keep one of each group."""
+    embeddings = Dataset(spark, data_dir).table("embeddings")
+    return near_duplicate_vectors(embeddings, Search(threshold=0.93))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles are at least 85% alike, and keep one of each."""
     documents = Dataset(spark, data_dir).table("documents")
     return near_duplicate_groups(documents, Forest(threshold=0.85))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL, by a rule where one fits and else by the model."""
+    return judge_urls(Dataset(spark, data_dir).table("pages"), URL_RULES)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels the model never saw."""
     documents = Dataset(spark, data_dir).table("documents")
@@ -106,3 +127,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a weighted mix of 150% of the corpus."""
     return plan_mix(Dataset(spark, data_dir).table("documents"), MIX).documents.drop("content")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte passages that recur, and a digest of the rest."""
+    documents = Dataset(spark, data_dir).table("documents")
+    return remove_repeated_passages(documents, min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
