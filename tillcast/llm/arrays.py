@@ -10,6 +10,8 @@ import xxhash
 
 # Texts are handled in chunks of about this size, which bounds the temporaries of a task.
 CHUNK_BYTES = 1 << 20
+# 2^64 divided by the golden ratio, the usual factor for multiplicative hashing.
+ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from functools import cached_property
 
 import numpy as np
 
-from tillcast.llm.arrays import borders_of, dense_ids, first_of_run
+from tillcast.llm.arrays import ODD_MULTIPLIER, borders_of, dense_ids, first_of_run
 
 # A rule costs two symbols and a length, so it pays from its fourth use.
 MIN_USES = 4
@@ -76,10 +76,9 @@ def compress(ids: np.ndarray) -> Grammar:
 
 def _places_to_replace(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where frequent pairs begin, without overlaps, and a number from 0 for each such pair."""
-    pairs = dense_ids(sequence[:-1] * (sequence.max() + 1) + sequence[1:])
-    counts = np.bincount(pairs)
+    pairs, counts = _count_pairs(sequence)
     # Ties go by a hash. By first appearance, a repeated passage would lose one pair per round.
-    rank = (counts << 32 | np.arange(len(counts)) * 0x61C88647 & 0xFFFFFFFF)[pairs]
+    rank = counts << 32 | pairs
     wins = rank >= MIN_USES << 32
     wins[1:] &= rank[1:] >= rank[:-1]
     wins[:-1] &= rank[:-1] >= rank[1:]
@@ -88,6 +87,20 @@ def _places_to_replace(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     run_start = np.maximum.accumulate(places * first_of_run(places - np.arange(len(places))))
     places = places[(places - run_start) & 1 == 0]
     chosen = pairs[places]
-    pays = np.bincount(chosen) >= MIN_USES
-    is_kept = pays[chosen]
-    return places[is_kept], (np.cumsum(pays) - 1)[chosen[is_kept]]
+    pays = np.bincount(chosen)[chosen] >= MIN_USES
+    return places[pays], dense_ids(chosen[pays])
+
+
+def _count_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the pair at each place: its slot in a hash table, and how often it occurs.
+
+    Of pairs that share a slot, one is counted. The others get 0 and wait for the next round, which
+    hashes differently.
+    """
+    bits = len(sequence).bit_length()
+    keys = sequence[:-1] * (sequence.max() + 1) + sequence[1:]
+    slots = (keys.view(np.uint64) * ODD_MULTIPLIER >> 64 - bits).view(np.int64)
+    holders = np.empty(1 << bits, np.int64)
+    holders[slots] = keys
+    is_counted = holders[slots] == keys
+    return slots, np.bincount(slots[is_counted])[slots] * is_counted

@@ -6,9 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillcast.llm.arrays import Words, borders_of, dense_ids, first_of_run, scramble, text_chunks
+from tillcast.llm.arrays import (
+    ODD_MULTIPLIER,
+    Words,
+    borders_of,
+    dense_ids,
+    first_of_run,
+    scramble,
+    text_chunks,
+)
 
-_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 # So many shingles are hashed or compared at once, which keeps the matrices small.
 _SHINGLES_AT_ONCE = 2048
 
@@ -29,7 +36,7 @@ def _chunk_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     padded[np.arange(len(words.ids)) + words.owners * width] = words.hashes()[words.ids]
     hashes = np.zeros(starts[-1], np.uint64)
     for shift in range(width):
-        hashes = hashes * _ODD_MULTIPLIER + padded[shift : shift + len(hashes)]
+        hashes = hashes * ODD_MULTIPLIER + padded[shift : shift + len(hashes)]
     hashes = scramble(hashes)
     sizes = np.maximum(words.counts - width + 1, words.counts > 0)
     ordered = (np.sort(hashes[start : start + size]) for start, size in zip(starts, sizes))
@@ -38,7 +45,7 @@ def _chunk_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 @cache
 def _permutations(count: int) -> tuple[np.ndarray, np.ndarray]:
-    bits = scramble(np.arange(1, count + 1, dtype=np.uint64) * _ODD_MULTIPLIER)[:, None]
+    bits = scramble(np.arange(1, count + 1, dtype=np.uint64) * ODD_MULTIPLIER)[:, None]
     return (bits >> 32).astype(np.uint32) | 1, bits.astype(np.uint32)
 
 
@@ -53,7 +60,7 @@ def signature(shingles: np.ndarray, digits: int) -> bytes:
         permuted = factors * shingles[start : start + _SHINGLES_AT_ONCE].astype(np.uint32)
         permuted += offsets
         least = np.minimum(least, permuted.min(axis=1))
-    return (least.astype(np.uint64) * _ODD_MULTIPLIER >> 56).astype(np.uint8).tobytes()
+    return (least.astype(np.uint64) * ODD_MULTIPLIER >> 56).astype(np.uint8).tobytes()
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import ConfigurationError
 from tillcast.frames import union_all
-from tillcast.llm.arrays import byte_view, first_of_run, scramble
+from tillcast.llm.arrays import ODD_MULTIPLIER, byte_view, first_of_run, scramble
 from tillcast.llm.runtime import WIDE_ROW_OPTIONS, Batches, map_batches
 from tillcast.sources import files
 
@@ -52,7 +52,6 @@ _ARRAY_SCHEMA = "shard long, level long, suffixes binary"
 _RUN, _MATCHES = -1, -2
 _RUN_SUFFIXES = 300_000
 _WINDOWS_AT_ONCE = 1 << 16
-_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class SuffixIndex:
@@ -128,7 +127,7 @@ def anchor_runs(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarra
     """
     places, choices = len(data) - PREFIX_BYTES + 1, min_bytes - PREFIX_BYTES + 1
     octets = np.ndarray(places, "<u8", data, strides=1)
-    least = octets * _ODD_MULTIPLIER & 0xFFFFFFFF00000000 | np.arange(places, dtype=np.uint64)
+    least = octets * ODD_MULTIPLIER & 0xFFFFFFFF00000000 | np.arange(places, dtype=np.uint64)
     covered = 1
     while covered < choices:
         step = min(covered, choices - covered)

@@ -3,26 +3,26 @@
 import json
 import os
 from functools import lru_cache
-from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from tillcast.errors import ConfigurationError
-from tillcast.llm.arrays import binary_array, borders_of, byte_view
+from tillcast.llm.arrays import binary_array, borders_of, byte_view, text_chunks
 from tillcast.sources import files
 
 ID_TYPE = np.dtype("<u4")
 # Larger than for other work on texts, since each distinct word of a chunk is looked up once.
 CHUNK_BYTES = 3 << 20
-# A worker remembers the ids of so many words, of up to so many bytes: about 60 MB.
-CACHED_WORDS = 400_000
-CACHED_WORD_BYTES = 40
-_ENCODED_AT_ONCE = 256
+# A worker remembers so many bytes of words and their ids: over a million words.
+CACHE_BYTES = 48 << 20
+_ENCODED_AT_ONCE = 1 << 13
 
 # The steps before the model in a tokenizer that encodes each word by itself.
 _WORDWISE_NORMALIZERS = [
@@ -39,7 +39,9 @@ _WORDWISE_PRETOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_PLAIN_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_FOLD_CASE_AND_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
+# In UTF-8, no combining mark begins with a lower byte than that of U+0300.
+_FIRST_ACCENT_BYTE = 0xCC
 _IS_PUNCTUATION = bytes(33 <= byte < 127 and not chr(byte).isalnum() for byte in range(256))
 
 
@@ -69,7 +71,7 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for many texts.
 
     If the tokenizer encodes each word by itself, the library sees every distinct word once and the
-    texts are put together from remembered ids. The ids are the same, at a tenth of the time.
+    texts are put together from remembered ids. The ids are the same, in a fraction of the time.
     """
 
     def __init__(self, definition: str):
@@ -85,55 +87,63 @@ class Encoder:
             and not any(token["normalized"] for token in settings["added_tokens"])
         )
         self._added_tokens = [
-            token["content"].encode().translate(_PLAIN_SPACES)
+            token["content"].encode().translate(_FOLD_CASE_AND_SPACE)
             for token in settings["added_tokens"]
         ]
-        self._cache: dict[bytes, bytes] = {}
+        self._known = pa.record_batch([pa.array([], pa.binary())] * 2, ["word", "ids"])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the n + 1 borders between them."""
         data, borders = byte_view(texts)
-        spaced = data.tobytes().translate(_PLAIN_SPACES)
-        # Added tokens are matched before words are split.
-        if self._is_wordwise and not any(token in spaced for token in self._added_tokens):
-            data = np.frombuffer(spaced, np.uint8)
-            cuts = _word_cuts(data, borders)
-            words = binary_array(data, cuts).dictionary_encode()
+        folded = bytearray(data).translate(_FOLD_CASE_AND_SPACE)
+        # Added tokens are matched before case is folded and words are split.
+        if self._is_wordwise and not any(token in folded for token in self._added_tokens):
+            folded = np.frombuffer(folded, np.uint8)
+            # NFC comes before lower-casing, and treats some accents on capitals differently.
+            before_accent = np.flatnonzero(data[1:] >= _FIRST_ACCENT_BYTE)
+            folded[before_accent] = data[before_accent]
+            cuts = _word_cuts(folded, borders)
+            words = binary_array(folded, cuts).dictionary_encode()
             ids, id_borders = byte_view(self._word_ids(words.dictionary).take(words.indices))
             id_borders = id_borders[np.searchsorted(cuts, borders)]
         else:
-            ids, id_borders = byte_view(pa.array(self._ask(texts.to_pylist()), pa.binary()))
+            whole = [self._ask(text)[0].tobytes() for text in texts.to_pylist()]
+            ids, id_borders = byte_view(pa.array(whole, pa.binary()))
         id_borders //= ID_TYPE.itemsize
         ended = np.insert(ids.view(ID_TYPE), id_borders[1:], end_id)
         return ended, borders_of(np.diff(id_borders) + 1)
 
-    def _word_ids(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        ids = list(map(self._cache.get, words))
-        unknown = [index for index, found in enumerate(ids) if found is None]
-        if len(self._cache) + len(unknown) > CACHED_WORDS:
-            self._cache = {word: found for word, found in zip(words, ids) if found is not None}
-        for index, found in zip(unknown, self._ask([word.decode() for word in words[unknown]])):
-            ids[index] = found
-            if len(words[index]) <= CACHED_WORD_BYTES and len(self._cache) < CACHED_WORDS:
-                self._cache[words[index]] = found
-        return pa.array(ids, pa.binary())
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for start, end in pairwise(range(0, len(texts) + _ENCODED_AT_ONCE, _ENCODED_AT_ONCE))
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start:end], add_special_tokens=False
-            )
-        ]
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        # The many known words are looked up among the chunk's few, which keeps the table small.
+        places = pc.index_in(self._known["word"], words).fill_null(len(words)).to_numpy()
+        rows = np.full(len(words) + 1, -1)
+        rows[places] = np.arange(len(places))
+        unknown = np.flatnonzero(rows[:-1] < 0)
+        rows[unknown] = len(self._known) + np.arange(len(unknown))
+        learnt = map(self._learn, text_chunks(words.take(unknown), _ENCODED_AT_ONCE))
+        self._known = pa.concat_batches([self._known, *learnt])
+        ids = self._known["ids"].take(rows[:-1])
+        if self._known.nbytes > CACHE_BYTES:
+            # The common words were met early.
+            self._known = self._known[: len(self._known) // 2]
+        return ids
+
+    def _learn(self, words: pa.Array) -> pa.RecordBatch:
+        """Encode words as one text, and tell their ids apart by where each token stands."""
+        texts = words.cast(pa.string())
+        ids, encoding = self._ask(" ".join(texts.to_numpy(zero_copy_only=False)))
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(ids))
+        borders = np.searchsorted(token_starts, borders_of(pc.utf8_length(texts).to_numpy() + 1))
+        return pa.record_batch({"word": words, "ids": binary_array(ids, borders)})
+
+    def _ask(self, text: str) -> tuple[np.ndarray, Encoding]:
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE), encoding
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
     """The encoder of this Python worker, which keeps its words from one task to the next."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 

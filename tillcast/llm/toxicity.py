@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillcast.frames import require_columns
 from tillcast.llm.arrays import (
+    ODD_MULTIPLIER,
     Words,
     batch_chunks,
     borders_of,
@@ -40,7 +41,6 @@ BUCKET_BITS = 22
 # Each bag has so many zero vectors more, so that one look-alike word can't condemn a short text.
 PADDING_NGRAMS = 1000
 
-_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 _OUTER_MARKS = string.punctuation + "¡¿«»‘’“”„…"
 # Listing every n-gram of a text takes about 100 bytes per byte of it.
 _TRAINING_CHUNK_BYTES = 1 << 18
@@ -147,7 +147,7 @@ def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.zeros(len(entries), np.uint64)
     buckets = np.empty((len(entries), len(NGRAM_SIZES)), np.int32)
     for size in range(1, NGRAM_SIZES.stop):
-        hashes = (hashes + codes[size - 1 :][: len(hashes)]) * _ODD_MULTIPLIER
+        hashes = (hashes + codes[size - 1 :][: len(hashes)]) * ODD_MULTIPLIER
         if size in NGRAM_SIZES:
             buckets[:, size - NGRAM_SIZES.start] = hashes >> 64 - BUCKET_BITS
     fits = room[:, None] >= np.array(NGRAM_SIZES)
