@@ -33,7 +33,8 @@ DATE_FORMATS = {
 _START, _END = "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
-_INTERNATIONAL = r"\+[1-9](?:[ .-]?\(?\d\)?){6,13}\d"
+# The fixed layout comes first, since the free one would run on into a number that follows.
+_INTERNATIONAL = r"\+[1-9] ?\(\d{3}\) ?\d{3}[ .-]\d{4}|\+[1-9](?:[ .-]?\(?\d\)?){6,13}\d"
 # What stands before a secret and is left as it is: a vendor's prefix, or an assignment.
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|[sp]k_live_)"
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']?(?: ?= ?["']?|: ?["'])"""
