@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_rows, csv_parts, plan_of
+from tests.support import assert_rows, csv_parts
 from tillcast.errors import (
     ConfigurationError,
     DestinationError,
@@ -17,9 +17,8 @@ from tillcast.errors import (
     MissingNameError,
 )
 from tillcast.functions.csv_fields import MISSING_MARKERS
-from tillcast.operators import csv_checks
+from tillcast.operators import csv_checks, csv_lines
 from tillcast.operators.cleaning import zero_fill
-from tillcast.sources import csv as csv_source
 from tillcast.sources.csv import read_csv, read_fields, screen_csv, write_csv
 from tillcast.sources.csv_archive import CsvArchive
 
@@ -64,6 +63,8 @@ def test_random_records_are_split_like_pythons_strict_reader(spark, frame, works
     rows = fields.collect()
     assert len(rows) == len(expected)
     assert_rows([row[:3] for row in rows if row.malformed_record is None], filter(None, expected))
+    malformed = [text for text in texts if text and not fields_by_hand(text, 3)]
+    assert sorted(filter(None, (row.malformed_record for row in rows))) == sorted(malformed)
 
 
 def test_random_texts_and_extreme_numbers_survive_a_round_trip(spark, frame, workspace):
@@ -148,9 +149,8 @@ def test_windows_line_ends_a_byte_order_mark_and_odd_column_names(spark, csv_fil
 
 
 @pytest.fixture
-def small_blocks(cluster_like, monkeypatch):
-    """A session to which a kilobyte is a large file, to be read in blocks of 300 bytes."""
-    monkeypatch.setattr(csv_source, "LARGE_PART_BYTES", 1000)
+def small_blocks(cluster_like):
+    """A session that reads files in blocks of 300 bytes."""
     cluster_like.conf.set("spark.sql.files.maxPartitionBytes", "300")
     yield cluster_like
     cluster_like.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -166,25 +166,54 @@ def test_many_tasks_share_one_large_file(small_blocks, csv_file, line_end, oddit
     else:
         texts = [text for text in texts if line_end not in text and (oddity or text.strip())]
     uri = csv_file(line_end.join(["a,b,c", *texts, "", "1,2,3,4"]))
-    fields = read_fields(small_blocks, uri)
-    assert ("Exchange" in plan_of(fields)) == bool(oddity)
-    rows = fields.withColumn("task", F.spark_partition_id()).collect()
+    rows = read_fields(small_blocks, uri).withColumn("task", F.spark_partition_id()).collect()
     sound = [row[:3] for row in rows if row.malformed_record is None]
     assert_rows(sound, [fields_by_hand(text, 3) for text in texts])
     assert [row.malformed_record for row in rows if row.malformed_record] == ["1,2,3,4"]
     assert len({row.task for row in rows}) >= 8
 
 
-@pytest.mark.parametrize(("others", "is_shared"), [(1, True), (300, False)])
-def test_a_large_part_is_shared_only_if_it_stands_out(
-    small_blocks, csv_file, tmp_path, others, is_shared
+@pytest.mark.parametrize("session", ["spark", "small_blocks"])
+def test_broken_quoting_costs_only_its_own_line(request, csv_file, session):
+    broken = ['1,"DE"x,tea', '2,"FR,tea', '3,FR,"tea', '4,FR,"tea']
+    sound = ["a,b,c", *["5,FR,tea"] * 100, '6,"two\nlines",tea']
+    records = [broken[0], broken[1], *sound, broken[2], sound[-1], broken[3], *sound[:-1]]
+    uri = csv_file("\n".join(["a,b,c", *records]))
+    rows = read_fields(request.getfixturevalue(session), uri).collect()
+    assert sorted(filter(None, (row.malformed_record for row in rows))) == broken
+    expected = [fields_by_hand(record, 3) for record in records if record not in broken]
+    assert_rows([row[:3] for row in rows if not row.malformed_record], expected)
+
+
+def records_by_hand(lines: list[str]) -> list[str]:
+    """The shortest soundly quoted run of lines from each start, or else that line alone."""
+    records = []
+    while lines:
+        runs = (length for length in range(1, 30) if fields_by_hand("\n".join(lines[:length]), 99))
+        length = next(runs, 1)
+        records.append("\n".join(lines[:length]))
+        lines = lines[length:]
+    return list(filter(None, records))
+
+
+@pytest.mark.parametrize("session", ["spark", "small_blocks"])
+def test_a_file_of_random_text_gives_the_same_records_at_any_block_size(
+    request, csv_file, monkeypatch, session
 ):
-    for number, records in enumerate([300] + [others] * 15):
-        csv_file("part,note" + f"\n{number},text" * records, f"part-{number}")
-    rows = read_fields(small_blocks, str(tmp_path)).withColumn("task", F.spark_partition_id())
-    tasks = [row.task for row in rows.collect() if row.part == "0"]
-    assert len(tasks) == 300
-    assert (len(set(tasks)) > 1) == is_shared
+    if session == "small_blocks":
+        monkeypatch.setattr(csv_lines, "MAX_BROADCAST_LINES", 0)
+    content = "\n".join(random_texts(2000))
+    uri = csv_file(f"a,b,c\n{content}\n")
+    rows = read_fields(request.getfixturevalue(session), uri).collect()
+    records = records_by_hand(content.split("\n"))
+    expected = [fields_by_hand(record, 3) or [record] for record in records]
+    assert_rows([row[3:] if row.malformed_record else row[:3] for row in rows], expected)
+
+
+def test_records_survive_a_change_of_block_size_between_passes(small_blocks, csv_file):
+    fields = read_fields(small_blocks, csv_file("a,b" + '\n1,"two\nlines"' * 100))
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    assert_rows(fields, [("1", "two\nlines", None)] * 100)
 
 
 @pytest.mark.parametrize("records", [1, 300])

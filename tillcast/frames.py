@@ -54,6 +54,15 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def with_fixed_partitions(frame: DataFrame) -> DataFrame:
+    """``frame``, cut into the same partitions in every pass.
+
+    Spark otherwise splits files anew for each query, by the cores that it has at that moment.
+    """
+    spark, rows = frame.sparkSession, frame._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
 def counting_rows(frame: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """A frame to write, and a function that afterwards tells its rows without a second pass."""
     observation = Observation()

@@ -50,9 +50,8 @@ def is_well_quoted(record: Column) -> Column:
 
 
 def ends_inside_quotes(text: Column) -> Column:
-    """Whether the start of a record breaks off within a quoted field."""
-    ended_field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,'
-    return text.rlike(rf'\A(?:{ended_field})*+"{_QUOTED_TEXT}\z')
+    """Whether a text is the sound start of a record that breaks off within a quoted field."""
+    return text.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
 
 
 def _raw_fields(record: Column) -> Column:

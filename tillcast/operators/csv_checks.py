@@ -63,7 +63,8 @@ def _with_values(records: DataFrame) -> DataFrame:
     """Skip blank lines and add ``_values``: a record's fields, or null if its quoting is broken."""
     text = F.col("record_text")
     values = F.when(csv_fields.is_well_quoted(text), csv_fields.split_fields(text))
-    return records.where(text != "").withColumn("_values", values)
+    # No filter is pushed through a generator, where it would split each record once per field.
+    return records.where(text != "").withColumn("_values", F.explode(F.array(values)))
 
 
 def split_records(records: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -1,77 +1,139 @@
 """Putting CSV records back together from lines that many tasks have read side by side.
 
-A line break inside quotes does not end a record, and a task that starts in mid-file cannot know
-whether it starts inside quotes. So each block of the file is worked through for both cases. One
-row per block then settles which case holds, and how many records came before the block.
+A record takes several lines if the first breaks off inside a quoted field and the following ones
+carry it, soundly quoted, to its end. If they never do, the first line is a malformed record by
+itself and reading resumes with the next. So an unclosed quote costs one line, not the rest of the
+file, and the outcome does not depend on where the file is cut into blocks.
+
+Only the lines with quotes take part in finding such records, and only the lines of such records
+are gathered. All others stay in the task that read them.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillcast.functions.csv_fields import ends_inside_quotes
+from tillcast.functions.csv_fields import ends_inside_quotes, is_well_quoted
+from tillcast.session import materialize
 
-# Whether a quote is open after some text, if none was before it and if one was.
-_CASES = ("open_if_closed", "open_if_open")
+# Up to so many line numbers are sent to every task. With more, the lines are shuffled instead.
+MAX_BROADCAST_LINES = 2_000_000
 
 
-def _up_to_here(partition: list[str], order: str) -> WindowSpec:
-    ordered = Window.partitionBy(*partition).orderBy(order)
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def join_lines(lines: DataFrame, line_end: str) -> DataFrame:
+    """The files' records as ``record_text``; ``is_header`` marks the first line of each file.
 
+    ``lines`` has ``text``, its ``file``, the byte at which its ``block`` starts, and ``line``: a
+    unique number that counts up within the block and is the same in every pass.
+    """
+    members = materialize(_record_members(_blocks(lines)))
+    if members.count() <= MAX_BROADCAST_LINES:
+        members = F.broadcast(members)
+    lines = lines.select("line", "text")
+    gathered = (
+        lines.join(members, "line")
+        .groupBy("record", "is_header")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "line", "text"))).alias("lines"))
+        .select(F.array_join("lines.text", line_end).alias("record_text"), "is_header")
+    )
+    return gathered.union(lines.join(members, "line", "left_anti").select("text", F.lit(False)))
 
-def _accumulate(pieces: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Turn the ``_CASES`` of each piece of text into those of all the text up to its end."""
-    # A piece leaves the state alone, flips it, or sets it whatever it was.
-    if_closed, if_open, flipped = map(F.col, (*_CASES, "flipped"))
-    last_set = F.last(F.when(if_closed == if_open, if_open != flipped), True).over(so_far)
-    return pieces.withColumn(
-        "flipped", F.count_if(if_closed & ~if_open).over(so_far) % 2 == 1
-    ).withColumns(
-        {
-            case: F.coalesce(last_set, F.lit(was_open)) != flipped
-            for case, was_open in zip(_CASES, (False, True), strict=True)
-        }
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block: its ``first`` and ``last`` line, and ``marks``, the lines whose quotes matter.
+
+    Read as the start of a record, a line ``opens`` if it breaks off inside quotes. Read as the
+    sequel of an open line, it ``stops`` the record unless it too breaks off inside quotes, and it
+    ``closes`` the record if it stops it soundly.
+    """
+    text = F.col("text")
+    as_sequel = F.concat(F.lit('"'), text)
+    mark = F.struct(
+        "line",
+        ends_inside_quotes(text).alias("opens"),
+        (~ends_inside_quotes(as_sequel)).alias("stops"),
+        is_well_quoted(as_sequel).alias("closes"),
+    )
+    marks = F.sort_array(F.collect_list(F.when(text.contains('"'), mark)))
+    return (
+        lines.groupBy("file", "block")
+        .agg(F.min("line").alias("first"), F.max("line").alias("last"), marks.alias("marks"))
+        .withColumn("header", F.when(F.col("block") == 0, F.col("first")))
+        .withColumn("marks", F.filter("marks", lambda m: ~m.line.eqNullSafe(F.col("header"))))
     )
 
 
-def _in_the_true_case(prefix: str = "") -> Column:
-    if_closed, if_open = (F.col(prefix + case) for case in _CASES)
-    return F.when(F.col("starts_open"), if_open).otherwise(if_closed)
+def _open_after(was_open: Column, mark: Column) -> Column:
+    """Whether a record is open after a line. One that breaks a record starts afresh itself."""
+    return F.when(was_open & mark.closes, False).otherwise(was_open & ~mark.stops | mark.opens)
 
 
-def join_lines(lines: DataFrame, line_end: str) -> DataFrame:
-    """Each file's records as ``record_text``, with their ``record_no`` from 0.
+def _is_open(if_closed: Column, if_open: Column, order: WindowSpec) -> Column:
+    """Whether a record is open after each piece of text, from what each makes of either state."""
+    # A piece leaves the state alone, flips it, or sets it whatever it was.
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flipped = F.count_if(if_closed & ~if_open).over(so_far) % 2 == 1
+    last_set = F.last(F.when(if_closed == if_open, if_open != flipped), True).over(so_far)
+    return F.coalesce(last_set, F.lit(False)) != flipped
 
-    ``lines`` has ``text``, and ``file``, ``block`` and ``line`` to say where that stands.
-    """
-    text = F.col("text")
-    in_block, in_file = _up_to_here(["file", "block"], "line"), _up_to_here(["file"], "block")
-    has_quote = text.contains('"')
-    cases = [
-        has_quote & ends_inside_quotes(text),
-        ~has_quote | ends_inside_quotes(F.concat(F.lit('"'), text)),
-    ]
-    lines = _accumulate(lines.withColumns(dict(zip(_CASES, cases, strict=True))), in_block)
-
-    blocks = lines.groupBy("file", "block").agg(
-        *[F.max_by(case, "line").alias(case) for case in _CASES],
-        *[F.count_if(~F.col(case)).alias(f"records_{case}") for case in _CASES],
+
+def _next(value: Column, partition: list[str], order: str) -> Column:
+    """The first non-null ``value`` in the following rows."""
+    backwards = Window.partitionBy(*partition).orderBy(F.desc(order))
+    return F.last(value, True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _record_members(blocks: DataFrame) -> DataFrame:
+    """Each header, and each ``line`` of a ``record`` of several, which is named by its last."""
+    # The windows over a file see one row per block, and none of its marks.
+    in_file = Window.partitionBy("file").orderBy("block")
+    summaries = blocks.select(
+        "file",
+        "block",
+        F.aggregate("marks", F.lit(False), _open_after).alias("if_closed"),
+        F.aggregate("marks", F.lit(True), _open_after).alias("if_open"),
+        F.get(F.filter("marks", lambda mark: mark.stops), 0).alias("first_stop"),
     )
-    previous_block = Window.partitionBy("file").orderBy("block")
-    records = _in_the_true_case("records_")
-    starts = (
-        _accumulate(blocks, in_file)
-        .withColumn("starts_open", F.lag("open_if_closed", default=False).over(previous_block))
-        .withColumn("earlier_records", F.sum(records).over(in_file) - records)
-        .select("file", "block", "starts_open", "earlier_records")
+    surroundings = summaries.withColumn(
+        "ends_open", _is_open(F.col("if_closed"), F.col("if_open"), in_file)
+    ).select(
+        "file",
+        "block",
+        F.lag("ends_open", default=False).over(in_file).alias("starts_open"),
+        _next(F.col("first_stop"), ["file"], "block").alias("later_stop"),
     )
 
-    ends_record = (~_in_the_true_case()).cast("int")
-    record_no = F.col("earlier_records") + F.sum(ends_record).over(in_block) - ends_record
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", text)))
-    return (
-        lines.join(starts, ["file", "block"])
-        .withColumn("record_no", record_no)
-        .groupBy("file", "record_no")
-        .agg(F.array_join(in_order["text"], line_end).alias("record_text"))
+    # A stand-in just before the block's first line opens a record if an earlier block left one.
+    entrance = F.struct(
+        (F.col("first") - 1).alias("line"),
+        F.col("starts_open").alias("opens"),
+        F.lit(True).alias("stops"),
+        F.lit(False).alias("closes"),
+    )
+    mark, in_block = F.col("mark"), Window.partitionBy("file", "block").orderBy("line")
+    marks = (
+        blocks.join(surroundings, ["file", "block"])
+        .withColumn("mark", F.explode(F.array_prepend("marks", entrance)))
+        .withColumn("line", mark.line)
+        .drop("marks")
+    )
+    states = [_open_after(F.lit(was_open), mark) for was_open in (False, True)]
+    stop = _next(F.when(mark.stops, mark), ["file", "block"], "line")
+    judged = marks.withColumns(
+        {
+            "is_open": _is_open(*states, in_block),
+            "next_line": F.lead("line").over(in_block),
+            "stop": F.coalesce(stop, "later_stop"),
+        }
+    )
+    is_header = F.col("line").eqNullSafe(F.col("header") - 1)
+    next_line, last_line = F.col("next_line"), F.col("stop.line")
+    start = F.greatest("line", "first")
+    end = F.coalesce(next_line - (next_line != last_line).cast("int"), "last")
+    in_record = F.col("is_open") & F.col("stop.closes") & (start <= end)
+    own_lines = F.sequence(start, F.when(is_header, start).otherwise(end))
+    return judged.where(is_header | in_record).select(
+        F.explode(own_lines).alias("line"),
+        "block",
+        F.when(is_header, F.col("header")).otherwise(last_line).alias("record"),
+        is_header.alias("is_header"),
     )

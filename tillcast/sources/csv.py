@@ -1,8 +1,10 @@
 """Reading and writing CSV files without damage to any value.
 
 A CSV *file* is a single file or a folder of parts with one header each, at any URI that Spark can
-reach, such as ``s3a://bucket/key``. ``functions.csv_fields`` states the dialect. Spark's reader is
-more lenient about broken quoting, and notices it only where it changes the number of fields.
+reach, such as ``s3a://bucket/key``. ``functions.csv_fields`` states the dialect.
+
+Files are read as lines, and not by Spark's CSV reader. That one lets broken quoting pass, and it
+cannot share a part among tasks if fields may hold line breaks.
 """
 
 from collections.abc import Iterator
@@ -11,16 +13,15 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillcast.errors import DestinationError, MissingColumnError, MissingNameError
-from tillcast.frames import counting_rows
+from tillcast.frames import counting_rows, with_fixed_partitions
 from tillcast.functions import csv_fields
 from tillcast.operators import csv_checks
 from tillcast.operators.cleaning import without_nan
 from tillcast.operators.csv_lines import join_lines
 from tillcast.operators.screening import Screened, first_fault
-from tillcast.session import shuffle_partitions
 from tillcast.sources import files
 from tillcast.sources.workspace import staged
 
@@ -35,10 +36,10 @@ DIALECT = {
 }
 # Keeps each part small enough to be one task's work for whoever reads it.
 RECORDS_PER_PART = 1_000_000
-# Parts up to this size are one task each. Sharing larger ones is worth the extra pass it takes.
-LARGE_PART_BYTES = 2**30
-
-_IRREGULAR, _REFUSAL = "_irregular_record", "_refusal"
+# Within a file's folder: Parquet rows of ``record_text`` that belong to the file, but whose ends
+# could not be told among its lines.
+LOOSE_RECORDS = "_loose/records"
+REFUSAL = "_refusal"
 
 
 def _read_header(spark: SparkSession, uri: str) -> tuple[str, str]:
@@ -51,66 +52,35 @@ def _read_header(spark: SparkSession, uri: str) -> tuple[str, str]:
     return first.value.removesuffix("\r"), "\r\n" if first.value.endswith("\r") else "\n"
 
 
-def _has_outsized_part(spark: SparkSession, uri: str) -> bool:
-    """Whether some part is large, and larger than one task's fair share of the file."""
-    sizes = files.file_sizes(spark, uri)
-    return max(sizes) > max(LARGE_PART_BYTES, sum(sizes) / shuffle_partitions(spark))
-
-
 def read_fields(spark: SparkSession, uri: str) -> DataFrame:
-    """The file's records as text *fields*, which ``operators.csv_checks`` describes and judges.
-
-    Spark's reader either allows line breaks in fields or shares a part among tasks. A large part
-    that needs both is read as lines, which are then joined into records.
-    """
+    """The file's records as text *fields*, which ``operators.csv_checks`` describes and judges."""
     header, line_end = _read_header(spark, uri)
     names = csv_checks.header_names(header)
-    if not _has_outsized_part(spark, uri):
-        return _parse(spark, uri, names, lineSep=line_end)
-    lines = spark.read.text(uri, lineSep=line_end)
-    # Going line by line, Spark's reader would also skip a record of nothing but spaces.
-    is_awkward = ~csv_fields.is_well_quoted(lines.value) | lines.value.rlike(r"\A[\x00- ]++\z")
-    if lines.where(is_awkward).isEmpty():
-        return _parse(spark, uri, names, lineSep=line_end, multiLine="false")
-    return csv_checks.split_records(_records_after(header, lines, line_end), names)
-
-
-def _parse(spark: SparkSession, uri: str, names: list[str], **options: str) -> DataFrame:
-    all_text = StructType([StructField(name, StringType()) for name in [*names, _IRREGULAR]])
-    reader = spark.read.schema(all_text).options(**DIALECT | options)
-    # Without ``enforceSchema``, a part with another header fails instead of being read by position.
-    records = reader.csv(uri, columnNameOfCorruptRecord=_IRREGULAR, enforceSchema=False)
-    places = [f"_{index}" for index in range(len(names))]
-    values = dict(zip(names, map(F.col, places), strict=True))
-    # Spark flags records that are too short as well as too long; only the latter are malformed.
-    irregular = F.col(_IRREGULAR)
-    malformed = F.when(csv_fields.is_malformed(irregular, len(names)), irregular)
-    return records.toDF(*places, _IRREGULAR).select(csv_checks.as_fields(values, malformed))
-
-
-def _records_after(header: str, lines: DataFrame, line_end: str) -> DataFrame:
-    placed = lines.select(
+    lines = spark.read.text(uri, lineSep=line_end).select(
         F.col("value").alias("text"),
-        F.col("_metadata.file_path").alias("file"),
+        F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
     )
     is_record = (
-        F.when(F.col("record_no") > 0, True)
+        F.when(~F.col("is_header"), True)
         .when(F.col("record_text") == header, False)
-        .otherwise(F.raise_error(F.concat(F.lit("The CSV header differs in "), "file")))
+        .otherwise(F.raise_error(F.lit(f"The CSV header differs between the parts of {uri}")))
     )
-    return join_lines(placed, line_end).where(is_record)
+    records = join_lines(with_fixed_partitions(lines), line_end).where(is_record).drop("is_header")
+    if files.list_folder(spark, uri, LOOSE_RECORDS):
+        loose = spark.read.schema(records.schema).parquet(files.join(uri, LOOSE_RECORDS))
+        records = records.union(loose)
+    return csv_checks.split_records(records, names)
 
 
-@contextmanager
-def screen_csv(
+def judge_csv(
     spark: SparkSession, uri: str, schema: StructType | None = None, max_text: int | None = None
-) -> Iterator[Screened]:
-    """Parse a file once into typed records and rejected ones, for use inside the block.
+) -> DataFrame:
+    """A file's records as typed columns, and ``REFUSAL``, which is null for those that are sound.
 
     Columns are found by header name, and missing fields are null. Without a ``schema``, one is
-    inferred from all records. A record is rejected if it is malformed, if a field does not fit
+    inferred from all records. A record is refused if it is malformed, if a field does not fit
     its type, or if a text is longer than ``max_text``.
     """
     fields = read_fields(spark, uri)
@@ -119,13 +89,21 @@ def screen_csv(
     # Only a refused record needs to keep its texts.
     texts = F.struct("*").alias("texts")
     refusal = F.when(fault.isNotNull(), F.struct(texts, fault.alias("fault")))
-    judged = fields.select(*csv_checks.typed_columns(schema), refusal.alias(_REFUSAL))
-    with staged(judged) as records:
-        refused = records.where(F.isnotnull(_REFUSAL))
-        yield Screened(
-            records.where(F.isnull(_REFUSAL)).drop(_REFUSAL),
-            refused.select(f"{_REFUSAL}.texts.*", f"{_REFUSAL}.fault.*"),
-        )
+    return fields.select(*csv_checks.typed_columns(schema), refusal.alias(REFUSAL))
+
+
+def refused(judged: DataFrame) -> DataFrame:
+    """The refused ones among judged records, with their texts as they came and their reason."""
+    return judged.where(F.isnotnull(REFUSAL)).select(f"{REFUSAL}.texts.*", f"{REFUSAL}.fault.*")
+
+
+@contextmanager
+def screen_csv(
+    spark: SparkSession, uri: str, schema: StructType | None = None, max_text: int | None = None
+) -> Iterator[Screened]:
+    """``judge_csv`` for several uses inside the block, with the file parsed only once."""
+    with staged(judge_csv(spark, uri, schema, max_text)) as records:
+        yield Screened(records.where(F.isnull(REFUSAL)).drop(REFUSAL), refused(records))
 
 
 def read_csv(spark: SparkSession, uri: str, schema: StructType | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillcast.frames import collect_settings
@@ -12,6 +12,7 @@ from tillcast.operators.csv_checks import header_names
 from tillcast.operators.ranking import row_in_partition
 from tillcast.session import run_concurrently
 from tillcast.sources import files
+from tillcast.sources.csv import LOOSE_RECORDS
 
 
 class CsvArchive:
@@ -37,15 +38,18 @@ class CsvArchive:
 
     def _restore_file(self, path: str, uri: str) -> None:
         header, text = self.headers[path], F.col("record_text")
-        # In a file, broken quoting would spill into the neighbouring records. Such a record is
-        # written as one quoted field with too many after it: still malformed, but contained.
-        escaped = F.replace(text, F.lit('"'), F.lit('""'))
-        contained = F.concat(F.lit('"'), escaped, F.lit('"' + "," * len(header_names(header))))
-        records = self.records.where(F.col("file_path") == path).select(
-            F.when(csv_fields.is_well_quoted(text), text).otherwise(contained).alias("line")
+        records = self.records.where(F.col("file_path") == path).select(text)
+        # Among lines, an unclosed quote could run into later records, and a line break outside
+        # sound quotes would make two. Such records are kept beside the parts, as they are.
+        is_loose = ~csv_fields.is_well_quoted(text) & (
+            text.contains("\n") | csv_fields.ends_inside_quotes(text)
         )
+        observation = Observation()
+        lines = records.observe(observation, F.bool_or(is_loose).alias("has_loose")).where(~is_loose)
         # A blank line is no record, and gives even an empty file a part to carry its header.
-        blank_line = records.sparkSession.range(0, 1, 1, 1).select(F.lit("").alias("line"))
+        blank_line = records.sparkSession.range(0, 1, 1, 1).select(F.lit(""))
         opening = F.when(row_in_partition() == 0, header + "\n").otherwise("")
-        parts = records.union(blank_line).select(F.concat(opening, "line"))
+        parts = lines.union(blank_line).select(F.concat(opening, text))
         parts.write.option("maxRecordsPerFile", 0).text(uri)
+        if observation.get.get("has_loose"):
+            records.where(is_loose).write.parquet(files.join(uri, LOOSE_RECORDS))

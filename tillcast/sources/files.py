@@ -5,7 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from tillcast.errors import DestinationError, MissingInputError
+from tillcast.errors import DestinationError, IncompleteWriteError, MissingInputError
 
 # Spark's writers leave this file in a folder once everything else in it is complete.
 SUCCESS_MARKER = "_SUCCESS"
@@ -54,10 +54,10 @@ def list_folder(spark: SparkSession, uri: str, pattern: str = "*") -> list[str]:
     return sorted("/".join(name.split("/")[-depth:]) for name in found)
 
 
-def file_sizes(spark: SparkSession, uri: str) -> list[int]:
-    """The size in bytes of a file, or of each file in a folder."""
-    file_system, path = _locate(spark, uri)
-    return [status.getLen() for status in file_system.listStatus(path)]
+def fingerprint(spark: SparkSession, uri: str) -> str:
+    """A text that changes when a file at ``uri`` comes, goes, or changes its size or its time."""
+    listing = spark.read.format("binaryFile").load(uri)
+    return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
 def make_folder(spark: SparkSession, uri: str) -> None:
@@ -89,13 +89,16 @@ def read_text(spark: SparkSession, uri: str, what: str) -> str:
 
 
 def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
-    """Create one small file."""
+    """Create one small file, which appears whole or not at all."""
     file_system, path = _locate(spark, uri)
-    stream = file_system.create(path)
+    draft = path.suffix(f".{uuid.uuid4().hex[:12]}.draft")
+    stream = file_system.create(draft)
     try:
         stream.write(content)
     finally:
         stream.close()
+    if not file_system.rename(draft, path):
+        raise IncompleteWriteError(f"{uri} could not be created")
 
 
 class OwnFolders:
