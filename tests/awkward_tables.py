@@ -49,6 +49,7 @@ MANIFEST = [
     ("Cards & more", 5, "extra/", "unused", "csv"),
     ("Cards & more", 9, "extra/", "lost", "csv"),
     ("Cards & more", 10, "lake/", "clv_data", "csv"),
+    ("roundabout", 1, "./data/", "sales", "csv"),
 ]
 EXPORT_TARGETS = [
     ("lake", 1, "s3", "bucket", "in/folder.csv", None, None),
@@ -58,6 +59,7 @@ EXPORT_TARGETS = [
     ("shouted", 1, "S3", "bucket", "a.csv", None, None),
     ("nowhere", 1, None, None, None, None, None),
     ("unnamed", 1, "s3", "bucket", "", None, None),
+    ("rooted", 1, "s3", "bucket", "/x.csv", None, None),
 ]
 WEIGHTS = [
     ("country", "Norvia", 0.6),

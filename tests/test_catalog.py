@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, csv_parts
 from tillcast.errors import (
@@ -44,14 +45,27 @@ def test_a_namespace_is_dropped_only_when_asked(spark, namespace):
 
 
 def test_a_table_is_written_over_the_remains_of_a_killed_run(spark, namespace):
-    remains = Path(namespace.location, "sales")
-    remains.mkdir()
+    remains = Path(namespace.location, "sales", "slot-0")
+    remains.mkdir(parents=True)
     # A made-up fragment of a data file.
     (remains / "part-00000.parquet").write_text("PAR1")
     assert namespace.table("sales").replace(spark.range(2)) == 2
     assert_rows(namespace.table("sales").read(spark), [(0,), (1,)])
 
 
+def test_a_failed_replace_leaves_the_old_rows_and_versions_do_not_pile_up(spark, namespace):
+    table = namespace.table("sales")
+    for rows in range(1, 5):
+        table.replace(spark.range(rows))
+    with pytest.raises(PySparkException, match="stopped"):
+        table.replace(spark.range(9).selectExpr("int(raise_error('stopped')) AS other"))
+    assert table.read(spark).count() == 4
+    spark.sql(f"DROP TABLE {table}")
+    namespace.reopen(spark)
+    assert table.read(spark).count() == 4
+    assert len(list(Path(namespace.location, "sales").iterdir())) == 2
+
+
 def test_reopening_lists_complete_tables_only(spark, namespace):
     namespace.table("whole").replace(spark.range(2))
     spark.sql(f"DROP TABLE {namespace.table('whole')}")
@@ -103,7 +117,8 @@ def test_a_report_replaces_the_rows_and_columns_of_an_older_one(spark, frame, na
     rows = frame([(-3.0, 1234.5, None, " N/A")], "days double, spend double, n int, home string")
     assert publish_report(rows, report, money=["spend"]) == (report, 1)
     assert_rows(read_report(spark, report), [("-3", "1234.50", "", " N/A")])
-    assert csv_parts(f"{namespace.location}/board")[0].startswith("days,spend,n,home\n")
+    (part,) = csv_parts(report.slots(spark).versions()[-1].folder)
+    assert part.startswith("days,spend,n,home\n")
 
 
 def test_semicolons_in_quotes_and_comments_end_no_statement():

@@ -7,12 +7,7 @@ import pytest
 
 from tests.support import assert_rows, csv_parts
 from tillcast import schemas
-from tillcast.errors import (
-    DestinationError,
-    MissingNameError,
-    UnknownHostError,
-    UnknownTaskError,
-)
+from tillcast.errors import MissingNameError, UnknownHostError, UnknownTaskError
 from tillcast.frames import small_frame
 from tillcast.plans.exports import Exporter, ExportTarget, export_extract
 from tillcast.sources import files
@@ -74,7 +69,6 @@ def test_each_host_gets_its_own_format(spark, frame, workspace):
         ("other", ("s3", "bucket", "a.csv"), UnknownTaskError),
         ("task", ("ftp", "bucket", "a.csv"), UnknownHostError),
         ("task", ("gsheet", "bucket", "a.csv"), MissingNameError),
-        ("task", ("s3", "bucket", "../../a.csv"), DestinationError),
     ],
 )
 def test_a_refused_task_writes_nothing(spark, workspace, task, target, error):
@@ -82,3 +76,16 @@ def test_a_refused_task_writes_nothing(spark, workspace, task, target, error):
     with pytest.raises(error):
         exporter.export(task, spark.range(1))
     assert not files.exists(spark, workspace.path())
+
+
+def test_odd_names_stay_in_their_bucket_and_a_refusal_stops_no_other_task(spark, tmp_path):
+    (tmp_path / "bucket" / "taken").mkdir(parents=True)
+    (tmp_path / "bucket" / "taken" / "keep.txt").touch()
+    names = ["../../a.csv", "/a.csv", "~/a.csv", "a.csv", "a.csv/inner", "taken"]
+    targets = {name: ExportTarget(name, 1, "s3", "bucket", name) for name in names}
+    report = Exporter(targets, str(tmp_path)).export_all(spark.range(2))
+    expected = [(name, "written", 2) for name in names[:4]]
+    expected += [(name, "refused", None) for name in names[4:]]
+    assert_rows(report["task", "status", "rows_written"], expected)
+    assert len(list((tmp_path / "bucket").rglob("_SUCCESS"))) == 4
+    assert (tmp_path / "bucket" / "taken" / "keep.txt").exists()

@@ -54,6 +54,14 @@ def test_a_missing_file_stops_a_task_and_an_unknown_one_drops_nothing(spark, man
     assert not namespace.table("sales").exists(spark)
 
 
+def test_a_missing_file_costs_no_layer(spark, manifest, workspace):
+    namespace = workspace.namespace("refined")
+    load_task(spark, manifest, "daily", namespace)
+    with pytest.raises(MissingInputError, match="lost.csv"):
+        load_task(spark, manifest, "archive", namespace, replace=True)
+    assert namespace.table("sales").read(spark).count() == 2
+
+
 def test_the_split_writes_both_files_and_sets_bad_records_aside(spark, tmp_path):
     source = tmp_path / "original_data.csv"
     outputs = [str(tmp_path / name) for name in ("sales.csv", "products.csv", "rejects.csv")]

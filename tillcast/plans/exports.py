@@ -1,7 +1,7 @@
 """Sending results to the data lake or to reports."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillcast.errors import MissingNameError, UnknownHostError, UnknownTaskError
+from tillcast.errors import DestinationError, MissingNameError, UnknownHostError, UnknownTaskError
 from tillcast.frames import collect_settings, require_columns, small_frame
 from tillcast.operators.extract import build_extract, sort_extract
 from tillcast.session import run_concurrently
@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 OBJECT_STORE_HOST = "s3"
 REPORT_HOST = "gsheet"
 
+_REFUSALS = {UnknownHostError: "unknown_host", MissingNameError: "missing_name"}
+
 
 def refined_extract(spark: SparkSession, refined: Namespace) -> DataFrame:
     """The extract of the ``sales`` and ``products`` tables in a namespace."""
@@ -76,6 +78,18 @@ def _warehouse_namespace(workbook: str) -> Namespace:
     return Namespace(catalog_name(workbook))
 
 
+def _object_path(bucket: str, name: str) -> str:
+    """Where an object lies. A part of its name that a file system would resolve gets a tilde."""
+    parts = f"{bucket}/{name}".split("/")
+    return "/".join(f"~{part}" if part.lstrip("~") in ("", ".", "..") else part for part in parts)
+
+
+def _is_nested(destination: str | Table, others: Iterable[str | Table]) -> bool:
+    """Whether one object's folder would hold another's, which replacing it would destroy."""
+    uris = (other for other in others if isinstance(other, str) and isinstance(destination, str))
+    return any(uri.startswith(f"{destination}/") or destination.startswith(f"{uri}/") for uri in uris)
+
+
 @dataclass(frozen=True)
 class Exporter:
     """Routes a result by task name.
@@ -96,7 +110,7 @@ class Exporter:
         outer, inner = self.targets[task].names()
         if self.targets[task].host == REPORT_HOST:
             return self.workbook_namespace(outer).table(inner)
-        return files.inside(self.object_store, f"{outer}/{inner}")
+        return files.inside(self.object_store, _object_path(outer, inner))
 
     def export(self, task: str, result: DataFrame) -> int:
         """Replace what is at the task's destination with ``result``, and return its rows."""
@@ -114,14 +128,18 @@ class Exporter:
 
     def export_all(self, result: DataFrame) -> DataFrame:
         """Run every task and report what arrived. A refused task does not stop the others."""
-        spark, outcomes, destinations = result.sparkSession, [], {}
-        for task, target in self.targets.items():
+        spark, refusals, destinations = result.sparkSession, {}, {}
+        for task in sorted(self.targets):
             try:
-                destinations[task] = self.destination(task)
-            except (UnknownHostError, MissingNameError) as error:
-                log.warning("%s", error)
-                status = "unknown_host" if isinstance(error, UnknownHostError) else "missing_name"
-                outcomes.append((task, target.host, status, None, None))
+                destination = self.destination(task)
+                if _is_nested(destination, destinations.values()):
+                    raise DestinationError(f"{destination} overlaps the object of another task")
+                if isinstance(destination, str):
+                    check_destination(spark, destination)
+                destinations[task] = destination
+            except DestinationError as error:
+                log.warning("Task %s is refused: %s", task, error)
+                refusals[task] = _REFUSALS.get(type(error), "refused")
 
         def deliver(task: str, rows: DataFrame) -> int:
             self.export(task, rows)
@@ -132,6 +150,7 @@ class Exporter:
         with staged(result) as rows:
             deliveries = [partial(deliver, task, rows) for task in writers.values()]
             arrived = dict(zip(writers, run_concurrently(spark, deliveries), strict=True))
+        outcomes = [(task, self.targets[task].host, why, None, None) for task, why in refusals.items()]
         for task, destination in destinations.items():
             host, names = self.targets[task].host, self.targets[task].names()
             outcomes.append((task, host, "written", "/".join(names), arrived[destination]))

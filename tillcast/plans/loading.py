@@ -1,7 +1,7 @@
 """Loading the CSV files that a manifest lists into the tables of a namespace."""
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from tillcast.schemas import FILE_SCHEMAS, MAX_TEXT_LENGTH
 from tillcast.session import run_concurrently
 from tillcast.sources import files
 from tillcast.sources.catalog import Namespace, Table
-from tillcast.sources.csv import screen_csv
+from tillcast.sources.csv import REFUSAL, judge_csv, refused
 
 log = logging.getLogger(__name__)
 
@@ -37,18 +37,34 @@ class ManifestEntry(NamedTuple):
 
 
 class Manifest:
-    """The files under ``root`` that each load task reads, in order."""
+    """The files under ``root`` that each load task reads, in order.
 
-    def __init__(self, root: str, entries: Iterable[ManifestEntry]):
+    If there is a list of the ``delivered`` paths, an entry's path must be in it, letter for letter.
+    """
+
+    def __init__(
+        self, root: str, entries: Iterable[ManifestEntry], delivered: Container[str] | None = None
+    ):
         self.root = root
         self.entries = sorted(set(entries))
+        self._delivered = delivered
 
     @classmethod
-    def from_table(cls, root: str, table: DataFrame) -> "Manifest":
+    def from_table(
+        cls, root: str, table: DataFrame, delivered: Container[str] | None = None
+    ) -> "Manifest":
         """Read a table that has the fields of ``ManifestEntry`` as columns."""
         require_columns(table, ManifestEntry._fields, "the load manifest")
         rows = collect_settings(table.select(*ManifestEntry._fields), "The load manifest")
-        return cls(root, map(ManifestEntry._make, rows))
+        return cls(root, map(ManifestEntry._make, rows), delivered)
+
+    def locate(self, spark: SparkSession, entry: ManifestEntry) -> str:
+        """The URI of an entry's file; raises ``MissingInputError`` if there is none."""
+        if self._delivered is not None and entry.path not in self._delivered:
+            raise MissingInputError(f"The CSV file has not been delivered: {entry.path}")
+        uri = files.join(self.root, entry.path)
+        files.require_existing(spark, uri, "The CSV file")
+        return uri
 
     @property
     def tasks(self) -> list[str]:
@@ -79,14 +95,10 @@ def load_file(
     Missing fields are stored as zero. Records that are malformed, ill-typed or hold too long a
     text go to the table's ``rejects`` with their reason.
     """
-    with screen_csv(spark, uri, schema, MAX_TEXT_LENGTH) as records:
-        writes = [
-            partial(table.replace, zero_fill(records.accepted)),
-            partial(table.rejects.replace, records.rejected),
-        ]
-        stored, rejected = run_concurrently(spark, writes)
-    log.info("Loaded %s into %s: %d row(s) stored, %d rejected", uri, table, stored, rejected)
-    return TableLoad(table, records.accepted.schema, stored, rejected)
+    judged = zero_fill(judge_csv(spark, uri, schema, MAX_TEXT_LENGTH))
+    counts = table.replace_unmarked(judged, REFUSAL, lambda r: table.rejects.replace(refused(r)))
+    log.info("Loaded %s into %s: %d row(s) stored, %d rejected", uri, table, *counts)
+    return TableLoad(table, judged.drop(REFUSAL).schema, *counts)
 
 
 def _load_entries(
@@ -97,7 +109,7 @@ def _load_entries(
     schemas: Mapping[str, StructType],
 ) -> Iterator[TableLoad]:
     for entry in manifest.entries_of(task):
-        uri, name = files.join(manifest.root, entry.path), entry.prefix_filename
+        uri, name = manifest.locate(spark, entry), entry.prefix_filename
         yield load_file(spark, uri, namespace.table(name), schemas.get(name))
 
 
@@ -111,11 +123,12 @@ def load_task(
 ) -> list[TableLoad]:
     """Load a task's files in order, and stop with ``MissingInputError`` at one that is missing.
 
-    With ``replace`` the namespace is dropped first, so that no older table survives. Files whose
-    stem is not in ``schemas`` have their types inferred.
+    With ``replace`` the namespace is dropped first, so that no older table survives, but only if
+    all files are there. Files whose stem is not in ``schemas`` have their types inferred.
     """
-    # A mistyped task name must fail before anything is dropped.
-    manifest.entries_of(task)
+    entries = manifest.entries_of(task)
+    for entry in entries if replace else ():
+        manifest.locate(spark, entry)
     namespace.create(spark, replace)
     return list(_load_entries(spark, manifest, task, namespace, schemas))
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -15,6 +16,9 @@ from tillcast.frames import column, counting_rows, quoted, require_columns
 from tillcast.operators.screening import narrowing_faults, screen
 from tillcast.session import run_concurrently
 from tillcast.sources import files
+from tillcast.sources.slots import Slots, Version
+
+_ASIDE = "_set_aside"
 
 
 class LoadCounts(NamedTuple):
@@ -60,12 +64,17 @@ class Namespace:
         return spark.catalog.getDatabase(quoted(self.name)).locationUri
 
     def reopen(self, spark: SparkSession) -> None:
-        """List its complete Parquet tables again; Spark's default catalog ends with its session."""
+        """List its complete tables again; Spark's default catalog ends with its session."""
         self.create(spark)
         folder = self.folder(spark)
-        for name in files.finished_folders(spark, folder):
-            if not self.table(name).exists(spark):
-                self.table(name).register(spark, files.join(folder, name))
+        appended = files.finished_folders(spark, folder)
+        for table in map(self.table, files.list_folder(spark, folder)):
+            if table.exists(spark):
+                continue
+            if versions := table.slots(spark).versions():
+                table.switch_to(spark, versions[-1])
+            elif table.name in appended:
+                table.register(spark, files.join(folder, table.name))
 
 
 @dataclass(frozen=True)
@@ -91,28 +100,72 @@ class Table:
         """Its rows."""
         return spark.table(str(self))
 
+    def slots(self, spark: SparkSession) -> Slots:
+        """Where its current rows and the ones before them are kept."""
+        return Slots(spark, files.join(self.namespace.folder(spark), self.name))
+
     def replace(self, frame: DataFrame, file_format: str = "parquet", **options: object) -> int:
-        """Create it from ``frame``, dropping any older rows and columns, and return its rows."""
-        # Unless the folder is named, Spark refuses to write over what a killed run left there.
-        folder = files.join(self.namespace.folder(frame.sparkSession), self.name)
-        counted, row_count = counting_rows(frame)
-        counted.write.saveAsTable(str(self), file_format, "overwrite", path=folder, **options)
+        """Make ``frame`` its rows and columns, and return their number.
+
+        The older rows stay readable until the new ones are complete, also if the write fails.
+        """
+        spark, (counted, row_count) = frame.sparkSession, counting_rows(frame)
+        slots = self.slots(spark)
+        folder = slots.free(slots.versions()[-1:])
+        counted.write.save(folder, file_format, "overwrite", **options)
+        layout = {"source": file_format, "columns": frame.schema.jsonValue(), "options": options}
+        self.switch_to(spark, slots.commit(folder, part=[], **layout))
         return row_count()
 
+    def replace_unmarked(
+        self, frame: DataFrame, marker: str, keep_aside: Callable[[DataFrame], int]
+    ) -> LoadCounts:
+        """Like ``replace``, for the rows in which the column ``marker`` is null.
+
+        ``frame`` is computed and written once, and ``keep_aside`` gets the other rows from there.
+        """
+        spark, (counted, row_count) = frame.sparkSession, counting_rows(frame)
+        slots = self.slots(spark)
+        folder = slots.free(slots.versions()[-1:])
+        marked = counted.withColumn(_ASIDE, F.isnotnull(marker))
+        marked.write.parquet(folder, "overwrite", partitionBy=_ASIDE)
+        kept, aside = f"{_ASIDE}=false", f"{_ASIDE}=true"
+        for part in (kept, aside):
+            files.make_folder(spark, files.join(folder, part))
+        rejected = keep_aside(spark.read.schema(frame.schema).parquet(files.join(folder, aside)))
+        columns = frame.drop(marker).schema.jsonValue()
+        version = slots.commit(folder, part=[kept], source="parquet", columns=columns, options={})
+        self.switch_to(spark, version)
+        return LoadCounts(row_count() - rejected, rejected)
+
+    def switch_to(self, spark: SparkSession, version: Version) -> None:
+        """Point its name at a version in one of its slots."""
+        facts = version.facts
+        spark.sql(f"DROP TABLE IF EXISTS {self}")
+        spark.catalog.createTable(
+            str(self),
+            files.join(version.folder, *facts["part"]),
+            facts["source"],
+            StructType.fromJson(facts["columns"]),
+            **{name: str(value) for name, value in facts["options"].items()},
+        )
+
     def append(self, frame: DataFrame) -> int:
         """Add rows by column name, creating the table if need be, and return their number."""
+        if not self.exists(frame.sparkSession):
+            return self.replace(frame)
         counted, row_count = counting_rows(frame)
-        if self.exists(frame.sparkSession):
-            names = self.read(frame.sparkSession).columns
-            counted.select([column(name) for name in names]).write.insertInto(str(self))
-        else:
-            counted.write.saveAsTable(str(self), "parquet")
+        names = self.read(frame.sparkSession).columns
+        counted.select([column(name) for name in names]).write.insertInto(str(self))
         return row_count()
 
     def create(self, spark: SparkSession, columns: str) -> None:
-        """Drop it and create it empty, with ``columns`` such as 'id INT, name VARCHAR(20)'."""
-        spark.sql(f"DROP TABLE IF EXISTS {self}")
-        spark.sql(f"CREATE TABLE {self} ({columns}) USING parquet")
+        """Make it an empty table with ``columns`` such as 'id INT, name VARCHAR(20)'."""
+        schema, slots = StructType.fromDDL(columns), self.slots(spark)
+        folder = slots.free(slots.versions()[-1:])
+        spark.range(0).write.parquet(folder, "overwrite")
+        layout = {"source": "parquet", "columns": schema.jsonValue(), "options": {}}
+        self.switch_to(spark, slots.commit(folder, part=[], **layout))
 
     def register(self, spark: SparkSession, uri: str) -> None:
         """Make it the name of existing Parquet files, without copying them."""

@@ -34,8 +34,8 @@ def as_cells(frame: DataFrame, money: Collection[str] = ()) -> DataFrame:
 def publish_report(frame: DataFrame, report: Table, money: Collection[str] = ()) -> Publication:
     """Create or replace a report, with the column names as its header.
 
-    Nothing of an older report under that name remains. Success returns a receipt, and any
-    failure raises.
+    Success returns a receipt, and no row or column of an older report shows any more. A failure
+    raises and leaves the older report as it was.
     """
     report.namespace.create(frame.sparkSession)
     rows = report.replace(as_cells(frame, money), "csv", **write_options(frame))
