@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, plan_of
 from tillcast.errors import MissingInputError
 from tillcast.operators.feed import purchases_by_day
 from tillcast.plans.incremental import CustomerSummary, PurchaseStore
@@ -47,11 +47,25 @@ def test_a_stop_in_mid_write_leaves_the_last_state(frame, table, write):
     assert_rows(table.read(), [(1, "new")])
 
 
-def test_changes_are_folded_in_and_old_folders_do_not_pile_up(spark, frame, table, workspace):
-    for batch_id in range(11):
-        table.upsert(batch_id, frame([(batch_id % 4, str(batch_id))], ENTRY))
-    assert_rows(table.read(), [(0, "8"), (1, "9"), (2, "10"), (3, "7")])
-    assert len(files.finished_folders(spark, workspace.path())) == 5
+@pytest.mark.parametrize("self_compacting", [True, False])
+def test_folders_do_not_pile_up_when_each_merge_is_a_run_of_its_own(
+    spark, frame, workspace, self_compacting
+):
+    def reopened() -> BatchTable:
+        return BatchTable(spark, workspace.path(), newest_per_key(["key"]), 3, self_compacting)
+
+    reopened().replace(-1, frame([(9, "base"), (0, "base")], ENTRY))
+    base = set(reopened().read().inputFiles())
+    for batch_id in range(20):
+        reopened().upsert(batch_id, frame([(batch_id % 4, str(batch_id))], ENTRY))
+    expected = [(0, "16"), (1, "17"), (2, "18"), (3, "19"), (9, "base")]
+    assert_rows(reopened().read(), expected)
+    assert len(files.list_folder(spark, workspace.path())) == 5
+    assert (base <= set(reopened().read().inputFiles())) != self_compacting
+
+    reopened().compact()
+    assert_rows(reopened().read(), expected)
+    assert reopened().has_batch(19) and "Union" not in plan_of(reopened().read())
 
 
 def test_deliveries_may_be_merged_in_any_order_and_twice(spark, awkward_dir, workspace):

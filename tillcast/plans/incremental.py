@@ -4,6 +4,8 @@ Batches are numbered upwards from 0, as Structured Streaming numbers them. A bat
 already in the table is a replay and changes nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,14 @@ OPENING_BATCH = -1
 class PurchaseStore:
     """The purchase lines under ``root``, kept current by merging in deliveries by ``product_id``.
 
-    A merge writes only the lines of its batch, however large the table is.
+    A merge writes its batch, now and then together with other recent ones, and never the stored
+    lines, however many they are. Rewriting those is ``compact``, a job for a quiet hour.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_pending: int = MAX_PENDING_CHANGES):
-        self._lines = BatchTable(spark, files.join(root, "lines"), apply_line_changes, max_pending)
-        self._keyless = BatchTable(spark, files.join(root, "keyless"), newest_per_key(["feed_id"]))
+        table = partial(BatchTable, spark, max_pending=max_pending, self_compacting=False)
+        self._lines = table(files.join(root, "lines"), apply_line_changes)
+        self._keyless = table(files.join(root, "keyless"), newest_per_key(["feed_id"]))
 
     def open_with(self, lines: DataFrame) -> None:
         """Store the lines that the table starts with, unless it has been started."""
@@ -35,6 +39,11 @@ class PurchaseStore:
         self._keyless.upsert(batch_id, batch.where(~has_key))
         self._lines.upsert(batch_id, as_line_changes(batch.where(has_key)))
 
+    def compact(self) -> None:
+        """Write the merged deliveries into the stored lines, which makes reading them cheaper."""
+        self._keyless.compact()
+        self._lines.compact()
+
     def lines(self) -> DataFrame:
         """The current lines. ``feed_id`` names the delivery that a line came with, if any."""
         return self._lines.read().drop("arrived_at")

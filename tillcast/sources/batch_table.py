@@ -1,7 +1,6 @@
 """A Parquet table that numbered batches update, each wholly or not at all, and at most once."""
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.errors import MissingInputError
 from tillcast.frames import union_all
 from tillcast.operators.ranking import top_per_group
-from tillcast.sources import files
+from tillcast.sources.slots import Slots, Version
 
 BATCH = "_batch"
 MAX_PENDING_CHANGES = 8
@@ -28,19 +27,16 @@ def newest_per_key(keys: Sequence[str]) -> Merge:
     return merge
 
 
-class _Commit(NamedTuple):
-    batch_id: int
-    is_snapshot: bool
-    folder: str
-
-
 class BatchTable:
-    """Each batch writes a new folder under ``root``, which counts once Spark marks it complete.
+    """Each batch is written to one of the ``Slots`` under ``root``.
 
     A stop in mid-write thus leaves the last state readable, and a replayed batch is recognised by
-    its number. A folder holds a snapshot of the table or just one batch's changes. Changes cost
-    only their own size to write; readers apply them with ``merge``, and every so often they are
-    folded into a new snapshot. There can be one writer at a time.
+    its number. A slot holds a snapshot of the table or the changes of some batches. Changes cost
+    only their own size to write, and readers apply them with ``merge``. Beyond ``max_pending``
+    slots of changes, the youngest are folded into one. With ``self_compacting`` they go into a new
+    snapshot instead, which suits a table that its batches mostly rewrite anyway.
+
+    The state before the last write stays for readers who are still on it.
     """
 
     def __init__(
@@ -49,62 +45,76 @@ class BatchTable:
         root: str,
         merge: Merge | None = None,
         max_pending: int = MAX_PENDING_CHANGES,
+        self_compacting: bool = True,
     ):
         self._spark = spark
         self._root = root
         self._merge = merge
         self._max_pending = max_pending
-        self._own_folders = files.OwnFolders(spark, root)
+        self._self_compacting = self_compacting
+        self._slots = Slots(spark, root)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch, or a later one, is in the table."""
-        return any(commit.batch_id >= batch_id for commit in self._commits())
+        return any(version.facts["batch_id"] >= batch_id for version in self._current())
 
     def read(self) -> DataFrame:
         """The table after its last complete batch."""
-        current = self._current(self._commits())
+        current = self._current()
         if not current:
             raise MissingInputError(f"No batch has been stored at {self._root}")
-        snapshot, *changes = (files.join(self._root, commit.folder) for commit in current)
-        stored = self._spark.read.parquet(snapshot)
-        return self._merge(stored, self._spark.read.parquet(*changes)) if changes else stored
+        stored = self._rows(current[:1])
+        return self._merge(stored, self._rows(current[1:])) if current[1:] else stored
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless the batch is in it already."""
-        if self.has_batch(batch_id):
-            return
-        before = self._commits()
-        self._write(batch_id, "snapshot", rows)
-        # The state just replaced stays for readers who are still on it.
-        outdated = set(before) - set(self._current(before))
-        self._own_folders.release(commit.folder for commit in outdated)
+        if not self.has_batch(batch_id):
+            self._write(batch_id, rows)
 
     def upsert(self, batch_id: int, changes: DataFrame) -> None:
         """Merge ``changes`` into the table, unless the batch is in it already."""
         if self.has_batch(batch_id):
             return
-        current = self._current(self._commits())
+        kept = self._current()
         numbered = changes.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        if not current:
-            self.replace(batch_id, changes)
-        elif len(current) > self._max_pending:
-            self.replace(batch_id, self._merge(self.read(), numbered))
+        if not kept:
+            self._write(batch_id, changes)
+        elif len(kept) <= self._max_pending:
+            self._write(batch_id, numbered, kept)
+        elif self._self_compacting:
+            self._write(batch_id, self._merge(self.read(), numbered))
         else:
-            self._write(batch_id, "changes", numbered)
+            # An older slot joins only if that doubles it, so few changes are written many times.
+            folded = [kept.pop()]
+            while kept[1:] and _batches(kept[-1:]) <= 1 + _batches(folded):
+                folded.append(kept.pop())
+            rows = self._rows(folded).unionByName(numbered)
+            self._write(batch_id, rows, kept, 1 + _batches(folded))
+
+    def compact(self) -> None:
+        """Rewrite the whole table with all changes applied, so that readers have none to apply."""
+        current = self._current()
+        if current[1:]:
+            self._write(current[-1].facts["batch_id"], self.read())
+
+    def _write(
+        self, batch_id: int, rows: DataFrame, on_top_of: Sequence[Version] = (), batches: int = 1
+    ) -> None:
+        folder = self._slots.free(self._current())
+        rows.write.parquet(folder, mode="overwrite")
+        beneath = [version.number for version in on_top_of]
+        self._slots.commit(folder, batch_id=batch_id, batches=batches, beneath=beneath)
+
+    def _current(self) -> list[Version]:
+        """The last snapshot and the changes after it."""
+        *older, newest = self._slots.versions() or [None]
+        if newest is None:
+            return []
+        return [*(version for version in older if version.number in newest.facts["beneath"]), newest]
 
-    def _write(self, batch_id: int, kind: str, rows: DataFrame) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._own_folders.make(f"{kind}_{batch_id}"), mode="append")
+    def _rows(self, versions: Sequence[Version]) -> DataFrame:
+        return self._spark.read.parquet(*(version.folder for version in versions))
 
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for folder in files.finished_folders(self._spark, self._root):
-            kind, batch_id = folder.rsplit("-", 1)[0].split("_")
-            commits.append(_Commit(int(batch_id), kind == "snapshot", folder))
-        return sorted(commits)
 
-    @staticmethod
-    def _current(commits: list[_Commit]) -> list[_Commit]:
-        """The last snapshot and the changes after it."""
-        snapshots = [index for index, commit in enumerate(commits) if commit.is_snapshot]
-        return commits[snapshots[-1] :] if snapshots else []
+def _batches(versions: Sequence[Version]) -> int:
+    return sum(version.facts["batches"] for version in versions)
