@@ -1,10 +1,12 @@
 """Streams that are stopped at the worst moment and started again by a new job object."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows
 from tillcast import schemas
@@ -96,25 +98,30 @@ def test_a_file_that_was_held_up_for_years_is_still_read(data, inbox, folder):
     assert_matches_sql(job.lines().collect(), definition, data.folder)
 
 
-def test_waiting_rows_of_a_hot_key_find_their_partners_after_a_restart(spark, tmp_path, folder):
-    sales = spark.range(0, 3000, 1, 4).selectExpr(
-        "id AS customer_id", "'FR' AS country", "'20240101' AS date", "id div 2900 AS product_id"
+def test_a_key_that_turns_hot_later_is_paired_in_full_and_shared_among_tasks(spark, tmp_path, folder):
+    sales = spark.range(0, 1500, 1, 4).selectExpr(
+        "id AS customer_id", "'FR' AS country", "'20240101' AS date", "least(id, 7) AS product_id"
     )
-    products = spark.range(3).selectExpr(
-        "id div 2 AS product_id", "id AS quantity", "1D AS price", "'tea' AS category"
+    products = spark.range(0, 1000, 1, 4).selectExpr(
+        "greatest(7, 16 - id) % 10 AS product_id", "id AS quantity", "1D AS price", "'' AS category"
     )
     sales_inbox = Inbox(spark, str(tmp_path / "sales"), schemas.SALES)
     products_inbox = Inbox(spark, str(tmp_path / "products"), schemas.PRODUCTS)
-    job = ExtractJoin(sales_inbox, products_inbox, folder)
-    job.expect_keys_like(sales, sales)
-    sales_inbox.deliver(sales)
-    job.run()
+    job = partial(ExtractJoin, sales_inbox, products_inbox, folder, rows_per_task=10_000)
+    job().run()
+    sales_inbox.deliver(sales.where("customer_id < 8"))
+    products_inbox.deliver(products.where("quantity < 3"))
+    job().run()
+    forget_first_commit(folder)
 
-    products_inbox.deliver(products)
-    restarted = ExtractJoin(sales_inbox, products_inbox, folder)
-    restarted.run()
-    pairs = sales.join(products, "product_id").select(schemas.EXTRACT.names)
-    assert_rows(restarted.extract(), pairs.collect())
+    sales_inbox.deliver(sales.where("customer_id >= 8"))
+    products_inbox.deliver(products.where("quantity >= 3"))
+    job().run()
+    found, pairs = job().extract(), sales.join(products, "product_id")[schemas.EXTRACT.names]
+    assert found.count() == pairs.count() > 10**6 and pairs.exceptAll(found).isEmpty()
+    # Each task writes one file.
+    per_task = [rows for _, rows in found.groupBy(F.input_file_name()).count().collect()]
+    assert max(per_task) < 0.3 * sum(per_task)
 
 
 def test_scoring_resumes_without_refitting_or_double_counting(data, inbox, folder, monkeypatch):

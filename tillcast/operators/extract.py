@@ -12,7 +12,7 @@ from tillcast import schemas
 from tillcast.frames import require_columns
 from tillcast.functions.money import money_sum
 from tillcast.operators.cleaning import purchase_time
-from tillcast.operators.joins import lookup_join, skew_safe_join
+from tillcast.operators.joins import ROWS_PER_TASK, lookup_join, skew_safe_join
 
 SALE_PART = ("product_id", "customer_id", "date")
 PRODUCT_PART = ("product_id", "quantity", "price")
@@ -25,11 +25,14 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.select(schemas.SALES.names), products.select(schemas.PRODUCTS.names)
 
 
-def build_extract(sales: DataFrame, products: DataFrame) -> DataFrame:
+def build_extract(
+    sales: DataFrame, products: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """The input of the models: who bought when, how many and for how much."""
     require_columns(sales, SALE_PART, "the sales")
     require_columns(products, PRODUCT_PART, "the products")
-    pairs = skew_safe_join(sales.select(*SALE_PART), products.select(*PRODUCT_PART), "product_id")
+    sales, products = sales.select(*SALE_PART), products.select(*PRODUCT_PART)
+    pairs = skew_safe_join(sales, products, "product_id", rows_per_task=rows_per_task)
     return pairs.select(schemas.EXTRACT.names)
 
 

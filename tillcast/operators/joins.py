@@ -23,8 +23,6 @@ JoinType = Literal["inner", "left", "left_anti"]
 
 ROWS_PER_TASK = 100_000
 PROBED_SHARE = 0.01
-# Lighter keys than these, each under 1/500 of the work, are joined without stripes.
-MAX_HOT_KEYS = 500
 
 _LEFT_STRIPE, _RIGHT_STRIPE, _MATCHED = "_left_stripe", "_right_stripe", "_matched"
 
@@ -55,6 +53,8 @@ def find_hot_keys(
         # One sighting says nothing: even a unique key is seen now and then.
         return F.greatest((F.count_if(on_side) - 1) / PROBED_SHARE, F.lit(1.0))
 
+    # A key that is not among so many of the heaviest has under a quarter of one task's fair share.
+    most_tasks = 4 * shuffle_partitions(left.sparkSession)
     heaviest = (
         probe(left, True)
         .unionByName(probe(right.where(F.col(on).isNotNull()), False))
@@ -66,9 +66,8 @@ def find_hot_keys(
         .withColumn("pairs", F.col("left_rows") * F.col("right_rows"))
         .where(F.col("pairs") > rows_per_task)
         .orderBy(F.desc("pairs"))
-        .take(MAX_HOT_KEYS)
+        .take(most_tasks)
     )
-    most_tasks = 4 * shuffle_partitions(left.sparkSession)
     hot_keys = []
     for key, left_rows, right_rows, pairs in heaviest:
         tasks = _power_of_two(min(pairs / rows_per_task, most_tasks))
@@ -110,7 +109,7 @@ def lookup_join(
 def striped_join(
     left: DataFrame, right: DataFrame, on: str, hot_keys: Sequence[HotKey], how: JoinType = "inner"
 ) -> DataFrame:
-    """Join with known ``hot_keys``; this also works on streams.
+    """Join with known ``hot_keys``.
 
     An inner join is right for any list. The other joins rely on what ``find_hot_keys``
     guarantees: a key with several right stripes does occur on the right.
@@ -124,7 +123,7 @@ def striped_join(
     keyed_right = right.where(F.col(on).isNotNull())
     left = _deal(left, _LEFT_STRIPE, left_stripes, _RIGHT_STRIPE, right_stripes)
     right = _deal(keyed_right, _RIGHT_STRIPE, right_stripes, _LEFT_STRIPE, left_stripes)
-    if any(key.multiplies for key in hot_keys) and not left.isStreaming:
+    if any(key.multiplies for key in hot_keys):
         # A stated number of partitions keeps Spark from merging cells whose input looks small.
         tasks = shuffle_partitions(left.sparkSession)
         left, right = left.repartition(tasks, *cell), right.repartition(tasks, *cell)

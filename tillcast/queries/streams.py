@@ -60,6 +60,5 @@ def stream_extract_join(spark: SparkSession, data_dir: str) -> DataFrame:
     sales_inbox = Inbox(spark, workspace.path("sales"), schemas.SALES)
     products_inbox = Inbox(spark, workspace.path("products"), schemas.PRODUCTS)
     job = ExtractJoin(sales_inbox, products_inbox, workspace.path("job"))
-    job.expect_keys_like(sales, products)
     replay(job, (sales_inbox, scattered(sales)), (products_inbox, scattered(products)))
     return job.extract()

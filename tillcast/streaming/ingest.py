@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillcast import schemas
-from tillcast.frames import collect_settings, small_frame
+from tillcast.frames import union_all
 from tillcast.operators.cleaning import without_nan, zero_fill
-from tillcast.operators.extract import PRODUCT_PART, SALE_PART
+from tillcast.operators.extract import PRODUCT_PART, SALE_PART, build_extract
 from tillcast.operators.feed import LINE_COLUMNS
-from tillcast.operators.joins import HotKey, find_hot_keys, striped_join
+from tillcast.operators.joins import ROWS_PER_TASK
 from tillcast.operators.screening import Fault, long_text_faults, screen
-from tillcast.sources.batch_table import BatchTable
-from tillcast.streaming.runtime import STATE_SETTINGS, Inbox, StreamingJob
+from tillcast.streaming.runtime import Inbox, StreamingJob
+
+DELIVERY_SHARES = 256
 
 
 class RawIngest(StreamingJob):
@@ -45,8 +45,8 @@ class RawIngest(StreamingJob):
 class RedeliveryFilter(StreamingJob):
     """Appends each distinct line once, however late its first delivery or a repeat comes.
 
-    A stream's ``dropDuplicates`` would send all copies of a line to one task. An aggregation
-    combines them before the shuffle, and a line is new in the batch that it was first seen in.
+    Repeats are dropped twice: first within random shares of the deliveries, and then overall. So
+    the task that owns a line gets at most one copy per share, however often the line was sent.
     """
 
     def __init__(self, feed: Inbox, folder: str):
@@ -54,56 +54,59 @@ class RedeliveryFilter(StreamingJob):
         self._feed = feed
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        new_lines = (
-            without_nan(self._feed.stream())
-            # In a stream this is the time of the batch, and stays so if the batch is run again.
-            .withColumn("seen_at", F.current_timestamp())
-            .groupBy(*LINE_COLUMNS)
-            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
-
-        def append(rows: DataFrame, batch_id: int) -> None:
-            rows.write.parquet(self.path("lines", f"batch={batch_id}"), mode="overwrite")
-
-        return {"lines": new_lines.writeStream.outputMode("update").foreachBatch(append)}
+        share = F.pmod(F.xxhash64("feed_id"), F.lit(DELIVERY_SHARES)).alias("share")
+        deliveries = without_nan(self._feed.stream()).select(*LINE_COLUMNS, share)
+        # The state compares bytes, in which -0.0 differs from 0.0. Adding zero makes them equal.
+        deliveries = deliveries.withColumn("price", F.col("price") + 0.0)
+        new_lines = deliveries.dropDuplicates().drop("share").dropDuplicates()
+        return {"lines": self._append_to("lines", new_lines)}
 
     def lines(self) -> DataFrame:
         """The distinct lines so far."""
-        return self.spark.read.parquet(self.path("lines")).drop("batch")
+        return self.spark.read.parquet(self.path("lines"))
 
 
 class ExtractJoin(StreamingJob):
-    """Appends each pair of a sale and a product once, however far apart the two arrive."""
+    """Appends each pair of a sale and a product once, however far apart the two arrive.
 
-    state_settings = STATE_SETTINGS | {"spark.sql.streaming.join.stateFormatVersion": "3"}
+    Spark's own stream join ties every key to one task for good. Here the rows that have arrived
+    are kept as a table, and each batch is joined with it like a batch job: the keys that are hot
+    by then are found anew, and their pairs are shared among tasks.
+    """
 
-    def __init__(self, sales: Inbox, products: Inbox, folder: str):
+    def __init__(
+        self, sales: Inbox, products: Inbox, folder: str, rows_per_task: int = ROWS_PER_TASK
+    ):
         super().__init__(sales.spark, folder)
         self._sales = sales
         self._products = products
-        self._hot_keys = BatchTable(self.spark, self.path("hot_keys"))
-
-    def expect_keys_like(self, sales: DataFrame, products: DataFrame) -> None:
-        """Spread the keys that are hot in these stored tables. Has no effect once started."""
-        self._pin(find_hot_keys(sales, products, "product_id"))
-
-    def _pin(self, hot_keys: list[HotKey]) -> None:
-        # Waiting rows are filed by their stripes, so only the first list ever given may count.
-        schema = "value long, left_stripes int, right_stripes int, multiplies boolean"
-        self._hot_keys.replace(0, small_frame(self.spark, hot_keys, schema))
+        self._rows_per_task = rows_per_task
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        self._pin([])
-        hot_keys = list(map(HotKey._make, collect_settings(self._hot_keys.read(), "The hot keys")))
+        sales = self._sales.stream().select(*SALE_PART, F.lit(True).alias("is_sale"))
+        products = self._products.stream().select(*PRODUCT_PART, F.lit(False).alias("is_sale"))
         # A row without a key would wait for ever.
-        has_key = F.col("product_id").isNotNull()
-        sales = self._sales.stream().where(has_key).select(*SALE_PART)
-        products = without_nan(self._products.stream().where(has_key).select(*PRODUCT_PART))
-        pairs = striped_join(sales, products, "product_id", hot_keys)
-        return {"extract": self._append_to("extract", pairs.select(schemas.EXTRACT.names))}
+        arrivals = without_nan(union_all([sales, products])).where(F.isnotnull("product_id"))
+        return {"extract": arrivals.writeStream.foreachBatch(self._pair_batch)}
 
     def extract(self) -> DataFrame:
         """The pairs so far."""
-        return self.spark.read.parquet(self.path("extract"))
+        return self.spark.read.parquet(self.path("extract")).drop("batch")
+
+    def _pair_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+        # A batch that is run again writes over its own two folders.
+        own_folder = f"batch={batch_id}"
+        arrivals.write.parquet(self.path("arrived", own_folder), mode="overwrite")
+        arrived, is_new = self.spark.read.parquet(self.path("arrived")), F.col("batch") == batch_id
+        new = arrived.where(is_new)
+
+        # Keys mostly rise with time, so the batch's range of keys rules out most older files.
+        key, is_sale = F.col("product_id"), F.col("is_sale")
+        low, high = new.where(key != 0).agg(F.min(key), F.max(key)).first()
+        in_reach = arrived.where((key == 0) | key.between(low, high))
+        sides = [(new, in_reach), (in_reach.where(~is_new), new)]
+        pairs = [
+            build_extract(sales.where(is_sale), products.where(~is_sale), self._rows_per_task)
+            for sales, products in sides
+        ]
+        union_all(pairs).write.parquet(self.path("extract", own_folder), mode="overwrite")

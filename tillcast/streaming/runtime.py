@@ -1,14 +1,13 @@
 """Reading arriving files as streams, and starting and awaiting queries over them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillcast.session import default_settings, runs_in_one_process
+from tillcast.session import default_settings
 from tillcast.sources import files
 from tillcast.sources.batch_table import BatchTable
 
@@ -52,11 +51,10 @@ class Inbox:
 class StreamingJob(ABC):
     """Streaming queries that keep their tables and checkpoints under one ``folder``.
 
-    A job that is started again on the same folder resumes without losing or doubling rows.
+    A job that is started again on the same folder resumes without losing or doubling rows. Its
+    state keeps the number of shuffle partitions that the session had at its first start.
     """
 
-    state_settings: Mapping[str, str] = STATE_SETTINGS
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -71,12 +69,8 @@ class StreamingJob(ABC):
         Without it they work off what has arrived and stop, which suits a scheduled job.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writers, settings = self.writers(), dict(self.state_settings)
-        if runs_in_one_process(self.spark):
-            # Each partition has its own store, and Spark never merges those of a stream.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(cores)
-        with default_settings(self.spark, settings):
+        writers = self.writers()
+        with default_settings(self.spark, STATE_SETTINGS):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoints", name))
                 for name, writer in writers.items()
