@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import csv_parts
 from tillcast.cli import COMMANDS, main
+from tillcast.models.boosting import ValueModels
 from tillcast.queries.listing import all_queries
 from tillcast.sources.dataset import PURCHASE_FILE, Dataset
 
@@ -54,7 +55,9 @@ def test_from_the_purchase_file_to_the_report_step_by_step(spark, awkward_dir, t
 
 def test_training_and_forecasting_are_separate_commands(spark, awkward_dir, tmp_path):
     lines, homes = (f"{awkward_dir}/{n}.parquet" for n in ("purchase_lines", "customer_countries"))
-    run("train", lines, tmp_path / "models", "--horizon-days", 30)
+    run("train", lines, tmp_path / "models", "--horizon-days", 30, "--trees", 3, "--max-depth", 2)
+    for ensemble in ValueModels.load(spark, str(tmp_path / "models")).ensembles.values():
+        assert (ensemble.getNumTrees, ensemble.getMaxDepth()) == (3, 2)
     run("forecast", lines, homes, tmp_path / "models", "outlook.next_month")
     run("query", "current_rfm", awkward_dir, "--output", tmp_path / "rfm.csv")
     assert spark.table("outlook.next_month").count() == len(records(tmp_path / "rfm.csv"))

@@ -10,6 +10,9 @@ from tillcast.models import evaluation, explanation, validation
 from tillcast.models.boosting import PURCHASE, SPEND, TreeSettings, ValueModels, training_set
 from tillcast.models.clustering import cluster_customers
 from tillcast.models.ranges import with_spend_range
+from tillcast.operators.rfm import labelled_features
+from tillcast.operators.timeline import latest_split
+from tillcast.plans.forecast import forecast_with_ranges
 from tillcast.sources import files
 from tillcast.sources.dataset import Dataset
 
@@ -172,6 +175,26 @@ def test_ranges_hold_four_in_five_fresh_customers_at_every_level(spark):
     assert shares == pytest.approx([0.8, 0.8], abs=0.02)
 
 
+def test_ranges_fitted_earlier_hold_the_later_spend_of_all_and_of_the_top(spark, sample_dir):
+    purchases = Dataset(spark, sample_dir).purchases()
+    split = latest_split(purchases)
+    ranges = forecast_with_ranges(purchases.where(split.in_history))
+    later = labelled_features(purchases, split)["customer_id", "spend_60_day"]
+    table = ranges.join(later, "customer_id").orderBy(F.desc("pred_spend")).toPandas()
+    is_held = table.spend_60_day.between(table.spend_low, table.spend_high)
+    print("COVER", is_held.mean(), is_held[:100].mean())
+    assert 0.78 < is_held.mean() < 0.93
+    assert is_held[:100].mean() > 0.7
+
+
+def test_validation_scores_are_stored_and_returned(spark, frame, workspace):
+    rows = [(1, 0.0, 0, 2.0, 0.0), (3, 8.0, 1, 6.0, 1.0), (2, 0.0, 0, 4.0, 1.0), (4, 8.0, 1, 4.0, 1.0)]
+    scored, report = frame(rows, SCORED).selectExpr("*", "customer_id % 2 AS fold"), workspace.table("s")
+    scores = validation.report_scores(scored, report, "fold")
+    assert [(row.fold, row.r2_spend, row.accuracy) for row in scores] == [(0, 0, 0.5), (1, 0.75, 1)]
+    assert_rows(report.read(spark), scores)
+
+
 @pytest.mark.parametrize("kinds", [1, 3, 5])
 def test_each_kind_of_customer_gets_a_cluster_even_if_one_kind_dominates(frame, kinds):
     points = [(-10.0 * kind, 1, -5.0) for kind in [0] * 3000 + list(range(kinds))]

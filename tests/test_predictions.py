@@ -159,6 +159,13 @@ def test_the_effects_add_up_to_the_forecast(result):
     assert np.allclose(total, forecast.pred_spend)
 
 
+def test_ranges_stand_around_the_published_forecast(result):
+    forecast = result(predictions.next_60_day_forecast).sort_values("customer_id")
+    ranged = result(predictions.spend_forecast_ranges).sort_values("customer_id")
+    assert np.allclose(ranged.pred_spend, forecast.pred_spend)
+    assert ranged.pred_spend.between(ranged.spend_low, ranged.spend_high).all()
+
+
 def test_larger_forecasts_have_wider_ranges(sample_result):
     table = by_predicted_spend(sample_result(predictions.spend_forecast_ranges))
     widths = table.spend_high - table.spend_low
@@ -180,7 +187,7 @@ def test_tuning_chooses_the_depth_with_the_least_held_out_error(result):
     assert list(trials.index) == [2, 4, 6]
     assert list(trials.index[trials.chosen]) == [trials.cv_mse.idxmin()]
     out_of_fold = result(validation.unseen_customer_validation)
-    assert trials.cv_mse[4] == pytest.approx(squared_error(out_of_fold, "pred_prob"))
+    assert trials.cv_mse[6] == pytest.approx(squared_error(out_of_fold, "pred_prob"))
 
 
 def test_scored_customers_get_countries_that_have_weight(result, data_dir):

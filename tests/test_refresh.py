@@ -4,8 +4,11 @@ import pytest
 
 from tests.support import assert_rows, csv_parts
 from tillcast.errors import MissingInputError
+from tillcast.models.boosting import TreeSettings
 from tillcast.plans import refresh
 from tillcast.plans.refresh import Refresh, run_steps
+from tillcast.plans.scoring import ScoringOutputs, score_extract
+from tillcast.sources import files
 from tillcast.sources.reports import read_report
 
 # Made up for the test, with one record whose quantity is no number and one without a real date.
@@ -99,3 +102,40 @@ def test_a_refresh_resumes_even_if_the_catalog_forgot_it(spark, workspace, tmp_p
     )
     assert "two" in "".join(csv_parts(job.path("set_aside", "purchase_records.csv")))
     assert "someday" in "".join(csv_parts(job.path("set_aside", "undated_lines.csv")))
+
+
+def test_only_an_unfinished_run_of_the_same_file_is_resumed(spark, workspace, tmp_path, monkeypatch):
+    source = tmp_path / "original_data.csv"
+    source.write_text(PURCHASE_FILE)
+    namespaces = map(workspace.namespace, ("raw", "refined", "reports"))
+    settings = TreeSettings(trees=1, max_depth=0)
+    job = Refresh(spark, str(source), workspace.path("lake"), *namespaces, settings=settings)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(refresh, "split_purchase_file", None)
+        job.run("monday")
+
+    source.write_text(PURCHASE_FILE.replace("25.0", "125.0"))
+    assert len(job.run("monday")) == 7
+    # A single leaf predicts the mean, so the settings have reached the models.
+    assert_rows(job.predictions()["customer_id", "pred_spend"], [(1, 62.5), (2, 62.5)])
+
+    journals = []
+    monkeypatch.setattr(refresh, "run_steps", lambda _, __, journal: journals.append(journal))
+    job.run("monday")
+    assert files.finished_folders(spark, journals[0]) == []
+
+
+def test_the_preview_shows_the_five_lowest_customer_ids(spark, workspace, tmp_path):
+    lines = [f"{customer},1998-01-01,1,{customer}" for customer in (30, 4, 100, 7, 9, 12, 8)]
+    source = tmp_path / "extract.csv"
+    source.write_text("\n".join(["customer_id,date,quantity,price", *lines, "4,1998-06-30,1,14"]))
+    outputs = ScoringOutputs.under(workspace.path(), workspace.table("predictions"))
+    scoring = score_extract(
+        spark,
+        str(source),
+        outputs,
+        lambda features: features.selectExpr("*", "'FR' AS country"),
+        settings=TreeSettings(trees=1, max_depth=0),
+    )
+    shown = [(row.customer_id, row.pred_spend) for row in scoring.preview]
+    assert shown == [(customer, 2.0) for customer in (4, 7, 8, 9, 12)]

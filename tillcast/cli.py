@@ -9,6 +9,7 @@ import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,11 +66,15 @@ def _table(spark: SparkSession, full_name: str) -> Table:
 
 
 def refresh(
-    spark: SparkSession, source: str, folder: str, run: str = "", horizon_days: int = HORIZON_DAYS
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    run: str = "",
+    horizon_days: int = HORIZON_DAYS,
+    settings: TreeSettings = DEFAULT_TREES,
 ) -> None:
-    """Rebuild everything from the purchase file; resume the run of that name, by default today."""
-    job = Refresh(spark, source, folder, horizon_days=horizon_days)
-    job.run(run or datetime.date.today().isoformat())
+    """Rebuild everything from the purchase file, or resume a run of that file that stopped."""
+    Refresh(spark, source, folder, horizon_days=horizon_days, settings=settings).run(run)
 
 
 def load(
@@ -120,6 +125,7 @@ def score(
     folder: str,
     report: str = "reports.predictions",
     horizon_days: int = HORIZON_DAYS,
+    settings: TreeSettings = DEFAULT_TREES,
 ) -> None:
     """Fit on an extract file and publish predictions, with home countries or ones by weight."""
     table = _read(spark, countries)
@@ -128,7 +134,7 @@ def score(
     else:
         add_country = partial(with_home_country, countries=table)
     outputs = ScoringOutputs.under(folder, _table(spark, report))
-    score_extract(spark, source, outputs, add_country, horizon_days)
+    score_extract(spark, source, outputs, add_country, horizon_days, settings)
 
 
 def rebuild(spark: SparkSession, feed: str, day: str, table: str) -> None:
@@ -136,9 +142,15 @@ def rebuild(spark: SparkSession, feed: str, day: str, table: str) -> None:
     rebuild_features(_read(spark, feed), datetime.date.fromisoformat(day), _table(spark, table))
 
 
-def train(spark: SparkSession, lines: str, models: str, horizon_days: int = HORIZON_DAYS) -> None:
+def train(
+    spark: SparkSession,
+    lines: str,
+    models: str,
+    horizon_days: int = HORIZON_DAYS,
+    settings: TreeSettings = DEFAULT_TREES,
+) -> None:
     """Fit the spend and purchase models on the purchase lines, and save them in a folder."""
-    train_models(as_purchases(_read(spark, lines)), models, horizon_days)
+    train_models(as_purchases(_read(spark, lines)), models, horizon_days, settings)
 
 
 def forecast(spark: SparkSession, lines: str, countries: str, models: str, table: str) -> None:
@@ -183,14 +195,18 @@ COMMANDS = (
 )
 
 
-def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., None]) -> None:
-    """A command's parameters after the session; those with a default become options."""
-    for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
+def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., object]) -> None:
+    """A command's parameters besides the session; those with a default become options."""
+    for name, parameter in inspect.signature(command).parameters.items():
         option, default = "--" + name.replace("_", "-"), parameter.default
+        if name == "spark":
+            continue
         if default is parameter.empty:
             parser.add_argument(name)
         elif default is False:
             parser.add_argument(option, action="store_true")
+        elif default is DEFAULT_TREES:
+            _add_arguments(parser, TreeSettings)
         else:
             hint = f"default: {default}" if default else None
             parser.add_argument(option, type=type(default), default=default, help=hint)
@@ -207,6 +223,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         _add_arguments(subparser, command)
     arguments = vars(parser.parse_args(argv))
     command = arguments.pop("command")
+    if "settings" in inspect.signature(command).parameters:
+        arguments["settings"] = TreeSettings(*(arguments.pop(f.name) for f in fields(TreeSettings)))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)

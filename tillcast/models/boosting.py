@@ -12,7 +12,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.errors import MissingInputError, NoHistoryError
+from tillcast.errors import ConfigurationError, MissingInputError, NoHistoryError
 from tillcast.frames import require_columns
 from tillcast.operators.rfm import FEATURES, Labels
 from tillcast.session import materialize, run_concurrently, shuffle_partitions
@@ -45,16 +45,18 @@ _TARGETS = {target.output: target for target in (SPEND, FLAG, PURCHASE)}
 class TreeSettings:
     """The size of a model. Each level of each tree is one pass over the customers.
 
-    With four features there is little for larger models to find: on a later period, deeper or
-    more trees than these predict no better. The tuning and learning curve jobs check that for
-    other data.
+    The tuning and learning curve jobs show what more or deeper trees would gain.
     """
 
-    trees: int = 10
-    max_depth: int = 4
+    trees: int = 20
+    max_depth: int = 6
     learning_rate: float = 0.3
     max_bins: int = 256
 
+    def __post_init__(self):
+        if self.trees < 1 or not 0 <= self.max_depth <= 30 or not 0 < self.learning_rate <= 1:
+            raise ConfigurationError(f"These trees cannot be fitted: {self}")
+
 
 DEFAULT_TREES = TreeSettings()
 

@@ -7,34 +7,53 @@ from tillcast.errors import NoHistoryError
 from tillcast.operators.rfm import Labels
 
 COVERAGE = 0.8
-BANDS = 10
+# The share of customers up to the top of each band. The best customers are few and the steadiest,
+# so they get bands of their own.
+BAND_TOPS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.96, 0.99)
+MIN_BAND_CUSTOMERS = 50
 # Quantiles are off by at most one rank in this many.
-ACCURACY = 1_000
+ACCURACY = 10_000
+# Spend is measured against at least this share of the mean prediction.
+LEAST_SCALE = 0.1
 
 
 def with_spend_range(
-    forecast: DataFrame, held_out: DataFrame, coverage: float = COVERAGE, bands: int = BANDS
+    forecast: DataFrame, held_out: DataFrame, coverage: float = COVERAGE
 ) -> DataFrame:
     """Add ``spend_low`` and ``spend_high``, which hold ``coverage`` of like customers' spend.
 
-    Both frames have one model's ``pred_spend``; ``held_out`` also has labels that it never saw.
-    Spend is zero for most and far more spread out for the few, so one error margin would fit
-    nobody. The held-out customers are therefore cut into equal bands by prediction, and each band
-    gives the middle ``coverage`` of what its customers really spent.
+    Both frames have ``pred_spend``; ``held_out`` also has labels that its models never saw. Its
+    customers are cut into bands by prediction, and each band gives the middle ``coverage`` of real
+    spend as a multiple of the prediction. A customer's range is those multiples of their own
+    forecast, widened to hold the forecast itself. Where most spend nothing, it covers more.
     """
-    shares = [band / bands for band in range(1, bands + 1)]
-    tops = held_out.approxQuantile("pred_spend", shares, 1 / ACCURACY)
-    if not tops:
+    customers, mean, tops = held_out.agg(
+        F.count("*"),
+        F.avg(F.abs("pred_spend")),
+        F.percentile_approx("pred_spend", list(BAND_TOPS), ACCURACY),
+    ).first()
+    if not customers:
         raise NoHistoryError("Too few customers have a history to hold some of them out")
-    # Each top is some held-out customer's prediction, so no band is empty.
-    borders = sorted(set(tops))[:-1]
-    band = sum(((F.col("pred_spend") > border).cast("int") for border in borders), F.lit(0))
+    borders = {
+        top for top, share in zip(tops, BAND_TOPS) if customers * (1 - share) >= MIN_BAND_CUSTOMERS
+    }
+    prediction = F.col("pred_spend")
+    band = sum(((prediction > border).cast("int") for border in sorted(borders)), F.lit(0))
+    scale = F.greatest(prediction, F.lit(LEAST_SCALE * mean or 1.0))
 
     tail = (1 - coverage) / 2
-    spread = F.percentile_approx(Labels.of(held_out).spend, [tail, 1 - tail], ACCURACY)
-    ranges = dict(held_out.withColumn("band", band).groupBy("band").agg(spread).collect())
+    multiple = F.col(Labels.of(held_out).spend) / scale
+    spread = F.percentile_approx(multiple, [tail, 1 - tail], ACCURACY)
+    ranges = sorted(held_out.withColumn("band", band).groupBy("band").agg(spread).collect())
 
     def end_of_range(end: int) -> Column:
-        return F.lit([ranges[number][end] for number in sorted(ranges)])[band]
-
-    return forecast.withColumns({"spend_low": end_of_range(0), "spend_high": end_of_range(1)})
+        # Each border is some held-out customer's prediction, so only the top band can be empty.
+        own_band = F.least(band, F.lit(len(ranges) - 1))
+        return F.lit([multiples[end] for _, multiples in ranges])[own_band] * scale
+
+    return forecast.withColumns(
+        {
+            "spend_low": F.least(end_of_range(0), prediction),
+            "spend_high": F.greatest(end_of_range(1), prediction),
+        }
+    )

@@ -6,7 +6,7 @@ from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillcast.errors import NoHistoryError
@@ -25,6 +25,7 @@ from tillcast.models.boosting import (
 from tillcast.operators.rfm import Labels, feature_snapshots
 from tillcast.operators.timeline import HORIZON_DAYS, rolling_splits
 from tillcast.session import run_concurrently
+from tillcast.sources.catalog import Table
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +48,13 @@ class Tuning(NamedTuple):
     models: ValueModels
 
 
-def log_scores(title: str, scored: DataFrame, *groups: str) -> None:
-    """Log R-squared and accuracy, overall or for each of a few groups such as folds."""
-    for row in sorted(evaluation.model_scores(scored, *groups).collect()):
-        log.info("%s: %s", title, row.asDict())
+def report_scores(scored: DataFrame, report: Table, *groups: str) -> list[Row]:
+    """Store, log and return R-squared and accuracy, overall or for a few groups such as folds."""
+    report.replace(evaluation.model_scores(scored, *groups))
+    scores = sorted(report.read(scored.sparkSession).collect())
+    for row in scores:
+        log.info("%s: %s", report, row.asDict())
+    return scores
 
 
 def consecutive_periods(purchases: DataFrame, horizon_days: int = HORIZON_DAYS) -> Periods:

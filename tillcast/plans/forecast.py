@@ -1,5 +1,7 @@
 """Forecasting the coming period, and the reports that are made from a forecast."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,11 @@ from tillcast.models.boosting import (
     training_set,
 )
 from tillcast.models.ranges import with_spend_range
+from tillcast.models.validation import predict_out_of_fold
 from tillcast.operators.enrichment import with_home_country
 from tillcast.operators.rfm import current_features, features_then_and_now, labelled_features
 from tillcast.operators.timeline import HORIZON_DAYS, latest_split
+from tillcast.session import materialize, run_concurrently
 from tillcast.sources.catalog import Table
 
 
@@ -52,12 +56,14 @@ def forecast_with_ranges(
 ) -> DataFrame:
     """Each customer's forecast spend, with the range in which their real spend is likely to lie.
 
-    The model learns from half of the customers. The ranges come from how the other half did.
+    The forecast is that of the model fitted on all customers. The ranges come from how each
+    customer did against the prediction of a model that never saw them.
     """
     then, now = features_then_and_now(purchases, horizon_days)
-    is_held_out = F.xxhash64("customer_id") < 0
-    models = ValueModels.fit(training_set(then.where(~is_held_out)), [SPEND], settings)
-    return with_spend_range(models.score(now), models.score(then.where(is_held_out)))
+    features = training_set(then)
+    fits = [partial(fit, features, [SPEND], settings) for fit in (ValueModels.fit, predict_out_of_fold)]
+    models, held_out = run_concurrently(purchases.sparkSession, fits)
+    return with_spend_range(models.score(now), materialize(held_out))
 
 
 def most_promising(forecast: DataFrame, count: int = 100) -> DataFrame:

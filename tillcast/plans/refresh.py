@@ -1,7 +1,8 @@
 """The whole flow as one application, from the raw purchase file to the published predictions."""
 
+import hashlib
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillcast import schemas
 from tillcast.frames import union_all
 from tillcast.functions.money import money_sum
+from tillcast.models.boosting import DEFAULT_TREES, TreeSettings
 from tillcast.operators.enrichment import latest_sale_countries, with_home_country
 from tillcast.operators.rfm import Labels
 from tillcast.operators.timeline import HORIZON_DAYS
@@ -64,11 +66,15 @@ class Refresh:
     refined: Namespace = Namespace("refined")
     reports: Namespace = Namespace("reports")
     horizon_days: int = HORIZON_DAYS
+    settings: TreeSettings = DEFAULT_TREES
 
-    def run(self, run_name: str) -> list[str]:
-        """Run the steps that the run of this name, such as a date, has not finished yet."""
+    def run(self, run_name: str = "") -> list[str]:
+        """Run all steps and return their names, or only those left by a run that stopped halfway.
+
+        The last run is resumed if it had the same name and settings and the source is unchanged.
+        """
         steps = {
-            "create_raw": self._create_raw,
+            "create_raw": partial(self.raw.create, self.spark, replace=True),
             "load_raw": self._load_raw,
             "split": self._split,
             "create_refined": partial(self.refined.create, self.spark, replace=True),
@@ -76,7 +82,9 @@ class Refresh:
             "extract": self._extract,
             "model": self._model,
         }
-        journal = files.inside(self.path("journal"), run_name)
+        # A file that has not been delivered must not cost the layers that it would replace.
+        files.require_existing(self.spark, self.source, "The purchase file")
+        journal = self._journal(run_name, steps)
         for layer in (self.raw, self.refined):
             layer.reopen(self.spark)
         return run_steps(self.spark, steps, journal)
@@ -121,10 +129,19 @@ class Refresh:
         }
         return union_all(_totals(name, output) for name, output in outputs.items())
 
-    def _create_raw(self) -> None:
-        # A file that has not been delivered must not cost the layer that it would replace.
-        files.require_existing(self.spark, self.source, "The purchase file")
-        self.raw.create(self.spark, replace=True)
+    def _journal(self, run_name: str, steps: Collection[str]) -> str:
+        """The journal of the run to resume, or a new one. Journals are numbered in run order."""
+        source = files.fingerprint(self.spark, self.source)
+        inputs = repr((run_name, source, self.raw, self.refined, self.horizon_days, self.settings))
+        identity = hashlib.sha256(inputs.encode()).hexdigest()[:16]
+        last_run = max(files.list_folder(self.spark, self.path("journal"), "run-*"), default="run-0-")
+        _, number, last_identity = last_run.split("-")
+        journal = self.path("journal", last_run)
+        finished = files.finished_folders(self.spark, journal)
+        if last_identity != identity or set(steps) <= set(finished):
+            journal = self.path("journal", f"run-{int(number) + 1:09d}-{identity}")
+            files.make_folder(self.spark, journal)
+        return journal
 
     def _load_raw(self) -> None:
         load_file(self.spark, self.source, self.raw.table("original_data"), schemas.PURCHASE_LINES)
@@ -148,6 +165,7 @@ class Refresh:
             ScoringOutputs.under(self.folder, self.report),
             partial(with_home_country, countries=countries),
             self.horizon_days,
+            self.settings,
         )
 
 

@@ -22,16 +22,16 @@ def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_customer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer as predicted by models fitted on the other folds. Logs each fold's scores."""
+    """Every customer as predicted by models fitted on the other folds. Reports fold scores."""
     predicted = validation.predict_out_of_fold(training_set(customer_features(spark, data_dir)))
-    validation.log_scores("Unseen customers", predicted, "fold")
+    validation.report_scores(predicted, Workspace(spark, "validation").table("fold_scores"), "fold")
     return predicted
 
 
 def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 60 days as predicted by models fitted 60 days earlier. Logs the scores."""
+    """The last 60 days as predicted by models fitted 60 days earlier. Reports the scores."""
     predicted = validation.backtest(_periods(spark, data_dir))
-    validation.log_scores("Later period", predicted)
+    validation.report_scores(predicted, Workspace(spark, "validation").table("backtest_scores"))
     return predicted
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillcast.models.boosting import ValueModels
+from tillcast.models.boosting import DEFAULT_TREES, TreeSettings, ValueModels
 from tillcast.operators.cleaning import as_purchases
 from tillcast.operators.feed import purchases_by_day
 from tillcast.operators.revenue import daily_revenue
@@ -68,10 +68,10 @@ class LiveScoring(StreamingJob):
         self._summary = CustomerSummary(self.spark, self.path("summary"))
         self._predictions = BatchTable(self.spark, self.path("predictions"))
 
-    def open_with(self, purchases: DataFrame) -> None:
+    def open_with(self, purchases: DataFrame, settings: TreeSettings = DEFAULT_TREES) -> None:
         """Fit the models on the purchase history and summarise it, unless that has been done."""
         if not ValueModels.are_saved(self.spark, self.path("models")):
-            train_models(purchases, self.path("models"))
+            train_models(purchases, self.path("models"), settings=settings)
         self._summary.open_with(purchases)
 
     @cached_property
