@@ -12,7 +12,8 @@ DEFINED = [name for name in QUERIES if has_sql_definition(name)]
 MODELLED = [
     name
     for name, query in QUERIES.items()
-    if query.__module__.endswith(("predictions", "validation")) and name != "baseline_scores"
+    if query.__module__.endswith(("predictions", "validation"))
+    and name not in ("baseline_scores", "gated_retraining")
 ] + ["stream_customer_scoring"]
 
 

@@ -44,11 +44,16 @@ def test_from_the_purchase_file_to_the_report_step_by_step(spark, awkward_dir, t
     run("extract", extract, *shop)
     run("export", targets, "lake", "--store", tmp_path, *shop)
     run("database", tmp_path / "from_database.csv", *shop)
+    totals = tmp_path / "totals.sql"
+    totals.write_text('SELECT COUNT(customer_id) AS known, 1 AS "One"\nFROM sales -- all\n;')
+    run("fetch", totals, "board.totals", "--database", "shop")
     run("sql", script, tmp_path / "pairs.csv", *shop)
     run("score", extract, f"{awkward_dir}/label_weights.parquet", tmp_path, "--report", "board.clv")
 
     assert sorted(records(tmp_path / "b" / "o")) == sorted(records(extract))
     assert len(records(tmp_path / "from_database.csv")) == len(records(extract))
+    known = spark.table("shop.sales").count()
+    assert spark.table("board.totals").first().asDict() == {"known": known, "One": 1}
     assert records(tmp_path / "pairs.csv") == [[str(len(records(extract)))]]
     assert spark.table("board.clv").count() == len(records(tmp_path / "predictions.csv")) > 0
 

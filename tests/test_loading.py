@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, csv_parts
 from tillcast import schemas
-from tillcast.errors import MissingColumnError, MissingInputError, UnknownTaskError
+from tillcast.errors import MissingColumnError, MissingInputError, SqlFileError, UnknownTaskError
 from tillcast.plans import relational
 from tillcast.plans.loading import Manifest, ManifestEntry, load_task
 from tillcast.plans.normalizing import split_purchase_file
 from tillcast.sources.database import SETTINGS_PREFIX, Database
+from tillcast.sources.sql_file import run_database_file
 
 LONG = "x" * 256
 
@@ -111,3 +112,13 @@ def test_the_connections_share_a_hot_key(spark, frame, workspace):
     relational.load_refined_tables(database, sales, products, workspace.namespace("quarantine"))
     per_task = relational.query_extract(database).groupBy(F.spark_partition_id()).count()
     assert_rows(per_task, [(task, 200) for task in range(4)])
+
+
+@pytest.mark.parametrize("text", ["SELEKT 1;", "SELECT * FROM nowhere", "VALUES 1; VALUES 2", ""])
+def test_a_bad_database_file_raises_a_clear_error(spark, workspace, tmp_path, text):
+    script, database = tmp_path / "bad.sql", Database.from_session(spark)
+    with pytest.raises(MissingInputError):
+        run_database_file(database, str(script), workspace.table("result"))
+    script.write_text(text)
+    with pytest.raises(SqlFileError, match="bad.sql"):
+        run_database_file(database, str(script), workspace.table("result"))

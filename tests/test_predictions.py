@@ -93,6 +93,13 @@ def test_training_scores_are_those_of_the_published_predictions(result):
     assert scores.accuracy == pytest.approx((purchase.pred_buys == purchase.spend_60_flag).mean())
 
 
+def test_full_size_models_have_a_hundred_trees_over_all_customers(result):
+    nodes = result(predictions.full_size_model_training)
+    in_leaves = nodes[nodes.feature.isna()].groupby(["target", "tree"]).customers.sum()
+    assert list(in_leaves) == [len(result(predictions.spend_model))] * 200
+    assert nodes.node.max() in range(64, 128)
+
+
 def test_importances_add_up_and_are_ranked(result):
     importances = result(predictions.feature_importance).sort_values("position")
     assert len(importances) == 8

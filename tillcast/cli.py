@@ -20,7 +20,7 @@ from tillcast.operators.cleaning import as_purchases
 from tillcast.operators.enrichment import assign_country, with_home_country
 from tillcast.operators.extract import sort_extract
 from tillcast.operators.timeline import HORIZON_DAYS
-from tillcast.plans import exports, relational
+from tillcast.plans import exports, relational, retraining
 from tillcast.plans.feature_tables import rebuild_features
 from tillcast.plans.forecast import store_forecast, train_models
 from tillcast.plans.loading import Manifest, load_task
@@ -33,7 +33,7 @@ from tillcast.sources import files
 from tillcast.sources.catalog import Namespace, Table
 from tillcast.sources.csv import check_destination, write_csv
 from tillcast.sources.database import Database
-from tillcast.sources.sql_file import run_sql_file
+from tillcast.sources.sql_file import run_database_file, run_sql_file
 from tillcast.streaming.ingest import RawIngest, RedeliveryFilter
 from tillcast.streaming.live_tables import LiveRevenue, LiveRfm
 from tillcast.streaming.runtime import Inbox
@@ -107,7 +107,7 @@ def export(
 def database(spark: SparkSession, output: str, namespace: str = "refined") -> None:
     """Copy the namespace's sales and products to the JDBC database; write its extract as CSV."""
     check_destination(spark, output)
-    target, refined = Database.from_session(spark), _namespace(spark, namespace)
+    target, refined = Database.from_session(spark, namespace), _namespace(spark, namespace)
     sales, products = (refined.table(name).read(spark) for name in ("sales", "products"))
     relational.load_refined_tables(target, sales, products, Namespace(f"{namespace}_quarantine"))
     write_csv(relational.query_extract(target), output)
@@ -118,6 +118,11 @@ def sql(spark: SparkSession, file: str, output: str, namespace: str = "refined")
     write_csv(run_sql_file(spark, file, _namespace(spark, namespace).name), output)
 
 
+def fetch(spark: SparkSession, file: str, table: str, database: str = "refined") -> None:
+    """Run a SQL file's query in the JDBC database of that name, and store its result in a table."""
+    run_database_file(Database.from_session(spark, database), file, _table(spark, table))
+
+
 def score(
     spark: SparkSession,
     source: str,
@@ -153,6 +158,20 @@ def train(
     train_models(as_purchases(_read(spark, lines)), models, horizon_days, settings)
 
 
+def retrain(
+    spark: SparkSession,
+    lines: str,
+    cutoff: str,
+    registry: str,
+    horizon_days: int = HORIZON_DAYS,
+    settings: TreeSettings = DEFAULT_TREES,
+) -> None:
+    """Fit a spend model at an ISO day, and let it serve if it beats the registry's serving one."""
+    purchases, day = as_purchases(_read(spark, lines)), datetime.date.fromisoformat(cutoff)
+    versions = retraining.ModelRegistry(spark, registry)
+    print(retraining.retrain(purchases, day, versions, horizon_days, settings))
+
+
 def forecast(spark: SparkSession, lines: str, countries: str, models: str, table: str) -> None:
     """Replace a table with the saved models' forecast for every customer."""
     purchases = as_purchases(_read(spark, lines))
@@ -186,9 +205,11 @@ COMMANDS = (
     export,
     database,
     sql,
+    fetch,
     score,
     rebuild,
     train,
+    retrain,
     forecast,
     follow,
     query,

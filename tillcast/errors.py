@@ -42,7 +42,7 @@ class MissingNameError(DestinationError):
 
 
 class SqlFileError(TillcastError):
-    """A SQL file is empty or holds a statement that Spark refuses."""
+    """A SQL file is empty or holds a statement that Spark or the database refuses."""
 
 
 class IncompleteWriteError(TillcastError):

@@ -127,8 +127,8 @@ class ValueModels:
                 scored = scored.withColumn(target.output, clamped)
         return scored.drop(_VECTOR)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Add the models to ``folder`` as its newest version, which counts once all are written."""
+    def save(self, spark: SparkSession, folder: str) -> str:
+        """Add a version to ``folder``, which counts once all models are written; return its URI."""
         version = files.join(folder, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
         saves = [
             partial(ensemble.save, files.join(version, target.output))
@@ -136,6 +136,7 @@ class ValueModels:
         ]
         run_concurrently(spark, saves)
         files.mark_finished(spark, version)
+        return version
 
     @staticmethod
     def are_saved(spark: SparkSession, folder: str) -> bool:

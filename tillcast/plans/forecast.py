@@ -14,12 +14,13 @@ from tillcast.models.boosting import (
     training_set,
 )
 from tillcast.models.ranges import with_spend_range
-from tillcast.models.validation import predict_out_of_fold
+from tillcast.models.trees import tree_table
+from tillcast.models.validation import predict_out_of_fold, report_scores
 from tillcast.operators.enrichment import with_home_country
-from tillcast.operators.rfm import current_features, features_then_and_now, labelled_features
+from tillcast.operators.rfm import Labels, current_features, features_then_and_now, labelled_features
 from tillcast.operators.timeline import HORIZON_DAYS, latest_split
 from tillcast.session import materialize, run_concurrently
-from tillcast.sources.catalog import Table
+from tillcast.sources.catalog import Namespace, Table
 
 
 def train_models(
@@ -35,6 +36,23 @@ def train_models(
     return models
 
 
+def train_and_publish(
+    features: DataFrame, model_folder: str, results: Namespace, settings: TreeSettings = DEFAULT_TREES
+) -> DataFrame:
+    """Fit and save both models on labelled features, and return their trees as a table.
+
+    ``results`` gets the tables ``predictions``, ``training_scores`` and ``trees``.
+    """
+    spark, features = features.sparkSession, training_set(features)
+    models = ValueModels.fit(features, settings=settings)
+    version = models.save(spark, model_folder)
+    results.create(spark)
+    results.table("predictions").replace(models.score(features))
+    report_scores(results.table("predictions").read(spark), results.table("training_scores"))
+    results.table("trees").replace(tree_table(spark, models, version, Labels.of(features)))
+    return results.table("trees").read(spark)
+
+
 def store_forecast(
     purchases: DataFrame, countries: DataFrame, model_folder: str, table: Table
 ) -> int:

@@ -1,7 +1,8 @@
-"""Reports on customer value, retention and revenue that need no predictive model."""
+"""Reports on customer value, retention and revenue that need no boosted trees."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.models import attrition, seasonal
 from tillcast.models.clustering import cluster_customers
 from tillcast.operators import first_purchase, lifetime, retention, revenue, segments, sketches
 from tillcast.operators.enrichment import with_home_country
@@ -75,6 +76,17 @@ def discounted_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetime.discounted_lifetime_value(Dataset(spark, data_dir).purchases())
 
 
+def probabilistic_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of still being active, and their expected value over the next year."""
+    histories = attrition.purchase_histories(Dataset(spark, data_dir).purchases())
+    return attrition.with_outlook(histories, attrition.fit_attrition(histories))
+
+
+def seasonal_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's daily revenue for the next 60 days, from its trend, weekdays and months."""
+    return seasonal.forecast_revenue(Dataset(spark, data_dir).purchases(), "product_category")
+
+
 def revenue_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the dashboard's table of revenue by month, country and category, and return it."""
     cube = revenue.revenue_cube(Dataset(spark, data_dir).purchases())

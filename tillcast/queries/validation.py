@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.frames import small_frame
 from tillcast.models import evaluation, validation
 from tillcast.models.boosting import training_set
 from tillcast.operators.enrichment import with_home_country
 from tillcast.operators.timeline import latest_split
-from tillcast.queries.features import customer_features
+from tillcast.plans.retraining import ModelRegistry, backfill
+from tillcast.queries.features import BACKFILLED_CUTOFFS, customer_features
 from tillcast.sources.dataset import Dataset
 from tillcast.sources.workspace import Workspace
 
@@ -61,3 +63,16 @@ def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     tuning = validation.tune_depth(training_set(customer_features(spark, data_dir)))
     tuning.models.save(spark, Workspace(spark, "tuning").path("models"))
     return tuning.scores
+
+
+def gated_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the spend model at five past cutoffs; a version serves only if it does better."""
+    registry = ModelRegistry(spark, Workspace(spark, "retraining").path("models"))
+    trials = small_frame(
+        spark,
+        backfill(Dataset(spark, data_dir).purchases(), BACKFILLED_CUTOFFS - 1, registry),
+        "version int, train_cutoff string, train_rows long, test_rows long, actual_spend double, "
+        "test_variance double, predicted_spend double, new_mse double, serving_mse double, "
+        "promoted boolean, serving_version int",
+    )
+    return trials.withColumn("train_cutoff", trials.train_cutoff.cast("date"))

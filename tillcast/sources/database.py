@@ -1,9 +1,11 @@
 """Tables in a relational database, reached over JDBC."""
 
 import os
-import uuid
+import re
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +29,14 @@ class Database:
     max_connections: int = MAX_CONNECTIONS
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
+    def from_session(cls, spark: SparkSession, name: str = "refined") -> "Database":
         """The database that the session's ``spark.tillcast.jdbc.*`` settings describe.
 
-        Without them, a local session gets a new Derby database in its own memory, which no other
-        process can see.
+        ``name`` takes the place of ``{database}`` in the URL. Without a URL, a local session gets
+        a Derby database of that name in its own memory, which no other session can see.
         """
+        if not re.fullmatch(r"\w+", name):
+            raise ConfigurationError(f"{name!r} is no name for a database")
         settings = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
@@ -40,18 +44,18 @@ class Database:
         }
         connections = int(settings.pop("numPartitions", MAX_CONNECTIONS))
         if "url" in settings:
-            return cls(spark, settings.pop("url"), settings, connections)
+            return cls(spark, settings.pop("url").replace("{database}", name), settings, connections)
         if not runs_in_one_process(spark):
             raise ConfigurationError(f"Set {SETTINGS_PREFIX}url to a database that executors reach")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-        url = f"jdbc:derby:memory:tillcast_{uuid.uuid4().hex};create=true"
+        url = f"jdbc:derby:memory:{spark._jsparkSession.sessionUUID()}_{name};create=true"
         return cls(spark, url, settings, min(connections, spark.sparkContext.defaultParallelism))
 
     def quote(self, name: str) -> str:
         """A column name as this database wants it in a statement."""
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.quoteIdentifier(name)
+        return dialect.quoteIdentifier(self._stored_name(name))
 
     def replace_table(self, rows: DataFrame, table: str) -> int:
         """Drop and create ``table``, insert ``rows`` in batches, and return the number stored.
@@ -59,7 +63,7 @@ class Database:
         Each task inserts in one transaction, but an executor lost just after its commit has its
         task run again. The table is therefore counted, and loaded anew if it has the wrong size.
         """
-        expected = rows.count()
+        expected, rows = rows.count(), rows.toDF(*map(self._stored_name, rows.columns))
         writer = rows.write.options(batchsize=ROWS_PER_REQUEST, numPartitions=self.max_connections)
         for _ in range(LOAD_ATTEMPTS):
             writer.jdbc(self.url, table, "overwrite", dict(self.properties))
@@ -74,15 +78,9 @@ class Database:
 
     def create_index(self, table: str, column: str) -> None:
         """Index one column. Spark's JDBC source runs only queries, so this connects directly."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(dict(self.properties))
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
+        with self._connect() as connection:
             statement = f"CREATE INDEX {table}_{column} ON {table} ({self.quote(column)})"
             connection.createStatement().executeUpdate(statement)
-        finally:
-            connection.close()
 
     def query(self, sql: str, shard: str | None = None) -> DataFrame:
         """The whole result of a query that runs in the database.
@@ -90,6 +88,25 @@ class Database:
         If the result has a ``shard`` column that counts from 0, each connection fetches one shard.
         """
         shards = () if shard is None else (shard, 0, self.max_connections, self.max_connections)
-        return self.spark.read.option("fetchsize", ROWS_PER_REQUEST).jdbc(
-            self.url, f"({sql}) query_result", *shards, properties=dict(self.properties)
+        # The line break keeps a closing comment from swallowing the bracket.
+        result = self.spark.read.option("fetchsize", ROWS_PER_REQUEST).jdbc(
+            self.url, f"({sql}\n) query_result", *shards, properties=dict(self.properties)
         )
+        if self._folds_to_upper_case:
+            return result.toDF(*(name.lower() if name.isupper() else name for name in result.columns))
+        return result
+
+    def _connect(self):
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
+    @cached_property
+    def _folds_to_upper_case(self) -> bool:
+        with self._connect() as connection:
+            return connection.getMetaData().storesUpperCaseIdentifiers()
+
+    def _stored_name(self, name: str) -> str:
+        """The spelling under which a user's SQL finds the column without quoting it."""
+        return name.upper() if self._folds_to_upper_case else name
