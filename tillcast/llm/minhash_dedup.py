@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.errors import ConfigurationError
-from tillcast.frames import union_all
+from tillcast.frames import column, union_all
 from tillcast.llm.arrays import batch_chunks, byte_view
 from tillcast.llm.columns import ids_and_texts, unused_name
 from tillcast.llm.components import (
@@ -131,8 +131,8 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
         .join(dropped, "doc_id", "left_anti")
         .withColumn(copy, F.row_number().over(by_text))
         .where(F.col(copy) == 1)
-        .drop(copy)
-        .unionByName(documents.where("doc_id IS NULL"))
+        .select(*map(column, documents.columns))
+        .union(documents.where("doc_id IS NULL"))
     )
 
 
