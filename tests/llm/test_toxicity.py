@@ -5,7 +5,14 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tillcast.llm import queries
-from tillcast.llm.toxicity import Training, drop_toxic, score_toxicity, subwords, train_toxicity
+from tillcast.llm.toxicity import (
+    NGRAM_SIZES,
+    Training,
+    drop_toxic,
+    score_toxicity,
+    subwords,
+    train_toxicity,
+)
 
 LABELS = "doc_id long, toxic int"
 # Insults that are made up for the test.
@@ -27,9 +34,9 @@ def model(spark):
 def test_words_share_buckets_as_they_share_character_ngrams():
     def ngrams(word: str) -> set[str]:
         marked = f" {word} "
-        return {marked[i : i + n] for n in range(3, 7) for i in range(len(marked) - n + 1)}
+        return {marked[i : i + n] for n in NGRAM_SIZES for i in range(len(marked) - n + 1)}
 
-    entries, buckets = subwords(pa.array(["«Größer!»", "größe", "a"]))
+    entries, buckets = subwords(pa.array(["«Größer!»", "größe", "an"]))
     first, second, third = (set(buckets[entries == index]) for index in range(3))
     assert (len(first), len(second), len(third)) == (len(ngrams("größer")), len(ngrams("größe")), 1)
     assert len(first & second) == len(ngrams("größer") & ngrams("größe"))

@@ -5,7 +5,7 @@ that mean into a probability. Embeddings and softmax are trained together. A mis
 word shares most n-grams with the one seen in training, and so most of its vector.
 
 An insult may be one word in a hundred, and in a mean it drowns in the chance weights of the others.
-So only the n-grams whose presence depends most on the label get an embedding. All others count in
+So only the n-grams that are most clearly tied to toxic texts get an embedding. All others count in
 the mean as the zero vector.
 """
 
@@ -33,13 +33,15 @@ from tillcast.llm.arrays import (
 from tillcast.llm.columns import ids_and_texts, readable_text
 from tillcast.llm.runtime import Batches, map_batches, ship_package
 from tillcast.llm.shingles import shingle_sets
-from tillcast.session import shuffle_partitions
+from tillcast.session import materialize, shuffle_partitions
 from tillcast.sources.workspace import staged
 
-NGRAM_SIZES = range(3, 7)
+NGRAM_SIZES = range(4, 7)
 BUCKET_BITS = 22
 # Each bag has so many zero vectors more, so that one look-alike word can't condemn a short text.
 PADDING_NGRAMS = 1000
+# In choosing the n-grams, one text is evidence for at most so many occurrences of each.
+MAX_VOTES = 8
 
 _OUTER_MARKS = string.punctuation + "¡¿«»‘’“”„…"
 # Listing every n-gram of a text takes about 100 bytes per byte of it.
@@ -61,7 +63,7 @@ class Training:
     dimensions: int = 16
     steps: int = 200
     learning_rate: float = 0.05
-    decay: float = 0.1
+    decay: float = 0.03
     seed: int = 0
 
 
@@ -113,7 +115,7 @@ def train_toxicity(
         if not (clean and toxic):
             bias = np.log([clean + 1, toxic + 0.01])
             return ToxicityModel(np.empty(0, np.int64), np.empty((0, 1)), np.zeros((1, 2)), bias)
-        buckets, relevance = _vocabulary(examples, clean, toxic, training)
+        buckets, relevance = _vocabulary(examples, training)
         bags, classes = _collect_bags(examples, buckets, training)
     return ToxicityModel(buckets, *fit_jointly(bags, classes, relevance, training))
 
@@ -237,48 +239,39 @@ def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys >> 32, keys & 0xFFFFFFFF, counts
 
 
-def _count_holders(batches: Batches) -> Batches:
-    holders = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+def _count_votes(batches: Batches) -> Batches:
+    votes = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for chunk in batch_chunks(batches, _TRAINING_CHUNK_BYTES):
-        rows, buckets, _ = _ngram_counts(chunk["text"])
-        cells, counts = distinct_counts(chunk["toxic"].to_numpy()[rows] << BUCKET_BITS | buckets)
-        holders.ravel()[cells] += counts
-    seen = np.flatnonzero(holders[0] | holders[1])
-    yield pa.record_batch({"bucket": seen, "clean": holders[0, seen], "toxic": holders[1, seen]})
+        rows, buckets, counts = _ngram_counts(chunk["text"])
+        cells = chunk["toxic"].to_numpy()[rows] << BUCKET_BITS | buckets
+        np.add.at(votes.ravel(), cells, np.minimum(counts, MAX_VOTES).astype(np.int32))
+    seen = np.flatnonzero(votes[0] | votes[1])
+    yield pa.record_batch({"bucket": seen, "clean": votes[0, seen], "toxic": votes[1, seen]})
 
 
-def _vocabulary(
-    examples: DataFrame, clean: int, toxic: int, training: Training
-) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that tell most about the label, in ascending order, and their relevance.
+def _vocabulary(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that are most clearly toxic, in ascending order, and their relevance.
 
-    Relevance is the log odds ratio of the label given the bucket, less two standard errors, so it
-    is high only for a difference that is both large and well attested.
+    That rests on the share of a bucket's occurrences that lie in toxic texts: the lower end of its
+    Wilson interval is high only if the share is both large and well attested.
     """
-    holders = (
-        map_batches(examples, _count_holders, "bucket long, clean int, toxic int")
+    votes = materialize(
+        map_batches(examples, _count_votes, "bucket long, clean int, toxic int")
         .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum(F.col("clean") + F.col("toxic")).alias("all"))
     )
-    share = toxic / (clean + toxic)
-    cells = [
-        F.col("toxic") + share,
-        clean - F.col("clean") + 1 - share,
-        toxic - F.col("toxic") + share,
-        F.col("clean") + 1 - share,
-    ]
-    log_odds = F.log(cells[0] * cells[1] / (cells[2] * cells[3]))
-    relevance = F.abs(log_odds) - 2 * F.sqrt(sum(1 / cell for cell in cells))
+    toxic, total = F.col("toxic"), F.col("all")
+    by_chance = votes.agg(F.zeroifnull(F.sum(toxic) / F.sum(total))).first()[0]
+    # The interval of two standard deviations.
+    least_share = (toxic + 2 - 2 * F.sqrt(toxic * (1 - toxic / total) + 1)) / (total + 4)
     chosen = (
-        holders.select("bucket", relevance.alias("relevance"))
-        .where("relevance > 0")
-        .orderBy(F.desc("relevance"), "bucket")
-        .limit(training.vocabulary_size)
-        .toArrow()
-        .sort_by("bucket")
+        votes.select("bucket", (least_share - by_chance).alias("excess"))
+        .where("excess > 0")
+        .orderBy(F.desc("excess"), "bucket")
+        .take(training.vocabulary_size)
     )
-    relevance = chosen["relevance"].to_numpy()
-    return chosen["bucket"].to_numpy(), (relevance / relevance.max(initial=0)) ** 2
+    buckets, excess = np.array(sorted(chosen)).reshape(-1, 2).T
+    return buckets.astype(np.int64), (excess / excess.max(initial=0)) ** 4
 
 
 def _to_bags(vocabulary: np.ndarray, batches: Batches) -> Batches:
