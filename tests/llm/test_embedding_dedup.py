@@ -57,9 +57,8 @@ def test_the_target_recall_holds_for_unseen_pairs_in_a_small_part_of_the_grid(ta
 def test_a_crowd_of_near_copies_is_counted_exactly_across_tiles(frame):
     singles = units(300, 0)
     crowd = turned(np.repeat(units(1, 1), 200, axis=0), 0.985, 2)
-    vectors = np.vstack(
-        [singles, crowd, crowd[:20], 7 * turned(singles[:80], 0.97, 3), turned(singles[80:], 0.92, 4)]
-    )
+    close, too_far = 7 * turned(singles[:80], 0.97, 3), turned(singles[80:], 0.92, 4)
+    vectors = np.vstack([singles, crowd, crowd[:20], close, too_far])
     ids, labels = list(range(len(vectors)))[::-1], np.arange(len(vectors)) % 7 // 6
     table = frame(zip(ids, vectors.tolist(), labels.tolist()), SCHEMA)
     found = near_duplicate_vectors(table, Search(cell_rows=16, block_rows=64))

@@ -65,7 +65,8 @@ def test_crowded_regions_go_deeper_and_still_find_the_copies(spark):
 def test_a_large_group_with_one_stranger_makes_few_and_small_tiles(frame):
     members = [(0, doc_id, min(doc_id, 1), 1) for doc_id in range(2001)]
     members = frame(members, "group long, doc_id long, component long, rows long")
-    sizes = [n for _, n in minhash_dedup._tiles(members, Forest(block_rows=100)).groupBy("tile").count().collect()]
+    tiles = minhash_dedup._tiles(members, Forest(block_rows=100))
+    sizes = [rows for _, rows in tiles.groupBy("tile").count().collect()]
     assert len(sizes) == 20 and max(sizes) < 150
 
 

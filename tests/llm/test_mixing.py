@@ -15,7 +15,8 @@ from tillcast.llm import queries
 from tillcast.llm.mixing import Recipe, golden_step, mix_documents, plan_mix
 
 SCHEMA = "doc_id long, text string, source string"
-ROWS = [(i, prose(i, 5 + i % 40), ["hot", "hot", "hot", "b", "Z", "é", None][i % 7]) for i in range(90)]
+SOURCES = ["hot", "hot", "hot", "b", "Z", "é", None]
+ROWS = [(i, prose(i, 5 + i % 40), SOURCES[i % 7]) for i in range(90)]
 ROWS += [(100, None, "wordless"), (101, " ", "b"), (102, prose(0, 3000), "hot"), (103, "a b", "")]
 ROWS += [(None, "no id at all", "b"), ROWS[3], (3, "the same id", "b")]
 
@@ -25,10 +26,10 @@ def reshared_targets(sizes: dict, budget: float = 1.5) -> dict:
     weights, targets = dict(zip(names, cycle([3, 1, 2]))), {}
     while True:
         level = (budget * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
-        full = {name: 2 * sizes[name] for name in weights if level * weights[name] > 2 * sizes[name]}
+        full = [name for name in weights if level * weights[name] > 2 * sizes[name]]
         if not full:
             return targets | {name: level * weight for name, weight in weights.items()}
-        targets |= full
+        targets |= {name: 2 * sizes[name] for name in full}
         weights = {name: weight for name, weight in weights.items() if name not in full}
 
 
@@ -77,7 +78,8 @@ def test_odd_rows_meet_their_targets_in_an_even_schedule(frame):
 
 
 def test_mixed_documents_are_left_out_cut_or_repeated(frame):
-    rows = [(i, f" {prose(i, 10)}\n", "abc"[i // 10]) for i in range(30)] + [(None, "x y", None)] * 2
+    rows = [(i, f" {prose(i, 10)}\n", "abc"[i // 10]) for i in range(30)]
+    rows += [(None, "x y", None)] * 2
     table = with_clashes(frame(rows, SCHEMA).selectExpr("*", "length(text) AS n_chars"))
     mixed = mix_documents(table, Recipe({"a": 165, "b": 37, None: 50}, 210 / 304, max_epochs=2))
     assert mixed.columns == table.columns

@@ -93,5 +93,6 @@ def test_an_empty_table_gives_empty_files_and_a_missing_folder_an_error(spark, w
 
 def test_the_sample_corpus_survives_the_round_trip(cluster_like, sample_dir, sample_texts):
     ids = [library_ids(text, 2) for text in sample_texts.values()]
-    expected = zip(sample_texts, accumulate(map(len, ids), initial=0), map(len, ids), map(crc_of, ids))
+    starts = accumulate(map(len, ids), initial=0)
+    expected = zip(sample_texts, starts, map(len, ids), map(crc_of, ids))
     assert_rows(queries.token_file_round_trip(cluster_like, sample_dir), expected)

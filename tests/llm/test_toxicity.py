@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tillcast.frames import small_frame
 from tillcast.llm import queries
 from tillcast.llm.toxicity import (
     NGRAM_SIZES,
@@ -28,7 +29,7 @@ def model(spark):
     texts = [insulting(i, INSULTS[i % 3]) if i % 4 == 0 else prose(i, 60) for i in range(200)]
     labels = [(i, int(i % 4 == 0)) for i in range(200 + len(ODD_TEXTS)) if i < 200 or i % 4]
     labels += [(None, 1), (1, None), (0, 0), (0, 1), (9999, 1)]
-    return train_toxicity(documents(spark, texts + ODD_TEXTS), spark.createDataFrame(labels, LABELS))
+    return train_toxicity(documents(spark, texts + ODD_TEXTS), small_frame(spark, labels, LABELS))
 
 
 def test_words_share_buckets_as_they_share_character_ngrams():
@@ -38,7 +39,7 @@ def test_words_share_buckets_as_they_share_character_ngrams():
 
     entries, buckets = subwords(pa.array(["«Größer!»", "größe", "an"]))
     first, second, third = (set(buckets[entries == index]) for index in range(3))
-    assert (len(first), len(second), len(third)) == (len(ngrams("größer")), len(ngrams("größe")), 1)
+    assert [*map(len, (first, second, third))] == [len(ngrams("größer")), len(ngrams("größe")), 1]
     assert len(first & second) == len(ngrams("größer") & ngrams("größe"))
 
 
@@ -51,7 +52,7 @@ def test_unseen_misspellings_are_toxic_and_clean_texts_are_not(model):
 
 def test_odd_rows_are_scored_and_only_toxic_ones_are_dropped(spark, model):
     rude = insulting(5, INSULTS[0])
-    table = documents(spark, [*ODD_TEXTS, prose(7, 300_000), (None, "fine"), (50, rude), (50, rude)])
+    table = documents(spark, [*ODD_TEXTS, prose(7, 300_000), (None, "fine"), *[(50, rude)] * 2])
     scores = [row.score for row in score_toxicity(table, model).collect()]
     assert len(scores) == table.count() and all(0 <= score <= 1 for score in scores)
     assert scores[0] == scores[1] == scores[2]

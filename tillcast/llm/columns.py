@@ -21,7 +21,7 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 
 
 def with_text(documents: DataFrame, text: Column) -> DataFrame:
-    """Replace ``text``, and bring ``n_chars`` up to date where there is one and the text changed."""
+    """Replace ``text``, and recount ``n_chars``, if there is one, where the text changed."""
     changes = {"text": text}
     if "n_chars" in documents.columns:
         length = F.length(text).cast(documents.schema["n_chars"].dataType)

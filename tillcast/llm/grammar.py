@@ -49,7 +49,8 @@ class Grammar:
         while len(places):
             symbols[places] = found
             open_rules = np.flatnonzero(found >= len(self.alphabet))
-            places, rule = places[open_rules], found[open_rules].astype(np.int64) - len(self.alphabet)
+            places = places[open_rules]
+            rule = found[open_rules].astype(np.int64) - len(self.alphabet)
             places = np.concatenate([places, places + self._symbol_lengths[left[rule]]])
             found = np.concatenate([left[rule], right[rule]])
         return self.alphabet[symbols[start - origin : end - origin]]

@@ -29,6 +29,7 @@ _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 _STEP_CANDIDATES = 64
 # Points find their source by an equi-join on cells of so many lattice points.
 _CELL_POINTS = 64
+_ZONE_POINTS = _CELL_POINTS << 12
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,8 @@ def _div(dividend: Column, divisor: int) -> Column:
 def _weighted(sources: DataFrame, recipe: Recipe) -> DataFrame:
     name = F.col("source.name")
     if isinstance(recipe.weights, Mapping):
-        named = [F.when(name.eqNullSafe(key), float(value)) for key, value in recipe.weights.items()]
+        given = recipe.weights.items()
+        named = [F.when(name.eqNullSafe(source), float(weight)) for source, weight in given]
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     cycle = F.lit([float(weight) for weight in recipe.weights])
     weight = cycle[((F.col("position") - 1) % len(recipe.weights)).cast("int")]
@@ -195,13 +197,13 @@ def _slots(targets: DataFrame, recipe: Recipe) -> DataFrame:
         "source",
         low.alias("low"),
         high.alias("high"),
-        F.explode(F.sequence(_div(low, _CELL_POINTS**3), _div(high, _CELL_POINTS**3))).alias("zone"),
+        F.explode(F.sequence(_div(low, _ZONE_POINTS), _div(high, _ZONE_POINTS))).alias("zone"),
     )
     # A large source's cells are listed zone by zone, by many tasks.
-    first_cell, zone_cells = F.col("zone") * _CELL_POINTS**2, _CELL_POINTS**2
+    zone_start = F.col("zone") * _ZONE_POINTS
     own_cells = F.sequence(
-        F.greatest(first_cell, _div(F.col("low"), _CELL_POINTS)),
-        F.least(first_cell + zone_cells - 1, _div(F.col("high"), _CELL_POINTS)),
+        _div(F.greatest("low", zone_start), _CELL_POINTS),
+        _div(F.least("high", zone_start + _ZONE_POINTS - 1), _CELL_POINTS),
     )
     cells = stretches.repartition("source", "zone").withColumn("cell", F.explode(own_cells))
 

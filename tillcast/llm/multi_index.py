@@ -134,7 +134,7 @@ def _farthest_neighbours(sample: np.ndarray, threshold: float) -> tuple[np.ndarr
 
 
 def _turned(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
-    """Each vector turned in a random direction, until its cosine with the original is ``cosine``."""
+    """Each vector turned in a random direction, by the angle that has this ``cosine``."""
     aside = random.normal(size=units.shape)
     aside -= units * (aside * units).sum(axis=1, keepdims=True)
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)

@@ -57,7 +57,8 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
         return pa.array(words, pa.list_(pa.string()))
 
     def beginning_at(start: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.least(F.length("name") - start + 1, F.lit(MAX_WORD_LETTERS)))
+        longest = F.least(F.length("name") - start + 1, F.lit(MAX_WORD_LETTERS))
+        lengths = F.sequence(F.lit(1), longest)
         return F.transform(lengths, lambda length: F.substring("name", start, length))
 
     substrings = F.flatten(F.transform(F.sequence(F.lit(1), F.length("name")), beginning_at))

@@ -5,10 +5,10 @@ matches. Levels of equal size then merge, like the digits of a binary counter (B
 1980). After n batches there are at most log2(n) + 1 levels, and no suffix has been rewritten more
 often than that.
 
-The arrays are sparse. Every window of ``min_bytes`` picks one *anchor* inside itself, by its content
-alone, and only the suffixes at anchors are listed, in the order of their first ``PREFIX_BYTES``.
-Equal windows pick the same place, so every long match shows as a match between two anchors, though
-there is only about one anchor per half window.
+The arrays are sparse. Every window of ``min_bytes`` picks one *anchor* inside itself, by its
+content alone, and only the suffixes at anchors are listed, in the order of their first
+``PREFIX_BYTES``. Equal windows pick the same place, so every long match shows as a match between
+two anchors, though there is only about one anchor per half window.
 
 A level is cut into shards by a hash of that prefix, and one task merges one shard. Equal prefixes
 are reported once and then share one entry, so a passage that stands everywhere weighs no more in a

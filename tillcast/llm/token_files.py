@@ -100,12 +100,15 @@ def read_token_files(
     return map_batches(shards.join(parts, "part"), partial(_expand_shards, doc_ids), schema)
 
 
-def _compress_part(tokenizer: Broadcast, end_id: int, shard_tokens: int, batches: Batches) -> Batches:
+def _compress_part(
+    tokenizer: Broadcast, end_id: int, shard_tokens: int, batches: Batches
+) -> Batches:
     offset = 0
     for chunk in batch_chunks(batches, CHUNK_BYTES):
         ids, borders = worker_encoder(tokenizer.value).encode(chunk["text"], end_id)
         for rows in chunk_slices(borders, shard_tokens):
-            shard_ids, doc_ids = ids[borders[rows.start] : borders[rows.stop]], chunk["doc_id"][rows]
+            shard_ids = ids[borders[rows.start] : borders[rows.stop]]
+            doc_ids = chunk["doc_id"][rows]
             contents = {
                 "part": chunk["part"][0].as_py(),
                 "offset": offset,
@@ -148,7 +151,8 @@ def _expand_shards(doc_ids: Collection[int] | None, batches: Batches) -> Batches
         if wanted is None:
             stretches = [(0, len(shard["doc_ids"]))]
         else:
-            stretches = [(row, row + 1) for row, doc in enumerate(shard["doc_ids"]) if doc in wanted]
+            rows = (row for row, doc_id in enumerate(shard["doc_ids"]) if doc_id in wanted)
+            stretches = [(row, row + 1) for row in rows]
         for first, end in stretches:
             cuts = borders[first : end + 1]
             yield pa.record_batch(

@@ -111,7 +111,8 @@ def _tokens(urls: DataFrame, word_counts: DataFrame) -> DataFrame:
     host_words = names.join(segment_names(names, word_counts), "name")
     # All numbers count as one token, since their values are mostly ids.
     numbers_alike = F.regexp_replace(F.lower("path"), "[0-9]+", "0")
-    path_words = paths.withColumn("words", F.regexp_extract_all(numbers_alike, F.lit(r"\p{L}+|0"), 0))
+    path_tokens = F.regexp_extract_all(numbers_alike, F.lit(r"\p{L}+|0"), 0)
+    path_words = paths.withColumn("words", path_tokens)
 
     def listed(words: DataFrame, field: str) -> DataFrame:
         value, token = F.col(field).alias("value"), F.explode("words").alias("token")
