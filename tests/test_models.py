@@ -188,8 +188,10 @@ def test_ranges_fitted_earlier_hold_the_later_spend_of_all_and_of_the_top(spark,
 
 
 def test_validation_scores_are_stored_and_returned(spark, frame, workspace):
-    rows = [(1, 0.0, 0, 2.0, 0.0), (3, 8.0, 1, 6.0, 1.0), (2, 0.0, 0, 4.0, 1.0), (4, 8.0, 1, 4.0, 1.0)]
-    scored, report = frame(rows, SCORED).selectExpr("*", "customer_id % 2 AS fold"), workspace.table("s")
+    rows = [(1, 0.0, 0, 2.0, 0.0), (3, 8.0, 1, 6.0, 1.0)]
+    rows += [(2, 0.0, 0, 4.0, 1.0), (4, 8.0, 1, 4.0, 1.0)]
+    scored = frame(rows, SCORED).selectExpr("*", "customer_id % 2 AS fold")
+    report = workspace.table("scores")
     scores = validation.report_scores(scored, report, "fold")
     assert [(row.fold, row.r2_spend, row.accuracy) for row in scores] == [(0, 0, 0.5), (1, 0.75, 1)]
     assert_rows(report.read(spark), scores)

@@ -104,7 +104,9 @@ def test_a_refresh_resumes_even_if_the_catalog_forgot_it(spark, workspace, tmp_p
     assert "someday" in "".join(csv_parts(job.path("set_aside", "undated_lines.csv")))
 
 
-def test_only_an_unfinished_run_of_the_same_file_is_resumed(spark, workspace, tmp_path, monkeypatch):
+def test_only_an_unfinished_run_of_the_same_file_is_resumed(
+    spark, workspace, tmp_path, monkeypatch
+):
     source = tmp_path / "original_data.csv"
     source.write_text(PURCHASE_FILE)
     namespaces = map(workspace.namespace, ("raw", "refined", "reports"))

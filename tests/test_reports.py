@@ -21,7 +21,7 @@ def day(number: int) -> datetime.date:
 @pytest.fixture
 def purchases(frame):
     def build(*lines: tuple):
-        rows = [(customer, number and day(number), float(price)) for customer, number, price in lines]
+        rows = [(buyer, number and day(number), float(price)) for buyer, number, price in lines]
         return frame(rows, "customer_id long, date date, price double")
 
     return build

@@ -98,7 +98,7 @@ def test_a_file_that_was_held_up_for_years_is_still_read(data, inbox, folder):
     assert_matches_sql(job.lines().collect(), definition, data.folder)
 
 
-def test_a_key_that_turns_hot_later_is_paired_in_full_and_shared_among_tasks(spark, tmp_path, folder):
+def test_a_key_that_turns_hot_later_is_paired_in_full_by_many_tasks(spark, tmp_path, folder):
     sales = spark.range(0, 1500, 1, 4).selectExpr(
         "id AS customer_id", "'FR' AS country", "'20240101' AS date", "least(id, 7) AS product_id"
     )

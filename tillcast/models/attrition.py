@@ -89,8 +89,9 @@ def fit_attrition(histories: DataFrame) -> Parameters:
         for (i, j), bend in zip(pairs, bends[4:]):
             curvature[i, j] = curvature[j, i] = (bend - bends[i] - bends[j]) / 2
         sizes, basis = np.linalg.eigh(curvature)
-        steps = np.clip(slope @ basis / (abs(sizes) + _DAMPINGS[:, None]), -_LONGEST_STEP, _LONGEST_STEP)
-        better, higher = best_of(np.clip(point + steps @ basis.T, -_LOG_LIMIT, _LOG_LIMIT))
+        along_basis = slope @ basis / (abs(sizes) + _DAMPINGS[:, None])
+        steps = np.clip(along_basis, -_LONGEST_STEP, _LONGEST_STEP) @ basis.T
+        better, higher = best_of(np.clip(point + steps, -_LOG_LIMIT, _LOG_LIMIT))
         if higher - value < MIN_GAIN:
             break
         point, value = better, higher

@@ -18,8 +18,10 @@ _WEEKDAYS, _MONTHS = range(7), range(2, 13)
 _DAYS_AT_ONCE = 10_000
 
 
-def forecast_revenue(purchases: DataFrame, group: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Per ``group`` and ``forecast_date`` after the latest date: the least-squares ``pred_revenue``.
+def forecast_revenue(
+    purchases: DataFrame, group: str, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """Per ``group`` and coming ``forecast_date``: the least-squares ``pred_revenue``.
 
     A day without lines counts as 0. With less than a year of dates there is no forecast.
     """
@@ -28,7 +30,8 @@ def forecast_revenue(purchases: DataFrame, group: str, horizon_days: int = HORIZ
     first, last = daily.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
     days = last - first + 1
     if days < MIN_DAYS:
-        return daily.limit(0).select(group, "date", "spend").toDF(group, "forecast_date", "pred_revenue")
+        no_rows = daily.select(group, "date", "spend").limit(0)
+        return no_rows.toDF(group, "forecast_date", "pred_revenue")
 
     def design(start: int, stop: int) -> np.ndarray:
         numbers = np.arange(start, stop)[:, None]

@@ -20,7 +20,7 @@ def tree_table(spark: SparkSession, models: ValueModels, version: str, labels: L
     for target, ensemble in models.ensembles.items():
         # MLlib saves the nodes as Parquet. They are the model, which is in memory already.
         saved = spark.read.parquet(files.join(version, target.output, "data"))
-        nodes = {(node.treeID, node.id): node for node in saved.select("treeID", "nodeData.*").collect()}
+        nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved.collect()}
         for tree, weight in enumerate(ensemble.treeWeights):
             listed = _walk(nodes, tree, weight)
             rows += [(getattr(labels, target.label), tree + 1, *node) for node in listed]

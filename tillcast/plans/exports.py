@@ -84,10 +84,10 @@ def _object_path(bucket: str, name: str) -> str:
     return "/".join(f"~{part}" if part.lstrip("~") in ("", ".", "..") else part for part in parts)
 
 
-def _is_nested(destination: str | Table, others: Iterable[str | Table]) -> bool:
+def _is_nested(uri: str, others: Iterable[str | Table]) -> bool:
     """Whether one object's folder would hold another's, which replacing it would destroy."""
-    uris = (other for other in others if isinstance(other, str) and isinstance(destination, str))
-    return any(uri.startswith(f"{destination}/") or destination.startswith(f"{uri}/") for uri in uris)
+    uris = (other for other in others if isinstance(other, str))
+    return any(other.startswith(f"{uri}/") or uri.startswith(f"{other}/") for other in uris)
 
 
 @dataclass(frozen=True)
@@ -128,18 +128,19 @@ class Exporter:
 
     def export_all(self, result: DataFrame) -> DataFrame:
         """Run every task and report what arrived. A refused task does not stop the others."""
-        spark, refusals, destinations = result.sparkSession, {}, {}
+        spark, outcomes, destinations = result.sparkSession, [], {}
         for task in sorted(self.targets):
             try:
                 destination = self.destination(task)
-                if _is_nested(destination, destinations.values()):
-                    raise DestinationError(f"{destination} overlaps the object of another task")
                 if isinstance(destination, str):
                     check_destination(spark, destination)
+                    if _is_nested(destination, destinations.values()):
+                        raise DestinationError(f"{destination} overlaps another task's object")
                 destinations[task] = destination
             except DestinationError as error:
                 log.warning("Task %s is refused: %s", task, error)
-                refusals[task] = _REFUSALS.get(type(error), "refused")
+                status = _REFUSALS.get(type(error), "refused")
+                outcomes.append((task, self.targets[task].host, status, None, None))
 
         def deliver(task: str, rows: DataFrame) -> int:
             self.export(task, rows)
@@ -150,7 +151,6 @@ class Exporter:
         with staged(result) as rows:
             deliveries = [partial(deliver, task, rows) for task in writers.values()]
             arrived = dict(zip(writers, run_concurrently(spark, deliveries), strict=True))
-        outcomes = [(task, self.targets[task].host, why, None, None) for task, why in refusals.items()]
         for task, destination in destinations.items():
             host, names = self.targets[task].host, self.targets[task].names()
             outcomes.append((task, host, "written", "/".join(names), arrived[destination]))

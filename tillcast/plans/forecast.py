@@ -17,7 +17,12 @@ from tillcast.models.ranges import with_spend_range
 from tillcast.models.trees import tree_table
 from tillcast.models.validation import predict_out_of_fold, report_scores
 from tillcast.operators.enrichment import with_home_country
-from tillcast.operators.rfm import Labels, current_features, features_then_and_now, labelled_features
+from tillcast.operators.rfm import (
+    Labels,
+    current_features,
+    features_then_and_now,
+    labelled_features,
+)
 from tillcast.operators.timeline import HORIZON_DAYS, latest_split
 from tillcast.session import materialize, run_concurrently
 from tillcast.sources.catalog import Namespace, Table
@@ -37,7 +42,10 @@ def train_models(
 
 
 def train_and_publish(
-    features: DataFrame, model_folder: str, results: Namespace, settings: TreeSettings = DEFAULT_TREES
+    features: DataFrame,
+    model_folder: str,
+    results: Namespace,
+    settings: TreeSettings = DEFAULT_TREES,
 ) -> DataFrame:
     """Fit and save both models on labelled features, and return their trees as a table.
 
@@ -79,7 +87,10 @@ def forecast_with_ranges(
     """
     then, now = features_then_and_now(purchases, horizon_days)
     features = training_set(then)
-    fits = [partial(fit, features, [SPEND], settings) for fit in (ValueModels.fit, predict_out_of_fold)]
+    fits = [
+        partial(ValueModels.fit, features, [SPEND], settings),
+        partial(predict_out_of_fold, features, [SPEND], settings),
+    ]
     models, held_out = run_concurrently(purchases.sparkSession, fits)
     return with_spend_range(models.score(now), materialize(held_out))
 

@@ -134,7 +134,8 @@ class Refresh:
         source = files.fingerprint(self.spark, self.source)
         inputs = repr((run_name, source, self.raw, self.refined, self.horizon_days, self.settings))
         identity = hashlib.sha256(inputs.encode()).hexdigest()[:16]
-        last_run = max(files.list_folder(self.spark, self.path("journal"), "run-*"), default="run-0-")
+        earlier_runs = files.list_folder(self.spark, self.path("journal"), "run-*-*")
+        last_run = max(earlier_runs, default="run-0-")
         _, number, last_identity = last_run.split("-")
         journal = self.path("journal", last_run)
         finished = files.finished_folders(self.spark, journal)

@@ -50,8 +50,8 @@ class ModelRegistry:
     def trials(self) -> list[Trial]:
         """All finished trials, oldest first."""
         paths = files.list_folder(self._spark, self._folder, f"*/{_SCORES}")
-        texts = (files.read_text(self._spark, files.join(self._folder, p), "A trial") for p in paths)
-        return [Trial(**json.loads(text)) for text in texts]
+        uris = (files.join(self._folder, path) for path in paths)
+        return [Trial(**json.loads(files.read_text(self._spark, uri, "A trial"))) for uri in uris]
 
     def serving(self) -> ValueModels:
         """The model to score with."""
@@ -71,8 +71,8 @@ class ModelRegistry:
         scores = _measure(model, test)
         serving_mse = _measure(self.serving(), test).mse if last else None
         promoted = serving_mse is None or scores.mse < serving_mse
-        serving_version = version if promoted else last.serving_version
-        trial = Trial(version, cutoff, train.count(), *scores, serving_mse, promoted, serving_version)
+        winner = version if promoted else last.serving_version
+        trial = Trial(version, cutoff, train.count(), *scores, serving_mse, promoted, winner)
         model.save(self._spark, self._path(version, "model"))
         record = json.dumps(trial._asdict())
         files.write_bytes(self._spark, self._path(version, _SCORES), record.encode())
@@ -103,7 +103,10 @@ def retrain(
 
 
 def backfill(
-    purchases: DataFrame, versions: int, registry: ModelRegistry, settings: TreeSettings = DEFAULT_TREES
+    purchases: DataFrame,
+    versions: int,
+    registry: ModelRegistry,
+    settings: TreeSettings = DEFAULT_TREES,
 ) -> list[Trial]:
     """Catch up on so many retrainings, one horizon apart; a cutoff without history is left out.
 

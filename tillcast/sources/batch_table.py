@@ -107,10 +107,9 @@ class BatchTable:
 
     def _current(self) -> list[Version]:
         """The last snapshot and the changes after it."""
-        *older, newest = self._slots.versions() or [None]
-        if newest is None:
-            return []
-        return [*(version for version in older if version.number in newest.facts["beneath"]), newest]
+        versions = self._slots.versions()
+        beneath = versions[-1].facts["beneath"] if versions else []
+        return [version for version in versions if version.number in beneath] + versions[-1:]
 
     def _rows(self, versions: Sequence[Version]) -> DataFrame:
         return self._spark.read.parquet(*(version.folder for version in versions))

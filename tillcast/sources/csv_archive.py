@@ -45,11 +45,11 @@ class CsvArchive:
             text.contains("\n") | csv_fields.ends_inside_quotes(text)
         )
         observation = Observation()
-        lines = records.observe(observation, F.bool_or(is_loose).alias("has_loose")).where(~is_loose)
+        observed = records.observe(observation, F.bool_or(is_loose).alias("has_loose"))
         # A blank line is no record, and gives even an empty file a part to carry its header.
         blank_line = records.sparkSession.range(0, 1, 1, 1).select(F.lit(""))
         opening = F.when(row_in_partition() == 0, header + "\n").otherwise("")
-        parts = lines.union(blank_line).select(F.concat(opening, text))
+        parts = observed.where(~is_loose).union(blank_line).select(F.concat(opening, text))
         parts.write.option("maxRecordsPerFile", 0).text(uri)
         if observation.get.get("has_loose"):
             records.where(is_loose).write.parquet(files.join(uri, LOOSE_RECORDS))

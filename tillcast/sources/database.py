@@ -44,7 +44,8 @@ class Database:
         }
         connections = int(settings.pop("numPartitions", MAX_CONNECTIONS))
         if "url" in settings:
-            return cls(spark, settings.pop("url").replace("{database}", name), settings, connections)
+            url = settings.pop("url").replace("{database}", name)
+            return cls(spark, url, settings, connections)
         if not runs_in_one_process(spark):
             raise ConfigurationError(f"Set {SETTINGS_PREFIX}url to a database that executors reach")
         # Derby would otherwise leave a log file in the working directory.
@@ -93,7 +94,8 @@ class Database:
             self.url, f"({sql}\n) query_result", *shards, properties=dict(self.properties)
         )
         if self._folds_to_upper_case:
-            return result.toDF(*(name.lower() if name.isupper() else name for name in result.columns))
+            names = [name.lower() if name.isupper() else name for name in result.columns]
+            return result.toDF(*names)
         return result
 
     def _connect(self):
