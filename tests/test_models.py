@@ -182,7 +182,6 @@ def test_ranges_fitted_earlier_hold_the_later_spend_of_all_and_of_the_top(spark,
     later = labelled_features(purchases, split)["customer_id", "spend_60_day"]
     table = ranges.join(later, "customer_id").orderBy(F.desc("pred_spend")).toPandas()
     is_held = table.spend_60_day.between(table.spend_low, table.spend_high)
-    print("COVER", is_held.mean(), is_held[:100].mean())
     assert 0.78 < is_held.mean() < 0.93
     assert is_held[:100].mean() > 0.7
 
