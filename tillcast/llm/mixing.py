@@ -62,7 +62,8 @@ class Mix:
 
     ``schedule`` is the training order: ``slot`` holds, from ``slot_offset`` on, the ``words`` words
     of ``doc_id`` that begin at ``first_word``, read in ``epoch`` of ``source``. ``documents`` has a
-    row per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``.
+    row per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``, and
+    ``content``, a hash that tells rows with one id apart.
     """
 
     schedule: DataFrame

@@ -27,6 +27,9 @@ REPEAT_WINDOW = 3
 SYMBOLS = "[#*$%&|<>]"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_BULLET = r"(?:^|\n) *[-*•‣◦] [^\n]*"
+_ELLIPSIS = r"(?:\.\.\.|…) *(?:\n|$)"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -53,8 +56,9 @@ def _matches(pattern: str, rows: pa.RecordBatch) -> np.ndarray:
     return pc.count_substring_regex(rows["text"], pattern).to_numpy()
 
 
-def _lines(rows: pa.RecordBatch) -> np.ndarray:
-    return _matches(r"[^\x20\x09-\x0D][^\n]*", rows)
+def _over_share_of_lines(count: np.ndarray, share: float, rows: pa.RecordBatch) -> np.ndarray:
+    # One line more is allowed, since in a short text a single line is a large share.
+    return np.asarray(count) > share * _matches(r"[^\x20\x09-\x0D][^\n]*", rows) + 1
 
 
 def _share_of_words(pattern: str, rows: pa.RecordBatch) -> np.ndarray:
@@ -66,10 +70,10 @@ def _share_of_words(pattern: str, rows: pa.RecordBatch) -> np.ndarray:
 DEFAULT_RULES = (
     Rule("few_letters", lambda rows: _share_of_words(r"\pL", rows) < 0.7),
     Rule("shouting", lambda rows: _share_of_words(r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$", rows) > 0.5),
-    Rule("bullet_list", lambda rows: _matches(r"\n *[-*•‣◦] ", rows) > 0.9 * _lines(rows)),
-    Rule("teasers", lambda rows: _matches(r"(\.\.\.|…) *\n", rows) > 0.3 * _lines(rows) + 1),
+    Rule("bullet_list", lambda rows: _over_share_of_lines(_matches(_BULLET, rows), 0.8, rows)),
+    Rule("teasers", lambda rows: _over_share_of_lines(_matches(_ELLIPSIS, rows), 0.3, rows)),
     Rule("placeholder", lambda rows: _matches("(?i)lorem ipsum", rows) > 0),
-    Rule("duplicate_lines", lambda rows: rows["n_dup_lines"].to_numpy() > 0.3 * _lines(rows)),
+    Rule("duplicate_lines", lambda rows: _over_share_of_lines(rows["n_dup_lines"], 0.3, rows)),
     Rule("symbols", lambda rows: _per_word("n_symbols", rows) > 0.1),
     Rule("short_words", lambda rows: _per_word("word_chars", rows) < 2),
     Rule("long_words", lambda rows: _per_word("word_chars", rows) > 12),
