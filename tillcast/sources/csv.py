@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from tillcast.errors import DestinationError, MissingColumnError, MissingNameError
 from tillcast.frames import counting_rows, with_fixed_partitions
-from tillcast.functions import csv_fields
 from tillcast.operators import csv_checks
 from tillcast.operators.cleaning import without_nan
 from tillcast.operators.csv_lines import join_lines

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillcast.frames import collect_settings
 from tillcast.functions import csv_fields
-from tillcast.operators.csv_checks import header_names
 from tillcast.operators.ranking import row_in_partition
 from tillcast.session import run_concurrently
 from tillcast.sources import files
