@@ -239,12 +239,15 @@ def _rewrite(
     any_kind = f"{_START}(?:{'|'.join(f'(?:{kind.pattern})' for kind in kinds)})"
 
     def judged(value: Column) -> Column:
+        def finding(name: str | None, pseudonym: Column) -> Column:
+            kind = F.lit(name).alias("kind")
+            return F.struct(value.alias("value"), kind, pseudonym.alias("pseudonym"))
+
         def as_kind(kind: Kind) -> Column:
-            pseudonym = kind.pseudonym(value, cipher).alias("pseudonym")
-            finding = F.struct(F.lit(kind.name).alias("kind"), pseudonym)
-            return F.when(value.rlike(f"^(?:{kind.pattern})$"), finding)
+            fits = value.rlike(f"^(?:{kind.pattern})$")
+            return F.when(fits, finding(kind.name, kind.pseudonym(value, cipher)))
 
-        return F.coalesce(*map(as_kind, kinds)).withField("value", value)
+        return F.coalesce(*map(as_kind, kinds), finding(None, F.lit(None)))
 
     def outcome(findings: Column) -> Column:
         values = F.transform(findings, lambda found: F.coalesce(found["pseudonym"], found["value"]))
