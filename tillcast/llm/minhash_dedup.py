@@ -51,7 +51,8 @@ class Forest:
     A pair of similarity s shares a region of depth d in some tree with probability
     1 - (1 - s^d)^trees. At ``min_depth`` that is 0.99995 for s = 0.8 and 0.9999996 for s = 0.85.
     A region goes deeper, by ``min_depth`` digits at a time, only while it holds more than
-    ``crowd`` separate components. At ``max_depth`` it is searched whatever its size.
+    ``crowd`` documents besides its largest component. At ``max_depth`` it is searched whatever its
+    size.
     """
 
     threshold: float = 0.8
@@ -263,11 +264,16 @@ def _open_regions(members: DataFrame, forest: Forest) -> DataFrame:
     regions = []
     for depth in [*range(forest.min_depth, forest.max_depth, forest.min_depth), forest.max_depth]:
         members = members.withColumn("group", F.xxhash64(F.substring("label", 1, 1 + depth)))
-        sizes = members.groupBy("group").agg(F.count_distinct("component").alias("components"))
-        members = materialize(members.join(sizes.where("components > 1"), "group"))
-        goes_deeper = (F.col("components") > forest.crowd) & F.lit(depth < forest.max_depth)
+        sizes = (
+            members.groupBy("group", "component")
+            .count()
+            .groupBy("group")
+            .agg((F.sum("count") - F.max("count")).alias("others"))
+        )
+        members = materialize(members.join(sizes.where("others > 0"), "group"))
+        goes_deeper = (F.col("others") > forest.crowd) & F.lit(depth < forest.max_depth)
         regions.append(members.where(~goes_deeper).select("group", "doc_id", "component"))
-        members = members.where(goes_deeper).drop("components")
+        members = members.where(goes_deeper).drop("others")
         if members.isEmpty():
             break
     return union_all(regions)
@@ -318,7 +324,8 @@ def _link_in_tiles(
         return pa.table(spanning_links(components[left], components[right]))
 
     filled = tiles.join(values.toDF("doc_id", "value"), "doc_id")
-    return filled.groupBy("tile").applyInArrow(link, LINK_SCHEMA)
+    # Tiles differ in size, and ranges give every task about the same number of rows.
+    return filled.repartitionByRange("tile").groupBy("tile").applyInArrow(link, LINK_SCHEMA)
 
 
 def _screen_tile(forest: Forest, signatures: pa.Array) -> np.ndarray:
