@@ -45,7 +45,7 @@ def test_a_namespace_is_dropped_only_when_asked(spark, namespace):
 
 
 def test_a_table_is_written_over_the_remains_of_a_killed_run(spark, namespace):
-    remains = Path(namespace.location, "sales", "slot-0")
+    remains = Path(namespace.location, "sales.versions", "slot-0")
     remains.mkdir(parents=True)
     # A made-up fragment of a data file.
     (remains / "part-00000.parquet").write_text("PAR1")
@@ -63,13 +63,20 @@ def test_a_failed_replace_leaves_the_old_rows_and_versions_do_not_pile_up(spark,
     spark.sql(f"DROP TABLE {table}")
     namespace.reopen(spark)
     assert table.read(spark).count() == 4
-    assert len(list(Path(namespace.location, "sales").iterdir())) == 2
+    assert len(list(Path(namespace.location, "sales.versions").iterdir())) == 2
+
+
+def test_a_table_that_someone_made_in_sql_can_be_replaced(spark, namespace):
+    table = namespace.table("sales")
+    spark.sql(f"CREATE TABLE {table} USING parquet AS SELECT 'old' AS note")
+    table.replace(spark.range(2))
+    assert_rows(table.read(spark), [(0,), (1,)])
 
 
 def test_reopening_lists_complete_tables_only(spark, namespace):
     namespace.table("whole").replace(spark.range(2))
     spark.sql(f"DROP TABLE {namespace.table('whole')}")
-    Path(namespace.location, "half", "_temporary").mkdir(parents=True)
+    Path(namespace.location, "half.versions", "slot-0", "_temporary").mkdir(parents=True)
     namespace.reopen(spark)
     assert namespace.table("whole").read(spark).count() == 2
     assert not namespace.table("half").exists(spark)

@@ -10,6 +10,7 @@ The package is layered, and each layer uses only those above it:
 ``streaming``  jobs that follow the live purchase feed
 ``queries``    every job as a function of a session and a folder of Parquet tables
 ``cli``        the jobs as commands
+``llm``        optional operators that prepare a text corpus for training
 """
 
 __version__ = "0.1.0"

@@ -19,6 +19,8 @@ from tillcast.sources import files
 from tillcast.sources.slots import Slots, Version
 
 _ASIDE = "_set_aside"
+# The folder with the table's bare name is the catalog's, which empties it with a managed table.
+_VERSIONS = ".versions"
 
 
 class LoadCounts(NamedTuple):
@@ -66,15 +68,10 @@ class Namespace:
     def reopen(self, spark: SparkSession) -> None:
         """List its complete tables again; Spark's default catalog ends with its session."""
         self.create(spark)
-        folder = self.folder(spark)
-        appended = files.finished_folders(spark, folder)
-        for table in map(self.table, files.list_folder(spark, folder)):
-            if table.exists(spark):
-                continue
-            if versions := table.slots(spark).versions():
+        for name in files.list_folder(spark, self.folder(spark), f"*{_VERSIONS}"):
+            table = self.table(name.removesuffix(_VERSIONS))
+            if not table.exists(spark) and (versions := table.slots(spark).versions()):
                 table.switch_to(spark, versions[-1])
-            elif table.name in appended:
-                table.register(spark, files.join(folder, table.name))
 
 
 @dataclass(frozen=True)
@@ -102,7 +99,7 @@ class Table:
 
     def slots(self, spark: SparkSession) -> Slots:
         """Where its current rows and the ones before them are kept."""
-        return Slots(spark, files.join(self.namespace.folder(spark), self.name))
+        return Slots(spark, files.join(self.namespace.folder(spark), self.name + _VERSIONS))
 
     def replace(self, frame: DataFrame, file_format: str = "parquet", **options: object) -> int:
         """Make ``frame`` its rows and columns, and return their number.
@@ -128,7 +125,8 @@ class Table:
         slots = self.slots(spark)
         folder = slots.free(slots.versions()[-1:])
         marked = counted.withColumn(_ASIDE, F.isnotnull(marker))
-        marked.write.parquet(folder, "overwrite", partitionBy=_ASIDE)
+        writer = marked.write.partitionBy(_ASIDE).option("partitionOverwriteMode", "static")
+        writer.parquet(folder, "overwrite")
         kept, aside = f"{_ASIDE}=false", f"{_ASIDE}=true"
         for part in (kept, aside):
             files.make_folder(spark, files.join(folder, part))

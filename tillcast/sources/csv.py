@@ -122,9 +122,10 @@ def check_destination(spark: SparkSession, uri: str | None) -> None:
     """
     if not uri or urlparse(uri).path.rsplit("/", 1)[-1] in ("", ".", ".."):
         raise MissingNameError(f"The destination {uri!r} has no object name")
-    foreign = [n for n in files.list_folder(spark, uri) if not n.startswith(("part-", "_", "."))]
-    if foreign:
-        raise DestinationError(f"Refusing to replace {uri}, which holds {foreign[0]}")
+    if files.count_entries(spark, uri) > files.count_entries(spark, uri, "{part-,_,.}*"):
+        names = files.list_folder(spark, uri)
+        foreign = next(name for name in names if not name.startswith(("part-", "_", ".")))
+        raise DestinationError(f"Refusing to replace {uri}, which holds {foreign}")
 
 
 def write_options(frame: DataFrame) -> dict[str, object]:

@@ -54,6 +54,12 @@ def list_folder(spark: SparkSession, uri: str, pattern: str = "*") -> list[str]:
     return sorted("/".join(name.split("/")[-depth:]) for name in found)
 
 
+def count_entries(spark: SparkSession, uri: str, pattern: str = "*") -> int:
+    """How many paths in a folder match a glob. Unlike a listing, this is quick for any number."""
+    file_system, path = _locate(spark, join(uri, pattern))
+    return len(file_system.globStatus(path) or [])
+
+
 def fingerprint(spark: SparkSession, uri: str) -> str:
     """A text that changes when a file at ``uri`` comes, goes, or changes its size or its time."""
     listing = spark.read.format("binaryFile").load(uri)
