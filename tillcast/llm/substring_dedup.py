@@ -21,8 +21,9 @@ from tillcast.session import materialize, shuffle_partitions
 from tillcast.sources.workspace import Workspace
 
 SHARD_BYTES = 32 << 20
-# The windows at an anchor with more matches than this are spread over tasks one by one.
-CROWD = 2048
+# An anchor is crowded if it has more matches than one task's fair share, taken within these bounds.
+# Its windows are then spread over tasks one by one, which shuffles several times as much.
+CROWD_BOUNDS = (1024, 50_000)
 
 _DOCUMENT = ["doc_key", "checksum"]
 _WINDOWS_SCHEMA = "doc_key long, checksum int, first long, windows long"
@@ -32,7 +33,7 @@ _REWRITTEN_AT_ONCE = 4 << 20
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_bytes: int = 200, batches: int = 4, crowd: int = CROWD
+    documents: DataFrame, min_bytes: int = 200, batches: int = 4, crowd: int | None = None
 ) -> DataFrame:
     """Remove each byte inside a string of ``min_bytes`` that also starts anywhere else.
 
@@ -42,12 +43,14 @@ def remove_repeated_passages(
 
     A null text is empty. Every row counts as a document, also with a null or repeated id, so
     identical rows remove one another. Texts of any length are read whole, other columns are
-    ignored, and an empty table gives an empty result. ``batches`` does not change the result.
+    ignored, and an empty table gives an empty result. Neither ``batches`` nor ``crowd``, the most
+    matches of one anchor that a task compares, changes the result.
     """
     spark, texts = documents.sparkSession, indexable(documents)
     corpus_bytes = texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
     shards = max(shuffle_partitions(spark), corpus_bytes // SHARD_BYTES)
     index = SuffixIndex(spark, Workspace(spark, "suffix-index").path(), min_bytes, shards)
+    # Every row falls into exactly one batch.
     for batch in range(batches):
         index.add(texts.where(F.pmod(F.xxhash64("doc_key"), F.lit(batches)) == batch))
     index.discard_levels()
@@ -69,9 +72,11 @@ def indexable(documents: DataFrame) -> DataFrame:
     )
 
 
-def remove_matches(texts: DataFrame, index: SuffixIndex, crowd: int = CROWD) -> DataFrame:
+def remove_matches(texts: DataFrame, index: SuffixIndex, crowd: int | None = None) -> DataFrame:
     """``remove_repeated_passages`` for the ``indexable`` texts of all batches in ``index``."""
     matches = index.matches()
+    fair_share = matches.count() // shuffle_partitions(texts.sparkSession)
+    crowd = crowd or int(np.clip(fair_share, *CROWD_BOUNDS))
     excerpts = _excerpts(texts, matches, index.min_bytes, crowd)
     by_anchor = excerpts.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor")
     cleared = map_batches(by_anchor, partial(_clear_by_anchor, index.min_bytes), _WINDOWS_SCHEMA)
