@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.runtime import Batches, map_batches
+from tillcast.llm.runtime import Batches, lookup_table, map_batches
 from tillcast.session import materialize
 
 LINK_SCHEMA = "left long, right long"
@@ -58,7 +58,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     for renaming in reversed(renamings):
         labels = materialize(with_component(renaming, labels, "component", "component"))
     smallest = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
-    labels = with_component(labels, smallest, "component", "component")
+    labels = with_component(labels, lookup_table(smallest), "component", "component")
     return materialize(labels.where("node != component"))
 
 

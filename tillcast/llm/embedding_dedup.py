@@ -19,9 +19,10 @@ from tillcast.frames import require_columns
 from tillcast.llm.arrays import borders_of, first_of_run
 from tillcast.llm.components import connected_components, local_roots, with_component
 from tillcast.llm.multi_index import MultiIndex, fit_multi_index, scaled_vectors, unit_vectors
-from tillcast.llm.runtime import ship_package, stored
+from tillcast.llm.runtime import lookup_table, ship_package, stored
 
-_CELL = ["label", "length", "cell"]
+_CELL = ["scope", "cell"]
+_TILE = [*_CELL, "resident_block", "visitor_block"]
 _SAMPLE_PER_CODEWORD = 8
 _TRAVERSED_AT_ONCE = 1024
 
@@ -39,11 +40,11 @@ class Search:
     recall: float = 0.999
     sample_size: int = 16_384
     cell_rows: int = 128
-    block_rows: int = 1024
+    block_rows: int = 512
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall <= 1):
-            raise ConfigurationError("The threshold and the recall must lie above 0 and at most at 1")
+            raise ConfigurationError("Threshold and recall must lie above 0 and at most at 1")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
@@ -118,13 +119,13 @@ def _visits(distinct: DataFrame, search: Search) -> DataFrame:
 
     routes = distinct.select(
         "row",
-        "label",
-        F.size("embedding").alias("length"),
+        # Only vectors of one label and one length are compared.
+        F.unhex(F.sha2(F.concat_ws(":", F.size("embedding"), "label"), 256)).alias("scope"),
         F.arrow_udf(cells, "array<long>")("embedding").alias("cells"),
     )
     return (
         stored(routes, "vector-cells")
-        .select("row", "label", "length", F.posexplode("cells").alias("step", "cell"))
+        .select("row", "scope", F.posexplode("cells").alias("step", "cell"))
         .withColumn("is_home", F.col("step") == 0)
     )
 
@@ -157,7 +158,7 @@ def _tiles(visits: DataFrame, search: Search) -> DataFrame:
 
     as_visitor, as_resident = seats("visitor", "resident"), seats("resident", "visitor")
     all_seats = F.when(F.col("is_home"), F.concat(as_visitor, as_resident)).otherwise(as_visitor)
-    inhabited = visits.join(blocks.where("resident > 0"), _CELL)
+    inhabited = visits.join(lookup_table(blocks.where("resident > 0")), _CELL)
     return inhabited.select("row", *_CELL, "is_home", F.inline(all_seats))
 
 
@@ -168,7 +169,8 @@ def _compare(tiles: DataFrame, distinct: DataFrame, search: Search) -> DataFrame
         return _compare_tile(tile, search.threshold)
 
     filled = tiles.join(distinct.drop("label"), "row")
-    by_tile = filled.groupBy(*_CELL, "resident_block", "visitor_block")
+    # Tiles differ in size, and ranges give every task about the same number of rows.
+    by_tile = filled.repartitionByRange(*_TILE).groupBy(*_TILE)
     schema = "row long, node long, root long, links long"
     return stored(by_tile.applyInArrow(compare, schema), "vector-links")
 
@@ -186,7 +188,8 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     left, right = np.nonzero(is_due & (cosines >= threshold))
     left, right = visitors[left], residents[right]
 
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+    links = np.bincount(left, copies[right], len(tile))
+    links += np.bincount(right, copies[left], len(tile))
     roots = nodes[local_roots(len(tile), left, right)]
     found = pa.table({"row": rows, "node": nodes, "root": roots, "links": links.astype(np.int64)})
     return found.filter(links > 0)

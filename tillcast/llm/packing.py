@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillcast.errors import ConfigurationError
 from tillcast.llm.arrays import Words, batch_chunks, binary_array, text_chunks
 from tillcast.llm.columns import ids_and_texts
-from tillcast.llm.runtime import Batches, broadcast_if_small, map_batches, ship_package, stored
+from tillcast.llm.runtime import Batches, lookup_table, map_batches, ship_package, stored
 from tillcast.llm.tokenizing import (
     CHUNK_BYTES,
     ID_TYPE,
@@ -26,7 +26,6 @@ from tillcast.llm.tokenizing import (
     part_starts,
     worker_encoder,
 )
-from tillcast.session import materialize
 
 # Each 16-bit quarter of a word's hash is its weight in one dimension. The key has 60 bits.
 DIMENSIONS = 4
@@ -60,7 +59,7 @@ def pack_documents(
     task = partial(_encode_part, broadcast_tokenizer(spark, tokenizer), end_id)
     schema = "doc_id long, curve_key long, part int, in_part long, doc_tokens long, ids binary"
     encoded = stored(map_batches(along_curve, task, schema), "packed-tokens")
-    starts = broadcast_if_small(materialize(part_starts(encoded, "doc_tokens")))
+    starts = lookup_table(part_starts(encoded, "doc_tokens"))
     position = F.col("part_start") + F.col("in_part")
     placed = encoded.join(starts, "part").withColumn("doc_position", position)
     return _cut_into_pieces(placed, sequence_length)

@@ -13,6 +13,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.session import materialize
 from tillcast.sources import files
 from tillcast.sources.workspace import Workspace
 
@@ -78,6 +79,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
+def lookup_table(totals: DataFrame) -> DataFrame:
+    """Prepare short per-key totals for a join with rows among which one key may be hot.
+
+    Spark splits a join's hot partition only if the other side comes straight from a shuffle, and
+    not from an aggregation by the same key. Stored totals do, unless they are few and broadcast.
+    """
+    return broadcast_if_small(materialize(totals))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
     """Recut batches that are sorted by an integer ``key`` so that no group spans two of them."""
     pending: list[pa.RecordBatch] = []
