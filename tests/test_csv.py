@@ -124,7 +124,7 @@ def test_one_record_decides_a_type_in_both_ways_of_inferring(spark, frame, csv_f
 def test_refused_records_keep_their_texts_and_their_first_fault(spark, csv_file):
     uri = csv_file("note,qty,price\nfine,1.0,2\n\nshort\nlengthy,two,free\nlengthy,1,2\na,1,2,3\n")
     schema = StructType.fromDDL("price double, qty long, note string")
-    with screen_csv(spark, uri, schema, max_text=5) as records:
+    with screen_csv(read_fields(spark, uri), schema, max_text=5) as records:
         assert_rows(records.accepted, [(2.0, 1, "fine"), (None, None, "short")])
         assert_rows(
             records.rejected,

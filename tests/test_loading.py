@@ -11,6 +11,7 @@ from tillcast.errors import MissingColumnError, MissingInputError, SqlFileError,
 from tillcast.plans import relational
 from tillcast.plans.loading import Manifest, ManifestEntry, load_task
 from tillcast.plans.normalizing import split_purchase_file
+from tillcast.sources.csv import read_fields
 from tillcast.sources.database import SETTINGS_PREFIX, Database
 from tillcast.sources.sql_file import run_database_file
 
@@ -68,11 +69,11 @@ def test_the_split_writes_both_files_and_sets_bad_records_aside(spark, tmp_path)
     outputs = [str(tmp_path / name) for name in ("sales.csv", "products.csv", "rejects.csv")]
     source.write_text(",customer_id,country\n")
     with pytest.raises(MissingColumnError, match="price"):
-        split_purchase_file(spark, str(source), *outputs)
+        split_purchase_file(read_fields(spark, str(source)), *outputs)
 
     header = ",".join(["", *schemas.PURCHASE_LINES.names])
     source.write_text(f"{header}\n0,7,{LONG},19980101,1,,2.5,tea\n1,7,FR,19980101,2,two,1,tea\n")
-    assert split_purchase_file(spark, str(source), *outputs) == (1, 1)
+    assert split_purchase_file(read_fields(spark, str(source)), *outputs) == (1, 1)
     assert csv_parts(outputs[0]) == [f"customer_id,country,date,product_id\n7,{LONG},19980101,1\n"]
     assert csv_parts(outputs[1]) == ["product_id,quantity,price,category\n1,0,2.5,tea\n"]
     assert "two" in "".join(csv_parts(outputs[2]))

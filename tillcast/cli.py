@@ -32,7 +32,7 @@ from tillcast.queries.listing import all_queries
 from tillcast.session import build_session
 from tillcast.sources import files
 from tillcast.sources.catalog import Namespace, Table
-from tillcast.sources.csv import check_destination, write_csv
+from tillcast.sources.csv import check_destination, read_fields, write_csv
 from tillcast.sources.database import Database
 from tillcast.sources.sql_file import run_database_file, run_sql_file
 from tillcast.streaming.ingest import RawIngest, RedeliveryFilter
@@ -88,7 +88,7 @@ def load(
 
 def split(spark: SparkSession, source: str, sales: str, products: str, rejects: str) -> None:
     """Split the purchase file into a sales file and a products file."""
-    split_purchase_file(spark, source, sales, products, rejects)
+    split_purchase_file(read_fields(spark, source), sales, products, rejects)
 
 
 def extract(spark: SparkSession, output: str, namespace: str = "refined") -> None:

@@ -9,7 +9,7 @@ Only the lines with quotes take part in finding such records, and only the lines
 are gathered. All others stay in the task that read them.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.functions.csv_fields import ends_inside_quotes, is_well_quoted
@@ -25,8 +25,13 @@ def join_lines(lines: DataFrame, line_end: str) -> DataFrame:
     ``lines`` has ``text``, its ``file``, the byte at which its ``block`` starts, and ``line``: a
     unique number that counts up within the block and is the same in every pass.
     """
-    members = materialize(_record_members(_blocks(lines)))
-    if members.count() <= MAX_BROADCAST_LINES:
+    opens_any = F.bool_or(F.exists("marks", lambda mark: mark.opens))
+    blocks, (count, has_open_line) = _measured(_blocks(lines), F.count("header"), opens_any)
+    members = blocks.where("block = 0").select("header", "block", "header", F.lit(True))
+    members = members.toDF("line", "block", "record", "is_header")
+    if has_open_line:
+        members, (count,) = _measured(members.union(_record_members(blocks)), F.count("*"))
+    if count <= MAX_BROADCAST_LINES:
         members = F.broadcast(members)
     lines = lines.select("line", "text")
     gathered = (
@@ -38,6 +43,14 @@ def join_lines(lines: DataFrame, line_end: str) -> DataFrame:
     return gathered.union(lines.join(members, "line", "left_anti").select("text", F.lit(False)))
 
 
+def _measured(frame: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """Materialize ``frame``, and take some totals on the way."""
+    observation = Observation()
+    named = [total.alias(f"total_{index}") for index, total in enumerate(totals)]
+    stored = materialize(frame.observe(observation, *named))
+    return stored, [observation.get[f"total_{index}"] for index in range(len(totals))]
+
+
 def _blocks(lines: DataFrame) -> DataFrame:
     """Per block: its ``first`` and ``last`` line, and ``marks``, the lines whose quotes matter.
 
@@ -83,7 +96,7 @@ def _next(value: Column, partition: list[str], order: str) -> Column:
 
 
 def _record_members(blocks: DataFrame) -> DataFrame:
-    """Each header, and each ``line`` of a ``record`` of several, which is named by its last."""
+    """Each ``line`` of a ``record`` of several, which is named by its last."""
     # The windows over a file see one row per block, and none of its marks.
     in_file = Window.partitionBy("file").orderBy("block")
     summaries = blocks.select(
@@ -125,15 +138,12 @@ def _record_members(blocks: DataFrame) -> DataFrame:
             "stop": F.coalesce(stop, "later_stop"),
         }
     )
-    is_header = F.col("line").eqNullSafe(F.col("header") - 1)
     next_line, last_line = F.col("next_line"), F.col("stop.line")
     start = F.greatest("line", "first")
     end = F.coalesce(next_line - (next_line != last_line).cast("int"), "last")
-    in_record = F.col("is_open") & F.col("stop.closes") & (start <= end)
-    own_lines = F.sequence(start, F.when(is_header, start).otherwise(end))
-    return judged.where(is_header | in_record).select(
-        F.explode(own_lines).alias("line"),
+    return judged.where(F.col("is_open") & F.col("stop.closes") & (start <= end)).select(
+        F.explode(F.sequence(start, end)).alias("line"),
         "block",
-        F.when(is_header, F.col("header")).otherwise(last_line).alias("record"),
-        is_header.alias("is_header"),
+        last_line.alias("record"),
+        F.lit(False).alias("is_header"),
     )

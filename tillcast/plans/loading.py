@@ -16,7 +16,7 @@ from tillcast.schemas import FILE_SCHEMAS, MAX_TEXT_LENGTH
 from tillcast.session import run_concurrently
 from tillcast.sources import files
 from tillcast.sources.catalog import Namespace, Table
-from tillcast.sources.csv import REFUSAL, judge_csv, refused
+from tillcast.sources.csv import REFUSAL, judge_fields, read_fields, refused
 
 log = logging.getLogger(__name__)
 
@@ -58,12 +58,16 @@ class Manifest:
         rows = collect_settings(table.select(*ManifestEntry._fields), "The load manifest")
         return cls(root, map(ManifestEntry._make, rows), delivered)
 
+    def has_file(self, spark: SparkSession, entry: ManifestEntry) -> bool:
+        """Whether an entry's file is there."""
+        is_delivered = self._delivered is None or entry.path in self._delivered
+        return is_delivered and files.exists(spark, files.join(self.root, entry.path))
+
     def locate(self, spark: SparkSession, entry: ManifestEntry) -> str:
         """The URI of an entry's file; raises ``MissingInputError`` if there is none."""
-        if self._delivered is not None and entry.path not in self._delivered:
-            raise MissingInputError(f"The CSV file has not been delivered: {entry.path}")
         uri = files.join(self.root, entry.path)
-        files.require_existing(spark, uri, "The CSV file")
+        if not self.has_file(spark, entry):
+            raise MissingInputError(f"The CSV file does not exist: {uri}")
         return uri
 
     @property
@@ -87,17 +91,15 @@ class TableLoad(NamedTuple):
     rejected_rows: int
 
 
-def load_file(
-    spark: SparkSession, uri: str, table: Table, schema: StructType | None = None
-) -> TableLoad:
+def load_fields(fields: DataFrame, table: Table, schema: StructType | None = None) -> TableLoad:
     """Replace ``table`` with a CSV file's records, typed by ``schema`` or by inference.
 
     Missing fields are stored as zero. Records that are malformed, ill-typed or hold too long a
     text go to the table's ``rejects`` with their reason.
     """
-    judged = zero_fill(judge_csv(spark, uri, schema, MAX_TEXT_LENGTH))
+    judged = zero_fill(judge_fields(fields, schema, MAX_TEXT_LENGTH))
     counts = table.replace_unmarked(judged, REFUSAL, lambda r: table.rejects.replace(refused(r)))
-    log.info("Loaded %s into %s: %d row(s) stored, %d rejected", uri, table, *counts)
+    log.info("Loaded %s: %d row(s) stored, %d rejected", table, *counts)
     return TableLoad(table, judged.drop(REFUSAL).schema, *counts)
 
 
@@ -108,9 +110,20 @@ def _load_entries(
     namespace: Namespace,
     schemas: Mapping[str, StructType],
 ) -> Iterator[TableLoad]:
+    """Load the files before the first missing one side by side, and then raise for that one."""
+
+    def load(name: str, uri: str) -> TableLoad:
+        return load_fields(read_fields(spark, uri), namespace.table(name), schemas.get(name))
+
+    waiting = {}
     for entry in manifest.entries_of(task):
-        uri, name = manifest.locate(spark, entry), entry.prefix_filename
-        yield load_file(spark, uri, namespace.table(name), schemas.get(name))
+        name = entry.prefix_filename
+        # Two files for one table take turns.
+        if name in waiting or not manifest.has_file(spark, entry):
+            yield from run_concurrently(spark, waiting.values())
+            waiting = {}
+        waiting[name] = partial(load, name, manifest.locate(spark, entry))
+    yield from run_concurrently(spark, waiting.values())
 
 
 def load_task(

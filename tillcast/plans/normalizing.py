@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from tillcast import schemas
 from tillcast.operators.cleaning import zero_fill
@@ -16,15 +16,16 @@ log = logging.getLogger(__name__)
 
 
 def split_purchase_file(
-    spark: SparkSession, source: str, sales_uri: str, products_uri: str, rejects_uri: str
+    fields: DataFrame, sales_uri: str, products_uri: str, rejects_uri: str
 ) -> LoadCounts:
-    """Write one sale and one product per record of ``source``, with missing fields as zero.
+    """Write one sale and one product per record of the file, with missing fields as zero.
 
     Malformed and ill-typed records go to ``rejects_uri``. The source is parsed once.
     """
-    with screen_csv(spark, source, schemas.PURCHASE_LINES) as records:
+    spark = fields.sparkSession
+    with screen_csv(fields, schemas.PURCHASE_LINES) as records:
         sales, products = split_lines(zero_fill(records.accepted))
         outputs = [(sales, sales_uri), (products, products_uri), (records.rejected, rejects_uri)]
         stored, _, rejected = run_concurrently(spark, [partial(write_csv, *o) for o in outputs])
-    log.info("Split %s: %d line(s) written, %d set aside", source, stored, rejected)
+    log.info("Split the purchase file: %d line(s) written, %d set aside", stored, rejected)
     return LoadCounts(stored, rejected)

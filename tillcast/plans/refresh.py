@@ -4,7 +4,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,12 @@ from tillcast.operators.enrichment import latest_sale_countries, with_home_count
 from tillcast.operators.rfm import Labels
 from tillcast.operators.timeline import HORIZON_DAYS
 from tillcast.plans.exports import export_extract
-from tillcast.plans.loading import Manifest, ManifestEntry, load_file, load_task
+from tillcast.plans.loading import Manifest, ManifestEntry, load_fields, load_task
 from tillcast.plans.normalizing import split_purchase_file
 from tillcast.plans.scoring import ScoringOutputs, score_extract
 from tillcast.sources import files
 from tillcast.sources.catalog import Namespace, Table
-from tillcast.sources.csv import read_csv
+from tillcast.sources.csv import read_csv, read_fields
 
 log = logging.getLogger(__name__)
 
@@ -73,10 +73,11 @@ class Refresh:
 
         The last run is resumed if it had the same name and settings and the source is unchanged.
         """
+        purchases = cache(partial(read_fields, self.spark, self.source))
         steps = {
             "create_raw": partial(self.raw.create, self.spark, replace=True),
-            "load_raw": self._load_raw,
-            "split": self._split,
+            "load_raw": lambda: self._load_raw(purchases()),
+            "split": lambda: self._split(purchases()),
             "create_refined": partial(self.refined.create, self.spark, replace=True),
             "load_refined": self._load_refined,
             "extract": self._extract,
@@ -144,13 +145,13 @@ class Refresh:
             files.make_folder(self.spark, journal)
         return journal
 
-    def _load_raw(self) -> None:
-        load_file(self.spark, self.source, self.raw.table("original_data"), schemas.PURCHASE_LINES)
+    def _load_raw(self, purchases: DataFrame) -> None:
+        load_fields(purchases, self.raw.table("original_data"), schemas.PURCHASE_LINES)
 
-    def _split(self) -> None:
+    def _split(self, purchases: DataFrame) -> None:
         sales, products = self.path("sales.csv"), self.path("products.csv")
         rejects = self.path("set_aside", "purchase_records.csv")
-        split_purchase_file(self.spark, self.source, sales, products, rejects)
+        split_purchase_file(purchases, sales, products, rejects)
 
     def _load_refined(self) -> None:
         load_task(self.spark, self.refined_manifest, REFINED_TASK, self.refined)

@@ -16,7 +16,7 @@ from tillcast.operators.timeline import HORIZON_DAYS, latest_split
 from tillcast.session import run_concurrently
 from tillcast.sources import files
 from tillcast.sources.catalog import Table
-from tillcast.sources.csv import check_destination, screen_csv, write_csv
+from tillcast.sources.csv import check_destination, read_fields, screen_csv, write_csv
 from tillcast.sources.reports import publish_report
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ def score_extract(
     are for the holdout that the models were fitted on; ``plans.forecast`` predicts the future.
     """
     check_destination(spark, outputs.predictions_uri)
-    with screen_csv(spark, extract_uri, schemas.EXTRACT) as records:
+    with screen_csv(read_fields(spark, extract_uri), schemas.EXTRACT) as records:
         set_aside = partial(files.join, outputs.set_aside_folder)
         purchases = as_purchases(records.accepted)
         split, *_ = run_concurrently(

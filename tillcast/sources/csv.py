@@ -73,8 +73,8 @@ def read_fields(spark: SparkSession, uri: str) -> DataFrame:
     return csv_checks.split_records(records, names)
 
 
-def judge_csv(
-    spark: SparkSession, uri: str, schema: StructType | None = None, max_text: int | None = None
+def judge_fields(
+    fields: DataFrame, schema: StructType | None = None, max_text: int | None = None
 ) -> DataFrame:
     """A file's records as typed columns, and ``REFUSAL``, which is null for those that are sound.
 
@@ -82,7 +82,6 @@ def judge_csv(
     inferred from all records. A record is refused if it is malformed, if a field does not fit
     its type, or if a text is longer than ``max_text``.
     """
-    fields = read_fields(spark, uri)
     schema = schema or csv_checks.infer_schema(fields)
     fault = first_fault(csv_checks.record_faults(fields, schema, max_text))
     # Only a refused record needs to keep its texts.
@@ -98,10 +97,10 @@ def refused(judged: DataFrame) -> DataFrame:
 
 @contextmanager
 def screen_csv(
-    spark: SparkSession, uri: str, schema: StructType | None = None, max_text: int | None = None
+    fields: DataFrame, schema: StructType | None = None, max_text: int | None = None
 ) -> Iterator[Screened]:
-    """``judge_csv`` for several uses inside the block, with the file parsed only once."""
-    with staged(judge_csv(spark, uri, schema, max_text)) as records:
+    """``judge_fields`` for several uses inside the block, with the file parsed only once."""
+    with staged(judge_fields(fields, schema, max_text)) as records:
         yield Screened(records.where(F.isnull(REFUSAL)).drop(REFUSAL), refused(records))
 
 
