@@ -73,6 +73,17 @@ def test_a_table_that_someone_made_in_sql_can_be_replaced(spark, namespace):
     assert_rows(table.read(spark), [(0,), (1,)])
 
 
+def test_one_write_fills_several_tables_that_outlive_the_catalog(spark, namespace):
+    columns = {"even": ["id"], "odd": ["id", "kind"], "none": ["id"]}
+    for count in (9, 5, 3):
+        rows = spark.range(count).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') AS kind")
+        namespace.replace_tables(rows, rows.kind, columns)
+    spark.sql(f"DROP TABLE {namespace.table('odd')}")
+    namespace.reopen(spark)
+    found = [sorted(namespace.table(name).read(spark).collect()) for name in columns]
+    assert found == [[(0,), (2,)], [(1, "odd")], []]
+
+
 def test_reopening_lists_complete_tables_only(spark, namespace):
     namespace.table("whole").replace(spark.range(2))
     spark.sql(f"DROP TABLE {namespace.table('whole')}")

@@ -21,13 +21,7 @@ from tillcast.errors import MissingColumnError
 from tillcast.functions.dates import days_between
 from tillcast.functions.money import money_mean, money_sum
 from tillcast.operators.cleaning import known_customers
-from tillcast.operators.timeline import (
-    HORIZON_DAYS,
-    Split,
-    latest_date,
-    latest_split,
-    present_split,
-)
+from tillcast.operators.timeline import HORIZON_DAYS, Split, latest_split, present_split
 from tillcast.session import materialize
 
 FEATURES = ("recency", "frequency", "price_sum", "price_mean")
@@ -205,10 +199,9 @@ def merge_summaries(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def with_rfm(summary: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Complete a summary's features for the known customers, by default as of its latest date."""
-    if as_of is None:
-        as_of = summary.agg(F.max("last_date")).scalar()
+def with_rfm(summary: DataFrame) -> DataFrame:
+    """Complete a stored summary's features for the known customers, as of its latest date."""
+    as_of = summary.agg(F.max("last_date")).scalar()
     return known_customers(summary).withColumns(
         {
             "recency": days_between(as_of, F.col("last_date")),
@@ -219,5 +212,5 @@ def with_rfm(summary: DataFrame, as_of: Column | None = None) -> DataFrame:
 
 def current_features(purchases: DataFrame) -> DataFrame:
     """Every customer's features as of the latest date, with no holdout: the input for scoring."""
-    summary = summarize_customers(purchases)
-    return with_rfm(summary, latest_date(purchases)).select("customer_id", *FEATURES)
+    summary = materialize(summarize_customers(purchases))
+    return with_rfm(summary).select("customer_id", *FEATURES)

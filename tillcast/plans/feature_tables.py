@@ -2,17 +2,15 @@
 
 import datetime
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.frames import union_all
-from tillcast.operators.cleaning import as_purchases, undated_lines
+from tillcast.operators.cleaning import as_purchases
 from tillcast.operators.feed import latest_deliveries
 from tillcast.operators.rfm import labelled_features
 from tillcast.operators.timeline import HORIZON_DAYS, account_for_sides, latest_split
-from tillcast.session import run_concurrently
 from tillcast.sources.catalog import Namespace, Table
 from tillcast.sources.workspace import staged
 
@@ -26,22 +24,21 @@ def store_holdout_split(
 
     Undated lines keep their date text, so that someone can see what is wrong with it.
     """
-    spark, purchases = lines.sparkSession, as_purchases(lines)
+    spark = lines.sparkSession
+    purchases = as_purchases(lines.withColumn("date_text", F.col("date")))
     split = latest_split(purchases, horizon_days)
-    sides = {
-        "history": purchases.where(split.in_history),
-        "holdout": purchases.where(split.in_holdout),
-        "undated": undated_lines(lines),
-    }
-
-    def store(side: str, rows: DataFrame) -> DataFrame:
-        namespace.table(side).replace(rows)
-        stored = as_purchases(namespace.table(side).read(spark))
-        return stored.select(F.lit(side).alias("side"), "customer_id", "date", "price")
-
+    side = F.when(split.in_history, "history").when(split.in_holdout, "holdout")
+    rows = purchases.withColumn("date_text", F.when(F.isnull("date"), F.col("date_text")))
+    columns = {"history": lines.columns, "holdout": lines.columns, "undated": rows.columns}
     namespace.create(spark)
-    tables = run_concurrently(spark, [partial(store, *side) for side in sides.items()])
-    return account_for_sides(union_all(tables), split)
+    namespace.replace_tables(rows, side.otherwise("undated"), columns)
+    # The shared write has one type for dates, so these few lines get their text back afterwards.
+    undated = namespace.table("undated")
+    undated.replace(undated.read(spark).withColumn("date", F.col("date_text")).drop("date_text"))
+
+    tables = {name: as_purchases(namespace.table(name).read(spark)) for name in columns}
+    sided = (table.withColumn("side", F.lit(name)) for name, table in tables.items())
+    return account_for_sides(union_all(sided), split)
 
 
 def rebuild_features(

@@ -2,12 +2,12 @@
 
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ from tillcast.session import run_concurrently
 from tillcast.sources import files
 from tillcast.sources.slots import Slots, Version
 
-_ASIDE = "_set_aside"
+_PART = "_part"
 # The folder with the table's bare name is the catalog's, which empties it with a managed table.
 _VERSIONS = ".versions"
 
@@ -65,6 +65,21 @@ class Namespace:
         """Where the catalog keeps its tables."""
         return spark.catalog.getDatabase(quoted(self.name)).locationUri
 
+    def replace_tables(
+        self, frame: DataFrame, table_name: Column, columns: Mapping[str, Sequence[str]]
+    ) -> None:
+        """Deal ``frame`` out to several tables, each with its ``columns``, in one write."""
+        spark = frame.sparkSession
+        slots = Slots(spark, files.join(self.folder(spark), "-".join(columns) + ".shared"))
+        folder = slots.free(slots.versions()[-1:])
+        uris = _write_parts(frame, folder, table_name, columns)
+
+        def switch(name: str, uri: str) -> None:
+            self.table(name).point_at(spark, uri, frame.select(*map(column, columns[name])).schema)
+
+        run_concurrently(spark, [partial(switch, *part) for part in zip(columns, uris)])
+        slots.commit(folder)
+
     def reopen(self, spark: SparkSession) -> None:
         """List its complete tables again; Spark's default catalog ends with its session."""
         self.create(spark)
@@ -107,11 +122,9 @@ class Table:
         The older rows stay readable until the new ones are complete, also if the write fails.
         """
         spark, (counted, row_count) = frame.sparkSession, counting_rows(frame)
-        slots = self.slots(spark)
-        folder = slots.free(slots.versions()[-1:])
+        folder = self._free_slot(spark)
         counted.write.save(folder, file_format, "overwrite", **options)
-        layout = {"source": file_format, "columns": frame.schema.jsonValue(), "options": options}
-        self.switch_to(spark, slots.commit(folder, part=[], **layout))
+        self._commit(spark, folder, frame.schema, source=file_format, options=options)
         return row_count()
 
     def replace_unmarked(
@@ -122,27 +135,32 @@ class Table:
         ``frame`` is computed and written once, and ``keep_aside`` gets the other rows from there.
         """
         spark, (counted, row_count) = frame.sparkSession, counting_rows(frame)
-        slots = self.slots(spark)
-        folder = slots.free(slots.versions()[-1:])
-        marked = counted.withColumn(_ASIDE, F.isnotnull(marker))
-        writer = marked.write.partitionBy(_ASIDE).option("partitionOverwriteMode", "static")
-        writer.parquet(folder, "overwrite")
-        kept, aside = f"{_ASIDE}=false", f"{_ASIDE}=true"
-        for part in (kept, aside):
-            files.make_folder(spark, files.join(folder, part))
-        rejected = keep_aside(spark.read.schema(frame.schema).parquet(files.join(folder, aside)))
-        columns = frame.drop(marker).schema.jsonValue()
-        version = slots.commit(folder, part=[kept], source="parquet", columns=columns, options={})
-        self.switch_to(spark, version)
+        folder, part = self._free_slot(spark), F.nvl2(marker, F.lit("aside"), F.lit("kept"))
+        kept, aside = _write_parts(counted, folder, part, ["kept", "aside"])
+        rejected = keep_aside(spark.read.schema(frame.schema).parquet(aside))
+        self._commit(spark, folder, frame.drop(marker).schema, uri=kept)
         return LoadCounts(row_count() - rejected, rejected)
 
+    def _free_slot(self, spark: SparkSession) -> str:
+        slots = self.slots(spark)
+        return slots.free(slots.versions()[-1:])
+
+    def _emptied_slot(self, spark: SparkSession) -> str:
+        folder = self._free_slot(spark)
+        spark.range(0).write.parquet(folder, "overwrite")
+        return folder
+
+    def _commit(self, spark: SparkSession, folder: str, schema: StructType, **facts) -> None:
+        usual = {"uri": folder, "source": "parquet", "columns": schema.jsonValue(), "options": {}}
+        self.switch_to(spark, self.slots(spark).commit(folder, **usual | facts))
+
     def switch_to(self, spark: SparkSession, version: Version) -> None:
         """Point its name at a version in one of its slots."""
         facts = version.facts
         spark.sql(f"DROP TABLE IF EXISTS {self}")
         spark.catalog.createTable(
             str(self),
-            files.join(version.folder, *facts["part"]),
+            facts["uri"],
             facts["source"],
             StructType.fromJson(facts["columns"]),
             **{name: str(value) for name, value in facts["options"].items()},
@@ -159,11 +177,11 @@ class Table:
 
     def create(self, spark: SparkSession, columns: str) -> None:
         """Make it an empty table with ``columns`` such as 'id INT, name VARCHAR(20)'."""
-        schema, slots = StructType.fromDDL(columns), self.slots(spark)
-        folder = slots.free(slots.versions()[-1:])
-        spark.range(0).write.parquet(folder, "overwrite")
-        layout = {"source": "parquet", "columns": schema.jsonValue(), "options": {}}
-        self.switch_to(spark, slots.commit(folder, part=[], **layout))
+        self._commit(spark, self._emptied_slot(spark), StructType.fromDDL(columns))
+
+    def point_at(self, spark: SparkSession, uri: str, schema: StructType) -> None:
+        """Replace it with some columns of Parquet files that stay where they are."""
+        self._commit(spark, self._emptied_slot(spark), schema, uri=uri)
 
     def register(self, spark: SparkSession, uri: str) -> None:
         """Make it the name of existing Parquet files, without copying them."""
@@ -176,6 +194,16 @@ class Table:
         return StructType.fromDDL(", ".join(f"{quoted(name)} {types[name]}" for name in names))
 
 
+def _write_parts(frame: DataFrame, folder: str, part: Column, names: Iterable[str]) -> list[str]:
+    """Write ``frame`` into one subfolder per ``part``, and return those of ``names``."""
+    writer = frame.withColumn(_PART, part).write.partitionBy(_PART)
+    writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
+    uris = [files.join(folder, f"{_PART}={name}") for name in names]
+    for uri in uris:
+        files.make_folder(frame.sparkSession, uri)
+    return uris
+
+
 def append_rows(rows: DataFrame, table: Table, batch: str) -> LoadCounts:
     """Append the table's columns of ``rows`` by name, without cutting or wrapping any value.
 
