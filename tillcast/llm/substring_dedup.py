@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tillcast.frames import require_columns
 from tillcast.llm.arrays import binary_array, byte_view, chunk_slices, dense_ids, first_of_run
-from tillcast.llm.runtime import Batches, broadcast_if_small, map_batches, whole_groups
+from tillcast.llm.runtime import Batches, lookup_table, map_batches, whole_groups
 from tillcast.llm.suffix_index import SuffixIndex
-from tillcast.session import materialize, shuffle_partitions
+from tillcast.session import shuffle_partitions
 from tillcast.sources.workspace import Workspace
 
 SHARD_BYTES = 32 << 20
@@ -74,17 +74,15 @@ def indexable(documents: DataFrame) -> DataFrame:
 
 def remove_matches(texts: DataFrame, index: SuffixIndex, crowd: int | None = None) -> DataFrame:
     """``remove_repeated_passages`` for the ``indexable`` texts of all batches in ``index``."""
-    matches = index.matches()
-    fair_share = matches.count() // shuffle_partitions(texts.sparkSession)
-    crowd = crowd or int(np.clip(fair_share, *CROWD_BOUNDS))
-    excerpts = _excerpts(texts, matches, index.min_bytes, crowd)
+    stretches = _by_stretch(index.matches(), crowd)
+    excerpts = _excerpts(texts, stretches, index.min_bytes)
     by_anchor = excerpts.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor")
     cleared = map_batches(by_anchor, partial(_clear_by_anchor, index.min_bytes), _WINDOWS_SCHEMA)
     cleared = cleared.union(_clear_one_by_one(excerpts.where("crowded"), index.min_bytes))
 
     # Where runs of windows touch, their edges cancel. Those of the repeated windows remain.
     edges = (
-        _edges(matches, 1)
+        _edges(stretches.select(*_DOCUMENT, F.inline("matches")), 1)
         .union(_edges(cleared, -1))
         .groupBy(*_DOCUMENT, "place")
         .agg(F.sum("change").alias("change"))
@@ -98,16 +96,23 @@ def remove_matches(texts: DataFrame, index: SuffixIndex, crowd: int | None = Non
     return map_batches(marked, partial(_cut_out, index.min_bytes), schema)
 
 
-def _excerpts(texts: DataFrame, matches: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
-    """Each match with ``excerpt``, the bytes of its windows, and whether its anchor is crowded."""
+def _by_stretch(matches: DataFrame, crowd: int | None) -> DataFrame:
+    """The ``matches`` in each stretch of each document, marked where their anchor is crowded."""
+    fair_share = matches.count() // shuffle_partitions(matches.sparkSession)
+    crowd = crowd or int(np.clip(fair_share, *CROWD_BOUNDS))
     crowds = matches.groupBy("anchor").count().where(F.col("count") > crowd)
     match = F.struct("anchor", "first", "windows", "lead", F.isnotnull("count").alias("crowded"))
-    stretches = (
-        matches.join(broadcast_if_small(materialize(crowds)), "anchor", "left")
+    return (
+        matches.join(lookup_table(crowds), "anchor", "left")
+        .repartition(*_DOCUMENT)
         .withColumn("origin", F.col("first") - F.col("first") % _STRETCH_BYTES)
         .groupBy(*_DOCUMENT, "origin")
         .agg(F.collect_set(match).alias("matches"))
     )
+
+
+def _excerpts(texts: DataFrame, stretches: DataFrame, min_bytes: int) -> DataFrame:
+    """Each match with ``excerpt``, the bytes of its windows."""
     stretch = F.substring("bytes", F.col("origin") + 1, _STRETCH_BYTES + 2 * min_bytes)
     offset, length = F.col("first") % _STRETCH_BYTES, F.col("windows") + min_bytes - 1
     return (

@@ -30,6 +30,7 @@ from tillcast.errors import ConfigurationError
 from tillcast.frames import union_all
 from tillcast.llm.arrays import ODD_MULTIPLIER, byte_view, first_of_run, scramble
 from tillcast.llm.runtime import WIDE_ROW_OPTIONS, Batches, map_batches
+from tillcast.session import default_settings
 from tillcast.sources import files
 
 PREFIX_BYTES = 32
@@ -52,6 +53,8 @@ _ARRAY_SCHEMA = "shard long, level long, suffixes binary"
 _RUN, _MATCHES = -1, -2
 _RUN_SUFFIXES = 300_000
 _WINDOWS_AT_ONCE = 1 << 16
+# A batch's shuffle is read once. Otherwise its files stay until some later garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class SuffixIndex:
@@ -97,7 +100,8 @@ class SuffixIndex:
         folder = self._own_levels.make(f"batch-{number:09d}")
         name = folder.rpartition("/")[2]
         merged = arrays.groupBy("shard").applyInArrow(merge, _ARRAY_SCHEMA)
-        merged.write.options(**WIDE_ROW_OPTIONS).parquet(folder, "append", compression="none")
+        with default_settings(self._spark, _FREE_SHUFFLE_FILES):
+            merged.write.options(**WIDE_ROW_OPTIONS).parquet(folder, "append", compression="none")
         matches = map_batches(self._arrays(name, _MATCHES), _list_matches, MATCH_SCHEMA)
         matches.write.options(**WIDE_ROW_OPTIONS).parquet(files.join(self._match_root, name))
         self._own_levels.release(levels[k] for k in range(new_level))
