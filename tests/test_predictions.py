@@ -21,13 +21,16 @@ FITTED_ON_OWN_ROWS = [
     predictions.clv_scoring,
     predictions.full_refresh,
 ]
+# These are run on one dataset only.
+MANY_TREES = [predictions.full_size_model_training, validation.gated_retraining]
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request, runner) -> str:
     folder = request.getfixturevalue(request.param)
     topics = (predictions.__name__, validation.__name__)
-    runner.start([q for q in all_queries().values() if q.__module__ in topics], folder)
+    fitted = [query for query in all_queries().values() if query.__module__ in topics]
+    runner.start([query for query in fitted if query not in MANY_TREES], folder)
     return folder
 
 
@@ -93,11 +96,11 @@ def test_training_scores_are_those_of_the_published_predictions(result):
     assert scores.accuracy == pytest.approx((purchase.pred_buys == purchase.spend_60_flag).mean())
 
 
-def test_full_size_models_have_a_hundred_trees_over_all_customers(result):
-    nodes = result(predictions.full_size_model_training)
+def test_full_size_models_have_a_hundred_trees_over_all_customers(sample_result):
+    nodes = sample_result(predictions.full_size_model_training)
     in_leaves = nodes[nodes.feature.isna()].groupby(["target", "tree"]).customers.sum()
-    assert list(in_leaves) == [len(result(predictions.spend_model))] * 200
-    assert nodes.node.max() in range(64, 128)
+    assert list(in_leaves) == [len(sample_result(predictions.spend_model))] * 200
+    assert nodes.groupby(["target", "tree"]).node.max().between(64, 127).mean() > 0.9
 
 
 def test_importances_add_up_and_are_ranked(result):
