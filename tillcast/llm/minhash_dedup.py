@@ -34,12 +34,13 @@ from tillcast.llm.components import (
     spanning_links,
     with_component,
 )
-from tillcast.llm.runtime import Batches, broadcast_if_small, map_batches, stored
+from tillcast.llm.runtime import Batches, broadcast_if_small, lookup_table, map_batches, stored
 from tillcast.llm.shingles import overlaps, shingle_sets, signature
 from tillcast.session import materialize
 
 # The screen lets a pair through unless it agrees this many standard deviations too seldom.
 _SCREEN_DEVIATIONS = 5
+_SCREENED_AT_ONCE = 8
 # In a tile of texts, a document counts as one more row for so many shingles.
 _SHINGLES_PER_ROW = 1000
 
@@ -157,11 +158,10 @@ def _digit_matrix(values: pa.Array) -> np.ndarray:
 def _grow_trees(representatives: DataFrame, forest: Forest) -> DataFrame:
     """Sort all trees at once, and keep the entries that are not alone in their region."""
     wrapped = representatives.select("doc_id", F.concat("signature", "signature").alias("digits"))
+    starts = range(1, forest.digits + 1, forest.min_depth)
     labels = [
-        F.concat(
-            F.lit(bytes([tree])), F.substring("digits", tree * forest.min_depth + 1, forest.max_depth)
-        )
-        for tree in range(forest.trees)
+        F.concat(F.lit(bytes([tree])), F.substring("digits", start, forest.max_depth))
+        for tree, start in enumerate(starts)
     ]
     # Equal labels are spread over tasks, and get different neighbours in every tree.
     trees = wrapped.select("doc_id", F.explode(F.array(*labels)).alias("label")).orderBy(
@@ -270,7 +270,7 @@ def _open_regions(members: DataFrame, forest: Forest) -> DataFrame:
             .groupBy("group")
             .agg((F.sum("count") - F.max("count")).alias("others"))
         )
-        members = materialize(members.join(sizes.where("others > 0"), "group"))
+        members = materialize(members.join(lookup_table(sizes.where("others > 0")), "group"))
         goes_deeper = (F.col("others") > forest.crowd) & F.lit(depth < forest.max_depth)
         regions.append(members.where(~goes_deeper).select("group", "doc_id", "component"))
         members = members.where(goes_deeper).drop("others")
@@ -305,7 +305,7 @@ def _tiles(members: DataFrame, forest: Forest) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(in_largest, mixed).otherwise(mixed + own) - 1)
     tile = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        members.join(layouts, "group")
+        members.join(lookup_table(layouts), "group")
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .where("block != partner")
         .select(tile.alias("tile"), "doc_id", "component")
@@ -329,9 +329,12 @@ def _link_in_tiles(
 
 
 def _screen_tile(forest: Forest, signatures: pa.Array) -> np.ndarray:
-    digits = _digit_matrix(signatures)
-    agreement = [(digits == row).sum(axis=1, dtype=np.uint16) for row in digits]
-    return np.array(agreement) >= forest.least_agreement
+    digits, counter = _digit_matrix(signatures).T.copy(), np.min_scalar_type(forest.digits)
+    agreement = [
+        (some[:, :, None] == digits[:, None]).view(np.uint8).sum(axis=0, dtype=counter)
+        for some in np.array_split(digits, math.ceil(len(signatures) / _SCREENED_AT_ONCE), axis=1)
+    ]
+    return np.concatenate(agreement) >= forest.least_agreement
 
 
 def _confirm_tile(forest: Forest, texts: pa.Array) -> np.ndarray:
