@@ -108,7 +108,8 @@ def _tokens(urls: DataFrame, word_counts: DataFrame) -> DataFrame:
     """One row per ``token`` of each distinct host and path, with its URLs' counts by verdict."""
     hosts, paths = (urls.groupBy(field).agg(*_verdict_counts()) for field in ("host", "path"))
     names = hosts.withColumn("name", F.explode(F.regexp_extract_all("host", F.lit(_NAME), 0)))
-    host_words = names.join(segment_names(names, word_counts), "name")
+    # Only against a stored table can Spark split the join of a name like "com" over tasks.
+    host_words = names.join(stored(segment_names(names, word_counts), "host-words"), "name")
     # All numbers count as one token, since their values are mostly ids.
     numbers_alike = F.regexp_replace(F.lower("path"), "[0-9]+", "0")
     path_tokens = F.regexp_extract_all(numbers_alike, F.lit(r"\p{L}+|0"), 0)
@@ -128,6 +129,7 @@ def _naive_bayes(urls: DataFrame, tokens: DataFrame) -> tuple[DataFrame, float]:
     """
     sums = [F.sum(name).alias(name) for name in (ALLOW, BLOCK)]
     counts = tokens.groupBy("field", "token").agg(*sums).where(F.col(ALLOW) + F.col(BLOCK) > 0)
+    counts = stored(counts, "url-token-counts")
     allowed_urls, blocked_urls = urls.agg(*_verdict_counts()).first()
     evidence, prior = F.lit(0.0), 0.0
     if allowed_urls and blocked_urls:
