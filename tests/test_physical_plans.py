@@ -39,6 +39,12 @@ def test_the_cube_shuffles_only_totals_once_it_has_copied_its_rows(cluster_like,
     assert "customer_id" not in last_shuffle
 
 
+def test_the_cube_copies_no_row_of_a_single_customer(cluster_like, awkward_dir):
+    plan = plan_of(revenue_cube(Dataset(cluster_like, awkward_dir).purchases()))
+    (copying,) = re.findall("Generate .*", plan)
+    assert "customer_id" not in copying
+
+
 def test_a_large_country_sends_only_its_best_customers_to_be_ranked(cluster_like, awkward_dir):
     plan = plan_of(insights.top_customers_per_country(cluster_like, awkward_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

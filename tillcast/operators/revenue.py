@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.money import money_sum
 from tillcast.operators.timeline import HORIZON_DAYS, dated_totals
+from tillcast.session import shuffle_partitions
 
 LATE_AFTER_DAYS = 7
 # What each dimension of the cube adds to ``rolled_up`` in the rows that sum over it.
 CUBE_DIMENSIONS = {"month_start": 4, "country": 2, "product_category": 1}
 
+_GRAND_TOTAL = sum(CUBE_DIMENSIONS.values())
+
 
 def revenue_cube(purchases: DataFrame) -> DataFrame:
     """Lines, exact customers and revenue by month, country and category, with all subtotals.
@@ -17,31 +20,59 @@ def revenue_cube(purchases: DataFrame) -> DataFrame:
     ``rolled_up`` tells a subtotal from a group whose own value is null.
 
     Spark's ``cube`` would shuffle each customer's cells once per grouping to count them. Here
-    the cells are shuffled by customer first, which brings together at most one row per cell, and
-    are copied into the eight groupings where they are. Only the groups' totals move again.
+    the cells are shuffled by customer, which brings together at most one row per cell, and one
+    cell is marked to stand for the customer in each of their groups. Marks add up as lines do, so
+    only totals over all customers are copied into the eight groupings.
     """
     rolled_up = F.col("rolled_up")
-    groupings = F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values()))))
+    groupings = F.explode(F.sequence(F.lit(0), F.lit(_GRAND_TOTAL)))
     group = [
         F.when(rolled_up.bitwiseAND(bit) == 0, F.col(name)).alias(name)
         for name, bit in CUBE_DIMENSIONS.items()
     ]
     by_month = purchases.withColumn("month_start", F.trunc("date", "month"))
+    is_known = F.col("customer_id").isNotNull()
+    buyers = [F.count_if(is_known & F.col(f"first_in_{k}")) for k in range(_GRAND_TOTAL + 1)]
     return (
-        dated_totals(by_month, *CUBE_DIMENSIONS, "customer_id")
-        .repartition("customer_id")
+        _mark_first_cells(dated_totals(by_month, *CUBE_DIMENSIONS, "customer_id"))
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.array(*buyers).alias("buyers"),
+            money_sum("spend").alias("spend"),
+        )
         .withColumn("rolled_up", groupings)
-        .groupBy("customer_id", rolled_up, *group)
-        .agg(F.sum("lines").alias("lines"), money_sum("spend").alias("spend"))
-        .groupBy(rolled_up, *CUBE_DIMENSIONS)
+        .groupBy(rolled_up, *group)
         .agg(
             F.sum("lines").alias("line_count"),
-            F.count("customer_id").alias("customers"),
+            F.sum(F.col("buyers")[rolled_up]).alias("customers"),
             money_sum("spend").alias("revenue"),
         )
     )
 
 
+def _mark_first_cells(cells: DataFrame) -> DataFrame:
+    """Add ``first_in_k``, which is true on one cell per customer and group of ``rolled_up`` k.
+
+    A cell opens a group if it differs from the one before it in the group's columns. Three sort
+    orders put every dimension, and every pair of them, in front once.
+    """
+    names, own_cells = list(CUBE_DIMENSIONS), Window.partitionBy("customer_id")
+    # Spark would merge partitions by their compressed size, until the sorts outgrow their memory.
+    marked = cells.repartition(shuffle_partitions(cells.sparkSession), "customer_id")
+    marked = marked.withColumn("first_in_0", F.lit(True))
+    for major, minor in zip(names, [*names[1:], names[0]], strict=True):
+        order = own_cells.orderBy(major, minor)
+        by_major = _GRAND_TOTAL - CUBE_DIMENSIONS[major]
+        by_both = by_major - CUBE_DIMENSIONS[minor]
+        opens, marks = F.lit(False), {}
+        for name, grouping in ("customer_id", _GRAND_TOTAL), (major, by_major), (minor, by_both):
+            opens |= ~F.lag(name).over(order).eqNullSafe(F.col(name))
+            marks[f"first_in_{grouping}"] = opens
+        marked = marked.withColumns(marks)
+    return marked
+
+
 def trailing_activity(purchases: DataFrame, window_days: int = HORIZON_DAYS) -> DataFrame:
     """For each trading day: lines, revenue, buyers and new buyers of the window ending on it.
 
