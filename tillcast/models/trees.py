@@ -36,10 +36,12 @@ def _walk(nodes: Mapping[tuple[int, int], Row], tree: int, weight: float) -> Ite
     waiting = [(1, nodes[tree, 0])]
     while waiting:
         number, node = waiting.pop()
+        # The node's weight, since a row of the fit may stand for many customers.
+        customers = round(node.impurityStats[0])
         if node.leftChild < 0:
-            yield number, None, None, node.prediction * weight, node.rawCount
+            yield number, None, None, node.prediction * weight, customers
         else:
             (threshold,) = node.split.leftCategoriesOrThreshold
-            yield number, FEATURES[node.split.featureIndex], threshold, None, node.rawCount
+            yield number, FEATURES[node.split.featureIndex], threshold, None, customers
             waiting.append((2 * number + 1, nodes[tree, node.rightChild]))
             waiting.append((2 * number, nodes[tree, node.leftChild]))
