@@ -92,3 +92,8 @@ def test_the_learning_curve_of_a_fit_on_cells_is_that_of_the_customers(session):
     (point,) = validation.learning_curve(periods, 1, stump).collect()
     assert point.train_mse == pytest.approx(point.train_variance)
     assert point.train_rows == CUSTOMERS
+
+
+def test_tuning_fits_every_fold_and_the_winner_in_few_tasks(session):
+    features = training_set(noisy_customers(session, 5))
+    assert tasks_per_tree_level(session, lambda: validation.tune_depth(features, [2], TREES)) <= 8
