@@ -12,6 +12,7 @@ from tests.test_models import planted_customers
 from tillcast.models import boosting, validation
 from tillcast.models.boosting import SPEND, TreeSettings, ValueModels, training_set
 from tillcast.plans.forecast import train_and_publish
+from tillcast.plans.retraining import ModelRegistry, backfill
 
 CUSTOMERS = 12_000
 TREES = TreeSettings(trees=3, max_depth=3)
@@ -97,3 +98,14 @@ def test_the_learning_curve_of_a_fit_on_cells_is_that_of_the_customers(session):
 def test_tuning_fits_every_fold_and_the_winner_in_few_tasks(session):
     features = training_set(noisy_customers(session, 5))
     assert tasks_per_tree_level(session, lambda: validation.tune_depth(features, [2], TREES)) <= 8
+
+
+def test_a_backfill_fits_every_version_in_few_tasks(session, workspace):
+    purchases = session.range(0, 5 * CUSTOMERS, 1, 2).select(
+        (F.col("id") % CUSTOMERS).alias("customer_id"),
+        F.date_from_unix_date(F.pmod(F.xxhash64("id"), 360)).alias("date"),
+        (F.col("id") % 7).cast("double").alias("price"),
+    )
+    registry = ModelRegistry(session, workspace.path())
+    assert tasks_per_tree_level(session, lambda: backfill(purchases, 2, registry, TREES)) <= 8
+    assert registry.trials()[-1].test_rows > 0.99 * CUSTOMERS
