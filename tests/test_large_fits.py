@@ -109,3 +109,18 @@ def test_a_backfill_fits_every_version_in_few_tasks(session, workspace):
     registry = ModelRegistry(session, workspace.path())
     assert tasks_per_tree_level(session, lambda: backfill(purchases, 2, registry, TREES)) <= 8
     assert registry.trials()[-1].test_rows > 0.99 * CUSTOMERS
+
+
+def test_large_folds_take_few_tasks_and_keep_a_customers_own_labels_out(session):
+    features, runs = training_set(noisy_customers(session, 5)), []
+
+    def predict(labelled):
+        scored = validation.predict_out_of_fold(labelled, [SPEND], TREES)
+        runs.append({row.customer_id: (row.fold, row.pred_spend) for row in scored.collect()})
+
+    assert tasks_per_tree_level(session, lambda: predict(features)) <= 8
+    windfall = F.when(F.col("customer_id") == 0, 1e6).otherwise(F.col("spend_60_day"))
+    predict(features.withColumn("spend_60_day", windfall))
+    before, after = runs
+    changed_folds = {before[key][0] for key in before if before[key] != after[key]}
+    assert len(before) == CUSTOMERS and changed_folds == {0, 1, 2} - {before[0][0]}
