@@ -124,3 +124,40 @@ def test_large_folds_take_few_tasks_and_keep_a_customers_own_labels_out(session)
     before, after = runs
     changed_folds = {before[key][0] for key in before if before[key] != after[key]}
     assert len(before) == CUSTOMERS and changed_folds == {0, 1, 2} - {before[0][0]}
+
+
+def passes_over(features, action) -> float:
+    """How many times ``action`` reads the customers that it is given."""
+    rows_read = features.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    action(features.mapInArrow(tally, features.schema))
+    return rows_read.value / CUSTOMERS
+
+
+def test_more_depths_to_tune_take_no_more_passes_over_the_customers(session):
+    features = noisy_customers(session, 5)
+    one = passes_over(features, lambda rows: validation.tune_depth(rows, [1], TREES))
+    two = passes_over(features, lambda rows: validation.tune_depth(rows, [1, 2], TREES))
+    assert two == one > 0
+
+
+def test_depths_fitted_together_equal_those_fitted_alone(session):
+    features = noisy_customers(session, 2000)
+    for depth, together in zip([1, 3], ValueModels.fit_depths(features, [1, 3], settings=TREES)):
+        alone = ValueModels.fit(features, settings=TreeSettings(TREES.trees, depth))
+        assert_rows(together.score(features), alone.score(features).collect())
+
+
+def test_very_many_customers_are_not_laid_out_and_give_the_same_trees(session, monkeypatch):
+    customers = noisy_customers(session, 2000)
+    laid_out = training_set(customers)
+    monkeypatch.setattr(boosting, "CUSTOMERS_PER_TASK", CUSTOMERS // 30)
+    as_they_lie = training_set(customers)
+    assert as_they_lie.rdd.getNumPartitions() == customers.rdd.getNumPartitions()
+    first, second = (ValueModels.fit(rows, [SPEND], TREES) for rows in (laid_out, as_they_lie))
+    assert first.score(customers).collect() == second.score(customers).collect()

@@ -1,7 +1,7 @@
 """Honest tests of the models, on customers or periods that they were not fitted on."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -75,17 +75,25 @@ def predict_out_of_fold(
     folds: int = FOLDS,
 ) -> DataFrame:
     """Add ``fold``, a hash of the customer id, and the predictions of the other folds' models."""
+
+    def predict(others: DataFrame, held_out: DataFrame) -> DataFrame:
+        return ValueModels.fit(others, targets, settings).score(held_out)
+
+    return _predict_folds(features, predict, folds)
+
+
+def _predict_folds(
+    features: DataFrame, predict: Callable[[DataFrame, DataFrame], DataFrame], folds: int
+) -> DataFrame:
     fold = F.col("fold")
     folded = features.withColumn("fold", F.pmod(F.xxhash64("customer_id"), folds).cast("int"))
     filled_folds = sorted(number for (number,) in folded.select(fold).distinct().collect())
     if len(filled_folds) < 2:
         raise NoHistoryError("Too few customers have a history to hold some of them out")
-
-    def predict(number: int) -> DataFrame:
-        models = ValueModels.fit(folded.where(fold != number), targets, settings)
-        return models.score(folded.where(fold == number))
-
-    predictions = [partial(predict, number) for number in filled_folds]
+    predictions = [
+        partial(predict, folded.where(fold != number), folded.where(fold == number))
+        for number in filled_folds
+    ]
     return union_all(run_concurrently(features.sparkSession, predictions))
 
 
@@ -94,20 +102,30 @@ def tune_depth(
     depths: Sequence[int] = CANDIDATE_DEPTHS,
     settings: TreeSettings = DEFAULT_TREES,
 ) -> Tuning:
-    """Choose the purchase model's depth by cross-validated error; ties go to the smaller depth."""
+    """Choose the purchase model's depth by cross-validated error; ties go to the smaller depth.
+
+    All depths share a fold's cells, and the one pass that scores its held-out customers.
+    """
     spark, flag = features.sparkSession, Labels.of(features).flag
+    outputs = [f"_candidate_{index}" for index in range(len(depths))]
 
-    def cross_validate(depth: int):
-        predicted = predict_out_of_fold(features, [PURCHASE], replace(settings, max_depth=depth))
-        return predicted.agg(
+    def predict(others: DataFrame, held_out: DataFrame) -> DataFrame:
+        candidates = ValueModels.fit_depths(others, depths, [PURCHASE], settings)
+        for output, models in zip(outputs, candidates, strict=True):
+            held_out = models.score(held_out).withColumnRenamed(PURCHASE.output, output)
+        return held_out
+
+    measures = [
+        F.struct(
             F.lit(depth).alias("max_depth"),
-            evaluation.mean_squared_error("pred_prob", flag).alias("cv_mse"),
-            evaluation.accuracy("pred_prob", flag),
+            evaluation.mean_squared_error(output, flag).alias("cv_mse"),
+            evaluation.accuracy(output, flag),
             F.count("*"),
             evaluation.variance(flag),
-        ).first()
-
-    trials = run_concurrently(spark, [partial(cross_validate, depth) for depth in depths])
+        )
+        for depth, output in zip(depths, outputs, strict=True)
+    ]
+    trials = _predict_folds(features, predict, FOLDS).agg(*measures).first()
     best = min(trials, key=lambda trial: (trial.cv_mse, trial.max_depth))
     scores = small_frame(
         spark,
