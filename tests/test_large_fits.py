@@ -1,5 +1,6 @@
 """Fitting on more customers than a few tasks hold. Tasks are made tiny to get there quickly."""
 
+import re
 import uuid
 
 import numpy as np
@@ -7,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 from tests.test_models import planted_customers
 from tillcast.models import boosting, validation
 from tillcast.models.boosting import SPEND, TreeSettings, ValueModels, training_set
@@ -161,3 +162,31 @@ def test_very_many_customers_are_not_laid_out_and_give_the_same_trees(session, m
     assert as_they_lie.rdd.getNumPartitions() == customers.rdd.getNumPartitions()
     first, second = (ValueModels.fit(rows, [SPEND], TREES) for rows in (laid_out, as_they_lie))
     assert first.score(customers).collect() == second.score(customers).collect()
+
+
+def test_a_trial_measures_the_new_and_the_serving_model_in_one_pass(session, workspace):
+    features, registry = noisy_customers(session, 5), ModelRegistry(session, workspace.path())
+    model = ValueModels.fit(features, [SPEND], TREES)
+    first = registry.offer(model, features, features, "2023-01-01")
+    assert passes_over(features, lambda test: registry.offer(model, features, test, "")) == 1
+    second = registry.trials()[-1]
+    assert second.new_mse == second.serving_mse == pytest.approx(first.new_mse)
+
+
+def test_a_large_version_is_fitted_from_the_columns_of_its_period(session, workspace, monkeypatch):
+    purchases = session.range(0, 8 * CUSTOMERS, 1, 2).select(
+        (F.col("id") % (2 * CUSTOMERS)).alias("customer_id"),
+        F.date_from_unix_date(F.pmod(F.xxhash64("id"), 360)).alias("date"),
+        (F.col("id") % 7).cast("double").alias("price"),
+    )
+    fit, plans = ValueModels.fit, []
+
+    def watched_fit(features, *arguments):
+        plans.append(plan_of(features))
+        return fit(features, *arguments)
+
+    monkeypatch.setattr(ValueModels, "fit", watched_fit)
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    backfill(purchases, 1, ModelRegistry(session, workspace.path()), TREES)
+    (plan,) = plans
+    assert re.findall(r"_\d+(?=:struct)", plan.partition("ReadSchema")[2]) == ["_0"]

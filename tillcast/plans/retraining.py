@@ -2,6 +2,8 @@
 
 import datetime
 import json
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -11,11 +13,12 @@ from pyspark.sql import functions as F
 from tillcast.errors import MissingInputError, NoHistoryError
 from tillcast.functions.money import money_sum
 from tillcast.models import evaluation
-from tillcast.models.boosting import DEFAULT_TREES, SPEND, TreeSettings, ValueModels, training_set
-from tillcast.operators.rfm import Labels, feature_snapshots
-from tillcast.operators.timeline import HORIZON_DAYS, find_splits, rolling_splits
+from tillcast.models.boosting import DEFAULT_TREES, SPEND, TreeSettings, ValueModels, laid_out
+from tillcast.operators.rfm import FEATURES, Labels, feature_snapshots
+from tillcast.operators.timeline import HORIZON_DAYS, Split, find_splits, rolling_splits
 from tillcast.session import run_concurrently
 from tillcast.sources import files
+from tillcast.sources.workspace import staged
 
 _SCORES = "scores.json"
 
@@ -68,11 +71,10 @@ class ModelRegistry:
         """
         last = next(reversed(self.trials()), None)
         version = max(version, last.version + 1 if last else 1)
-        scores = _measure(model, test)
-        serving_mse = _measure(self.serving(), test).mse if last else None
-        promoted = serving_mse is None or scores.mse < serving_mse
+        scores = _measure(model, self.serving() if last else None, test)
+        promoted = scores.serving_mse is None or scores.new_mse < scores.serving_mse
         winner = version if promoted else last.serving_version
-        trial = Trial(version, cutoff, train.count(), *scores, serving_mse, promoted, winner)
+        trial = Trial(version, cutoff, train.count(), *scores, promoted, winner)
         model.save(self._spark, self._path(version, "model"))
         record = json.dumps(trial._asdict())
         files.write_bytes(self._spark, self._path(version, _SCORES), record.encode())
@@ -97,9 +99,9 @@ def retrain(
     if days_back is None:
         raise NoHistoryError("No purchase has a readable date")
     windows = [(days_back, horizon_days), (days_back - horizon_days, horizon_days)]
-    train, test = feature_snapshots(purchases, find_splits(purchases, windows))
-    model = ValueModels.fit(training_set(train), [SPEND], settings)
-    return registry.offer(model, train, test, cutoff.isoformat())
+    with _staged_periods(purchases, find_splits(purchases, windows)) as (train, test):
+        model = _fit(train, settings)
+        return registry.offer(model, train, test, cutoff.isoformat())
 
 
 def backfill(
@@ -113,22 +115,34 @@ def backfill(
     The lines are read once and the models fitted side by side. Only their trials take turns.
     """
     splits = rolling_splits(purchases, versions + 1)[::-1]
-    periods = feature_snapshots(purchases, splits)
-    steps = [step for step in range(versions) if not periods[step].isEmpty()]
-
-    def fit(step: int) -> ValueModels:
-        return ValueModels.fit(training_set(periods[step]), [SPEND], settings)
-
-    models = run_concurrently(purchases.sparkSession, [partial(fit, step) for step in steps])
     trials = []
-    for step, model in zip(steps, models, strict=True):
-        (cutoff,) = periods[step].select(splits[step].cutoff_day.cast("string")).first()
-        trials.append(registry.offer(model, periods[step], periods[step + 1], cutoff, step + 1))
+    with _staged_periods(purchases, splits) as periods:
+        steps = [step for step in range(versions) if not periods[step].isEmpty()]
+        fits = [partial(_fit, periods[step], settings) for step in steps]
+        for step, model in zip(steps, run_concurrently(purchases.sparkSession, fits), strict=True):
+            (cutoff,) = periods[step].select(splits[step].cutoff_day.cast("string")).first()
+            trials.append(registry.offer(model, periods[step], periods[step + 1], cutoff, step + 1))
     return trials
 
 
-def _measure(model: ValueModels, test: DataFrame) -> Row:
-    spend = Labels.of(test).spend
+@contextmanager
+def _staged_periods(purchases: DataFrame, splits: Sequence[Split]) -> Iterator[list[DataFrame]]:
+    """The features at each split, kept by column so that a pass over one period reads no other."""
+    with ExitStack() as stack:
+        yield feature_snapshots(
+            purchases, splits, store=lambda table: stack.enter_context(staged(table))
+        )
+
+
+def _fit(period: DataFrame, settings: TreeSettings) -> ValueModels:
+    return ValueModels.fit(laid_out(period), [SPEND], settings)
+
+
+def _measure(model: ValueModels, serving: ValueModels | None, test: DataFrame) -> Row:
+    spend, serving_mse = Labels.of(test).spend, F.lit(None)
+    if serving is not None:
+        test = serving.score(test).select(*FEATURES, spend, F.col("pred_spend").alias("_serving"))
+        serving_mse = evaluation.mean_squared_error("_serving", spend)
     return (
         model.score(test)
         .agg(
@@ -136,7 +150,8 @@ def _measure(model: ValueModels, test: DataFrame) -> Row:
             money_sum(spend),
             evaluation.variance(spend),
             F.sum("pred_spend"),
-            evaluation.mean_squared_error("pred_spend", spend).alias("mse"),
+            evaluation.mean_squared_error("pred_spend", spend).alias("new_mse"),
+            serving_mse.alias("serving_mse"),
         )
         .first()
     )
