@@ -190,3 +190,8 @@ def test_a_large_version_is_fitted_from_the_columns_of_its_period(session, works
     backfill(purchases, 1, ModelRegistry(session, workspace.path()), TREES)
     (plan,) = plans
     assert re.findall(r"_\d+(?=:struct)", plan.partition("ReadSchema")[2]) == ["_0"]
+
+
+def test_a_large_fit_reads_the_customers_only_to_count_sample_and_merge_them(session):
+    features = noisy_customers(session, 5)
+    assert passes_over(features, lambda rows: ValueModels.fit(rows, settings=TREES)) == 3
