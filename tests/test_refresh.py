@@ -6,9 +6,11 @@ from tests.support import assert_rows, csv_parts
 from tillcast.errors import MissingInputError
 from tillcast.models.boosting import TreeSettings
 from tillcast.plans import refresh
+from tillcast.plans.normalizing import split_purchase_file
 from tillcast.plans.refresh import Refresh, run_steps
 from tillcast.plans.scoring import ScoringOutputs, score_extract
 from tillcast.sources import files
+from tillcast.sources.csv import read_fields
 from tillcast.sources.reports import read_report
 
 # Made up for the test, with one record whose quantity is no number and one without a real date.
@@ -21,6 +23,19 @@ customer_id,country,date,product_id,quantity,price,product_category
 2,DE,1998-04-02,105,two,15.0,tea
 3,US,someday,106,1,8.0,tea
 """
+LONG = "x" * 256
+# Made up too: repeated, empty, short, malformed and overlong records, and one of two lines.
+ODD_RECORDS = f"""\
+1,FR,1998-01-01,101,1,10.0,tea
+,,,,,,
+NA,None
+4,"FR"x,1998-01-01,107,1,1.0,tea
+4,FR,1998-01-01,107,1,1.0,tea,extra
+5,{LONG},1998-01-01,,2.0,1e3,
+5,{LONG},1998-01-01,108,1,free,tea
+6,FR,1998-01-01,109,1,0.1,"green
+tea"
+"""
 
 
 class Steps:
@@ -104,6 +119,36 @@ def test_a_refresh_resumes_even_if_the_catalog_forgot_it(spark, workspace, tmp_p
     assert "someday" in "".join(csv_parts(job.path("set_aside", "undated_lines.csv")))
 
 
+@pytest.mark.parametrize(
+    "content", [PURCHASE_FILE + ODD_RECORDS, PURCHASE_FILE.splitlines()[0]], ids=["odd", "empty"]
+)
+def test_the_split_gives_the_files_records_without_reading_it_again(
+    spark, workspace, tmp_path, monkeypatch, content
+):
+    source = tmp_path / "original_data.csv"
+    source.write_text(content)
+    outputs = ["sales.csv", "products.csv", "set_aside/purchase_records.csv"]
+    split_purchase_file(read_fields(spark, str(source)), *map(workspace.path, outputs))
+
+    namespaces = map(workspace.namespace, ("raw", "refined", "reports"))
+    job = Refresh(spark, str(source), workspace.path("lake"), *namespaces)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(refresh, "split_purchase_file", None)
+        job.run("monday")
+    raw = job.raw.table("original_data")
+    for table in (raw, raw.rejects):
+        spark.sql(f"DROP TABLE {table}")
+
+    monkeypatch.setattr(refresh, "read_fields", lambda *_: pytest.fail("The file is read again"))
+    for later_step in ("_load_refined", "_extract", "_model"):
+        monkeypatch.setattr(Refresh, later_step, lambda _: None)
+    assert job.run("monday")[0] == "split"
+    for name in outputs:
+        written, direct = (read_fields(spark, place.path(name)) for place in (job, workspace))
+        assert written.columns == direct.columns
+        assert_rows(written, direct.collect())
+
+
 def test_only_an_unfinished_run_of_the_same_file_is_resumed(
     spark, workspace, tmp_path, monkeypatch
 ):

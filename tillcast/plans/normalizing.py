@@ -16,15 +16,21 @@ log = logging.getLogger(__name__)
 
 
 def split_purchase_file(
-    fields: DataFrame, sales_uri: str, products_uri: str, rejects_uri: str
+    fields: DataFrame,
+    sales_uri: str,
+    products_uri: str,
+    rejects_uri: str,
+    loaded: DataFrame | None = None,
 ) -> LoadCounts:
     """Write one sale and one product per record of the file, with missing fields as zero.
 
-    Malformed and ill-typed records go to ``rejects_uri``. The source is parsed once.
+    Malformed and ill-typed records go to ``rejects_uri``. The source is parsed once. If it has
+    been loaded before, give the stored rows as ``loaded`` and only the refused ones as ``fields``.
     """
     spark = fields.sparkSession
     with screen_csv(fields, schemas.PURCHASE_LINES) as records:
-        sales, products = split_lines(zero_fill(records.accepted))
+        lines = records.accepted if loaded is None else loaded.unionByName(records.accepted)
+        sales, products = split_lines(zero_fill(lines))
         outputs = [(sales, sales_uri), (products, products_uri), (records.rejected, rejects_uri)]
         stored, _, rejected = run_concurrently(spark, [partial(write_csv, *o) for o in outputs])
     log.info("Split the purchase file: %d line(s) written, %d set aside", stored, rejected)

@@ -4,7 +4,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +73,10 @@ class Refresh:
 
         The last run is resumed if it had the same name and settings and the source is unchanged.
         """
-        purchases = cache(partial(read_fields, self.spark, self.source))
         steps = {
             "create_raw": partial(self.raw.create, self.spark, replace=True),
-            "load_raw": lambda: self._load_raw(purchases()),
-            "split": lambda: self._split(purchases()),
+            "load_raw": self._load_raw,
+            "split": self._split,
             "create_refined": partial(self.refined.create, self.spark, replace=True),
             "load_refined": self._load_refined,
             "extract": self._extract,
@@ -145,13 +144,17 @@ class Refresh:
             files.make_folder(self.spark, journal)
         return journal
 
-    def _load_raw(self, purchases: DataFrame) -> None:
+    def _load_raw(self) -> None:
+        purchases = read_fields(self.spark, self.source)
         load_fields(purchases, self.raw.table("original_data"), schemas.PURCHASE_LINES)
 
-    def _split(self, purchases: DataFrame) -> None:
+    def _split(self) -> None:
         sales, products = self.path("sales.csv"), self.path("products.csv")
         rejects = self.path("set_aside", "purchase_records.csv")
-        split_purchase_file(purchases, sales, products, rejects)
+        table = self.raw.table("original_data")
+        # The split keeps texts that are too long for the raw layer, so its rejects are judged anew.
+        refused = table.rejects.read(self.spark).drop("reject_reason", "reject_column")
+        split_purchase_file(refused, sales, products, rejects, loaded=table.read(self.spark))
 
     def _load_refined(self) -> None:
         load_task(self.spark, self.refined_manifest, REFINED_TASK, self.refined)
