@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_rows, csv_parts
+from tests.support import assert_rows, csv_parts, plan_of
 from tillcast.errors import (
     ConfigurationError,
     DestinationError,
@@ -142,6 +142,20 @@ def test_a_bad_record_fails_a_plain_read(spark, csv_file):
         table.collect()
 
 
+def test_a_plain_read_works_each_field_out_once(spark, csv_file):
+    uri = csv_file("id,price,record_text\n1,2.5,tea\n1,2.5,tea\n\nNA,,None\n7\n")
+    table = read_csv(spark, uri, StructType.fromDDL("id long, price double, record_text string"))
+    searches_for_missing_markers = plan_of(table).count("#N/A N/A")
+    assert searches_for_missing_markers == 3
+    assert_rows(table, [(1, 2.5, "tea"), (1, 2.5, "tea"), (None, None, None), (7, None, None)])
+
+
+def test_a_bad_record_fails_a_read_that_uses_none_of_its_columns(spark, csv_file):
+    table = read_csv(spark, csv_file("qty\n1\ntwo\n"), StructType.fromDDL("qty long"))
+    with pytest.raises(PySparkException, match="two"):
+        table.count()
+
+
 def test_windows_line_ends_a_byte_order_mark_and_odd_column_names(spark, csv_file):
     table = read_csv(spark, csv_file('\ufeffa.b,"c, `d`"\r\n1,"x\r\ny"\r\n2,z\r\n'))
     assert table.columns == ["a.b", "c, `d`"]

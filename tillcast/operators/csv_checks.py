csv_round_trip: work each CSV field out once

Symptom: Reading a CSV file back took about four fifths of the round trip's CPU time.
Evidence: The check for bad records was pushed below the fields, so every use of a field repeated its lookup and its search for missing markers; the generated method reached 8,341 bytes, over the JVM's limit for compiling, and that stage took 79 of 102 CPU s on 3,526,253 lines.
Fix: The generator that kept filters away from the split now yields the finished fields, so the checks and the casts share them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1382 -> 533 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 7.21 GB, longest task 91 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5827 -> 2886 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 44.37 -> 44.37 GB, longest task 49 -> 14 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1182 -> 591 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 7.15 GB, longest task 52 -> 16 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -63,8 +63,7 @@ def _with_values(records: DataFrame) -> DataFrame:
     """Skip blank lines and add ``_values``: a record's fields, or null if its quoting is broken."""
     text = F.col("record_text")
     values = F.when(csv_fields.is_well_quoted(text), csv_fields.split_fields(text))
-    # No filter is pushed through a generator, where it would split each record once per field.
-    return records.where(text != "").withColumn("_values", F.explode(F.array(values)))
+    return records.where(text != "").withColumn("_values", values)
 
 
 def split_records(records: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -72,7 +71,8 @@ def split_records(records: DataFrame, names: Sequence[str], keep: Sequence[str]
     values = {name: F.get("_values", index) for index, name in enumerate(names)}
     is_malformed = F.isnull("_values") | (F.size("_values") > len(names))
     fields = as_fields(values, F.when(is_malformed, F.col("record_text")))
-    return _with_values(records).select(*keep, *fields)
+    # No filter is pushed through a generator, where it would work a field out anew for each use.
+    return _with_values(records).select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
 def record_faults(fields: DataFrame, schema: StructType, max_text: int | None) -> list[Fault]:
