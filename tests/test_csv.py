@@ -238,6 +238,40 @@ def test_parts_must_have_the_same_header(small_blocks, csv_file, tmp_path, recor
         read_fields(small_blocks, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("other_header", ["b,a", "", '"a",b'])
+def test_headers_are_compared_in_files_of_one_line_records(spark, csv_file, tmp_path, other_header):
+    csv_file("a,b\n1,2\n3,4\n", "part-0")
+    csv_file(f"{other_header}\n5,6\n", "part-1")
+    with pytest.raises(Exception, match="CSV header differs"):
+        read_fields(spark, str(tmp_path)).count()
+
+
+def test_only_the_first_line_of_each_part_is_its_header(small_blocks, csv_file, tmp_path):
+    parts = ["a,b\n" * 200, "a,b\n", "", "a,b\n\n,\nNA\n1,2\n1,2"]
+    for number, content in enumerate(parts):
+        csv_file(content, f"part-{number}")
+    expected = [("a", "b")] * 199 + [(None, None), ("1", "2")] * 2
+    assert_rows(read_fields(small_blocks, str(tmp_path))["a", "b"], expected)
+
+
+@pytest.mark.parametrize("record, scans_before", [('1,"one line"', 1), ('1,"three\n\nlines"', 2)])
+def test_each_pass_over_the_records_reads_the_lines_once(spark, record, scans_before):
+    texts = f"a,b\n{record}\n2,tea\n{record}".split("\n")
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def read(line: int) -> tuple:
+        lines_read.add(1)
+        return texts[line], 0, 0, line
+
+    rows = spark.sparkContext.range(len(texts), numSlices=1).map(read)
+    lines = spark.createDataFrame(rows, "text string, file long, block long, line long")
+    records = csv_lines.join_lines(lines, "\n")
+    expected = [("a,b", True), (record, False), ("2,tea", False), (record, False)]
+    for passes in (1, 2):
+        assert_rows(records.select("record_text", "is_header"), expected)
+        assert lines_read.value == (scans_before + passes) * len(texts)
+
+
 def test_unusable_inputs_raise_clear_errors(spark, csv_file, tmp_path):
     with pytest.raises(MissingInputError, match="absent.csv"):
         read_csv(spark, str(tmp_path / "absent.csv"))

@@ -6,12 +6,13 @@ itself and reading resumes with the next. So an unclosed quote costs one line, n
 file, and the outcome does not depend on where the file is cut into blocks.
 
 Only the lines with quotes take part in finding such records, and only the lines of such records
-are gathered. All others stay in the task that read them.
+are gathered, once for all passes over the file. All others stay in the task that read them.
 """
 
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillcast.frames import with_fixed_partitions
 from tillcast.functions.csv_fields import ends_inside_quotes, is_well_quoted
 from tillcast.session import materialize
 
@@ -27,20 +28,30 @@ def join_lines(lines: DataFrame, line_end: str) -> DataFrame:
     """
     opens_any = F.bool_or(F.exists("marks", lambda mark: mark.opens))
     blocks, (count, has_open_line) = _measured(_blocks(lines), F.count("header"), opens_any)
-    members = blocks.where("block = 0").select("header", "block", "header", F.lit(True))
+    first_blocks = blocks.where("block = 0")
+    members = first_blocks.select("header", "block", "header", F.lit(True))
     members = members.toDF("line", "block", "record", "is_header")
     if has_open_line:
         members, (count,) = _measured(members.union(_record_members(blocks)), F.count("*"))
     if count <= MAX_BROADCAST_LINES:
         members = F.broadcast(members)
     lines = lines.select("line", "text")
-    gathered = (
-        lines.join(members, "line")
-        .groupBy("record", "is_header")
+    if has_open_line:
+        gathered = _gathered(lines.join(members, "line"), line_end)
+    else:
+        gathered = first_blocks.select("header_text", F.lit(True)).toDF("record_text", "is_header")
+    return gathered.union(lines.join(members, "line", "left_anti").select("text", F.lit(False)))
+
+
+def _gathered(members: DataFrame, line_end: str) -> DataFrame:
+    """The text of each ``record``, from the lines that are its ``members``."""
+    records = (
+        members.groupBy("record", "is_header")
         .agg(F.sort_array(F.collect_list(F.struct("block", "line", "text"))).alias("lines"))
         .select(F.array_join("lines.text", line_end).alias("record_text"), "is_header")
     )
-    return gathered.union(lines.join(members, "line", "left_anti").select("text", F.lit(False)))
+    # Every pass then reads the same shuffle output, instead of scanning the files for it again.
+    return with_fixed_partitions(records)
 
 
 def _measured(frame: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
@@ -56,7 +67,8 @@ def _blocks(lines: DataFrame) -> DataFrame:
 
     Read as the start of a record, a line ``opens`` if it breaks off inside quotes. Read as the
     sequel of an open line, it ``stops`` the record unless it too breaks off inside quotes, and it
-    ``closes`` the record if it stops it soundly.
+    ``closes`` the record if it stops it soundly. A file's first block also has the number of its
+    ``header`` line, and the ``header_text``.
     """
     text = F.col("text")
     as_sequel = F.concat(F.lit('"'), text)
@@ -67,10 +79,16 @@ def _blocks(lines: DataFrame) -> DataFrame:
         is_well_quoted(as_sequel).alias("closes"),
     )
     marks = F.sort_array(F.collect_list(F.when(text.contains('"'), mark)))
+    starts_file = F.col("block") == 0
     return (
         lines.groupBy("file", "block")
-        .agg(F.min("line").alias("first"), F.max("line").alias("last"), marks.alias("marks"))
-        .withColumn("header", F.when(F.col("block") == 0, F.col("first")))
+        .agg(
+            F.min("line").alias("first"),
+            F.max("line").alias("last"),
+            F.min_by(F.when(starts_file, text), "line").alias("header_text"),
+            marks.alias("marks"),
+        )
+        .withColumn("header", F.when(starts_file, F.col("first")))
         .withColumn("marks", F.filter("marks", lambda m: ~m.line.eqNullSafe(F.col("header"))))
     )
 
